@@ -25,12 +25,17 @@ _SCALAR = rf'"({_STRING_BODY})"|(?<=[\[,:\s])({_NUMBER})(?=\s*[,\]}}])'
 _TAGGED_SCALAR = rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 
 
-def _whole_value(text: Column, value_type: str) -> Column:
-    """An array that holds the text's value, or is empty or null unless the text is exactly one such value."""
-    # Inside a wrapping array, anything that follows the value is a syntax error or a third element.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STRICT)
-    whole = F.filter(F.array(wrapped), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
-    return F.array_compact(F.flatten(whole))
+def _whole_value(text: Column, value_type: str, marker_form: str) -> Column:
+    """An array that holds the text's value, or is empty unless the text is exactly one value of the type.
+
+    The text is parsed inside an array, followed by a marker that it can't contain: its own hash. Anything after
+    the value then breaks the syntax or takes the marker's place.
+    """
+    opening, closing = marker_form.split("#")
+    marker = F.concat(F.lit(opening), F.xxhash64(text), F.lit(closing))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), f"array<{value_type}>", _STRICT)
+    whole = F.filter(F.array(pair), lambda parsed: F.to_json(F.get(parsed, 1)) == marker)
+    return F.slice(F.flatten(whole), 1, 1)
 
 
 def explode_object(text: Column) -> Column:
@@ -38,7 +43,7 @@ def explode_object(text: Column) -> Column:
 
     Being a generator, this is parsed once per row: Spark doesn't copy it into later filters.
     """
-    return F.explode_outer(_whole_value(text, "map<string,string>"))
+    return F.explode_outer(_whole_value(text, "map<string,string>", '{"end":"#"}'))
 
 
 def tag(text: Column) -> Column:
@@ -48,7 +53,7 @@ def tag(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The tagged elements of a JSON array in order; null if the text is no JSON array."""
-    return F.get(_whole_value(tag(text), "array<string>"), 0)
+    return F.get(_whole_value(tag(text), "array<string>", '["#"]'), 0)
 
 
 def explode_fields(tagged: Column, *names: str) -> Column:
@@ -75,13 +80,14 @@ def as_json(tagged: Column) -> Column:
 
 def as_decimal(tagged: Column, decimal_type: DecimalType) -> Column:
     """A number, or a string of digits, rounded exactly to the type; null for other values and on overflow."""
-    return F.when(tagged.startswith("|"), convert(F.substr(tagged, F.lit(2)), decimal_type)).when(
-        tagged.endswith("|"), F.rtrim(tagged, F.lit("|")).try_cast(decimal_type)
-    )
+    text = convert(F.substr(tagged, F.lit(2)), decimal_type)
+    # Rounding 1e-999999999 would take the JVM minutes; it is zero with a far shorter exponent too.
+    number = F.regexp_replace(F.substring_index(tagged, "|", 1), "[eE]-0*[1-9][0-9]{4,}", "e-9999")
+    return F.when(tagged.startswith("|"), text).when(tagged.endswith("|"), number.try_cast(decimal_type))
 
 
 def _untagged(tagged: Column) -> Column:
-    number = F.rtrim(tagged, F.lit("|"))
+    number = F.substring_index(tagged, "|", 1)
     return F.when(tagged.endswith("|"), number).otherwise(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
 
 

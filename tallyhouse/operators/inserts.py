@@ -89,7 +89,10 @@ def judge_inserts(
         rows = rows.withColumn("_fault", F.coalesce("_fault", orphaned)).drop("_found")
     taken = [f"_taken_{number}" for number in range(len(keys))]
     for key, flag in zip(keys, taken):
-        rows = rows.withColumn(flag, F.lit(False)) if stored is None else _mark_found(rows, stored.select(*key), key, flag)
+        if stored is None:
+            rows = rows.withColumn(flag, F.lit(False))
+        else:
+            rows = _mark_found(rows, stored.select(*key), key, flag)
     rows = materialize(rows)
 
     if keys:

@@ -82,21 +82,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TIL
         )
         .where("_left_bands * _right_bands > 1")
     )
-    tile = [*keys, "_left_band", "_right_band"]
-    # A stated partition count keeps Spark from merging tiles again because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_bands, other_bands = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
-        placed = lookup(rows, large_keys, keys).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"_{own}_band"),
-            F.explode(F.sequence(F.lit(0).cast("long"), other_bands - 1)).alias(f"_{other}_band"),
-        )
-        return placed.repartition(partitions, *tile)
+    def with_band_counts(rows: DataFrame) -> DataFrame:
+        return lookup(rows, large_keys, keys).fillna(1, ["_left_bands", "_right_bands"])
 
-    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile)
-    return joined.drop("_left_band", "_right_band")
+    return _join_tiles(with_band_counts(left), with_band_counts(right), keys)
 
 
 def repeat_for_each(rows: DataFrame, choices: DataFrame, short_list_rows: int = SHORT_LIST_ROWS) -> DataFrame:
@@ -105,8 +95,31 @@ def repeat_for_each(rows: DataFrame, choices: DataFrame, short_list_rows: int =
     A list that is counted to be short travels to the tasks as one array, and `rows` aren't shuffled at all.
     A longer one is spread over the cluster in tiles.
     """
-    if choices.limit(short_list_rows + 1).count() <= short_list_rows:
+    choice_count = choices.count()
+    if choice_count <= short_list_rows:
         listed = choices.agg(F.collect_list(F.struct(*choices.columns))).scalar()
         return rows.withColumn("_choices", listed).select(*rows.columns, F.inline("_choices"))
-    one_key = {"_grid": F.lit(0)}
-    return tiled_join(rows.withColumns(one_key), choices.withColumns(one_key), "_grid").drop("_grid")
+    band_counts = {
+        "_left_bands": F.lit(rows.count() // TILE_ROWS + 1),
+        "_right_bands": F.lit(choice_count // short_list_rows + 1),
+    }
+    return _join_tiles(rows.withColumns(band_counts), choices.withColumns(band_counts), [])
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows that carry `_left_bands` and `_right_bands`: each lies in one band and meets all the other side's."""
+    tile = [*keys, "_left_band", "_right_band"]
+    # A stated partition count keeps Spark from merging tiles again because their input is small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        values = rows.drop("_left_bands", "_right_bands").columns
+        placed = rows.select(
+            *values,
+            F.pmod(F.xxhash64(*values), f"_{own}_bands").alias(f"_{own}_band"),
+            F.expr(f"explode(sequence(0L, _{other}_bands - 1)) AS _{other}_band"),
+        )
+        return placed.repartition(partitions, *tile)
+
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile)
+    return joined.drop("_left_band", "_right_band")

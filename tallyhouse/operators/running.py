@@ -32,26 +32,24 @@ def running_totals(
     `order` is ascending and must tell a group's rows apart, and the summed values must not be null. Null is a
     group like any other. `rows` are scanned several times, so materialize them if they are costly to compute.
     """
-    point = F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
-    cuts, cut_count = _sample_cuts(rows, point)
-    sliced = rows.withColumns({"_group": F.struct(*group), "_slice": _cuts_up_to(point, cuts, cut_count)})
-
-    def shares_group_with_cut(index: Column) -> Column:
-        return F.get(cuts, index)["group"] == F.col("_group")
+    is_cut, slice_number = _sample_cuts(rows, group, order)
+    sliced = rows.withColumn("_slice", F.when(is_cut, slice_number))
+    # As a struct, the group also matches where its columns are null.
+    group_key = F.struct(*group, F.isnull("_slice").alias("uncut")).alias("_group")
 
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(shares_group_with_cut(F.col("_slice") - 1) | shares_group_with_cut(F.col("_slice")))
-        .groupBy("_group", "_slice")
+        sliced.where(is_cut)
+        .groupBy(group_key, "_slice")
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select("_group", "_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in totals))
     )
 
     within = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.drop("_group").withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
+    summed = sliced.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
     # `carried` has at most two rows per cut, however many rows there are.
     return (
-        summed.withColumn("_group", F.struct(*group))
+        summed.withColumn("_group", group_key)
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .select(*rows.columns, *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in totals))
     )
@@ -67,25 +65,30 @@ def highest_key(stored: DataFrame | None, name: str) -> int:
     return 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0
 
 
-def _sample_cuts(rows: DataFrame, point: Column) -> tuple[Column, int]:
-    """A sorted literal array of at most `MAX_CUTS` points, picked by their hash, and its length."""
+def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    """Pick at most `MAX_CUTS` rows by their hash; tell whether a row's group has one, and how many precede it."""
     row_count = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(8 * partitions, row_count // SLICE_ROWS), MAX_CUTS)
+    wanted = min(max(8 * partitions, row_count // SLICE_ROWS), MAX_CUTS // 2)
+
+    group_hash = F.xxhash64(F.lit(0), *group)
+    point = F.struct(group_hash.alias("_hash"), *order)
     points = rows.select(point.alias("point"))
     picked = (
         points.where(F.pmod(F.xxhash64("point"), F.lit(max(row_count // wanted, 1))) == 0)
         .orderBy(F.xxhash64("point"))
-        .select(F.to_json("point", _EXACT_TIMES))
-        .take(wanted)
+        .select("point._hash", F.to_json("point", _EXACT_TIMES))
+        .take(MAX_CUTS)
     )
-    listed = F.lit(f"[{','.join(row[0] for row in picked)}]")
-    return F.sort_array(F.from_json(listed, ArrayType(points.schema[0].dataType), _EXACT_TIMES)), len(picked)
+    listed = F.lit(f"[{','.join(text for _, text in picked)}]")
+    cuts = F.sort_array(F.from_json(listed, ArrayType(points.schema[0].dataType), _EXACT_TIMES))
+    return group_hash.isin({cut_hash for cut_hash, _ in picked}), _cuts_up_to(point, cuts, len(picked))
 
 
 def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
     """How many of the sorted cuts lie at or before the point, by binary search."""
-    steps = F.lit([1 << power for power in range(cut_count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << power for power in range(cut_count.bit_length(), -1, -1)]), F.lit(0), advance)

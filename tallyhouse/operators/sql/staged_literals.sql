@@ -8,7 +8,8 @@ SELECT
     CASE
         WHEN type = 'text' THEN if(length(rtrim(literal, ' ')) > size, 'too_long', NULL)
         WHEN type = 'boolean' THEN if(lower(literal) IN ('true', 'false'), NULL, 'bad_literal')
-        WHEN type = 'date' THEN if(length(literal) = 10 AND try_cast(literal AS DATE)::TEXT = literal, NULL, 'bad_literal')
+        WHEN type = 'date'
+            THEN if(length(literal) = 10 AND try_cast(literal AS DATE)::TEXT = literal, NULL, 'bad_literal')
         WHEN NOT regexp_full_match(literal, if(type = 'integer', '-?[0-9]+', '-?[0-9]+(\.[0-9]+)?')) THEN 'bad_literal'
         WHEN number IS NULL OR number >= size OR number < -size OR (type = 'cents' AND number = -size)
             THEN 'out_of_range'

@@ -33,9 +33,9 @@ QUARANTINE = "quarantine"
 def typed_changes(changes: DataFrame, table: Table, ops: Sequence[str] | None = ("insert",)) -> DataFrame:
     """The table's staged rows with the given ops (all if `None`), each once, converted to its column types.
 
-    Beside the table's columns the result has `seq`, `statement_id`, `op`, `target` and `payload` as sent, the payload as
-    the map `literals`, and `readable`, which is false unless every literal could be converted. An omitted
-    column takes its default; an explicit null stays null.
+    Beside the table's columns the result has the staged ones as sent, the payload as the map `literals`, and
+    `readable`, which is false unless every literal could be converted. An omitted column takes its default; an
+    explicit null stays null.
     """
     fields = table.without_serial().fields
     converted = _with_literals(changes, table, ops).withColumns({field.name: _value(field) for field in fields})

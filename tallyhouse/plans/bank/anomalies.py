@@ -65,7 +65,8 @@ def score_observations(observed: DataFrame, profiles: DataFrame, bank: Bank) ->
     in_context = lookup(observed, profiles.join(owners, "account_id", "left"), "account_id")
 
     usual_size, surprises = _surprises(overall)
-    strongest = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()]
+    strongest = F.greatest(*reasons)
     return in_context.select(
         *("transaction_id", "account_id", "customer_id", "amount_kzt"),
         F.exp(usual_size).cast(TOTAL).alias("usual_kzt"),

@@ -92,10 +92,11 @@ def _unlogged_rows(entries: DataFrame, logged: DataFrame | None, last_transactio
     else:
         known = logged.select(*_CALL, F.lit(False).alias("is_new")).distinct()
         entries = materialize(lookup(entries, known, _CALL).fillna({"is_new": True}))
-    counts = {"transaction_id": F.expr("int(action = 'transfer_completed')"), "log_id": F.expr("int(is_new)")}
+    completed = F.col("action") == "transfer_completed"
+    counts = {"transaction_id": completed.cast("int"), "log_id": F.col("is_new").cast("int")}
     numbered = running_totals(entries, [], [*_CALL, "position"], counts).withColumns(
         {
-            "transaction_id": F.when(F.col("action") == "transfer_completed", F.col("transaction_id") + last_transaction_id),
+            "transaction_id": F.when(completed, F.col("transaction_id") + last_transaction_id),
             "log_id": F.col("log_id") + highest_key(logged, "log_id"),
         }
     )

@@ -90,10 +90,14 @@ def daily_spend(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def largest_transactions(spark: SparkSession, input_dir: str, *, places: int = 100) -> DataFrame:
     """The largest transactions by KZT amount with their place; ties go to the lower id."""
-    order = [F.desc("amount_kzt"), F.asc("transaction_id")]
-    top = read_table(spark, input_dir, LEDGER).where("amount_kzt IS NOT NULL").orderBy(*order).limit(places)
-    place = F.row_number().over(Window.orderBy(*order))
-    return top.select(place.alias("place"), "transaction_id", "amount_kzt", "from_account_id", "to_account_id")
+    columns = ["transaction_id", "amount_kzt", "from_account_id", "to_account_id"]
+    ledger = read_table(spark, input_dir, LEDGER).where("amount_kzt IS NOT NULL")
+    # Each task keeps only its own leaders, so no more than `places` rows are ever numbered together.
+    top = ledger.orderBy(F.desc("amount_kzt"), "transaction_id").limit(places)
+    ranking = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("amount_kzt"), *columns))).alias("ranking"))
+    return ranking.select(F.posexplode("ranking").alias("index", "row")).selectExpr(
+        "index + 1 AS place", *(f"row.{name}" for name in columns)
+    )
 
 
 @job

@@ -110,7 +110,8 @@ def transfer_serial_replay(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _outcome(verdict: Column, success: str) -> Column:
-    return F.coalesce("refusal", first_label(((reason, verdict == code) for reason, code in SHORTFALLS.items()), success))
+    shortfalls = [(reason, verdict == code) for reason, code in SHORTFALLS.items()]
+    return F.coalesce("refusal", first_label(shortfalls, success))
 
 
 def _resolve(requests: DataFrame, bank: Bank) -> DataFrame:

@@ -27,7 +27,9 @@ def with_staff(departments: DataFrame, employees: DataFrame) -> DataFrame:
 
 def with_projects(departments: DataFrame, projects: DataFrame) -> DataFrame:
     """Add each department's `project_count` and `project_budget`, which are 0 without projects."""
-    owned = projects.groupBy("dept_id").agg(F.count("*").alias("project_count"), total("budget").alias("project_budget"))
+    owned = projects.groupBy("dept_id").agg(
+        F.count("*").alias("project_count"), total("budget").alias("project_budget")
+    )
     return _zero_filled(departments.join(owned, "dept_id", "left"), "project_count", "project_budget")
 
 

@@ -64,7 +64,7 @@ class Release:
 
     def _scan(self, table: StoredTable) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(table.schema))
-        paths = [*table.linked, *(f"{self.folder.path}/{part}" for part in table.parts)]
+        paths = [*table.linked, *(files.as_pattern(f"{self.folder.path}/{part}") for part in table.parts)]
         if table.partition_by:
             # Spark discovers partitions under one root at a time.
             return reduce(DataFrame.unionByName, map(reader.parquet, paths))
@@ -137,7 +137,7 @@ class OutputFolder:
 
     def current(self) -> Release:
         """The newest release; an empty one, numbered 0, if nothing has been published."""
-        newest = files.last_match(self.spark, f"{self.path}/_releases/*.json")
+        newest = files.last_match(self.spark, f"{files.as_pattern(self.path)}/_releases/*.json")
         if newest is None:
             return Release(self, 0, {})
         listing = json.loads(files.read_text(self.spark, newest))

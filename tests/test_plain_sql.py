@@ -1,0 +1,61 @@
+"""Every job that plain SQL can state returns that SQL's rows, on generated tables and on empty ones."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
+import pytest
+
+from tallyhouse.catalog import all_jobs, plain_sql
+from tests.support import bag, run_sql, tuples
+
+JOBS = all_jobs()
+STATED = [name for name in JOBS if plain_sql(name)]
+CASES = [(name, "generated") for name in STATED] + [(name, "empty") for name in JOBS]
+
+# The leading sort columns of the jobs whose rows come in a fixed order.
+ORDERED_BY = {
+    "workload_salary_rank": ["department", "dept_salary_rank"],
+    "department_staff_projects": ["dept_name", "emp_name"],
+    "well_paid_departments": ["employee_count"],
+    "department_headcounts": ["employee_count", "dept_id"],
+}
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory):
+    """Generated tables, preferably the copy with extra nulls and repeats, and empty ones of the same schemas."""
+    empty = tmp_path_factory.mktemp("empty")
+    for path in (data_dir / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.ParquetDataset(path).schema.empty_table(), empty / path.name)
+    odd = data_dir / "odd"
+    return {"generated": odd if odd.exists() else data_dir / "sf0.01", "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected jobs, run a few at a time: on tables this small, each spends its time waiting."""
+
+    def run(name, tables):
+        result = JOBS[name](spark.newSession(), str(folders[tables]))
+        return result.columns, tuples(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_returns_what_its_sql_states(results, folders, name, tables):
+    columns, rows = results[name, tables].result()
+    if name not in STATED:
+        assert rows == []
+        return
+    expected_columns, expected = run_sql(plain_sql(name), folders[tables])
+    assert columns == expected_columns
+    assert bag(rows) == bag(expected)
+    assert rows or tables == "empty"
+    for position in map(columns.index, ORDERED_BY.get(name, [])):
+        assert [row[position] for row in rows] == [row[position] for row in expected]
