@@ -19,10 +19,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_label(cases: Iterable[tuple[str, Column]], otherwise: str | None = None) -> Column:
     """The label of the first condition that is true. A null condition doesn't apply."""
     chain = F.when(F.lit(False), "")

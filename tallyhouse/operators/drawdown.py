@@ -26,7 +26,6 @@ from tallyhouse.operators.running import with_serial
 from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
-REQUEST_COLUMNS = ("seq", "sender", "day", "receiver", "debit", "credit", "spend", "funds_slack", "limit_slack")
 GRANTED, OVER_LIMIT, OVER_FUNDS = 0, 1, 2
 SLICE_ROWS = 250_000
 
@@ -42,8 +41,12 @@ def after_use(requests: DataFrame, used: DataFrame) -> DataFrame:
     """The requests with less slack, by the `debit` and `spend` that each `sender` and `day` has `used` already."""
     drawn = used.groupBy("sender").agg(F.sum("debit").alias("_drawn"))
     spent = used.selectExpr("sender", "day", "spend AS _spent")
+    slack_left = {
+        "funds_slack": F.expr("funds_slack - coalesce(_drawn, 0)"),
+        "limit_slack": F.expr("limit_slack - coalesce(_spent, 0)"),
+    }
     with_use = lookup(lookup(requests, drawn, "sender"), spent, ["sender", "day"])
-    return with_use.withColumns(dict(zip(("funds_slack", "limit_slack"), _slack_left()))).select(*requests.columns)
+    return with_use.withColumns(slack_left).select(*requests.columns)
 
 
 def settle(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -75,13 +78,8 @@ def settle_with_credits(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> Da
     return decided.unionByName(replayed.where("_open")).drop("_open")
 
 
-def _slack_left() -> tuple[Column, Column]:
-    return F.expr("funds_slack - coalesce(_drawn, 0)"), F.expr("limit_slack - coalesce(_spent, 0)")
-
-
 def _walk_each_sender(requests: DataFrame) -> DataFrame:
-    pieces = requests.withColumn("_piece", F.col("sender"))
-    return _walk(pieces, F.col("funds_slack"), F.col("limit_slack"), False).drop("_piece")
+    return _walk(requests.withColumn("_piece", F.col("sender")), credits=False).drop("_piece")
 
 
 def _walk_in_slices(requests: DataFrame, order: Sequence[str], slice_rows: int, credits: bool) -> DataFrame:
@@ -95,8 +93,7 @@ def _walk_in_slices(requests: DataFrame, order: Sequence[str], slice_rows: int,
     requests = materialize(requests)
     last_slice = (requests.count() - 1) // slice_rows
     if last_slice <= 0:
-        one_piece = requests.withColumn("_piece", F.lit(0))
-        return _walk(one_piece, F.col("funds_slack"), F.col("limit_slack"), credits).drop("_piece")
+        return _walk(requests.withColumn("_piece", F.lit(0)), credits).drop("_piece")
 
     numbered = with_serial(requests, "_piece", order)
     tried = materialize(
@@ -104,44 +101,44 @@ def _walk_in_slices(requests: DataFrame, order: Sequence[str], slice_rows: int,
     )
     granted = F.col("verdict") == GRANTED
     while True:
-        assumed = _with_earlier_use(tried.withColumn("_assumed", granted).drop("verdict"), credits)
-        tried = materialize(_walk(assumed, *_slack_left(), credits).drop("_drawn", "_spent"))
+        assumed = tried.withColumn("_assumed", granted).drop("verdict")
+        opened = assumed.unionByName(_brought_forward(assumed, credits), allowMissingColumns=True)
+        tried = materialize(_walk(opened, credits).where("seq IS NOT NULL"))
         if tried.where((granted != F.col("_assumed")) & (F.col("_piece") < last_slice)).isEmpty():
             return tried.drop("_piece", "_assumed")
 
 
-def _with_earlier_use(requests: DataFrame, credits: bool) -> DataFrame:
-    """Add what the `_assumed` requests of earlier slices have `_drawn` from the sender and `_spent` that day."""
+def _brought_forward(requests: DataFrame, credits: bool) -> DataFrame:
+    """Opening lines for each slice: what the `_assumed` requests of earlier slices used of its senders' room.
 
-    def if_assumed(amount: Column) -> Column:
-        return F.when(F.col("_assumed"), amount).alias("amount")
+    Having no `seq` and no slack, these lines are walked first and always granted.
+    """
 
-    def before_each_slice(uses: DataFrame, keys: list[str], name: str) -> DataFrame:
+    def earlier_total(uses: DataFrame, keys: list[str], name: str) -> DataFrame:
         earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-        per_slice = uses.groupBy(*keys, "_piece").agg(F.sum("amount").alias("amount"))
-        return per_slice.select(*keys, "_piece", F.sum("amount").over(earlier).alias(name))
+        per_slice = uses.groupBy(*keys, "_piece").agg(F.expr(f"sum({name}) FILTER (WHERE _assumed) AS {name}"))
+        return per_slice.withColumn(name, F.sum(name).over(earlier)).where(F.col(name) != 0)
 
-    draws = requests.select("sender", "_piece", if_assumed(F.col("debit")))
+    draws = requests.select("_piece", "_assumed", "sender", "debit")
     if credits:
-        draws = draws.union(requests.select("receiver", "_piece", if_assumed(-F.col("credit"))))
-    spends = requests.select("sender", "day", "_piece", if_assumed(F.col("spend")))
-    drawn = lookup(requests, before_each_slice(draws, ["sender"], "_drawn"), ["sender", "_piece"])
-    return lookup(drawn, before_each_slice(spends, ["sender", "day"], "_spent"), ["sender", "day", "_piece"])
+        draws = draws.union(requests.selectExpr("_piece", "_assumed", "receiver", "-credit"))
+    lines = earlier_total(draws, ["sender"], "debit").unionByName(
+        earlier_total(requests, ["sender", "day"], "spend"), allowMissingColumns=True
+    )
+    return lines.withColumns({"debit": F.zeroifnull("debit"), "spend": F.zeroifnull("spend"), "credit": F.lit(0)})
 
 
-def _walk(requests: DataFrame, funds_slack: Column, limit_slack: Column, credits: bool) -> DataFrame:
+def _walk(requests: DataFrame, credits: bool) -> DataFrame:
     """Decide each `_piece` on its own. Rows stream through in sorted batches; no piece is gathered."""
-    prepared = requests.withColumns({"_funds": funds_slack.cast(TOTAL), "_limit": limit_slack.cast(TOTAL)})
-    schema = prepared.withColumn("verdict", F.lit(GRANTED)).schema
-    ordered = prepared.repartition("_piece").sortWithinPartitions("_piece", "seq")
-    return ordered.mapInArrow(_walker(credits), schema).drop("_funds", "_limit")
+    ordered = requests.repartition("_piece").sortWithinPartitions("_piece", "seq")
+    return ordered.mapInArrow(_walker(credits), requests.withColumn("verdict", F.lit(GRANTED)).schema)
 
 
 def _walker(credits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The walk as a closure, which Spark ships by value: executors needn't have this package installed."""
 
     def cents(amounts: pa.Array) -> list[int | None]:
-        unscaled = amounts.view(pa.decimal128(38, 0))
+        unscaled = amounts.cast(pa.decimal128(38, 2)).view(pa.decimal128(38, 0))
         try:
             return unscaled.cast(pa.int64()).to_pylist()
         except pa.ArrowInvalid:
@@ -152,7 +149,7 @@ def _walker(credits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             keys = [batch[name].to_pylist() for name in ("_piece", "sender", "receiver")]
             days = batch["day"].cast(pa.int32()).to_pylist()
-            amounts = [cents(batch[name]) for name in ("debit", "credit", "spend", "_funds", "_limit")]
+            amounts = [cents(batch[name]) for name in ("debit", "credit", "spend", "funds_slack", "limit_slack")]
             verdicts = []
             for piece, sender, receiver, day, debit, credit, spend, funds, limit in zip(*keys, days, *amounts):
                 if piece != current:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import convert
-from tallyhouse.functions.logic import all_of, any_of, first_label, is_true
+from tallyhouse.functions.logic import any_of, first_label, is_true
 from tallyhouse.operators.constraints import broken_checks, has_null, refuse_any
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import highest_key, with_serial
@@ -19,9 +19,8 @@ from tallyhouse.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
-# Rows that still contend for keys after this many passes are finished in one task, once this few are left.
-PARALLEL_PASSES = 3
-FINISH_ROWS = 250_000
+# Once no more rows than this still contend for keys, they are finished one by one.
+FINISH_ROWS = 100_000
 
 
 def insert_rows(
@@ -45,7 +44,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     fields = table.without_serial().fields
     given = {field.name: _assigned(rows, field) for field in fields if field.name in rows.columns}
     omitted = {field.name: default_value(field) for field in fields if field.name not in given}
-    readable = all_of(F.isnull(name) | value.isNotNull() for name, value in given.items())
+    readable = ~any_of(F.isnotnull(name) & value.isNull() for name, value in given.items())
     return rows.withColumns({"readable": readable, **given, **omitted})
 
 
@@ -79,30 +78,22 @@ def judge_inserts(
     tables that the foreign keys point to.
     """
     table, columns = table.without_serial(), rows.columns
-    keys = [key.columns for _, key in table.keys]
-    hidden = F.lit(False) if visible is None else ~is_true(visible)
-
-    rows = rows.withColumn("_fault", row_fault(table))
+    rows = rows.withColumns(
+        {"_fault": row_fault(table), "_visible": F.lit(True) if visible is None else is_true(visible)}
+    )
     for key in table.foreign_keys:
-        rows = _mark_found(rows, (parents or {})[key.parent].select(key.parent_column), [key.column], "_found")
-        orphaned = F.when(F.col(key.column).isNotNull() & ~F.col("_found"), "foreign_key")
-        rows = rows.withColumn("_fault", F.coalesce("_fault", orphaned)).drop("_found")
-    taken = [f"_taken_{number}" for number in range(len(keys))]
-    for key, flag in zip(keys, taken):
-        if stored is None:
-            rows = rows.withColumn(flag, F.lit(False))
-        else:
-            rows = _mark_found(rows, stored.select(*key), key, flag)
-    rows = materialize(rows)
-
-    if keys:
-        holders = _key_holders(rows.where(F.isnull("_fault") & ~hidden & ~any_of(map(F.col, taken))), keys)
-        for key, flag in zip(keys, taken):
-            rows = lookup(rows, holders.select(*key, F.col("seq").alias("_holder")), key)
-            rows = rows.withColumn(flag, F.col(flag) | is_true(F.expr("_holder < seq"))).drop("_holder")
-    clashes = [(kind, F.col(flag)) for (kind, _), flag in zip(table.keys, taken)]
-    outcome = F.coalesce("_fault", first_label([*clashes, ("check_option", hidden)], ACCEPTED))
-    return rows.select(*columns, outcome.alias("outcome"))
+        known = (parents or {})[key.parent].select(key.parent_column, F.lit(True)).toDF(key.column, "_known")
+        orphaned = F.when(F.isnotnull(key.column) & F.isnull("_known"), "foreign_key")
+        rows = lookup(rows, known, key.column).withColumn("_fault", F.coalesce("_fault", orphaned)).drop("_known")
+    rows = materialize(rows.drop("literals"))
+
+    reasons = ["_fault"]
+    if table.keys:
+        # Clashes are usually few, so later readers of the result get them by broadcast and shuffle nothing.
+        rows = rows.join(materialize(_key_clashes(rows.where("_fault IS NULL"), table, stored)), "seq", "left")
+        reasons.append("_clash")
+    outcome = F.coalesce(*reasons, F.when(F.col("_visible"), ACCEPTED).otherwise("check_option"))
+    return rows.select(*(name for name in columns if name != "literals"), outcome.alias("outcome"))
 
 
 def accepted_rows(judged: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
@@ -133,9 +124,24 @@ def _assigned(rows: DataFrame, field: Field) -> Column:
     return value.try_cast(field.stored_type)
 
 
-def _mark_found(rows: DataFrame, unique_keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    marked = lookup(rows, unique_keys.toDF(*key).withColumn(flag, F.lit(True)), key)
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+def _key_clashes(rows: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame:
+    """The `seq` of each row that finds one of its keys taken, with the kind of the first such key as `_clash`."""
+    keys = {f"_taken_{number}": key.columns for number, (_, key) in enumerate(table.keys)}
+    rows = rows.select("seq", "_visible", *dict.fromkeys(column for key in keys.values() for column in key))
+    if stored is None:
+        rows = rows.withColumns(dict.fromkeys(keys, F.lit(False)))
+    else:
+        for taken, key in keys.items():
+            rows = lookup(rows, stored.select(*key, F.lit(True).alias(taken)), key)
+        rows = materialize(rows.fillna(False, list(keys)))
+
+    contenders = rows.where(F.col("_visible") & ~any_of(map(F.col, keys))).drop("_visible", *keys)
+    holders = _key_holders(contenders, list(keys.values()))
+    for taken, key in keys.items():
+        rows = lookup(rows, holders.select(*key, F.col("seq").alias("_holder")), key)
+        rows = rows.withColumn(taken, F.expr(f"{taken} OR _holder < seq")).drop("_holder")
+    clash = first_label((kind, F.col(taken)) for (kind, _), taken in zip(table.keys, keys))
+    return rows.select("seq", clash.alias("_clash")).where("_clash IS NOT NULL")
 
 
 def _first_seq(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -151,8 +157,8 @@ def _key_holders(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFr
     """
     if len(keys) == 1:
         return _first_seq(contenders, keys[0], "seq")
-    columns = ["seq", *dict.fromkeys(column for key in keys for column in key)]
-    contenders = contenders.where(any_of(~has_null(key) for key in keys)).select(*columns)
+    columns = contenders.columns
+    contenders = contenders.where(any_of(~has_null(key) for key in keys))
     holders = []
     while True:
         leaders = contenders
@@ -163,12 +169,11 @@ def _key_holders(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFr
         for key in keys:
             contenders = lookup(contenders, holders[-1], key, "left_anti")
         contenders = materialize(contenders.select(*columns))
-        left = contenders.count()
-        if left and (len(holders) < PARALLEL_PASSES or left > FINISH_ROWS):
-            continue
-        if left:
-            holders.append(materialize(_claim_one_by_one(contenders, keys)))
-        return reduce(DataFrame.union, holders)
+        if (left := contenders.count()) <= FINISH_ROWS:
+            break
+    if left:
+        holders.append(materialize(_claim_one_by_one(contenders, keys)))
+    return reduce(DataFrame.union, holders)
 
 
 def _claim_one_by_one(few_contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
-from tallyhouse.operators.staging import QUARANTINE, typed_changes
+from tallyhouse.operators.staging import quarantine_of, typed_changes
 from tallyhouse.schema import Table
 from tallyhouse.sources.output import Draft
 
@@ -19,7 +19,9 @@ from tallyhouse.sources.output import Draft
 def load_table(draft: Draft, changes: DataFrame, table: Table) -> None:
     """Replace a table with its accepted staged inserts, each with its `seq`, and quarantine the others."""
     judged = judge_inserts(typed_changes(changes, table), table)
-    draft.write_all(replace={table.name: accepted_rows(judged, table), QUARANTINE: rejected_rows(judged)})
+    draft.write_all(
+        replace={table.name: accepted_rows(judged, table), quarantine_of(table.name): rejected_rows(judged)}
+    )
 
 
 class Load:

@@ -37,10 +37,13 @@ def judge_changes(changes: DataFrame, table: Table, stored: DataFrame, allowed_o
     changes = materialize(changes.withColumn("_fault", first_label(faults)))
     valid = changes.where("_fault IS NULL")
 
-    deletes = valid.where("op = 'delete'").groupBy(*key).agg(F.max("seq").alias("_deleted_at"))
+    if "delete" in allowed_ops:
+        last_deletes = valid.where("op = 'delete'").groupBy(*key).agg(F.max("seq").alias("_deleted_at"))
+        valid = lookup(valid, last_deletes, key)
+    else:
+        valid = valid.withColumn("_deleted_at", F.lit(None).cast("long"))
     histories = (
-        lookup(valid, deletes, key)
-        .groupBy(*key, "_deleted_at")
+        valid.groupBy(*key, "_deleted_at")
         .agg(F.expr("min(seq) FILTER (WHERE op = 'insert' AND (seq < _deleted_at) IS NOT TRUE) AS _inserted_at"))
         .join(stored.select(*key, F.lit(True).alias("_stored")), key, "left")
     )

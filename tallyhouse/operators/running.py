@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# Sampled slices vary in size, so each partition gets several, which evens them out.
+SLICES_PER_PARTITION = 6
 SLICE_ROWS = 2_000_000
 MAX_CUTS = 16_384
 
@@ -32,14 +34,13 @@ def running_totals(
     `order` is ascending and must tell a group's rows apart, and the summed values must not be null. Null is a
     group like any other. `rows` are scanned several times, so materialize them if they are costly to compute.
     """
-    is_cut, slice_number = _sample_cuts(rows, group, order)
-    sliced = rows.withColumn("_slice", F.when(is_cut, slice_number))
+    sliced = _with_slices(rows, group, order)
     # As a struct, the group also matches where its columns are null.
-    group_key = F.struct(*group, F.isnull("_slice").alias("uncut")).alias("_group")
+    group_key = F.struct(*group, F.isnull("_slice")).alias("_group")
 
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(is_cut)
+        sliced.where("_is_cut")
         .groupBy(group_key, "_slice")
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select("_group", "_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in totals))
@@ -65,30 +66,42 @@ def highest_key(stored: DataFrame | None, name: str) -> int:
     return 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0
 
 
-def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
-    """Pick at most `MAX_CUTS` rows by their hash; tell whether a row's group has one, and how many precede it."""
-    row_count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(8 * partitions, row_count // SLICE_ROWS), MAX_CUTS // 2)
-
-    group_hash = F.xxhash64(F.lit(0), *group)
-    point = F.struct(group_hash.alias("_hash"), *order)
-    points = rows.select(point.alias("point"))
-    picked = (
-        points.where(F.pmod(F.xxhash64("point"), F.lit(max(row_count // wanted, 1))) == 0)
-        .orderBy(F.xxhash64("point"))
-        .select("point._hash", F.to_json("point", _EXACT_TIMES))
-        .take(MAX_CUTS)
-    )
-    listed = F.lit(f"[{','.join(text for _, text in picked)}]")
-    cuts = F.sort_array(F.from_json(listed, ArrayType(points.schema[0].dataType), _EXACT_TIMES))
-    return group_hash.isin({cut_hash for cut_hash, _ in picked}), _cuts_up_to(point, cuts, len(picked))
+def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_is_cut`, whether a cut lies in the row's group, and if so `_slice`, the number of cuts up to the row."""
+    placed = rows.withColumn("_point", F.struct(F.xxhash64(F.lit(0), *group).alias("_hash"), *order))
+    picked = _sample_cuts(placed.select("_point"))
+    listed = F.lit(f"[{','.join(cut.text for cut in picked)}]")
+    cuts = F.sort_array(F.from_json(listed, ArrayType(placed.schema["_point"].dataType), _EXACT_TIMES))
+    is_cut = F.expr(f"_point._hash IN ({', '.join({f'{cut.hash}L' for cut in picked}) or 'NULL'})")
+    slice_number = _cuts_up_to(F.col("_point"), cuts, len(picked))
+    return placed.withColumns({"_is_cut": is_cut, "_slice": F.when(is_cut, slice_number)}).drop("_point")
 
 
 def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts lie at or before the point, by binary search."""
+    """How many of the sorted cuts lie at or before the point, by binary search.
+
+    It is one expression because a projection per step makes the optimizer's work grow exponentially.
+    """
+    steps = F.lit([1 << power for power in reversed(range(max(cut_count, 1).bit_length()))])
+
+    def search(value: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, found + step) <= value, found + step).otherwise(found)
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
+        return F.aggregate(steps, F.lit(-1), advance) + 1
 
-    return F.aggregate(F.lit([1 << power for power in range(cut_count.bit_length(), -1, -1)]), F.lit(0), advance)
+    # Bound as a lambda's argument, the point is built once and not at every step.
+    return F.transform(F.array(point), search)[0]
+
+
+def _sample_cuts(points: DataFrame) -> list[Row]:
+    """At most `MAX_CUTS` points, picked by their hash: each as JSON `text`, and with its group's `hash`."""
+    row_count = points.count()
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(SLICES_PER_PARTITION * partitions, row_count // SLICE_ROWS), MAX_CUTS // 2)
+    return (
+        points.where(F.pmod(F.xxhash64("_point"), F.lit(max(row_count // wanted, 1))) == 0)
+        .orderBy(F.xxhash64("_point"))
+        .select(F.col("_point._hash").alias("hash"), F.to_json("_point", _EXACT_TIMES).alias("text"))
+        .take(MAX_CUTS)
+    )

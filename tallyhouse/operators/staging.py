@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.jsontext import explode_object
 from tallyhouse.functions.literals import convert, fault
-from tallyhouse.functions.logic import all_of
 from tallyhouse.schema import BIGINT, TEXT, TIMESTAMP, Field, Table
 
 # One row of a write statement as it was sent. `payload` is a JSON object from column names to literals.
@@ -26,8 +25,12 @@ STAGED_CHANGES = Table(
     ],
 )
 
-# Where jobs set aside the staged rows that they reject.
-QUARANTINE = "quarantine"
+_AS_SENT = ("seq", "statement_id", "op", "target", "payload")
+
+
+def quarantine_of(target: str) -> str:
+    """The table in which a job sets aside the staged rows that it rejects for a target."""
+    return f"{target}_quarantine"
 
 
 def typed_changes(changes: DataFrame, table: Table, ops: Sequence[str] | None = ("insert",)) -> DataFrame:
@@ -39,8 +42,9 @@ def typed_changes(changes: DataFrame, table: Table, ops: Sequence[str] | None =
     """
     fields = table.without_serial().fields
     converted = _with_literals(changes, table, ops).withColumns({field.name: _value(field) for field in fields})
-    all_fit = all_of(F.expr(f"literals['{field.name}'] IS NULL OR `{field.name}` IS NOT NULL") for field in fields)
-    return converted.withColumn("readable", F.col("literals").isNotNull() & all_fit)
+    all_fit = " AND ".join(f"(`_sent_{field.name}` IS NULL OR `{field.name}` IS NOT NULL)" for field in fields)
+    readable = F.expr(f"literals IS NOT NULL AND {all_fit} AS readable")
+    return converted.select(*_AS_SENT, "literals", *(field.name for field in fields), readable)
 
 
 def literal_faults(changes: DataFrame, table: Table) -> DataFrame:
@@ -65,11 +69,13 @@ def _with_literals(changes: DataFrame, table: Table, ops: Sequence[str] | None)
     if ops is not None:
         wanted = wanted.where(F.col("op").isin(*ops))
     literals = explode_object(F.col("payload")).alias("literals")
-    return wanted.dropDuplicates(["seq"]).select("seq", "statement_id", "op", "target", "payload", literals)
+    # Looked up once each, because a map is searched entry by entry.
+    sent = {f"_sent_{name}": F.expr(f"literals['{name}']") for name in table.without_serial().columns}
+    return wanted.select(*_AS_SENT).distinct().select(*_AS_SENT, literals).withColumns(sent)
 
 
 def _literal(field: Field) -> Column:
-    return F.col("literals")[field.name]
+    return F.col(f"_sent_{field.name}")
 
 
 def _value(field: Field) -> Column:

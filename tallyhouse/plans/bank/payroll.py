@@ -35,7 +35,7 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
     is_item = ~F.col("element").eqNullSafe("")
     call = [name for name in batches.columns if name != "items"]
     return (
-        batches.dropDuplicates(["seq"])
+        batches.distinct()
         .select(*call, F.posexplode(elements).alias("index", "element"))
         .withColumn("fields", jsontext.explode_fields(F.col("element"), "iin", "amount", "description"))
         .select(
@@ -86,5 +86,5 @@ def payroll_entries(batches: DataFrame, bank: Bank) -> DataFrame:
 @job
 def payroll_items(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed items of the queued payroll batches, in order and exact to the cent."""
-    items = unpack_batches(read_table(spark, input_dir, PAYROLL_BATCHES))
+    items = unpack_batches(read_table(spark, input_dir, PAYROLL_BATCHES).select("seq", "items"))
     return items.where("position > 0").select("seq", "position", "iin", "amount", "description")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,28 +34,36 @@ REFUSALS = {
 }
 SHORTFALLS = {"daily limit exceeded": drawdown.OVER_LIMIT, "insufficient funds": drawdown.OVER_FUNDS}
 
+# What a request says beyond the transfer itself; it is booked, but decides nothing.
+_NOTES = ("description", "changed_by", "ip")
+
 
-def price_requests(requests: DataFrame, bank: Bank) -> DataFrame:
-    """Each request once, with either its `refusal` or the amounts by which `drawdown` decides it.
+def price_requests(requests: DataFrame, bank: Bank, keep: Sequence[str] = ()) -> DataFrame:
+    """Each request once, with the columns to `keep` and its `refusal` or the amounts that `drawdown` decides by.
 
     A request's value in KZT isn't rounded before it is compared with the limit and the funds; reaching either
     exactly passes. Each leg moves that value in its own account's currency. The limit is the customer's, but is
     applied to each account on its own, and every stored transaction of the day counts toward it.
     """
-    resolved = _resolve(requests, bank).withColumn(
+    unused = [name for name in _NOTES if name not in keep]
+    resolved = _resolve(requests.drop(*unused), bank).withColumn(
         "refusal", first_label((reason, F.expr(condition)) for reason, condition in REFUSALS.items())
     )
-    value = F.col("value")
+
+    def in_own_currency(account_rate: str, quotient: Callable[[Column, Column], Column]) -> Column:
+        # Most requests are in the account's currency already, which spares the costly exact division.
+        converted = quotient(F.col("value"), F.col(account_rate))
+        return F.when(F.expr(f"rate = {account_rate}"), F.col("amount")).otherwise(converted)
+
     amounts = {
-        "spend": F.round(value, 2),
-        "debit": rounded_quotient(value, F.col("sender_rate")),
-        "credit": rounded_quotient(value, F.col("receiver_rate")),
+        "spend": F.round("value", 2),
+        "debit": in_own_currency("sender_rate", rounded_quotient),
+        "credit": in_own_currency("receiver_rate", rounded_quotient),
         "limit_slack": F.expr("daily_limit_kzt - coalesce(spent_kzt, 0) - ceil(value, 2)"),
-        "funds_slack": F.col("balance") - ceiled_quotient(value, F.col("sender_rate")),
+        "funds_slack": F.col("balance") - in_own_currency("sender_rate", ceiled_quotient),
     }
     return resolved.withColumn("value", F.expr("IF(refusal IS NULL, amount * rate, NULL)")).select(
-        *("seq", "requested_at", "day", "sender", "receiver", "amount", "currency", "rate"),
-        *("description", "changed_by", "ip", "refusal"),
+        *("seq", "sender", "day", "receiver", "refusal", *keep),
         *(amount.cast(TOTAL).alias(name) for name, amount in amounts.items()),
     )
 
@@ -78,7 +88,8 @@ def transfer_entries(requests: DataFrame, bank: Bank) -> DataFrame:
     """Decide the requests and describe each outcome as an entry for `Books.post`."""
     completed = F.col("outcome") == COMPLETED
     logged = F.when(completed, json_object(amount=F.col("amount"))).otherwise(json_object(err=F.col("outcome")))
-    return decide_in_order(price_requests(requests, bank)).withColumns(
+    priced = price_requests(requests, bank, keep=["requested_at", "amount", "currency", "rate", *_NOTES])
+    return decide_in_order(priced).withColumns(
         {
             "position": F.lit(0),
             "called_at": F.col("requested_at"),
@@ -105,8 +116,7 @@ def transfer_screen(spark: SparkSession, input_dir: str) -> DataFrame:
 def transfer_serial_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decide the queued transfers exactly as one call after another would: money received can be sent on."""
     priced = price_requests(read_table(spark, input_dir, TRANSFER_REQUESTS), Bank(spark, input_dir))
-    decided = decide_in_order(priced.select(*drawdown.REQUEST_COLUMNS, "refusal"), spend_credits=True)
-    return decided.select("seq", "outcome", "amount_kzt")
+    return decide_in_order(priced, spend_credits=True).select("seq", "outcome", "amount_kzt")
 
 
 def _outcome(verdict: Column, success: str) -> Column:
@@ -137,6 +147,6 @@ def _resolve(requests: DataFrame, bank: Bank) -> DataFrame:
         "rate AS receiver_rate",
         "is_active AS receiver_active",
     )
-    resolved = lookup(requests.dropDuplicates(["seq"]), rates, "currency")
+    resolved = lookup(requests.distinct(), rates, "currency")
     resolved = lookup(lookup(resolved, receivers, "to_account"), senders, "from_account")
     return lookup(resolved, spending.selectExpr("account_id AS sender", "day", "spent_kzt"), ["sender", "day"])

@@ -1,32 +1,50 @@
-"""Loading raw student records, and finding the ones that can't be loaded."""
+"""Loading raw university records, and finding the ones that can't be loaded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import job
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.constraints import later_duplicates
 from tallyhouse.operators.loads import load_table
 from tallyhouse.operators.staging import STAGED_CHANGES, literal_faults, typed_changes
-from tallyhouse.plans.campus.tables import ENROLLMENTS, ONE_ENROLLMENT, STUDENTS
+from tallyhouse.plans.campus.tables import CAMPUS_TABLES, ENROLLMENTS, ONE_ENROLLMENT, STUDENTS
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
 @job
-def student_typed_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keep_existing: bool = False
+def campus_table_load(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = ENROLLMENTS.name,
+    keep_existing: bool = False,
 ) -> DataFrame:
-    """Create or replace the students table from the staged inserts, and return it as read back.
+    """Create or replace any of the university's tables from its staged inserts, and return it as read back.
 
-    Omitted columns take their defaults, students are numbered from 1 in the order sent, and unreadable rows go
-    to the quarantine. With `keep_existing`, a table that is there already is left alone.
+    Omitted columns take their defaults, a serial key counts from 1 in the order sent, and rows that are
+    unreadable or break a rule go to the quarantine. With `keep_existing`, a table that exists is left alone.
     """
+    declared = {candidate.name: candidate for candidate in CAMPUS_TABLES}
+    if table not in declared:
+        raise TallyhouseError(f"there is no table {table}; choose one of {', '.join(declared)}")
     with OutputFolder(spark, output_dir).publish() as draft:
-        if not (keep_existing and STUDENTS.name in draft):
-            load_table(draft, read_table(spark, input_dir, STAGED_CHANGES), STUDENTS)
-    return draft.read(STUDENTS.name).select("student_id", "seq", *STUDENTS.without_serial().columns)
+        if not (keep_existing and table in draft):
+            load_table(draft, read_table(spark, input_dir, STAGED_CHANGES), declared[table])
+    return draft.read(table)
+
+
+@job
+def student_typed_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keep_existing: bool = False
+) -> DataFrame:
+    """Create or replace the students table from raw literals, with defaults and serial keys, and read it back."""
+    students = campus_table_load(spark, input_dir, output_dir, table=STUDENTS.name, keep_existing=keep_existing)
+    return students.select("student_id", "seq", *STUDENTS.without_serial().columns)
 
 
 @job

@@ -1,4 +1,4 @@
-"""The university's tables: column names, types and defaults. Any of them can be filled by `load_table`."""
+"""The university's tables: column names, types and defaults."""
 
 from __future__ import annotations
 
@@ -147,3 +147,15 @@ ENROLLMENTS = Table(
     ],
     unique=[ONE_ENROLLMENT],
 )
+
+CAMPUS_TABLES = (
+    STUDENTS,
+    PROFESSORS,
+    COURSES,
+    CLASS_SCHEDULE,
+    STUDENT_RECORDS,
+    ACADEMIC_DEPARTMENTS,
+    GRADE_SCALE,
+    SEMESTER_CALENDAR,
+    ENROLLMENTS,
+)

@@ -12,7 +12,7 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.operators.deletes import Deletion
 from tallyhouse.operators.inserts import refuse_rejected, rejected_rows
 from tallyhouse.operators.loads import Load
-from tallyhouse.operators.staging import QUARANTINE, STAGED_CHANGES, typed_changes
+from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.plans.shop.tables import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.scratch import materialize
@@ -40,7 +40,7 @@ def shop_validated_load(
     with OutputFolder(spark, output_dir).publish() as draft:
         draft.write_all(replace={**tables, LOAD_OUTCOMES: load.outcomes()})
         outcomes = draft.read(LOAD_OUTCOMES)
-        draft.replace(QUARANTINE, rejected_rows(outcomes))
+        draft.replace(quarantine_of("shop"), rejected_rows(outcomes))
     return outcomes.select("seq", "target", "outcome", "row_key")
 
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.logic import labels_where
 from tallyhouse.operators.constraints import broken_checks
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
 from tallyhouse.operators.joins import lookup, without_match
-from tallyhouse.operators.staging import QUARANTINE, STAGED_CHANGES, typed_changes
+from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.operators.updates import update_where
 from tallyhouse.plans.shop.tables import BOOKINGS, CATALOG
 from tallyhouse.schema import Table
@@ -49,7 +49,10 @@ def booking_atomic_append(spark: SparkSession, input_dir: str, output_dir: str |
         rows = lookup(judged, draft.append(BOOKING_STATEMENTS, verdicts), "statement_id")
         rows = update_where(rows, ~bad & ~F.col("appended"), {"outcome": F.lit("statement_refused")})
         draft.write_all(
-            append={BOOKINGS.name: accepted_rows(rows, BOOKINGS).drop("seq"), QUARANTINE: rejected_rows(rows)}
+            append={
+                BOOKINGS.name: accepted_rows(rows, BOOKINGS).drop("seq"),
+                quarantine_of(BOOKINGS.name): rejected_rows(rows),
+            }
         )
     return draft.read(BOOKING_STATEMENTS)
 

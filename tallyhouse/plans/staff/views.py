@@ -13,7 +13,7 @@ from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.inserts import accepted_rows, refuse_rejected, rejected_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merges import apply_changes, judge_changes
-from tallyhouse.operators.staging import QUARANTINE, STAGED_CHANGES, typed_changes
+from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.operators.views import View, drop_view, publish_view, rename_view
 from tallyhouse.plans.staff.tables import DEPARTMENTS, EMPLOYEES
 from tallyhouse.sources.output import OutputFolder
@@ -73,8 +73,7 @@ def employee_view_merge(spark: SparkSession, input_dir: str, output_dir: str | N
     merged, judged = merge_salary_changes(
         read_table(spark, input_dir, EMPLOYEES), read_table(spark, input_dir, STAGED_CHANGES)
     )
-    with OutputFolder(spark, output_dir).publish() as draft:
-        draft.write_all(replace={EMPLOYEES.name: merged.drop("change"), QUARANTINE: rejected_rows(judged)})
+    _publish(OutputFolder(spark, output_dir), merged.drop("change"), EMPLOYEE_SALARIES, judged)
     return merged.select(*_PAY_AND_UNIT, "hire_date", "change")
 
 
@@ -92,8 +91,7 @@ def it_view_checked_insert(
     if strict:
         refuse_rejected(judged, IT_EMPLOYEES.name)
     grown = employees.unionByName(accepted_rows(judged, EMPLOYEES).drop("seq"))
-    with OutputFolder(spark, output_dir).publish() as draft:
-        draft.write_all(replace={EMPLOYEES.name: grown, QUARANTINE: rejected_rows(judged)})
+    _publish(OutputFolder(spark, output_dir), grown, IT_EMPLOYEES, judged)
     return judged.selectExpr(
         "seq", "IF(readable, emp_id, NULL) AS emp_id", "IF(readable, dept_id, NULL) AS dept_id", "outcome"
     )
@@ -111,3 +109,8 @@ def it_view_salary_floor(
     lifted = IT_EMPLOYEES.update(employees, F.col("salary") < floor, {"salary": F.lit(floor)})
     with OutputFolder(spark, output_dir).publish() as draft:
         return IT_EMPLOYEES.select(draft.replace(EMPLOYEES.name, lifted))
+
+
+def _publish(folder: OutputFolder, employees: DataFrame, view: View, judged: DataFrame) -> None:
+    with folder.publish() as draft:
+        draft.write_all(replace={EMPLOYEES.name: employees, quarantine_of(view.name): rejected_rows(judged)})

@@ -42,7 +42,6 @@ def stream_process_transfers(
 
     def decide(requests: DataFrame, draft: Draft) -> None:
         priced = price_requests(undecided(requests, draft, TRANSFER_DECISIONS), Bank(spark, input_dir))
-        priced = priced.select(*drawdown.REQUEST_COLUMNS, "refusal")
         if SENDER_USE.name in draft:
             priced = drawdown.after_use(priced, SENDER_USE.read(draft))
         decisions = decide_in_order(priced).select("seq", "outcome", "amount_kzt", "sender", "day", "debit", "spend")

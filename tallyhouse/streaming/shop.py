@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
-from tallyhouse.operators.staging import QUARANTINE, STAGED_CHANGES, typed_changes
+from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.plans.shop.tables import CUSTOMERS
 from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.tables import stream_table
@@ -38,7 +38,7 @@ def _ingest(inserts: DataFrame, draft: Draft) -> None:
     draft.write_all(
         append={
             CUSTOMERS.name: accepted_rows(judged, CUSTOMERS).drop("seq"),
-            QUARANTINE: rejected_rows(judged),
+            quarantine_of(CUSTOMERS.name): rejected_rows(judged),
             INGEST_OUTCOMES: judged.select("seq", "outcome", accepted_id.alias("customer_id")),
         }
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from tallyhouse.errors import ConstraintViolationError
+from tallyhouse.operators import inserts
 from tallyhouse.operators.constraints import violations
 from tallyhouse.operators.inserts import conform, insert_rows, judge_inserts
 from tallyhouse.schema import BIGINT, DATE, INT, MONEY, TEXT, Check, Field, ForeignKey, Table, Unique
@@ -70,7 +71,9 @@ def one_by_one(members, stored):
         yield outcome
 
 
-def test_outcomes_equal_inserting_one_by_one(spark):
+@pytest.mark.parametrize("finish_rows", [inserts.FINISH_ROWS, 0])
+def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, finish_rows):
+    monkeypatch.setattr(inserts, "FINISH_ROWS", finish_rows)
     rng = random.Random(10)
     members = [
         (

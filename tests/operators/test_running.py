@@ -26,8 +26,7 @@ def test_running_totals_equal_a_window(rows, group):
 
 
 def test_a_hot_group_is_cut_into_small_slices(rows):
-    is_cut, slice_number = running._sample_cuts(rows, ["owner"], ["at", "id"])
-    sizes = bag(rows.select("owner", F.when(is_cut, slice_number)))
+    sizes = bag(running._with_slices(rows, ["owner"], ["at", "id"]), "owner", "_slice")
     assert max(sizes.values()) < 0.1 * sizes.total()
 
 
@@ -40,5 +39,11 @@ def test_serial_numbers_have_no_gaps_and_ignore_partitioning(spark):
         assert by_key(numbered, "key", "id") == expected
 
 
+def test_the_most_cuts_still_plan_and_run(spark, monkeypatch):
+    monkeypatch.setattr(running, "SLICE_ROWS", 1)
+    numbered = with_serial(spark.range(4 * running.MAX_CUTS), "serial", ["id"])
+    assert bag(numbered.selectExpr("serial - id")) == {(1,): 4 * running.MAX_CUTS}
+
+
 def test_highest_key(spark):
     assert [highest_key(rows, "id") for rows in (None, spark.range(0), spark.range(5))] == [0, 0, 4]

@@ -7,16 +7,12 @@ import pytest
 
 from tallyhouse.errors import ConstraintViolationError
 from tallyhouse.operators.constraints import violations
-from tallyhouse.operators.loads import load_table
-from tallyhouse.operators.staging import STAGED_CHANGES
-from tallyhouse.plans.campus import tables as campus
-from tallyhouse.plans.campus.loads import student_typed_load, type_limit_violations
+from tallyhouse.plans.campus.loads import campus_table_load, student_typed_load, type_limit_violations
+from tallyhouse.plans.campus.tables import CAMPUS_TABLES
 from tallyhouse.plans.shop import wholesale
 from tallyhouse.plans.shop.loads import shop_referential_delete, shop_validated_load
 from tallyhouse.plans.shop.offers import booking_atomic_append, check_rule_violations
 from tallyhouse.plans.shop.tables import ORDER_LINES, PARTS, SHOP_TABLES, WHOLESALE_CUSTOMERS, WHOLESALE_ORDERS
-from tallyhouse.schema import Table
-from tallyhouse.sources.tables import read_table
 from tests.support import bag, by_key, in_seq_order, stopped_after_writing, tuples
 
 
@@ -52,7 +48,7 @@ def test_the_load_writes_sound_tables_and_quarantines_the_rest(spark, shop, outp
     assert [rows.count() for rows in written.values()] == [2, 2, 2, 3]
     assert all(rows.schema == table.schema for table, rows in written.items())
     assert violations(written).isEmpty()
-    quarantined = tuples(output.read("quarantine"), "target", "payload", "reason")
+    quarantined = tuples(output.read("shop_quarantine"), "target", "payload", "reason")
     assert len(quarantined) == 7
     assert ("products_ecom", '{"product_id": "3"', "unreadable") in quarantined
 
@@ -98,7 +94,7 @@ def test_statements_are_appended_whole_and_once(spark, inputs, output):
     verdicts = booking_atomic_append(spark, inputs.path, output.path)
     assert by_key(verdicts, "statement_id", "appended") == {1: True, 3: False, 5: True}
     assert bag(output.read("bookings"), "booking_id", "num_guests") == bag([(1, None), (1, 10), (4, None)])
-    assert in_seq_order(output.read("quarantine"), "reason") == ["statement_refused", "check"]
+    assert in_seq_order(output.read("bookings_quarantine"), "reason") == ["statement_refused", "check"]
 
 
 def test_parts_are_deleted_only_if_none_is_ordered(spark, inputs, output):
@@ -138,7 +134,7 @@ def test_students_get_defaults_and_keys_and_can_be_left_alone(spark, inputs, out
         (2, 3, None, None),
         (3, 5, Decimal("3.15"), "ACTIVE"),
     ]
-    assert bag(output.read("quarantine"), "seq") == bag(type_limit_violations(spark, inputs.path), "seq")
+    assert bag(output.read("students_quarantine"), "seq") == bag(type_limit_violations(spark, inputs.path), "seq")
 
     inputs.stage("students", {})
     assert student_typed_load(spark, inputs.path, output.path, keep_existing=True).count() == 3
@@ -146,13 +142,9 @@ def test_students_get_defaults_and_keys_and_can_be_left_alone(spark, inputs, out
 
 
 def test_every_university_table_can_be_loaded(spark, inputs, output):
-    tables = [table for table in vars(campus).values() if isinstance(table, Table)]
-    for table in tables:
+    for table in CAMPUS_TABLES:
         inputs.stage(table.name, {"start_time": "09:30:00", "letter_grade": "A  "})
-    with output.publish() as draft:
-        for table in tables:
-            load_table(draft, read_table(spark, inputs.path, STAGED_CHANGES), table)
-    assert all(output.read(table.name).drop("seq").schema == table.schema for table in tables)
+        assert campus_table_load(spark, inputs.path, output.path, table=table.name).drop("seq").schema == table.schema
     assert tuples(output.read("courses"), "course_id", "credits", "lab_required") == [(1, 3, False)]
     assert tuples(output.read("class_schedule"), "start_time") == [(34_200_000_000,)]
     assert tuples(output.read("grade_scale"), "letter_grade") == [("A",)]

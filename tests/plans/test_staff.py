@@ -85,7 +85,7 @@ def test_the_merge_keeps_columns_outside_the_view_and_quarantines_the_rest(spark
     assert bag(written.where("emp_id IN (1, 7)"), "emp_name", "salary", "hire_date") == bag(
         [("Ana", None, date(2020, 2, 29)), ("Gus", None, None)]
     )
-    reasons = in_seq_order(output.read("quarantine"), "reason")
+    reasons = in_seq_order(output.read("employee_salaries_quarantine"), "reason")
     assert reasons == ["no_such_row", "primary_key", "not_null", "unreadable", "op_not_allowed"]
 
 

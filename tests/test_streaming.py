@@ -97,4 +97,4 @@ def test_ingest_keeps_keys_unique_across_batches(spark, inputs, output):
     inputs.stage("students", {})
     stream_checked_ingest(spark, inputs.path, output.path, pace=FILE_BY_FILE)
     assert by_key(output.read("customers_ecom"), "customer_id", "email") == {1: "a@x.example", 2: "A@x.example"}
-    assert tuples(output.read("quarantine"), "seq", "reason") == [(2, "unique")]
+    assert tuples(output.read("customers_ecom_quarantine"), "seq", "reason") == [(2, "unique")]
