@@ -43,6 +43,15 @@ def summary(function: Job) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def options(function: Job) -> dict[str, object]:
+    """A job's keyword-only parameters with their defaults."""
+    return function.__kwdefaults__ or {}
+
+
+def writes_tables(function: Job) -> bool:
+    return "output_dir" in inspect.signature(function).parameters
+
+
 def plain_sql(name: str) -> str | None:
     """DuckDB SQL over the input tables that gives a job's rows with its default options, if SQL can state them.
 

@@ -7,11 +7,13 @@ import dataclasses
 import inspect
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tallyhouse.catalog import Job, all_jobs, summary
+from tallyhouse.catalog import all_jobs, options, summary, writes_tables
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.session import build_session
 from tallyhouse.sources.output import OutputFolder
@@ -22,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         _run(build_session(arguments.master), arguments)
-    except TallyhouseError as error:
+    except (TallyhouseError, AnalysisException) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     return 0
@@ -31,14 +33,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = arguments.job
     given = vars(arguments)
-    if "pace" in _options(job):
+    if "pace" in options(job):
         given["pace"] = Pace(*(given[field.name] for field in dataclasses.fields(Pace)))
-    options = {name: given[name] for name in _options(job)}
+    chosen = {name: given[name] for name in options(job)}
 
-    if _writes_tables(job):
-        result = job(spark, arguments.input, arguments.output, **options)
+    if writes_tables(job):
+        result = job(spark, arguments.input, arguments.output, **chosen)
     else:
-        result = job(spark, arguments.input, **options)
+        result = job(spark, arguments.input, **chosen)
         if arguments.output:
             with OutputFolder(spark, arguments.output).publish() as draft:
                 result = draft.replace(job.__name__, result)
@@ -52,12 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        written = "the job's tables; without it nothing is kept" if _writes_tables(job) else "the result"
+        written = "the job's tables; without it nothing is kept" if writes_tables(job) else "the result"
         command.add_argument("--input", required=True, help="folder that holds <table>.parquet")
         command.add_argument("--output", help=f"folder in which to publish {written}")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
-        for option, default in _options(job).items():
+        for option, default in options(job).items():
             _add_option(command, option, default)
     return parser
 
@@ -70,14 +72,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     else:
-        parse = type(default).fromisoformat if isinstance(default, date) else type(default)
+        parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _decimal}
+        parse = parsers.get(type(default), type(default))
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def _options(job: Job) -> dict[str, object]:
-    """A job's keyword-only parameters with their defaults."""
-    return job.__kwdefaults__ or {}
-
-
-def _writes_tables(job: Job) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is no number") from None

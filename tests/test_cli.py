@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.cli import main
+from tallyhouse.manual import job_list
 from tallyhouse.plans.access.tables import ACCESS_LOG
 from tallyhouse.plans.staff.tables import EMPLOYEES
 from tests.support import tuples
@@ -15,6 +18,10 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documented_job_list_is_current():
+    assert (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8").strip() == job_list()
+
+
 def test_a_report_takes_options_and_is_published_under_its_name(inputs, output, capsys):
     inputs.add_values(EMPLOYEES, "emp_id salary hire_date", (1, 100, "2020-06-01"))
     folders = ["--input", inputs.path, "--output", output.path]
@@ -31,6 +38,14 @@ def test_a_stream_takes_its_pace(inputs, output):
     assert output.current().number == 2
 
 
+def test_a_missing_table_and_a_bad_option_are_named(inputs, capsys):
+    assert main(["salary_totals", "--input", inputs.path]) == 1
+    assert "employees.parquet" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["salary_raise_update", "--input", inputs.path, "--raise-by", "ten"])
+    assert "'ten' is no number" in capsys.readouterr().err
+
+
 def test_a_refused_job_fails_with_its_reason(inputs, output, capsys):
     inputs.add(EMPLOYEES)
     inputs.stage("it_employees", {"emp_id": 1, "dept_id": 5})
