@@ -5,7 +5,7 @@ A database stops at the first bad row. These checks report every one, in a fixed
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,32 +60,50 @@ def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def violation_counts(found: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """Every declared rule of the tables with its number of `violations`, so that a clean result shows what held."""
+    rules = []
+    for table in tables:
+        rules += [(table.name, kind, name) for kind, name, _ in _row_rules(table)]
+        rules += [(table.name, kind, key.name) for kind, key in table.keys]
+        rules += [(table.name, "foreign_key", key.column) for key in table.foreign_keys]
+    rule = ["table_name", "kind", "rule"]
+    declared = found.sparkSession.createDataFrame(rules, rule)
+    counted = declared.join(found.groupBy(*rule).count(), rule, "left")
+    return counted.select(*rule, F.zeroifnull("count").alias("violations"))
+
+
 def refuse_any(offending: DataFrame, problem: str) -> None:
     """Raise `ConstraintViolationError`, quoting one of the rows, unless there are none."""
     if (example := offending.first()) is not None:
         raise ConstraintViolationError(f"{problem}, for example {example.asDict()}")
 
 
+def _label(kind: str, rule: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule"))
+
+
+def _row_rules(table: Table) -> list[tuple[str, str, Column]]:
+    """The kind and name of each rule that a row can break on its own, and whether it does."""
+    sized = [field for field in table.fields if isinstance(field.type, VarcharType | CharType)]
+    return [
+        *(("not_null", name, F.isnull(name)) for name in table.required),
+        *(("check", name, broken) for name, broken in broken_checks(table)),
+        *(("too_long", field.name, fault(F.col(field.name), field.type).isNotNull()) for field in sized),
+    ]
+
+
 def _table_violations(table: Table, rows: DataFrame, by_name: Mapping[str, DataFrame]) -> list[DataFrame]:
     row_key = F.concat_ws(",", *table.primary_key) if table.primary_key else F.to_json(F.struct(*table.columns))
 
-    def label(kind: str, rule: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule"))
-
     def report(offending: DataFrame, labels: Column) -> DataFrame:
         return offending.select(F.lit(table.name).alias("table_name"), row_key.alias("row_key"), F.inline(labels))
 
-    row_rules = [(label("not_null", name), F.isnull(name)) for name in table.required]
-    row_rules += [(label("check", name), broken) for name, broken in broken_checks(table)]
-    row_rules += [
-        (label("too_long", field.name), fault(F.col(field.name), field.type).isNotNull())
-        for field in table.fields
-        if isinstance(field.type, VarcharType | CharType)
-    ]
+    row_rules = [(_label(kind, name), broken) for kind, name, broken in _row_rules(table)]
     found = [report(rows, labels_where(row_rules))] if row_rules else []
     for kind, key in table.keys:
         repeated = key_conflicts(rows, key.columns).where("kind = 'duplicate'")
-        found.append(report(lookup(rows, repeated, key.columns, "left_semi"), F.array(label(kind, key.name))))
+        found.append(report(lookup(rows, repeated, key.columns, "left_semi"), F.array(_label(kind, key.name))))
     for key in table.foreign_keys:
-        found.append(report(orphans(rows, key, by_name[key.parent]), F.array(label("foreign_key", key.column))))
+        found.append(report(orphans(rows, key, by_name[key.parent]), F.array(_label("foreign_key", key.column))))
     return found

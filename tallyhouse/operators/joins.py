@@ -68,20 +68,21 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for reports whose keys repeat on both sides.
 
-    Spark judges skew by input bytes, but such a key can be small going in and huge coming out. So each key's
-    rows are cut into bands of about `tile_rows` per side, and every pair of bands is shuffled as its own key.
-    Keys with fewer rows are neither cut nor copied.
+    Spark judges skew by input bytes, but such a key can be small going in and huge coming out. So a key that
+    gives more than `tile_rows` squared rows is cut into bands of about `tile_rows` per side, and every pair of
+    bands is shuffled as its own key. Without such a key, this is a plain join.
     """
     keys = _as_list(on)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     large_keys = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_left_bands"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_bands"),
-        )
-        .where("_left_bands * _right_bands > 1")
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(F.expr(f"count_if(_left) / {tile_rows} AS _down"), F.expr(f"count_if(!_left) / {tile_rows} AS _across"))
+        .where("_down * _across > 1")
+        .selectExpr(*keys, "ceil(_down) AS _left_bands", "ceil(_across) AS _right_bands")
     )
+    if large_keys.isEmpty():
+        return lookup(_forget_partitioning(left, keys), right, keys, "inner")
 
     def with_band_counts(rows: DataFrame) -> DataFrame:
         return lookup(rows, large_keys, keys).fillna(1, ["_left_bands", "_right_bands"])

@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
-from tallyhouse.functions.money import total
-from tallyhouse.operators.running import highest_key
+from tallyhouse.operators.reruns import undecided
 from tallyhouse.plans.bank import reports
 from tallyhouse.plans.bank.books import Books, ledger_rows, open_books, with_movements
 from tallyhouse.plans.bank.payroll import payroll_entries
-from tallyhouse.plans.bank.tables import ACCOUNTS, LEDGER, PAYROLL_BATCHES, STORED_TABLES, TRANSFER_REQUESTS
+from tallyhouse.plans.bank.tables import ACCOUNTS, PAYROLL_BATCHES, STORED_TABLES, TRANSFER_REQUESTS
 from tallyhouse.plans.bank.transfers import transfer_entries
+from tallyhouse.schema import Table
 from tallyhouse.sources.tables import check_stored_schema, read_table
 
 TRANSFER_OUTCOMES = "transfer_outcomes"
 PAYROLL_OUTCOMES = "payroll_outcomes"
+DAILY_REPORT = "daily_transaction_report"
 
 
 def book_transfers(books: Books) -> DataFrame:
     """Decide and post the queued transfers that are new to the books; return all transfer entries there."""
-    requests = books.undecided(read_table(books.spark, books.input_dir, TRANSFER_REQUESTS), TRANSFER_OUTCOMES)
-    books.post(transfer_entries(requests, books), TRANSFER_OUTCOMES)
-    return books.draft.read(TRANSFER_OUTCOMES)
+    return _book(books, TRANSFER_REQUESTS, transfer_entries, TRANSFER_OUTCOMES)
 
 
 def book_payroll(books: Books) -> DataFrame:
     """Pay the queued payroll batches that are new to the books; return all payroll entries there."""
-    batches = books.undecided(read_table(books.spark, books.input_dir, PAYROLL_BATCHES), PAYROLL_OUTCOMES)
-    books.post(payroll_entries(batches, books), PAYROLL_OUTCOMES)
-    return books.draft.read(PAYROLL_OUTCOMES)
+    return _book(books, PAYROLL_BATCHES, payroll_entries, PAYROLL_OUTCOMES)
 
 
 @job
@@ -83,24 +80,30 @@ def bank_close_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Close the day: pay the payroll, then book the transfers, and publish the books with their three reports.
 
     Salaries can be spent by the transfers, and count toward the paying company's daily limit. Returns the
-    completed transactions by day and type, with how many of them aren't in the input's ledger.
+    completed transactions by day and type, with how many of them were booked from the queues.
     """
     inputs = (*STORED_TABLES, PAYROLL_BATCHES, TRANSFER_REQUESTS)
     run_together(spark, *(partial(check_stored_schema, spark, input_dir, table) for table in inputs))
-    last_stored_id = highest_key(read_table(spark, input_dir, LEDGER), "transaction_id")
 
     with open_books(spark, input_dir, output_dir) as books:
-        book_payroll(books)
-        book_transfers(books)
+        salaries = book_payroll(books)
+        transfers = book_transfers(books)
         books.draft.write_all(
             replace={
                 "customer_balance_summary": reports.balances_by_customer(books),
-                "daily_transaction_report": reports.totals_by_day_and_type(books.ledger),
+                DAILY_REPORT: reports.totals_by_day_and_type(books.ledger),
                 "suspicious_activity": reports.suspicious_transactions(books.ledger),
             }
         )
-    return reports.completed_by_day_and_type(books.ledger).agg(
-        F.count("*").alias("ops"),
-        F.count_if(F.col("transaction_id") > last_stored_id).alias("new_ops"),
-        total("amount_kzt").alias("total_kzt"),
+    added = reports.completed_by_day_and_type(ledger_rows(salaries.union(transfers))).count()
+    return (
+        books.draft.read(DAILY_REPORT)
+        .join(added, ["day", "type"], "left")
+        .selectExpr("day", "type", "ops", "coalesce(count, 0) AS new_ops", "total_kzt")
     )
+
+
+def _book(books: Books, queue: Table, decide: Callable[[DataFrame, Books], DataFrame], outcomes: str) -> DataFrame:
+    calls = undecided(read_table(books.spark, books.input_dir, queue), books.draft.read_if_present(outcomes))
+    books.post(decide(calls, books), outcomes)
+    return books.draft.read(outcomes)

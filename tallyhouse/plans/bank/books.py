@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import without_match
 from tallyhouse.operators.running import highest_key, running_totals
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER
 from tallyhouse.sources import files
@@ -75,6 +74,8 @@ class Books(Bank):
         stored_ledger = table_path(input_dir, LEDGER)
         if LEDGER.name not in draft and files.exists(self.spark, stored_ledger):
             draft.link(LEDGER.name, stored_ledger, LEDGER.schema)
+        self._opening_ledger = draft.read_if_present(LEDGER.name)
+        self._postings: list[DataFrame] = []
         if ACCOUNTS.name in draft:
             posted = draft.read(ACCOUNTS.name).selectExpr("account_id", "struct(balance) AS posted")
             self.accounts = (
@@ -87,17 +88,13 @@ class Books(Bank):
     def ledger(self) -> DataFrame:
         return self.draft.read(LEDGER.name)
 
-    def undecided(self, calls: DataFrame, outcomes: str) -> DataFrame:
-        """The calls that have no entry in the table `outcomes` yet. This is what makes a rerun harmless."""
-        return without_match(calls, self.draft.read(outcomes), "seq") if outcomes in self.draft else calls
-
     def post(self, entries: DataFrame, outcomes: str) -> None:
         """Append the entries to the table `outcomes`, and carry them into balances, ledger and audit log."""
         draft = self.draft
         entries, last_transaction_id, last_log_id = run_together(
             self.spark,
             lambda: materialize(entries.select(*ENTRY_COLUMNS)),
-            lambda: highest_key(draft.read_if_present(LEDGER.name), "transaction_id"),
+            self._last_transaction_id,
             lambda: highest_key(draft.read_if_present(AUDIT_LOG), "log_id"),
         )
         if outcomes in draft and entries.isEmpty():
@@ -109,6 +106,15 @@ class Books(Bank):
             append={LEDGER.name: ledger_rows(written).drop("seq"), AUDIT_LOG: audit_rows(written)},
         )
         self.accounts = draft.read(ACCOUNTS.name)
+        self._postings.append(written)
+
+    @cached_property
+    def _opening_transaction_id(self) -> int:
+        return highest_key(self._opening_ledger, "transaction_id")
+
+    def _last_transaction_id(self) -> int:
+        """New ids have no gaps, so the long ledger is searched for its highest only once per run."""
+        return self._opening_transaction_id + sum(posting.where("booked").count() for posting in self._postings)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Backups, and copies of the bank's tables that are laid out for one kind of lookup."""
+"""Looking after the bank's stored tables: checks, backups, and copies laid out for one kind of lookup."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.money import total
+from tallyhouse.operators.constraints import violation_counts, violations
 from tallyhouse.plans.bank.reports import completed
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, LEDGER, STORED_TABLES
 from tallyhouse.sources.layout import clustered
@@ -24,6 +25,14 @@ CUSTOMERS_BY_EMAIL = "customers_by_email"
 ACTIVE_ACCOUNTS = "active_accounts_by_customer"
 
 
+@job
+def bank_integrity_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every row of the bank's tables that breaks a declared rule, and return the count for each rule."""
+    found = violations({table: read_table(spark, input_dir, table) for table in STORED_TABLES})
+    with OutputFolder(spark, output_dir).publish() as draft:
+        return violation_counts(draft.replace("bank_violations", found), STORED_TABLES)
+
+
 @job
 def snapshot_backup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the bank's stored tables as one backup, and return the copy's row and null counts by column.

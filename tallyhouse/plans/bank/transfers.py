@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,25 @@ SHORTFALLS = {"daily limit exceeded": drawdown.OVER_LIMIT, "insufficient funds":
 _NOTES = ("description", "changed_by", "ip")
 
 
-def price_requests(requests: DataFrame, bank: Bank, keep: Sequence[str] = ()) -> DataFrame:
+def first_day(requests: DataFrame) -> date:
+    """The earliest day that any of the requests counts toward."""
+    return requests.agg(F.min(F.to_date("requested_at"))).first()[0] or date.max
+
+
+def spending_since(day: date, bank: Bank) -> DataFrame:
+    """The stored spending from a day on. A queue covers the end of a long ledger, so the rest is never shuffled."""
+    return spending_by_day(bank.ledger.where(F.to_date("created_at") >= day))
+
+
+def price_requests(requests: DataFrame, bank: Bank, spending: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each request once, with the columns to `keep` and its `refusal` or the amounts that `drawdown` decides by.
 
     A request's value in KZT isn't rounded before it is compared with the limit and the funds; reaching either
     exactly passes. Each leg moves that value in its own account's currency. The limit is the customer's, but is
-    applied to each account on its own, and every stored transaction of the day counts toward it.
+    applied to each account on its own, and the account's stored `spending` of the day counts toward it.
     """
     unused = [name for name in _NOTES if name not in keep]
-    resolved = _resolve(requests.drop(*unused), bank).withColumn(
+    resolved = _resolve(requests.drop(*unused), bank, spending).withColumn(
         "refusal", first_label((reason, F.expr(condition)) for reason, condition in REFUSALS.items())
     )
 
@@ -88,7 +99,8 @@ def transfer_entries(requests: DataFrame, bank: Bank) -> DataFrame:
     """Decide the requests and describe each outcome as an entry for `Books.post`."""
     completed = F.col("outcome") == COMPLETED
     logged = F.when(completed, json_object(amount=F.col("amount"))).otherwise(json_object(err=F.col("outcome")))
-    priced = price_requests(requests, bank, keep=["requested_at", "amount", "currency", "rate", *_NOTES])
+    spending = spending_since(first_day(requests), bank)
+    priced = price_requests(requests, bank, spending, keep=["requested_at", "amount", "currency", "rate", *_NOTES])
     return decide_in_order(priced).withColumns(
         {
             "position": F.lit(0),
@@ -108,29 +120,29 @@ def transfer_entries(requests: DataFrame, bank: Bank) -> DataFrame:
 @job
 def transfer_screen(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pre-check each queued transfer as if it were the only one, booking nothing; `ok` if it would pass."""
-    priced = price_requests(read_table(spark, input_dir, TRANSFER_REQUESTS), Bank(spark, input_dir))
+    priced = _priced_queue(Bank(spark, input_dir))
     return priced.select("seq", _outcome(drawdown.verdict_alone(), "ok").alias("outcome"))
 
 
 @job
 def transfer_serial_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decide the queued transfers exactly as one call after another would: money received can be sent on."""
-    priced = price_requests(read_table(spark, input_dir, TRANSFER_REQUESTS), Bank(spark, input_dir))
+    priced = _priced_queue(Bank(spark, input_dir))
     return decide_in_order(priced, spend_credits=True).select("seq", "outcome", "amount_kzt")
 
 
+def _priced_queue(bank: Bank) -> DataFrame:
+    requests = read_table(bank.spark, bank.input_dir, TRANSFER_REQUESTS)
+    return price_requests(requests, bank, spending_since(first_day(requests), bank))
+
+
 def _outcome(verdict: Column, success: str) -> Column:
     shortfalls = [(reason, verdict == code) for reason, code in SHORTFALLS.items()]
     return F.coalesce("refusal", first_label(shortfalls, success))
 
 
-def _resolve(requests: DataFrame, bank: Bank) -> DataFrame:
+def _resolve(requests: DataFrame, bank: Bank, spending: DataFrame) -> DataFrame:
     """Drop copies, and look up each request's rate, both of its accounts and the sender's stored spending."""
-    requests = requests.withColumn("day", F.to_date("requested_at"))
-    # A queue covers a few days of a long ledger, so the other days are dropped before anything is shuffled.
-    first_day, last_day = requests.agg(F.min("day"), F.max("day")).first()
-    spending = spending_by_day(bank.ledger.where(F.to_date("created_at").between(first_day, last_day)))
-
     rates = base_rates(bank.quotes).where("rate > 0")
     accounts = lookup(bank.accounts, rates, "currency")
     senders = lookup(accounts, bank.customers, "customer_id").selectExpr(
@@ -147,6 +159,6 @@ def _resolve(requests: DataFrame, bank: Bank) -> DataFrame:
         "rate AS receiver_rate",
         "is_active AS receiver_active",
     )
-    resolved = lookup(requests.distinct(), rates, "currency")
+    resolved = lookup(requests.distinct().withColumn("day", F.to_date("requested_at")), rates, "currency")
     resolved = lookup(lookup(resolved, receivers, "to_account"), senders, "from_account")
     return lookup(resolved, spending.selectExpr("account_id AS sender", "day", "spent_kzt"), ["sender", "day"])

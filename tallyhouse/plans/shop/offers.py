@@ -9,7 +9,8 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.logic import labels_where
 from tallyhouse.operators.constraints import broken_checks
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
-from tallyhouse.operators.joins import lookup, without_match
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reruns import undecided
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.operators.updates import update_where
 from tallyhouse.plans.shop.tables import BOOKINGS, CATALOG
@@ -34,12 +35,11 @@ def booking_atomic_append(spark: SparkSession, input_dir: str, output_dir: str |
     A statement with a bad row goes to the quarantine whole; its other rows get the reason `statement_refused`.
     Statements that have a verdict in the output folder are left alone, so a rerun appends nothing twice.
     """
-    inserts = typed_changes(read_table(spark, input_dir, STAGED_CHANGES), BOOKINGS)
+    staged = read_table(spark, input_dir, STAGED_CHANGES)
     bad = F.col("outcome") != ACCEPTED
     with OutputFolder(spark, output_dir).publish() as draft:
-        if BOOKING_STATEMENTS in draft:
-            inserts = without_match(inserts, draft.read(BOOKING_STATEMENTS), "statement_id")
-        judged = judge_inserts(inserts, BOOKINGS)
+        new = undecided(staged, draft.read_if_present(BOOKING_STATEMENTS), "statement_id")
+        judged = judge_inserts(typed_changes(new, BOOKINGS), BOOKINGS)
         verdicts = judged.groupBy("statement_id").agg(
             F.count("*").alias("row_count"),
             F.count_if(bad).alias("bad_rows"),

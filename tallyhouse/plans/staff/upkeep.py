@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.logic import is_true
-from tallyhouse.operators.constraints import orphans, violations
+from tallyhouse.operators.constraints import orphans, violation_counts, violations
 from tallyhouse.operators.updates import delete_where, update_where
 from tallyhouse.plans.staff.tables import ASSIGNMENTS, DEPARTMENTS, EMPLOYEES, PROJECTS, STORED_TABLES
 from tallyhouse.sources.output import OutputFolder
@@ -67,6 +67,8 @@ def foreign_key_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def staff_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every row of the firm's tables that breaks any declared rule."""
-    return violations({table: read_table(spark, input_dir, table) for table in STORED_TABLES})
+def staff_integrity_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every row of the firm's tables that breaks a declared rule, and return the count for each rule."""
+    found = violations({table: read_table(spark, input_dir, table) for table in STORED_TABLES})
+    with OutputFolder(spark, output_dir).publish() as draft:
+        return violation_counts(draft.replace("staff_violations", found), STORED_TABLES)

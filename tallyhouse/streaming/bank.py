@@ -11,17 +11,19 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.operators import drawdown
 from tallyhouse.operators.joins import lookup, with_match
+from tallyhouse.operators.reruns import undecided
 from tallyhouse.plans.bank.books import Bank, movements
 from tallyhouse.plans.bank.payroll import payroll_entries
 from tallyhouse.plans.bank.reports import suspicious_transactions, totals_by_day_and_type
 from tallyhouse.plans.bank.tables import LEDGER, PAYROLL_BATCHES, TRANSFER_REQUESTS
-from tallyhouse.plans.bank.transfers import COMPLETED, decide_in_order, price_requests
+from tallyhouse.plans.bank.transfers import COMPLETED, decide_in_order, first_day, price_requests, spending_since
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import Pace, publish_batches, run_stream, undecided
+from tallyhouse.streaming.runner import Pace, publish_batches, run_stream
 
 TRANSFER_DECISIONS = "transfer_decisions"
+STORED_SPENDING = "stored_spending"
 PAYROLL_DECISIONS = "payroll_decisions"
 ALERTS = "suspicious_alerts"
 SENDER_USE = KeyedTable("sender_use", ["sender", "day"])
@@ -39,9 +41,18 @@ def stream_process_transfers(
     stream state would hand all of a busy sender's requests to one task.
     """
     folder = OutputFolder(spark, output_dir)
-
-    def decide(requests: DataFrame, draft: Draft) -> None:
-        priced = price_requests(undecided(requests, draft, TRANSFER_DECISIONS), Bank(spark, input_dir))
+    bank = Bank(spark, input_dir)
+    summed_since = None
+
+    def decide(batch: DataFrame, draft: Draft) -> None:
+        nonlocal summed_since
+        # The stored ledger is summed once, and again only if a late request reaches back to an earlier day.
+        day = first_day(batch)
+        if summed_since is None or day < summed_since:
+            draft.replace(STORED_SPENDING, spending_since(day, bank))
+            summed_since = day
+        requests = undecided(batch, draft.read_if_present(TRANSFER_DECISIONS))
+        priced = price_requests(requests, bank, draft.read(STORED_SPENDING))
         if SENDER_USE.name in draft:
             priced = drawdown.after_use(priced, SENDER_USE.read(draft))
         decisions = decide_in_order(priced).select("seq", "outcome", "amount_kzt", "sender", "day", "debit", "spend")
@@ -59,10 +70,10 @@ def stream_salary_balances(
 ) -> DataFrame:
     """Pay payroll batches as they arrive, in any order, and keep the balances of the accounts they touch."""
     folder = OutputFolder(spark, output_dir)
+    bank = Bank(spark, input_dir)
 
     def pay(batches: DataFrame, draft: Draft) -> None:
-        bank = Bank(spark, input_dir)
-        entries = payroll_entries(undecided(batches, draft, PAYROLL_DECISIONS), bank).select(
+        entries = payroll_entries(undecided(batches, draft.read_if_present(PAYROLL_DECISIONS)), bank).select(
             "seq", "position", "outcome", "booked", "from_account_id", "debit", "to_account_id", "credit"
         )
         moved = movements(draft.append(PAYROLL_DECISIONS, entries)).toDF("account_id", "paid_out", "received")

@@ -6,10 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.joins import without_match
 from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
@@ -40,7 +38,7 @@ def publish_batches(
     """Hand each batch of new or updated rows to `apply`, and publish what it writes as one release.
 
     After a stop, Spark delivers the last batch again, so `apply` must change nothing the second time: it either
-    stores final values by key, or skips the rows that have an outcome (see `undecided`).
+    stores final values by key, or skips the rows that have an outcome (see `operators.reruns`).
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -49,15 +47,3 @@ def publish_batches(
             apply(materialize(batch, folder.spark), draft)
 
     run_stream(rows.writeStream.outputMode("update").foreachBatch(publish), folder, name, pace)
-
-
-def undecided(batch: DataFrame, draft: Draft, outcomes: str) -> DataFrame:
-    """The rows whose `seq` isn't in the table `outcomes` yet.
-
-    That table is the memory for copies, which may come at any time and would make a state store grow without
-    end. Its files that lie wholly before the batch are skipped by their statistics.
-    """
-    if outcomes not in draft:
-        return batch
-    lowest = batch.agg(F.min("seq")).first()[0]
-    return without_match(batch, draft.read(outcomes).where(F.col("seq") >= F.lit(lowest)), "seq")

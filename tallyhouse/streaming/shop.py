@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
+from tallyhouse.operators.reruns import undecided
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.plans.shop.tables import CUSTOMERS
 from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import Pace, publish_batches, undecided
+from tallyhouse.streaming.runner import Pace, publish_batches
 
 INGEST_OUTCOMES = "ingest_outcomes"
 
@@ -32,7 +33,7 @@ def stream_checked_ingest(
 
 
 def _ingest(inserts: DataFrame, draft: Draft) -> None:
-    typed = typed_changes(undecided(inserts, draft, INGEST_OUTCOMES), CUSTOMERS)
+    typed = typed_changes(undecided(inserts, draft.read_if_present(INGEST_OUTCOMES)), CUSTOMERS)
     judged = judge_inserts(typed, CUSTOMERS, stored=draft.read_if_present(CUSTOMERS.name))
     accepted_id = F.when(F.col("outcome") == ACCEPTED, F.col("customer_id"))
     draft.write_all(

@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import plain_sql
 from tallyhouse.plans.bank import monitoring, reports, storage
 from tallyhouse.plans.bank.fx import fx_latest_rate
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER, STORED_TABLES
 from tallyhouse.sources.tables import read_table
 from tests.plans.bank_fixtures import add_small_bank
-from tests.support import bag, by_key, plan_of, session_settings, stopped_after_writing, tuples
+from tests.support import bag, by_key, plan_of, run_sql, session_settings, stopped_after_writing, tuples
 
 MOVEMENT = "transaction_id from_account_id to_account_id amount_kzt created_at"
 
@@ -67,10 +68,12 @@ def test_a_transfer_to_the_same_account_gives_two_lines_that_cancel(spark, input
     assert lines == [(1, "credit", 5), (2, "debit", -2), (3, "credit", 5)]
 
 
-def test_the_integrity_report_names_each_broken_rule(spark, inputs):
+def test_the_integrity_report_names_each_broken_rule(spark, inputs, output):
     add_small_bank(inputs)
     inputs.add_values(ACCOUNTS, "account_id customer_id account_number currency", (9, 99, "DAN", "TENGE"))
-    assert bag(reports.bank_integrity_report(spark, inputs.path), "row_key", "kind") == bag(
+    _, expected_counts = run_sql(plain_sql("bank_integrity_report"), inputs.path)
+    assert bag(storage.bank_integrity_report(spark, inputs.path, output.path)) == bag(expected_counts)
+    assert bag(output.read("bank_violations"), "row_key", "kind") == bag(
         [("9", "foreign_key"), ("9", "too_long"), ("9", "unique"), ("4", "unique")]
     )
 

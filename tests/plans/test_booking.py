@@ -1,4 +1,5 @@
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,14 @@ from tallyhouse.catalog import plain_sql
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.plans.bank.audit import audit_payee_search, audit_trail, payee_history
 from tallyhouse.plans.bank.booking import bank_close_run, process_salary_batches, process_transfers
-from tallyhouse.plans.bank.tables import ACCOUNTS, PAYROLL_BATCHES, STORED_TABLES, TRANSFER_REQUESTS
+from tallyhouse.plans.bank.tables import (
+    ACCOUNTS,
+    CUSTOMERS,
+    EXCHANGE_RATES,
+    PAYROLL_BATCHES,
+    STORED_TABLES,
+    TRANSFER_REQUESTS,
+)
 from tallyhouse.plans.bank.transfers import transfer_serial_replay
 from tallyhouse.schema import Table
 from tallyhouse.sources.output import OutputFolder
@@ -111,6 +119,8 @@ def test_a_stopped_close_publishes_nothing_and_restarts_to_the_same_books(spark,
     assert bag(bank_close_run(spark, bank.path, output.path)) == expected
     assert bag(bank_close_run(spark, bank.path, output.path)) == expected
     assert in_seq_order(output.read("transfer_outcomes")) == ["completed", "daily limit exceeded"]
+    ledger = by_key(output.read("bank_transactions"), "transaction_id", "type")
+    assert ledger == {70: "transfer", 71: "salary", 72: "transfer"}
     assert by_key(output.read("customer_balance_summary"), "account_number", "total_kzt")["ARU"] == 15_500
 
     undisturbed = OutputFolder(spark)
@@ -140,6 +150,28 @@ def test_serial_replay_equals_one_call_after_another(spark, data_dir):
     assert bag(transfer_serial_replay(spark, folder)) == bag(expected)
 
 
+@pytest.mark.parametrize(("decide", "spend_credits"), [(process_transfers, False), (transfer_serial_replay, True)])
+def test_cents_and_awkward_rates_are_decided_as_one_by_one(spark, bank, decide, spend_credits):
+    rng = random.Random(14)
+    rates = {"AAA": "0.333333", "BBB": "1.499999", "CCC": "2.5", "ZZZ": "0"}
+    quotes = [(10 + number, code, "KZT", rate) for number, (code, rate) in enumerate(rates.items())]
+    bank.add_values(EXCHANGE_RATES, "rate_id from_currency to_currency rate", *quotes)
+    bank.add_values(CUSTOMERS, "customer_id daily_limit_kzt", (5, "0.40"), (6, None))
+
+    def currency():
+        return rng.choice(["KZT", "AAA", "BBB", "CCC"] * 8 + ["ZZZ"])
+
+    def cents(most):
+        return Decimal(rng.randint(-1, most)) / 100
+
+    numbers = [str(number) for number in range(10, 90)]
+    accounts = [(int(number), rng.choice([5, 6]), number, currency(), cents(60), True) for number in numbers]
+    bank.add_values(ACCOUNTS, "account_id customer_id account_number currency balance is_active", *accounts)
+    calls = [(*rng.choices([None, *numbers], k=2), cents(9), currency(), rng.randint(29, 31)) for _ in range(3_000)]
+    bank.add(TRANSFER_REQUESTS, [request(seq, *call) for seq, call in enumerate(calls)])
+    assert bag(decide(spark, bank.path)) == bag(decide_one_by_one(bank.path, spend_credits))
+
+
 def test_the_audit_trail_has_every_outcome(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     trail = audit_trail(spark, folder)

@@ -86,6 +86,20 @@ def test_the_failure_model_beats_the_base_rate_on_later_transactions(spark, data
     assert log_loss(settled) < 0.95 * log_loss((failed, base_rate) for failed, _ in settled)
 
 
+def test_the_failure_model_recovers_planted_risks(spark, inputs):
+    rng = random.Random(15)
+    risks = {("KZT", 13): 0.03, ("KZT", 2): 0.15, ("USD", 13): 0.2, ("USD", 2): 0.6}
+    history = [
+        (None, 100, currency, rng.choice([None, "transfer"]), rng.random() < risk, f"2025-02-01 {hour:02d}:00")
+        for (currency, hour), risk in [*risks.items()] * 2_000
+    ]
+    later = [(n, 100, currency, None, False, f"2025-03-01 {hour:02d}:00") for n, (currency, hour) in enumerate(risks)]
+    rows = [(*row, "failed" if failed else "completed", at) for *row, failed, at in history + later]
+    inputs.add_values(LEDGER, "transaction_id amount currency type status created_at", *rows)
+    predicted = by_key(transaction_failure_model(spark, inputs.path), "transaction_id", "failure_probability")
+    assert predicted == pytest.approx(dict(enumerate(risks.values())), abs=0.03)
+
+
 def test_the_failure_model_scores_null_features_and_never_learns_from_scored_rows(spark, inputs):
     columns = "transaction_id amount currency type status created_at"
     inputs.add_values(LEDGER, columns, *((n, 5, "KZT", "transfer", "completed", "2025-02-01") for n in range(20)))
@@ -117,6 +131,22 @@ def test_segments_are_compact_and_cover_every_account(spark, data_dir):
     assert distances[np.arange(len(points)), segments].sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_recover_planted_kinds_of_account(spark, inputs):
+    rng = random.Random(16)
+    # Idle, small senders, small receivers, large senders, and accounts that do much of both.
+    habits = [(0, 0), (10**3, 0), (0, 10**4), (10**9, 0), (10**9, 10**9)]
+    inputs.add(ACCOUNTS, [{"account_id": account} for account in range(200)])
+    moves = [
+        (*parties, amount * rng.randint(8, 12), "completed")
+        for account in range(200)
+        for parties, amount in zip([(account, None), (None, account)], habits[account % 5])
+    ]
+    odd = [(0, 5, None, "completed"), (0, 5, -7, "completed"), (0, 5, 10**9, None)]
+    inputs.add_values(LEDGER, "from_account_id to_account_id amount_kzt status", *moves, *odd)
+    segments = by_key(account_segments(spark, inputs.path), "account_id", "segment")
+    assert segments == {account: account % 5 for account in range(200)}
+
+
 @pytest.mark.parametrize("active", [0, 2, 4])
 def test_few_distinct_points_each_get_a_segment(spark, inputs, active):
     inputs.add(ACCOUNTS, [{"account_id": account} for account in range(300)])

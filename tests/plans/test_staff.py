@@ -131,8 +131,9 @@ def test_a_rerun_doesnt_raise_twice(spark, firm, output):
     assert salaries == {1: 66_000, 2: 66_000, 3: 55_000, 4: None, 5: Decimal("99999999.99"), 6: 0}
 
 
-def test_the_integrity_report_lists_broken_rules(spark, firm):
-    assert bag(upkeep.staff_integrity_report(spark, firm.path)) == bag(
+def test_the_integrity_report_lists_broken_rules(spark, firm, output):
+    upkeep.staff_integrity_report(spark, firm.path, output.path)
+    assert bag(output.read("staff_violations")) == bag(
         [
             ("employees", "5", "foreign_key", "dept_id"),
             ("employees", "5", "foreign_key", "manager_id"),

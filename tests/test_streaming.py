@@ -16,7 +16,8 @@ from tallyhouse.streaming import bank
 from tallyhouse.streaming.access import stream_role_memberships
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.shop import stream_checked_ingest
-from tests.support import bag, by_key, run_sql, stopped_after_writing, tuples
+from tests.plans.bank_fixtures import add_small_bank, request
+from tests.support import bag, by_key, in_seq_order, run_sql, stopped_after_writing, tuples
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -82,6 +83,15 @@ def stop_after_publishing(run):
         run()
 
 
+def test_a_late_request_counts_toward_its_own_day(spark, inputs, output):
+    add_small_bank(inputs)
+    bank.stream_process_transfers(spark, inputs.path, output.path)
+    inputs.add(TRANSFER_REQUESTS, [request(1, "BEK", "ARU", 300, day=30)])
+    inputs.add(TRANSFER_REQUESTS, [request(2, "BEK", "ARU", 501, day=29), request(3, "BEK", "ARU", 601, day=31)])
+    outcomes = in_seq_order(bank.stream_process_transfers(spark, inputs.path, output.path, pace=FILE_BY_FILE))
+    assert outcomes == ["completed", "daily limit exceeded", "insufficient funds"]
+
+
 def test_a_late_grant_doesnt_revive_a_membership(spark, inputs, output):
     columns = "seq action role_name granted_role"
     inputs.add_values(ACCESS_LOG, columns, (1, "grant_role", "ana", "team"), (2, "grant_role", "bo", "team"))
