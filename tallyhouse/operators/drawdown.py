@@ -14,6 +14,7 @@ The functions add its `verdict`. They read their input several times, so pass a
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,18 +24,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import with_serial
+from tallyhouse.operators.updates import update_where
 from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
 GRANTED, OVER_LIMIT, OVER_FUNDS = 0, 1, 2
 SLICE_ROWS = 250_000
+# So few slices agree within as many passes, however poor the first guess is.
+FEW_SLICES = 4
 
 
 def verdict_alone() -> Column:
     """The verdict that a request would get if there were no others."""
-    return (
-        F.when(F.col("limit_slack") < 0, OVER_LIMIT).when(F.col("funds_slack") < 0, OVER_FUNDS).otherwise(GRANTED)
-    )
+    return F.when(F.col("limit_slack") < 0, OVER_LIMIT).when(F.col("funds_slack") < 0, OVER_FUNDS).otherwise(GRANTED)
 
 
 def after_use(requests: DataFrame, used: DataFrame) -> DataFrame:
@@ -55,8 +57,9 @@ def settle(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     if busy.isEmpty():
         return _walk_each_sender(requests)
     busy = materialize(busy)
+    all_granted = materialize(requests.join(busy, "sender", "left_semi").withColumn("verdict", F.lit(GRANTED)))
     return _walk_each_sender(requests.join(busy, "sender", "left_anti")).unionByName(
-        _walk_in_slices(requests.join(busy, "sender", "left_semi"), ["sender", "seq"], slice_rows, False)
+        _walk_in_slices(all_granted, ["sender", "seq"], slice_rows, credits=False)
     )
 
 
@@ -73,38 +76,61 @@ def settle_with_credits(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> Da
     sure_credits = lookup(
         decided.where(F.col("verdict") == GRANTED), short.toDF("receiver", "_open"), "receiver", "left_semi"
     ).withColumns(dict.fromkeys(["funds_slack", "limit_slack"], F.lit(None).cast(TOTAL)))
-    to_replay = marked.where("_open").unionByName(sure_credits).drop("verdict")
-    replayed = _walk_in_slices(to_replay, ["seq"], slice_rows, True)
+    guessed = materialize(marked.where("_open").unionByName(sure_credits))
+    if guessed.count() > FEW_SLICES * slice_rows:
+        guessed = _improve_by_account(guessed, slice_rows)
+    replayed = _walk_in_slices(guessed, ["seq"], slice_rows, credits=True)
     return decided.unionByName(replayed.where("_open")).drop("_open")
 
 
+def _is_granted() -> Column:
+    return F.col("verdict") == GRANTED
+
+
+def _improve_by_account(guessed: DataFrame, slice_rows: int) -> DataFrame:
+    """Better verdicts to start from: each account is walked whole, with the credits that the last guess gives it.
+
+    Between slices of time, news travels one request per pass; here it travels one account per pass, which
+    settles ordinary queues in a handful. Long chains of accounts, which stall it, are left to the slices.
+    """
+    to_self = F.col("sender") == F.col("receiver")
+    changed_before = math.inf
+    while True:
+        own = guessed.withColumns({"_was_granted": _is_granted(), "_debit": F.col("debit")}).drop("verdict")
+        credit_lines = own.where(F.col("_was_granted") & ~to_self).selectExpr(
+            "seq", "receiver AS sender", "-credit AS debit", "0 AS spend"
+        )
+        netted = update_where(own, to_self, {"debit": F.expr("debit - credit")})
+        walked = settle(netted.unionByName(credit_lines, allowMissingColumns=True), slice_rows)
+        guessed = materialize(walked.where("_was_granted IS NOT NULL").withColumn("debit", F.col("_debit")))
+        changed = guessed.where(_is_granted() != F.col("_was_granted")).count()
+        if not 0 < changed <= changed_before / 2:
+            return guessed.drop("_was_granted", "_debit")
+        changed_before = changed
+
+
 def _walk_each_sender(requests: DataFrame) -> DataFrame:
     return _walk(requests.withColumn("_piece", F.col("sender")), credits=False).drop("_piece")
 
 
-def _walk_in_slices(requests: DataFrame, order: Sequence[str], slice_rows: int, credits: bool) -> DataFrame:
-    """Walk consecutive slices of one long queue in parallel, until they agree with each other.
+def _walk_in_slices(guessed: DataFrame, order: Sequence[str], slice_rows: int, credits: bool) -> DataFrame:
+    """Correct guessed verdicts by walking consecutive slices of one long queue in parallel, until they agree.
 
-    Each pass starts a slice from what the earlier slices used in the pass before, at first assuming that all
-    is granted. Once no slice changes what it hands on, the verdicts are those of a single walk. Every pass
-    makes at least one more slice final, and a few passes usually settle all of them, because only small
-    requests can still change once a balance or limit is nearly used up.
+    Each pass starts a slice from what the earlier slices used by the verdicts so far. Once no slice changes what
+    it hands on, the verdicts are those of a single walk. Every pass makes at least one more slice final. Without
+    credits a few passes usually do, because only small requests can change once the room is nearly used up.
     """
-    requests = materialize(requests)
-    last_slice = (requests.count() - 1) // slice_rows
+    last_slice = (guessed.count() - 1) // slice_rows
     if last_slice <= 0:
-        return _walk(requests.withColumn("_piece", F.lit(0)), credits).drop("_piece")
+        return _walk(guessed.drop("verdict").withColumn("_piece", F.lit(0)), credits).drop("_piece")
 
-    numbered = with_serial(requests, "_piece", order)
-    tried = materialize(
-        numbered.withColumns({"_piece": F.expr(f"(_piece - 1) DIV {slice_rows}"), "verdict": F.lit(GRANTED)})
-    )
-    granted = F.col("verdict") == GRANTED
+    numbered = with_serial(guessed, "_piece", order)
+    tried = materialize(numbered.withColumn("_piece", F.expr(f"(_piece - 1) DIV {slice_rows}")))
     while True:
-        assumed = tried.withColumn("_assumed", granted).drop("verdict")
+        assumed = tried.withColumn("_assumed", _is_granted()).drop("verdict")
         opened = assumed.unionByName(_brought_forward(assumed, credits), allowMissingColumns=True)
         tried = materialize(_walk(opened, credits).where("seq IS NOT NULL"))
-        if tried.where((granted != F.col("_assumed")) & (F.col("_piece") < last_slice)).isEmpty():
+        if tried.where((_is_granted() != F.col("_assumed")) & (F.col("_piece") < last_slice)).isEmpty():
             return tried.drop("_piece", "_assumed")
 
 

@@ -10,7 +10,7 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions import jsontext
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import highest_key, running_totals
-from tallyhouse.plans.bank.books import AUDIT_LOG, Bank, audit_rows
+from tallyhouse.plans.bank.books import Bank, audit_rows
 from tallyhouse.plans.bank.payroll import payroll_entries
 from tallyhouse.plans.bank.tables import PAYROLL_BATCHES, TRANSFER_REQUESTS
 from tallyhouse.plans.bank.transfers import transfer_entries
@@ -20,6 +20,7 @@ from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
+QUEUE_AUDIT_LOG = "queue_audit_log"
 AUDIT_BY_PAYEE = "payroll_audit_by_payee"
 
 _CALL = ["table_name", "seq"]
@@ -43,12 +44,12 @@ def audit_trail(spark: SparkSession, input_dir: str, output_dir: str | None = No
         lambda: highest_key(bank.ledger, "transaction_id"),
     )
     with OutputFolder(spark, output_dir).publish() as draft:
-        logged = draft.read_if_present(AUDIT_LOG)
-        draft.append(AUDIT_LOG, _unlogged_rows(transfers.union(salaries), logged, last_transaction_id))
+        logged = draft.read_if_present(QUEUE_AUDIT_LOG)
+        draft.append(QUEUE_AUDIT_LOG, _unlogged_rows(transfers.union(salaries), logged, last_transaction_id))
 
     body = jsontext.explode_fields(jsontext.tag(F.col("new_values")), "amount", "err")
     return (
-        draft.read(AUDIT_LOG)
+        draft.read(QUEUE_AUDIT_LOG)
         .withColumn("body", body)
         .select(
             *("log_id", "table_name", "seq", "position", "action", "record_id", "new_values"),

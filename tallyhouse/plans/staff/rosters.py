@@ -19,6 +19,15 @@ def employee_departments(spark: SparkSession, input_dir: str) -> DataFrame:
     return matched.select("emp_id", "emp_name", "salary", "dept_id", "dept_name", "location")
 
 
+@job
+def multi_project_dept_staff(spark: SparkSession, input_dir: str, *, min_projects: int = 2) -> DataFrame:
+    """The employees of the known departments that own several projects."""
+    owners = _projects(spark, input_dir).groupBy("dept_id").count().where(F.col("count") >= min_projects)
+    departments = _departments(spark, input_dir).join(owners, "dept_id", "left_semi")
+    staff = lookup(_employees(spark, input_dir), departments, "dept_id", "inner")
+    return staff.select("emp_id", "emp_name", "dept_name")
+
+
 @job
 def department_roster(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every department beside each of its employees; a department without any appears once."""

@@ -63,12 +63,13 @@ class Release:
         return f"{self.folder.path}/{self.tables[name].parts[-1]}"
 
     def _scan(self, table: StoredTable) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(table.schema))
-        paths = [*table.linked, *(files.as_pattern(f"{self.folder.path}/{part}") for part in table.parts)]
-        if table.partition_by:
-            # Spark discovers partitions under one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
+        schema = StructType.fromJson(table.schema)
+        parts = [files.as_pattern(f"{self.folder.path}/{part}") for part in table.parts]
+        # Spark discovers partitions under one root at a time, so only plain parts share a scan.
+        scans = [[path] for path in table.linked] + ([[part] for part in parts] if table.partition_by else [parts])
+        reader = self.folder.spark.read.schema(schema)
+        columns = [f"`{name}`" for name in schema.names]
+        return reduce(DataFrame.union, (reader.parquet(*paths).selectExpr(*columns) for paths in scans if paths))
 
 
 class Draft(Release):

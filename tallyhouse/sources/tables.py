@@ -15,7 +15,7 @@ def table_path(folder: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema, which spares Spark the job of inferring one."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return spark.read.schema(table.schema).parquet(table_path(folder, table)).selectExpr(*table.columns)
 
 
 def stream_table(

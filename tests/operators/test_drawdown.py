@@ -58,10 +58,11 @@ def test_verdicts_with_a_busy_sender(spark, decide, credits, slice_rows):
 
 
 @pytest.mark.parametrize(("first_balance", "verdict"), [(10, GRANTED), (9, OVER_FUNDS)])
-def test_money_is_passed_along_a_long_chain(spark, first_balance, verdict):
+@pytest.mark.parametrize("slice_rows", [1_000, 500])
+def test_money_is_passed_along_a_long_chain(spark, first_balance, verdict, slice_rows):
     calls = [(account, date(2025, 3, 1), account + 1, 10) for account in range(3_000)]
     requests = as_requests(spark, calls, [first_balance] + [0] * 3_000, [None] * 3_001)
-    assert by_key(settle_with_credits(requests, 1_000), "seq", "verdict") == dict.fromkeys(range(3_000), verdict)
+    assert by_key(settle_with_credits(requests, slice_rows), "seq", "verdict") == dict.fromkeys(range(3_000), verdict)
 
 
 def test_amounts_beyond_64_bits_stay_exact(spark):

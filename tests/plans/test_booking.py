@@ -2,6 +2,7 @@ import json
 import random
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -129,6 +130,15 @@ def test_a_stopped_close_publishes_nothing_and_restarts_to_the_same_books(spark,
         assert bag(output.read(table)) == bag(undisturbed.read(table))
 
 
+def test_books_can_be_opened_on_a_ledger_that_is_divided_into_folders(spark, bank, output):
+    (file,) = Path(bank.path, "bank_transactions.parquet").iterdir()
+    (file.parent / "day=2025-03-29").mkdir()
+    file.rename(file.parent / "day=2025-03-29" / file.name)
+    bank.add(TRANSFER_REQUESTS, [request(1, "BEK", "ARU", 501, day=29), request(2, "BEK", "ARU", 500, day=29)])
+    process_transfers(spark, bank.path, output.path)
+    assert by_key(output.read("bank_transactions"), "transaction_id", "amount") == {70: 1_500, 71: 500}
+
+
 def test_the_close_refuses_an_input_that_lacks_a_column(spark, inputs):
     for table in (*STORED_TABLES, PAYROLL_BATCHES, Table(TRANSFER_REQUESTS.name, TRANSFER_REQUESTS.fields[:-1])):
         inputs.add(table)

@@ -1,14 +1,19 @@
-"""Every job that plain SQL can state returns that SQL's rows, on generated tables and on empty ones."""
+"""Every job, on generated tables and on empty ones: its rows are those of its plain SQL, and its plans scale."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_jobs, plain_sql
-from tests.support import bag, run_sql, tuples
+from tests.support import bag, plan_of, run_sql, tuples
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if plain_sql(name)]
@@ -23,6 +28,12 @@ ORDERED_BY = {
 }
 
 
+class Run(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    plans: str
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
     """Generated tables, preferably the copy with extra nulls and repeats, and empty ones of the same schemas."""
@@ -34,22 +45,39 @@ def folders(data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def runs(request, spark, folders):
     """The selected jobs, run a few at a time: on tables this small, each spends its time waiting."""
+    plans_by_session = defaultdict(list)
+    write = DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans_by_session[writer._spark].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
 
     def run(name, tables):
-        result = JOBS[name](spark.newSession(), str(folders[tables]))
-        return result.columns, tuples(result)
+        session = spark.newSession()
+        result = JOBS[name](session, str(folders[tables]))
+        return Run(result.columns, tuples(result), "\n".join([*plans_by_session[session], plan_of(result)]))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((case["name"], case.get("tables", "generated")) for case in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(DataFrameWriter, "parquet", note_plan_and_write):
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_plan_has_a_shape_that_cant_scale(runs, name):
+    plans = runs[name, "generated"].result().plans
+    assert "FileScan parquet" in plans
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|FlatMapGroupsIn", plans)
+    assert not re.findall(r"Window .*\n.*Sort .*\n(?:.*(?:Stage|Read).*\n)*.*Exchange SinglePartition", plans)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_job_returns_what_its_sql_states(results, folders, name, tables):
-    columns, rows = results[name, tables].result()
+def test_job_returns_what_its_sql_states(runs, folders, name, tables):
+    columns, rows, _ = runs[name, tables].result()
     if name not in STATED:
         assert rows == []
         return
