@@ -29,7 +29,7 @@ from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
 GRANTED, OVER_LIMIT, OVER_FUNDS = 0, 1, 2
-SLICE_ROWS = 250_000
+SLICE_ROWS = 50_000
 # So few slices agree within as many passes, however poor the first guess is.
 FEW_SLICES = 4
 

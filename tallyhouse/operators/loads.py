@@ -58,7 +58,7 @@ def _outcomes(table: Table, judged: DataFrame) -> DataFrame:
     accepted = F.col("outcome") == ACCEPTED
     key = table.without_serial().primary_key
     return judged.select(
-        *("seq", "statement_id", "op", "target", "outcome"),
+        "seq", "statement_id", "op", "target", "outcome",
         F.when(accepted, F.col(key[0]) if key else F.lit(None).cast("long")).alias("row_key"),
         F.when(~accepted, F.col("payload")).alias("payload"),
     )

@@ -68,7 +68,7 @@ def score_observations(observed: DataFrame, profiles: DataFrame, bank: Bank) ->
     reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()]
     strongest = F.greatest(*reasons)
     return in_context.select(
-        *("transaction_id", "account_id", "customer_id", "amount_kzt"),
+        "transaction_id", "account_id", "customer_id", "amount_kzt",
         F.exp(usual_size).cast(TOTAL).alias("usual_kzt"),
         F.round(reduce(operator.add, surprises.values()), 6).alias("score"),
         F.when(strongest["value"] > 0, strongest["name"]).alias("main_reason"),

@@ -52,10 +52,10 @@ def audit_trail(spark: SparkSession, input_dir: str, output_dir: str | None = No
         draft.read(QUEUE_AUDIT_LOG)
         .withColumn("body", body)
         .select(
-            *("log_id", "table_name", "seq", "position", "action", "record_id", "new_values"),
+            "log_id", "table_name", "seq", "position", "action", "record_id", "new_values",
             jsontext.as_decimal(F.col("body.amount"), MONEY).alias("logged_amount"),
             jsontext.as_text(F.col("body.err")).alias("logged_err"),
-            *("changed_by", "ip_address", "changed_at"),
+            "changed_by", "ip_address", "changed_at",
         )
     )
 
@@ -69,7 +69,7 @@ def audit_payee_search(spark: SparkSession, input_dir: str, output_dir: str | No
     entries = payroll_entries(read_table(spark, input_dir, PAYROLL_BATCHES), Bank(spark, input_dir))
     rows = entries.select("iin", *_LOGGED).withColumnsRenamed({"ip": "ip_address", "called_at": "changed_at"})
     with OutputFolder(spark, output_dir).publish() as draft:
-        stored = draft.replace(AUDIT_BY_PAYEE, clustered(rows, "iin", "seq", "position"))
+        stored = draft.replace(AUDIT_BY_PAYEE, clustered(materialize(rows), "iin", "seq", "position"))
     return (
         stored.where("iin IS NOT NULL")
         .groupBy("iin", "action")

@@ -27,13 +27,13 @@ AUDIT_LOG = "audit_log"
 
 ENTRY_COLUMNS = (
     # The call and what became of it. Only a `booked` entry moves money.
-    *("seq", "position", "called_at", "changed_by", "ip", "outcome", "booked"),
+    "seq", "position", "called_at", "changed_by", "ip", "outcome", "booked",
     # The two legs, each in its account's currency.
-    *("from_account_id", "debit", "to_account_id", "credit"),
+    "from_account_id", "debit", "to_account_id", "credit",
     # The rest of the ledger row.
-    *("amount", "currency", "exchange_rate", "amount_kzt", "type", "description"),
+    "amount", "currency", "exchange_rate", "amount_kzt", "type", "description",
     # The rest of the audit row.
-    *("table_name", "action", "new_values"),
+    "table_name", "action", "new_values",
 )
 
 
@@ -163,7 +163,7 @@ def ledger_rows(numbered: DataFrame) -> DataFrame:
 def audit_rows(numbered: DataFrame) -> DataFrame:
     """The audit row of each entry. Only rows about the table `transactions` point to a record."""
     return numbered.selectExpr(
-        *("log_id", "table_name", "seq", "position", "action"),
+        "log_id", "table_name", "seq", "position", "action",
         "IF(table_name = 'transactions', transaction_id, NULL) AS record_id",
         *("new_values", "changed_by", "ip AS ip_address", "called_at AS changed_at"),
     )

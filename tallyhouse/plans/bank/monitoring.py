@@ -41,7 +41,7 @@ def customer_limit_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
         by_customer.join(bank.customers, "customer_id")
         .where("spent_kzt > daily_limit_kzt")
         .selectExpr(
-            *("customer_id", "day", "daily_limit_kzt", "spent_kzt", "accounts_used"),
+            "customer_id", "day", "daily_limit_kzt", "spent_kzt", "accounts_used",
             "most_by_one <= daily_limit_kzt AS spread",
         )
     )

@@ -132,7 +132,7 @@ def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     return running_totals(lines, ["account_id"], ["created_at", "transaction_id", "is_credit"], totals).select(
         "transaction_id",
         F.expr("IF(is_credit, 'credit', 'debit') AS side"),
-        *("account_id", "created_at", "line_no", "signed_kzt"),
+        "account_id", "created_at", "line_no", "signed_kzt",
         F.col("running_kzt").cast(TOTAL),
     )
 

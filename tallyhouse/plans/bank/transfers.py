@@ -74,7 +74,7 @@ def price_requests(requests: DataFrame, bank: Bank, spending: DataFrame, keep: S
         "funds_slack": F.col("balance") - in_own_currency("sender_rate", ceiled_quotient),
     }
     return resolved.withColumn("value", F.expr("IF(refusal IS NULL, amount * rate, NULL)")).select(
-        *("seq", "sender", "day", "receiver", "refusal", *keep),
+        "seq", "sender", "day", "receiver", "refusal", *keep,
         *(amount.cast(TOTAL).alias(name) for name, amount in amounts.items()),
     )
 

@@ -110,7 +110,7 @@ def _staffed_with_projects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _dashboard(figures: DataFrame) -> DataFrame:
     return figures.select(
-        *("dept_id", "dept_name", "location", "employee_count"),
+        "dept_id", "dept_name", "location", "employee_count",
         F.zeroifnull("avg_salary").cast(SALARY).alias("avg_salary"),
         F.col("project_count").alias("active_projects"),
         F.col("project_budget").alias("total_project_budget"),

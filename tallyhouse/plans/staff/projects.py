@@ -43,7 +43,7 @@ def project_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each project with its department and that department's headcount, which is 0 for an unknown one."""
     departments = with_staff(read_table(spark, input_dir, DEPARTMENTS), read_table(spark, input_dir, EMPLOYEES))
     return lookup(read_table(spark, input_dir, PROJECTS), departments, "dept_id").selectExpr(
-        *("project_id", "project_name", "budget", "dept_id", "dept_name", "location"),
+        "project_id", "project_name", "budget", "dept_id", "dept_name", "location",
         "coalesce(employee_count, 0) AS team_size",
     )
 

@@ -12,11 +12,11 @@ no release lists, and an append never rewrites stored rows. One job writes to a
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_path
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """Where a table's rows lie: `parts` are subfolders of the output folder, `linked` paths lie outside it."""
 
@@ -89,8 +89,7 @@ class Draft(Release):
         if dict(rows.dtypes) != declared:
             raise SchemaMismatchError(f"can't append {dict(rows.dtypes)} to {name}, which has {declared}")
         added = self._write(name, rows.select(*declared), table.partition_by)
-        parts = [*table.parts, *added.parts]
-        self.tables[name] = StoredTable(table.schema, parts, table.linked, table.partition_by)
+        self.tables[name] = dataclasses.replace(table, parts=[*table.parts, *added.parts])
         return self._scan(added)
 
     def write_all(
@@ -103,6 +102,15 @@ class Draft(Release):
             *(partial(self.append, name, rows) for name, rows in (append or {}).items()),
         )
 
+    def merge_recent(self, name: str, releases: int) -> None:
+        """Rewrite as one subfolder what the last `releases`, this one included, have appended to a table."""
+        table = self.tables[name]
+        older = [part for part in table.parts if part < f"{name}/{self.number - releases + 1:010d}"]
+        recent = dataclasses.replace(table, parts=table.parts[len(older) :], linked=())
+        if len(recent.parts) > 1:
+            merged = self._write(name, self._scan(recent).hint("rebalance"), table.partition_by)
+            self.tables[name] = dataclasses.replace(table, parts=[*older, *merged.parts])
+
     def declare(self, name: str, schema: StructType) -> None:
         """Name a table without filling it. Reading it fails until it is written."""
         self.tables[name] = StoredTable(schema.jsonValue())
@@ -156,7 +164,7 @@ class OutputFolder:
         yield draft
         if draft.tables == last.tables:
             return
-        tables = {name: asdict(table) for name, table in draft.tables.items()}
+        tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
         listing = json.dumps({"number": draft.number, "tables": tables})
         try:
             files.create_text(self.spark, f"{self.path}/_releases/{draft.number:010d}.json", listing)

@@ -60,7 +60,7 @@ def stream_process_transfers(
         SENDER_USE.upsert(draft, _added_to_stored(completed, SENDER_USE, draft, ["debit", "spend"]))
 
     requests = stream_table(spark, input_dir, TRANSFER_REQUESTS, pace.files_per_batch)
-    publish_batches(requests, folder, TRANSFER_DECISIONS, pace, decide)
+    publish_batches(requests, folder, TRANSFER_DECISIONS, pace, decide, appends_to=[TRANSFER_DECISIONS])
     return folder.read(TRANSFER_DECISIONS).select("seq", "outcome", "amount_kzt")
 
 
@@ -84,7 +84,7 @@ def stream_salary_balances(
         SALARY_BALANCES.upsert(draft, balances)
 
     batches = stream_table(spark, input_dir, PAYROLL_BATCHES, pace.files_per_batch)
-    publish_batches(batches, folder, SALARY_BALANCES.name, pace, pay)
+    publish_batches(batches, folder, SALARY_BALANCES.name, pace, pay, appends_to=[PAYROLL_DECISIONS])
     return SALARY_BALANCES.read(folder.current())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
+MERGE_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,17 +35,33 @@ def run_stream(writer: DataStreamWriter, folder: OutputFolder, name: str, pace:
 
 
 def publish_batches(
-    rows: DataFrame, folder: OutputFolder, name: str, pace: Pace, apply: Callable[[DataFrame, Draft], None]
+    rows: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    pace: Pace,
+    apply: Callable[[DataFrame, Draft], None],
+    appends_to: Sequence[str] = (),
 ) -> None:
     """Hand each batch of new or updated rows to `apply`, and publish what it writes as one release.
 
     After a stop, Spark delivers the last batch again, so `apply` must change nothing the second time: it either
-    stores final values by key, or skips the rows that have an outcome (see `operators.reruns`).
+    stores final values by key, or skips the rows that have an outcome (see `operators.reruns`). The tables that
+    it `appends_to` are merged now and then, so their subfolders grow only with the logarithm of the batch count.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(folder.spark), folder.publish() as draft:
             # Read back in the caller's session, since a stateful stream's own has adaptive execution off.
             apply(materialize(batch, folder.spark), draft)
+            for table in appends_to:
+                draft.merge_recent(table, _releases_to_merge(draft.number))
 
     run_stream(rows.writeStream.outputMode("update").foreachBatch(publish), folder, name, pace)
+
+
+def _releases_to_merge(number: int) -> int:
+    """The highest power of `MERGE_EVERY` that divides a release's number."""
+    releases = 1
+    while number % (releases * MERGE_EVERY) == 0:
+        releases *= MERGE_EVERY
+    return releases

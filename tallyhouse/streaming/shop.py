@@ -28,7 +28,8 @@ def stream_checked_ingest(
     folder = OutputFolder(spark, output_dir)
     staged = stream_table(spark, input_dir, STAGED_CHANGES, pace.files_per_batch)
     inserts = staged.where((F.col("target") == CUSTOMERS.name) & (F.col("op") == "insert"))
-    publish_batches(inserts, folder, INGEST_OUTCOMES, pace, _ingest)
+    written = [CUSTOMERS.name, quarantine_of(CUSTOMERS.name), INGEST_OUTCOMES]
+    publish_batches(inserts, folder, INGEST_OUTCOMES, pace, _ingest, appends_to=written)
     return folder.read(INGEST_OUTCOMES)
 
 

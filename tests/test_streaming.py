@@ -12,7 +12,8 @@ from tallyhouse.operators.staging import STAGED_CHANGES
 from tallyhouse.plans.access.tables import ACCESS_LOG
 from tallyhouse.plans.bank.tables import LEDGER, PAYROLL_BATCHES, STORED_TABLES, TRANSFER_REQUESTS
 from tallyhouse.sources import files
-from tallyhouse.streaming import bank
+from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming import bank, runner
 from tallyhouse.streaming.access import stream_role_memberships
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.shop import stream_checked_ingest
@@ -108,3 +109,13 @@ def test_ingest_keeps_keys_unique_across_batches(spark, inputs, output):
     stream_checked_ingest(spark, inputs.path, output.path, pace=FILE_BY_FILE)
     assert by_key(output.read("customers_ecom"), "customer_id", "email") == {1: "a@x.example", 2: "A@x.example"}
     assert tuples(output.read("customers_ecom_quarantine"), "seq", "reason") == [(2, "unique")]
+
+
+def test_appended_subfolders_are_merged_in_tiers(spark, inputs, output, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 2)
+    for seq in range(7):
+        inputs.add(ACCESS_LOG, [{"seq": seq}])
+    rows = stream_table(spark, inputs.path, ACCESS_LOG, files_per_batch=1)
+    runner.publish_batches(rows, output, "log", Pace(), lambda batch, draft: draft.append("log", batch), ["log"])
+    assert bag(output.read("log"), "seq") == bag((seq,) for seq in range(7))
+    assert len(output.current().tables["log"].parts) == 3
