@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.running import with_serial
+from tallyhouse.operators.running import in_pieces
 from tallyhouse.operators.updates import update_where
 from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
@@ -124,8 +124,7 @@ def _walk_in_slices(guessed: DataFrame, order: Sequence[str], slice_rows: int, c
     if last_slice <= 0:
         return _walk(guessed.drop("verdict").withColumn("_piece", F.lit(0)), credits).drop("_piece")
 
-    numbered = with_serial(guessed, "_piece", order)
-    tried = materialize(numbered.withColumn("_piece", F.expr(f"(_piece - 1) DIV {slice_rows}")))
+    tried = materialize(in_pieces(guessed, order, slice_rows))
     while True:
         assumed = tried.withColumn("_assumed", _is_granted()).drop("verdict")
         opened = assumed.unionByName(_brought_forward(assumed, credits), allowMissingColumns=True)

@@ -73,22 +73,3 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links downward has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     return ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS open")).where("open").isEmpty()
-
-
-def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per `node` that can be reached in time order, with the earliest time `at` which it is.
-
-    `starts` holds nodes and the times at which they are reached from outside. An edge exists only `at` one
-    time, and can be taken if its source was reached strictly earlier. Each pass follows the edges of the nodes
-    whose time just improved.
-    """
-    reached = materialize(starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved")))
-    while not (frontier := reached.where("improved")).isEmpty():
-        onward = edges.join(frontier.selectExpr("node AS source", "at AS since"), "source").where("at > since")
-        reached = materialize(
-            reached.selectExpr("node", "at", "at AS known")
-            .union(onward.selectExpr("target", "at", "NULL"))
-            .groupBy("node")
-            .agg(F.min("at").alias("at"), F.expr("NOT min(at) <=> min(known) AS improved"))
-        )
-    return reached.drop("improved")

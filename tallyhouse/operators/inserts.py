@@ -19,8 +19,8 @@ from tallyhouse.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
-# Once no more rows than this still contend for keys, they are finished one by one.
-FINISH_ROWS = 100_000
+# The most rows that ever claim their keys one by one, in a single task.
+CHAIN_ROWS = 100_000
 
 
 def insert_rows(
@@ -154,26 +154,37 @@ def _key_holders(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFr
     With several keys the first row of a key doesn't always get it: it may lose on another key, which frees this
     one for a later row. Each pass accepts the rows that are first on all their keys and drops their rivals.
     That settles any number of rows on one key at once, and leaves only chains of rows linked by different keys.
+    Of those, each pass also takes the earliest `CHAIN_ROWS` one by one.
     """
     if len(keys) == 1:
         return _first_seq(contenders, keys[0], "seq")
-    columns = contenders.columns
     contenders = contenders.where(any_of(~has_null(key) for key in keys))
     holders = []
     while True:
-        leaders = contenders
-        for key in keys:
-            leaders = lookup(leaders, _first_seq(contenders, key, "_first"), key)
-            leaders = leaders.where("_first IS NULL OR _first = seq").select(*columns)
-        holders.append(materialize(leaders))
-        for key in keys:
-            contenders = lookup(contenders, holders[-1], key, "left_anti")
-        contenders = materialize(contenders.select(*columns))
-        if (left := contenders.count()) <= FINISH_ROWS:
+        holders.append(materialize(_first_on_all_keys(contenders, keys)))
+        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
+        if (left := contenders.count()) <= CHAIN_ROWS:
             break
+        earliest = with_serial(contenders, "_place", ["seq"]).where(F.col("_place") <= CHAIN_ROWS).drop("_place")
+        holders.append(materialize(_claim_one_by_one(materialize(earliest), keys)))
+        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
     if left:
         holders.append(materialize(_claim_one_by_one(contenders, keys)))
-    return reduce(DataFrame.union, holders)
+    return reduce(DataFrame.unionByName, holders)
+
+
+def _first_on_all_keys(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    leaders = contenders
+    for key in keys:
+        leaders = lookup(leaders, _first_seq(contenders, key, "_first"), key)
+        leaders = leaders.where("_first IS NULL OR _first = seq").drop("_first")
+    return leaders
+
+
+def _without_rivals(contenders: DataFrame, holders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    for key in keys:
+        contenders = lookup(contenders, holders, key, "left_anti")
+    return contenders
 
 
 def _claim_one_by_one(few_contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

@@ -61,6 +61,11 @@ def with_serial(rows: DataFrame, name: str, order: Sequence[str], after: int = 0
     return running_totals(rows, [], order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
 
 
+def in_pieces(rows: DataFrame, order: Sequence[str], piece_rows: int) -> DataFrame:
+    """Add `_piece`, from 0: each piece is exactly `piece_rows` consecutive rows, but for the last."""
+    return with_serial(rows, "_piece", order).withColumn("_piece", F.expr(f"(_piece - 1) DIV {piece_rows}"))
+
+
 def highest_key(stored: DataFrame | None, name: str) -> int:
     """The last serial key given out in a table; 0 if it is empty or doesn't exist yet."""
     return 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0

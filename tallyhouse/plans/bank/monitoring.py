@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.money import total
-from tallyhouse.operators.graphs import connected_components, earliest_arrivals
+from tallyhouse.operators.arrivals import earliest_arrivals
+from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.bank.books import Bank

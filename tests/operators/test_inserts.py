@@ -71,9 +71,9 @@ def one_by_one(members, stored):
         yield outcome
 
 
-@pytest.mark.parametrize("finish_rows", [inserts.FINISH_ROWS, 0])
-def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, finish_rows):
-    monkeypatch.setattr(inserts, "FINISH_ROWS", finish_rows)
+@pytest.mark.parametrize("chain_rows", [inserts.CHAIN_ROWS, 0])
+def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, chain_rows):
+    monkeypatch.setattr(inserts, "CHAIN_ROWS", chain_rows)
     rng = random.Random(10)
     members = [
         (
@@ -91,7 +91,9 @@ def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, finish_rows):
     assert judge(spark, members, stored, visible=F.col("club") < 2) == expected
 
 
-def test_a_long_chain_of_clashes_frees_every_other_row(spark):
+@pytest.mark.parametrize("chain_rows", [inserts.CHAIN_ROWS, 701])
+def test_a_long_chain_of_clashes_frees_every_other_row(spark, monkeypatch, chain_rows):
+    monkeypatch.setattr(inserts, "CHAIN_ROWS", chain_rows)
     members = [(row // 2, str((row + 1) // 2), None, None, 30) for row in range(2_000)]
     assert judge(spark, members) == ["accepted", "primary_key"] * 1_000
 
