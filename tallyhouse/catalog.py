@@ -33,6 +33,7 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by its name, in alphabetical order."""
     for package in JOB_PACKAGES:
         for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
             import_module(module.name)

@@ -21,6 +21,7 @@ from tallyhouse.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
     arguments = _parser().parse_args(argv)
     try:
         _run(build_session(arguments.master), arguments)

@@ -13,6 +13,7 @@ from tallyhouse.operators.constraints import refuse_any
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.updates import delete_where, update_where
 from tallyhouse.schema import ForeignKey, OnDelete, Table
+from tallyhouse.sources.scratch import materialize
 
 DELETED, CASCADED, SET_NULL, REFUSED = "deleted", "cascaded", "set_null", "refused"
 
@@ -43,6 +44,7 @@ class Deletion:
         return self._marked[table]
 
     def remaining(self, table: Table) -> DataFrame:
+        """The table as the deletes so far leave it."""
         return delete_where(self._marked[table], _is_gone()).select(*table.columns)
 
     def delete_where(self, table: Table, condition: Column, skip_blocked: bool = False) -> None:
@@ -84,18 +86,20 @@ class Deletion:
         ]
 
     def _with_hits(self, table: Table, unique_keys: DataFrame) -> DataFrame:
-        found = lookup(self._marked[table], unique_keys.withColumn("_hit", F.lit(True)), unique_keys.columns)
+        # Written out, the keys have a known size: if they are few, the table isn't shuffled to meet them.
+        hits = materialize(unique_keys).withColumn("_hit", F.lit(True))
+        found = lookup(self._marked[table], hits, unique_keys.columns)
         return found.withColumn("_hit", F.col("_hit").isNotNull())
 
     def _delete(self, table: Table, rows: DataFrame, skip_blocked: bool) -> None:
         if self._blocking_children(table):
-            counted = self.with_blockers(table, rows)
-            blocked = F.col("_hit") & (F.col("blockers") > 0)
+            key = list(table.primary_key)
+            blocked = self.with_blockers(table, rows.where("_hit")).where("blockers > 0").select(*key, "blockers")
             if skip_blocked:
-                rows = update_where(counted, blocked, {"effect": F.lit(REFUSED), "_hit": F.lit(False)})
+                refused = {"effect": F.lit(REFUSED), "_hit": F.lit(False)}
+                rows = update_where(rows.join(materialize(blocked), key, "left"), F.isnotnull("blockers"), refused)
             else:
-                still_named = counted.where(blocked).select(*table.primary_key, "blockers")
-                refuse_any(still_named, f"rows to delete from {table.name} are still in use")
+                refuse_any(blocked, f"rows to delete from {table.name} are still in use")
         self._remove(table, rows.drop("blockers"), DELETED)
 
     def _remove(self, table: Table, rows: DataFrame, effect: str) -> None:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,13 @@ from tallyhouse.functions.literals import convert
 from tallyhouse.functions.logic import any_of, first_label, is_true
 from tallyhouse.operators.constraints import broken_checks, has_null, refuse_any
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keys import key_clashes
 from tallyhouse.operators.running import highest_key, with_serial
 from tallyhouse.schema import TEXT, Field, Table
 from tallyhouse.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
-# The most rows that ever claim their keys one by one, in a single task.
-CHAIN_ROWS = 100_000
-
 
 def insert_rows(
     rows: DataFrame,
@@ -49,6 +45,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def default_value(field: Field) -> Column:
+    """The value of a column that an insert omits: its default, or null."""
     return F.expr(field.default or "NULL").cast(field.stored_type)
 
 
@@ -90,7 +87,8 @@ def judge_inserts(
     reasons = ["_fault"]
     if table.keys:
         # Clashes are usually few, so later readers of the result get them by broadcast and shuffle nothing.
-        rows = rows.join(materialize(_key_clashes(rows.where("_fault IS NULL"), table, stored)), "seq", "left")
+        clashes = materialize(key_clashes(rows.where("_fault IS NULL"), table, stored, F.col("_visible")))
+        rows = rows.join(clashes, "seq", "left")
         reasons.append("_clash")
     outcome = F.coalesce(*reasons, F.when(F.col("_visible"), ACCEPTED).otherwise("check_option"))
     return rows.select(*(name for name in columns if name != "literals"), outcome.alias("outcome"))
@@ -113,6 +111,7 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 
 
 def refuse_rejected(judged: DataFrame, target: str) -> None:
+    """Raise `ConstraintViolationError` unless every judged row is accepted."""
     rejected = judged.where(F.col("outcome") != ACCEPTED).select("seq", "outcome")
     refuse_any(rejected, f"{target} rejects some rows")
 
@@ -122,82 +121,3 @@ def _assigned(rows: DataFrame, field: Field) -> Column:
     if TEXT in (rows.schema[field.name].dataType, field.stored_type):
         return convert(value.cast(TEXT), field.type)
     return value.try_cast(field.stored_type)
-
-
-def _key_clashes(rows: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame:
-    """The `seq` of each row that finds one of its keys taken, with the kind of the first such key as `_clash`."""
-    keys = {f"_taken_{number}": key.columns for number, (_, key) in enumerate(table.keys)}
-    rows = rows.select("seq", "_visible", *dict.fromkeys(column for key in keys.values() for column in key))
-    if stored is None:
-        rows = rows.withColumns(dict.fromkeys(keys, F.lit(False)))
-    else:
-        for taken, key in keys.items():
-            rows = lookup(rows, stored.select(*key, F.lit(True).alias(taken)), key)
-        rows = materialize(rows.fillna(False, list(keys)))
-
-    contenders = rows.where(F.col("_visible") & ~any_of(map(F.col, keys))).drop("_visible", *keys)
-    holders = _key_holders(contenders, list(keys.values()))
-    for taken, key in keys.items():
-        rows = lookup(rows, holders.select(*key, F.col("seq").alias("_holder")), key)
-        rows = rows.withColumn(taken, F.expr(f"{taken} OR _holder < seq")).drop("_holder")
-    clash = first_label((kind, F.col(taken)) for (kind, _), taken in zip(table.keys, keys))
-    return rows.select("seq", clash.alias("_clash")).where("_clash IS NOT NULL")
-
-
-def _first_seq(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*key).agg(F.min("seq").alias(name))
-
-
-def _key_holders(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """The `seq` and key columns of the rows that get all of their keys when they claim them in order.
-
-    With several keys the first row of a key doesn't always get it: it may lose on another key, which frees this
-    one for a later row. Each pass accepts the rows that are first on all their keys and drops their rivals.
-    That settles any number of rows on one key at once, and leaves only chains of rows linked by different keys.
-    Of those, each pass also takes the earliest `CHAIN_ROWS` one by one.
-    """
-    if len(keys) == 1:
-        return _first_seq(contenders, keys[0], "seq")
-    contenders = contenders.where(any_of(~has_null(key) for key in keys))
-    holders = []
-    while True:
-        holders.append(materialize(_first_on_all_keys(contenders, keys)))
-        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
-        if (left := contenders.count()) <= CHAIN_ROWS:
-            break
-        earliest = with_serial(contenders, "_place", ["seq"]).where(F.col("_place") <= CHAIN_ROWS).drop("_place")
-        holders.append(materialize(_claim_one_by_one(materialize(earliest), keys)))
-        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
-    if left:
-        holders.append(materialize(_claim_one_by_one(contenders, keys)))
-    return reduce(DataFrame.unionByName, holders)
-
-
-def _first_on_all_keys(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    leaders = contenders
-    for key in keys:
-        leaders = lookup(leaders, _first_seq(contenders, key, "_first"), key)
-        leaders = leaders.where("_first IS NULL OR _first = seq").drop("_first")
-    return leaders
-
-
-def _without_rivals(contenders: DataFrame, holders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    for key in keys:
-        contenders = lookup(contenders, holders, key, "left_anti")
-    return contenders
-
-
-def _claim_one_by_one(few_contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = set()
-        for batch in batches:
-            won = []
-            for row in batch.to_pylist():
-                values = [(number, *(row[name] for name in key)) for number, key in enumerate(keys)]
-                wanted = {value for value in values if None not in value}
-                won.append(held.isdisjoint(wanted))
-                if won[-1]:
-                    held |= wanted
-            yield batch.filter(pa.array(won, pa.bool_()))
-
-    return few_contenders.coalesce(1).sortWithinPartitions("seq").mapInArrow(claim, few_contenders.schema)

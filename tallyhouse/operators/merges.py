@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.constraints import has_null
 from tallyhouse.operators.inserts import ACCEPTED
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_match
 from tallyhouse.operators.staging import names_column
 from tallyhouse.schema import Table
 from tallyhouse.sources.scratch import materialize
@@ -45,7 +45,7 @@ def judge_changes(changes: DataFrame, table: Table, stored: DataFrame, allowed_o
     histories = (
         valid.groupBy(*key, "_deleted_at")
         .agg(F.expr("min(seq) FILTER (WHERE op = 'insert' AND (seq < _deleted_at) IS NOT TRUE) AS _inserted_at"))
-        .join(stored.select(*key, F.lit(True).alias("_stored")), key, "left")
+        .join(with_match(stored.select(*key, F.lit(True).alias("_stored")), changes, key), key, "left")
     )
     exists = F.expr("(_stored AND _deleted_at IS NULL OR seq > _inserted_at) IS TRUE")
     conflicts = [

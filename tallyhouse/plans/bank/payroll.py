@@ -37,6 +37,8 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
     return (
         batches.distinct()
         .select(*call, F.posexplode(elements).alias("index", "element"))
+        # One batch may hold a large share of all items, so they are spread out before they are read.
+        .repartition("seq", "index")
         .withColumn("fields", jsontext.explode_fields(F.col("element"), "iin", "amount", "description"))
         .select(
             *call,

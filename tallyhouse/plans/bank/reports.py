@@ -25,20 +25,24 @@ SUSPICIOUS_KZT = 5_000_000
 
 
 def completed(ledger: DataFrame) -> DataFrame:
+    """The transactions whose status is exactly `completed`."""
     return ledger.where("status = 'completed'")
 
 
 def completed_by_day_and_type(ledger: DataFrame) -> GroupedData:
+    """The completed transactions, grouped. A null day or type is a group of its own."""
     return completed(ledger).groupBy(F.to_date("created_at").alias("day"), "type")
 
 
 def totals_by_day_and_type(ledger: DataFrame) -> DataFrame:
+    """The rows of `daily_transaction_report` for any ledger, also a streaming one."""
     return completed_by_day_and_type(ledger).agg(
         F.count("*").alias("ops"), total("amount_kzt").alias("total_kzt"), mean("amount_kzt").alias("avg_kzt")
     )
 
 
 def spending_by_day(ledger: DataFrame) -> DataFrame:
+    """The rows of `daily_spend` for any ledger."""
     return (
         ledger.where("from_account_id IS NOT NULL AND created_at IS NOT NULL")
         .groupBy(F.col("from_account_id").alias("account_id"), F.to_date("created_at").alias("day"))
@@ -47,6 +51,7 @@ def spending_by_day(ledger: DataFrame) -> DataFrame:
 
 
 def suspicious_transactions(ledger: DataFrame, threshold: int = SUSPICIOUS_KZT) -> DataFrame:
+    """The rows of `suspicious_activity` for any ledger, also a streaming one."""
     high_risk = F.col("amount_kzt") > threshold
     return ledger.where(high_risk).select(
         "transaction_id", "from_account_id", "to_account_id", "amount_kzt", "created_at", high_risk.alias("high_risk")
@@ -54,6 +59,7 @@ def suspicious_transactions(ledger: DataFrame, threshold: int = SUSPICIOUS_KZT)
 
 
 def balances_by_customer(bank: Bank) -> DataFrame:
+    """The rows of `customer_balance_summary` for any state of the bank."""
     # Totals are aggregated and joined back; a window would sort all of a customer's accounts in one task.
     accounts = with_balance_kzt(bank.accounts, bank.quotes)
     totals = accounts.groupBy("customer_id").agg(F.sum("balance_kzt").alias("total_kzt"))

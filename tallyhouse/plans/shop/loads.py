@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.concurrency import run_together
 from tallyhouse.operators.deletes import Deletion
 from tallyhouse.operators.inserts import refuse_rejected, rejected_rows
 from tallyhouse.operators.loads import Load
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.plans.shop.tables import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
 from tallyhouse.sources.output import OutputFolder
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 LOAD_OUTCOMES = "load_outcomes"
@@ -52,16 +50,9 @@ def shop_referential_delete(spark: SparkSession, input_dir: str, output_dir: str
     that is still ordered is refused, and the other deletes go on.
     """
     staged = read_table(spark, input_dir, STAGED_CHANGES)
-    loaded = Load(staged, SHOP_TABLES).accepted
-    doomed = [
-        typed_changes(staged, table, ["delete"]).where("readable").select(*table.primary_key)
-        for table in DELETE_ORDER
-    ]
-    inputs = run_together(spark, *(partial(materialize, rows) for rows in (*doomed, *loaded.values())))
-
-    deletion = Deletion(dict(zip(loaded, inputs[len(doomed) :])))
-    for table, keys in zip(DELETE_ORDER, inputs):
-        deletion.delete_keys(table, keys, skip_blocked=True)
+    deletion = Deletion(Load(staged, SHOP_TABLES).accepted)
+    for table in DELETE_ORDER:
+        deletion.delete_keys(table, typed_changes(staged, table, ["delete"]).where("readable"), skip_blocked=True)
     with OutputFolder(spark, output_dir).publish() as draft:
         draft.write_all(replace={table.name: deletion.remaining(table) for table in SHOP_TABLES})
 

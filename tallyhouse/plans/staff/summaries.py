@@ -19,10 +19,12 @@ from tallyhouse.sources.tables import read_table
 
 
 def department_summary_view(folder: OutputFolder) -> MaterializedView:
+    """The stored department summary in an output folder."""
     return MaterializedView(folder, "dept_summary", ["dept_id"])
 
 
 def project_stats_view(folder: OutputFolder) -> MaterializedView:
+    """The stored project statistics in an output folder."""
     return MaterializedView(folder, "project_stats", ["project_id"])
 
 

@@ -27,6 +27,7 @@ class KeyedTable:
     max_parts: int = 16
 
     def read(self, release: Release) -> DataFrame:
+        """The table's current rows as of a release."""
         stored = release.read(self.name)
         if len(release.tables[self.name].parts) == 1:
             return stored.drop(_RELEASE, DELETED)
@@ -41,6 +42,7 @@ class KeyedTable:
         return unchanged.unionByName(changed).drop(_RELEASE, DELETED)
 
     def replace(self, draft: Draft, rows: DataFrame) -> None:
+        """Start anew from a snapshot of `rows`."""
         draft.replace(self.name, rows.withColumns({_RELEASE: F.lit(0), DELETED: F.lit(False)}))
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:

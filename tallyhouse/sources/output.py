@@ -56,6 +56,7 @@ class Release:
         return self._scan(table)
 
     def read_if_present(self, name: str) -> DataFrame | None:
+        """The table, or `None` if this release doesn't have it."""
         return self.read(name) if name in self else None
 
     def path_of(self, name: str) -> str:

@@ -26,6 +26,7 @@ class Pace:
 
 
 def run_stream(writer: DataStreamWriter, folder: OutputFolder, name: str, pace: Pace) -> None:
+    """Run a stream at its pace, keeping its progress under `name` in the output folder."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{folder.path}/_streams/{name}").trigger(**trigger).start()
     try:

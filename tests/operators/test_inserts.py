@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from tallyhouse.errors import ConstraintViolationError
-from tallyhouse.operators import inserts
+from tallyhouse.operators import keys
 from tallyhouse.operators.constraints import violations
 from tallyhouse.operators.inserts import conform, insert_rows, judge_inserts
 from tallyhouse.schema import BIGINT, DATE, INT, MONEY, TEXT, Check, Field, ForeignKey, Table, Unique
@@ -71,9 +71,9 @@ def one_by_one(members, stored):
         yield outcome
 
 
-@pytest.mark.parametrize("chain_rows", [inserts.CHAIN_ROWS, 0])
+@pytest.mark.parametrize("chain_rows", [keys.CHAIN_ROWS, 0])
 def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, chain_rows):
-    monkeypatch.setattr(inserts, "CHAIN_ROWS", chain_rows)
+    monkeypatch.setattr(keys, "CHAIN_ROWS", chain_rows)
     rng = random.Random(10)
     members = [
         (
@@ -91,9 +91,9 @@ def test_outcomes_equal_inserting_one_by_one(spark, monkeypatch, chain_rows):
     assert judge(spark, members, stored, visible=F.col("club") < 2) == expected
 
 
-@pytest.mark.parametrize("chain_rows", [inserts.CHAIN_ROWS, 701])
+@pytest.mark.parametrize("chain_rows", [keys.CHAIN_ROWS, 701])
 def test_a_long_chain_of_clashes_frees_every_other_row(spark, monkeypatch, chain_rows):
-    monkeypatch.setattr(inserts, "CHAIN_ROWS", chain_rows)
+    monkeypatch.setattr(keys, "CHAIN_ROWS", chain_rows)
     members = [(row // 2, str((row + 1) // 2), None, None, 30) for row in range(2_000)]
     assert judge(spark, members) == ["accepted", "primary_key"] * 1_000
 
