@@ -25,14 +25,17 @@ _SCALAR = rf'"({_STRING_BODY})"|(?<=[\[,:\s])({_NUMBER})(?=\s*[,\]}}])'
 _TAGGED_SCALAR = rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 
 
-def _whole_value(text: Column, value_type: str, marker_form: str) -> Column:
+def _end_marker(opening: str, text: Column, closing: str) -> Column:
+    """A JSON value that the text can't contain, because it holds the text's own hash."""
+    return F.concat(F.lit(opening), F.xxhash64(text), F.lit(closing))
+
+
+def _whole_value(text: Column, value_type: str, marker: Column) -> Column:
     """An array that holds the text's value, or is empty unless the text is exactly one value of the type.
 
-    The text is parsed inside an array, followed by a marker that it can't contain: its own hash. Anything after
-    the value then breaks the syntax or takes the marker's place.
+    The text is parsed inside an array, followed by a marker of the same type. Anything after the value then breaks
+    the syntax or takes the marker's place.
     """
-    opening, closing = marker_form.split("#")
-    marker = F.concat(F.lit(opening), F.xxhash64(text), F.lit(closing))
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), f"array<{value_type}>", _STRICT)
     whole = F.filter(F.array(pair), lambda parsed: F.to_json(F.get(parsed, 1)) == marker)
     return F.slice(F.flatten(whole), 1, 1)
@@ -43,7 +46,7 @@ def explode_object(text: Column) -> Column:
 
     Being a generator, this is parsed once per row: Spark doesn't copy it into later filters.
     """
-    return F.explode_outer(_whole_value(text, "map<string,string>", '{"end":"#"}'))
+    return F.explode_outer(_whole_value(text, "map<string,string>", _end_marker('{"end":"', text, '"}')))
 
 
 def tag(text: Column) -> Column:
@@ -53,7 +56,7 @@ def tag(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The tagged elements of a JSON array in order; null if the text is no JSON array."""
-    return F.get(_whole_value(tag(text), "array<string>", '["#"]'), 0)
+    return F.get(_whole_value(tag(text), "array<string>", _end_marker('["', text, '"]')), 0)
 
 
 def explode_fields(tagged: Column, *names: str) -> Column:

@@ -7,6 +7,7 @@ are run again. All four appear in one release of the output folder.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.running import highest_key, running_totals
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER
 from tallyhouse.sources import files
@@ -60,6 +62,13 @@ class Bank:
     def ledger(self) -> DataFrame:
         return read_table(self.spark, self.input_dir, LEDGER)
 
+    def limited_to(self, account_numbers: DataFrame) -> Bank:
+        """The bank with just some accounts and their customers. If they are few, neither table is shuffled."""
+        limited = copy.copy(self)
+        limited.accounts = materialize(with_match(self.accounts, account_numbers, "account_number"))
+        limited.customers = with_match(self.customers, limited.accounts, "customer_id")
+        return limited
+
 
 class Books(Bank):
     """The bank with everything that has been posted to one output folder.

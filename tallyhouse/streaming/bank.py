@@ -52,7 +52,8 @@ def stream_process_transfers(
             draft.replace(STORED_SPENDING, spending_since(day, bank))
             summed_since = day
         requests = undecided(batch, draft.read_if_present(TRANSFER_DECISIONS))
-        priced = price_requests(requests, bank, draft.read(STORED_SPENDING))
+        named = batch.select(F.explode(F.array("from_account", "to_account")).alias("account_number"))
+        priced = price_requests(requests, bank.limited_to(named), draft.read(STORED_SPENDING))
         if SENDER_USE.name in draft:
             priced = drawdown.after_use(priced, SENDER_USE.read(draft))
         decisions = decide_in_order(priced).select("seq", "outcome", "amount_kzt", "sender", "day", "debit", "spend")

@@ -39,6 +39,14 @@ def test_serial_numbers_have_no_gaps_and_ignore_partitioning(spark):
         assert by_key(numbered, "key", "id") == expected
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark, rows):
+    numbered = with_serial(rows, "serial", ["at", "id"])
+    before = bag(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered) == before
+
+
 def test_the_most_cuts_still_plan_and_run(spark, monkeypatch):
     monkeypatch.setattr(running, "SLICE_ROWS", 1)
     numbered = with_serial(spark.range(4 * running.MAX_CUTS), "serial", ["id"])
