@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, with_match
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import spread_lookup, with_match
+from tallyhouse.sources.scratch import materialize, supersede
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = materialize(with_match(edges, edges.selectExpr("target AS source"), "source"))
     covered = 1
     while not (longest := paths.where(F.col("depth") == covered)).isEmpty():
-        paths = materialize(_shortest(paths.union(_followed_by(longest, paths))))
+        paths = supersede(paths, _shortest(paths.union(_followed_by(longest, paths))))
         covered *= 2
     return _shortest(edges.union(_followed_by(edges, paths)))
 
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = materialize(ordered.distinct())
     links = ordered.where("high <> low")
     while not _are_stars(links):
-        links = materialize(_merge_lower_neighbours(_skip_to_lower(links)).distinct())
+        links = supersede(links, _merge_lower_neighbours(_skip_to_lower(links)).distinct())
     members = links.union(links.select("low", "low")).union(ordered.where("high = low"))
     return members.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
 
@@ -59,13 +59,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _skip_to_lower(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own lowest neighbour."""
-    onward = lookup(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low")
+    onward = spread_lookup(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low")
     return onward.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _merge_lower_neighbours(links: DataFrame) -> DataFrame:
     """Leave each node one link downward, and link its other lower neighbours to that link's end."""
-    beside_lowest = lookup(links, _lowest_neighbours(links), "high")
+    beside_lowest = spread_lookup(links, _lowest_neighbours(links), "high")
     return beside_lowest.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 

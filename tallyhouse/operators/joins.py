@@ -27,7 +27,7 @@ def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def spread_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with at most one row per key.
 
     If `table` was just aggregated by the key, or the next step groups by it, Spark would share one shuffle
@@ -37,6 +37,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with at most one row per key."""
+    return spread_lookup(rows, table, on, how)
+
+
 def with_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in `others`, each once."""
     return lookup(rows, others.select(*_as_list(on)).distinct(), on, "left_semi").select(*rows.columns)

@@ -50,13 +50,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
     system, location = _resolve(spark, path)
     partial = location.suffix(f".{uuid.uuid4().hex}.partial")
     stream = system.create(partial, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(partial, location):

@@ -168,6 +168,6 @@ class OutputFolder:
         tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
         listing = json.dumps({"number": draft.number, "tables": tables})
         try:
-            files.create_text(self.spark, f"{self.path}/_releases/{draft.number:010d}.json", listing)
+            files.create(self.spark, f"{self.path}/_releases/{draft.number:010d}.json", listing.encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"release {draft.number} of {self.path} exists already") from error

@@ -16,6 +16,7 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.sources import files
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,12 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope`, or Spark itself."""
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _scratch_roots:
         _scratch_roots[context] = files.TemporaryFolder(spark, shared_folder(spark)).path
-    return f"{_scope.get() or _scratch_roots[context]}/{uuid.uuid4().hex}"
+    return _scope.get() or _scratch_roots[context]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope`, or Spark itself."""
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -56,6 +61,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     by which Spark decides whether it may be broadcast.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, _scratch_root(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, which may read `table`, and then release that, so that a loop holds one copy."""
+    successor = materialize(rows)
+    release(table)
+    return successor

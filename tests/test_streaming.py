@@ -74,13 +74,13 @@ def test_a_stream_that_is_cut_and_stopped_gives_the_batch_answer(
 
 def stop_after_publishing(run):
     """Stop between publishing a batch and Spark's note that it is done, so that it is delivered again."""
-    create_text = files.create_text
+    create = files.create
 
     def create_then_stop(*arguments):
-        create_text(*arguments)
+        create(*arguments)
         raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(files, "create_text", create_then_stop), pytest.raises(Exception, match="stopped by"):
+    with mock.patch.object(files, "create", create_then_stop), pytest.raises(Exception, match="stopped by"):
         run()
 
 
