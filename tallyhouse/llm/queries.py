@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import byte_bpe, exact_dedup, license_scan, packing, quality, secret_scan
+from tallyhouse.llm import (
+    byte_bpe,
+    exact_dedup,
+    kneser_ney,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    perplexity,
+    quality,
+    secret_scan,
+    substring_dedup,
+)
 from tallyhouse.llm.documents import read_documents
 from tallyhouse.llm.vocabularies import vocabulary_file
 
@@ -22,6 +34,14 @@ BASE_RULES = ("too_short", "repeated_phrases")
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text without the later copies of repeated runs of lines, and how many runs and lines went."""
+    lines = F.aggregate("runs", F.lit(0), lambda total, run: total + run["last_line"] - run["first_line"] + 1)
+    return line_dedup.dedup_lines(read_documents(spark, sf_dir)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), lines.cast("long").alias("n_removed_lines"), "text"
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of its ids and of the decoded bytes."""
     ranks = vocabulary_file(BYTE_RANKS)
@@ -34,6 +54,11 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by five-word shingles and a similarity of three quarters."""
+    return near_dedup.near_duplicates(read_documents(spark, sf_dir))
+
+
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's license labels and best score, and where the base phrases stand in it."""
     templates = license_scan.TEMPLATES
@@ -78,6 +103,23 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text's score under a trigram model, which learns from all but a held-out fifth of the documents."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    docs = read_documents(spark, sf_dir)
+    model = kneser_ney.train(docs.where(~held_out))
+    return perplexity.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of those that patterns find."""
     test = secret_scan.RandomnessTest(vocabulary_file(BYTE_RANKS))
@@ -100,3 +142,15 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of texts that are equal but for white space, and the digest of that text."""
     digest = {"text_sha256": lambda text: F.sha2(text, 256)}
     return exact_dedup.exact_duplicates(read_documents(spark, sf_dir), measures=digest)
+
+
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every text repeats 50 bytes or more of an earlier document, and the digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return substring_dedup.remove_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
