@@ -19,3 +19,7 @@ class MissingTableError(TallyhouseError):
 
 class ConcurrentWriteError(TallyhouseError):
     """Another run published to the same folder first."""
+
+
+class LostChangeError(TallyhouseError):
+    """A job would replace a table that holds another job's changes, which it hasn't read."""

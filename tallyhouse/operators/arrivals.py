@@ -2,66 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.running import in_pieces
-from tallyhouse.sources.scratch import materialize
-
-SINGLE_HOPS = 8
-SLICE_ROWS = 50_000
+from tallyhouse.operators.joins import lookup, spread_lookup
+from tallyhouse.sources.scratch import materialize, supersede
 
 
-def earliest_arrivals(starts: DataFrame, edges: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per `node` that can be reached, with the earliest time `at` which it is.
 
     `starts` holds nodes and the times at which they are reached from outside. An edge can be taken if its source
     was reached strictly earlier. `edges` are read in every pass, so pass a materialized table.
 
-    The first passes follow one edge from each node whose time just improved, which is cheap and usually enough.
-    Longer paths are then followed through whole slices of time at once, so they cost a pass per slice, not per hop.
+    Each pass follows the edges of the nodes whose time just improved; if those are few, the edges aren't shuffled.
+    It also lets every node look back along the first edges into the nodes before it, twice as far each time, so
+    money that is handed on along a chain takes passes in the logarithm of the chain's length.
     """
-    reached = materialize(starts.groupBy("node").agg(F.min("at").alias("at"), F.lit(True).alias("improved")))
-    for hop in count():
-        frontier = reached.where("improved").selectExpr("node AS source", "at AS since")
-        if frontier.isEmpty():
-            break
-        if hop == SINGLE_HOPS:
-            distinct = materialize(edges.select("at", "source", "target").dropna().distinct())
-            edges = materialize(in_pieces(distinct, distinct.columns, slice_rows))
-        if hop < SINGLE_HOPS:
-            taken = edges.join(frontier, "source").where("at > since")
-        else:
-            taken = _taken_within_slices(lookup(edges, frontier, "source"))
-        reached = materialize(
-            reached.selectExpr("node", "at", "at AS known")
-            .union(taken.selectExpr("target", "at", "NULL"))
-            .groupBy("node")
-            .agg(F.min("at").alias("at"), F.expr("NOT min(at) <=> min(known) AS improved"))
+    state = materialize(_merged(_first_edges(edges), starts.select("node", "at")))
+    while not (frontier := state.where("improved")).isEmpty():
+        taken = edges.join(frontier.selectExpr("node AS source", "at AS since"), "source").where("at > since")
+        behind = state.selectExpr("node AS jump", "jump AS further", "at <= first_at AS is_open")
+        jumped = lookup(state, behind, "jump").selectExpr(
+            "node", "first_at", "further AS jump", "at AS known", "IF(is_open, least(at, first_at), at) AS at"
         )
-    return reached.drop("improved")
+        state = supersede(state, _merged(jumped, taken.selectExpr("target AS node", "at")))
+    return state.where("at IS NOT NULL").select("node", "at")
 
 
-def _taken_within_slices(edges: DataFrame) -> DataFrame:
-    """The first edge into each node in each `_piece` that follows from `since`, or from earlier edges there."""
+def _first_edges(edges: DataFrame) -> DataFrame:
+    """Each node's earliest edge, `first_at`. It is open if the node `jump` is reached by the time of its own."""
+    firsts = edges.dropna(subset=["source", "target", "at"]).groupBy(F.col("target").alias("node"))
+    firsts = firsts.agg(F.min(F.struct("at", "source")).alias("edge")).select("node", "edge.*")
+    return spread_lookup(firsts, firsts.selectExpr("node AS source", "at AS since"), "source").selectExpr(
+        "node", "at AS first_at", "IF(since < at, source, NULL) AS jump", "IF(false, at, NULL) AS known"
+    )
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, arrived = None, {}
-        for batch in batches:
-            taken = []
-            for piece, source, target, at, since in zip(*(column.to_pylist() for column in batch.columns)):
-                if piece != current:
-                    current, arrived = piece, {}
-                is_open = (since is not None and since < at) or arrived.get(source, at) < at
-                taken.append(is_open and target not in arrived)
-                if taken[-1]:
-                    arrived[target] = at
-            yield batch.filter(pa.array(taken, pa.bool_()))
 
-    edges = edges.select("_piece", "source", "target", "at", "since")
-    return edges.repartition("_piece").sortWithinPartitions("_piece", "at").mapInArrow(follow, edges.schema)
+def _merged(nodes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in ("at", "first_at", "jump"))
+    together = nodes.unionByName(arrivals, allowMissingColumns=True)
+    return together.groupBy("node").agg(*earliest, F.expr("NOT min(at) <=> min(known) AS improved"))

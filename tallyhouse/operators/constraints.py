@@ -15,7 +15,7 @@ from pyspark.sql.types import CharType, VarcharType
 from tallyhouse.errors import ConstraintViolationError
 from tallyhouse.functions.literals import fault
 from tallyhouse.functions.logic import any_of, first_label, is_true, labels_where
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import spread_lookup
 from tallyhouse.schema import ForeignKey, Table
 
 
@@ -40,13 +40,13 @@ def later_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     complete = rows.where(~has_null(key))
     repeated = complete.groupBy(*key).agg(F.min("seq").alias("first_seq"), F.count("*").alias("_rows"))
     repeated = repeated.where("_rows > 1").drop("_rows")
-    return lookup(complete, repeated, key, "inner").where("seq > first_seq")
+    return spread_lookup(complete, repeated, key, "inner").where("seq > first_seq")
 
 
 def orphans(children: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
     """The children whose non-null key has no parent."""
     known = parents.select(F.col(key.parent_column).alias(key.column))
-    return lookup(children.where(F.col(key.column).isNotNull()), known, key.column, "left_anti")
+    return spread_lookup(children.where(F.col(key.column).isNotNull()), known, key.column, "left_anti")
 
 
 def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -103,7 +103,7 @@ def _table_violations(table: Table, rows: DataFrame, by_name: Mapping[str, DataF
     found = [report(rows, labels_where(row_rules))] if row_rules else []
     for kind, key in table.keys:
         repeated = key_conflicts(rows, key.columns).where("kind = 'duplicate'")
-        found.append(report(lookup(rows, repeated, key.columns, "left_semi"), F.array(_label(kind, key.name))))
+        found.append(report(spread_lookup(rows, repeated, key.columns, "left_semi"), F.array(_label(kind, key.name))))
     for key in table.foreign_keys:
         found.append(report(orphans(rows, key, by_name[key.parent]), F.array(_label("foreign_key", key.column))))
     return found

@@ -16,22 +16,28 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.running import in_pieces
+from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match
+from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.updates import update_where
-from tallyhouse.schema import TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.layout import clustered
+from tallyhouse.sources.scratch import materialize, outcome_of, release, supersede
 
 GRANTED, OVER_LIMIT, OVER_FUNDS = 0, 1, 2
 SLICE_ROWS = 50_000
-# So few slices agree within as many passes, however poor the first guess is.
-FEW_SLICES = 4
+# A long queue may be walked whole this many times on a guess; after that, only as far ahead as guesses have held.
+GUESSED_WALKS = 4
+# Replaying account by account is given up after this many passes that didn't halve the changes.
+STALLED_PASSES = 3
+
+_PIECE = ["_group", "_slice"]
 
 
 def verdict_alone() -> Column:
@@ -47,116 +53,155 @@ def after_use(requests: DataFrame, used: DataFrame) -> DataFrame:
         "funds_slack": F.expr("funds_slack - coalesce(_drawn, 0)"),
         "limit_slack": F.expr("limit_slack - coalesce(_spent, 0)"),
     }
-    with_use = lookup(lookup(requests, drawn, "sender"), spent, ["sender", "day"])
+    with_use = spread_lookup(spread_lookup(requests, drawn, "sender"), spent, ["sender", "day"])
     return with_use.withColumns(slack_left).select(*requests.columns)
 
 
 def settle(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Decide the requests in `seq` order when money received can't be spent, so senders are independent."""
-    busy = requests.groupBy("sender").count().where(F.col("count") > slice_rows).select("sender")
-    if busy.isEmpty():
-        return _walk_each_sender(requests)
-    busy = materialize(busy)
-    all_granted = materialize(requests.join(busy, "sender", "left_semi").withColumn("verdict", F.lit(GRANTED)))
-    return _walk_each_sender(requests.join(busy, "sender", "left_anti")).unionByName(
-        _walk_in_slices(all_granted, ["sender", "seq"], slice_rows, credits=False)
-    )
+    guessed = requests.withColumns({"_group": F.col("sender"), "verdict": F.lit(GRANTED)})
+    return _walk_groups(guessed, slice_rows, credits=False)
 
 
 def settle_with_credits(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Decide the requests in `seq` order when money received can be spent at once.
 
-    Credits only ever raise a balance, so a sender who never ran short without them is decided already. Only
-    the others are replayed, together with the payments that they are sure to receive.
+    Credits only ever raise a balance, so a sender who never ran short without them is decided already. Each of the
+    others is walked again whenever a payment to it has changed, all of them side by side, until none changes. That
+    settles ordinary queues in a handful of ever smaller passes. Long chains of accounts stall it; then accounts that
+    pay each other are walked together, and unconnected groups apart.
     """
-    uncredited = materialize(settle(requests, slice_rows))
+    uncredited = outcome_of(settle, requests, slice_rows)
     short = uncredited.where(F.col("verdict") == OVER_FUNDS).select("sender", F.lit(True)).distinct()
-    marked = lookup(uncredited, short.toDF("sender", "_open"), "sender")
-    decided = marked.where("_open IS NULL")
-    sure_credits = lookup(
-        decided.where(F.col("verdict") == GRANTED), short.toDF("receiver", "_open"), "receiver", "left_semi"
-    ).withColumns(dict.fromkeys(["funds_slack", "limit_slack"], F.lit(None).cast(TOTAL)))
-    guessed = materialize(marked.where("_open").unionByName(sure_credits))
-    if guessed.count() > FEW_SLICES * slice_rows:
-        guessed = _improve_by_account(guessed, slice_rows)
-    replayed = _walk_in_slices(guessed, ["seq"], slice_rows, credits=True)
-    return decided.unionByName(replayed.where("_open")).drop("_open")
+    marked = spread_lookup(uncredited, short.toDF("sender", "_open"), "sender")
+    marked = spread_lookup(marked, short.toDF("receiver", "_to_open"), "receiver").fillna(False, ["_open", "_to_open"])
+    guessed = supersede(uncredited, marked.withColumn("_is_news", _is_granted() & F.col("_to_open")))
+
+    stalls, news_before = 0, math.inf
+    while news := guessed.where("_is_news").count():
+        stalls, news_before = stalls + (news > news_before / 2), news
+        if stalls > STALLED_PASSES:
+            guessed = _replay_by_group(guessed, slice_rows)
+            break
+        stale, guessed = guessed, outcome_of(_replay_by_account, guessed, slice_rows)
+        release(stale)
+    return guessed.select(*requests.columns, "verdict")
 
 
 def _is_granted() -> Column:
     return F.col("verdict") == GRANTED
 
 
-def _improve_by_account(guessed: DataFrame, slice_rows: int) -> DataFrame:
-    """Better verdicts to start from: each account is walked whole, with the credits that the last guess gives it.
-
-    Between slices of time, news travels one request per pass; here it travels one account per pass, which
-    settles ordinary queues in a handful. Long chains of accounts, which stall it, are left to the slices.
-    """
+def _replay_by_account(guessed: DataFrame, slice_rows: int) -> DataFrame:
+    """Walk each account that has news, with the credits that the guessed verdicts give it."""
+    informed = guessed.where("_is_news").selectExpr("receiver AS sender", "true AS _informed").distinct()
+    marked = spread_lookup(guessed, informed, "sender")
     to_self = F.col("sender") == F.col("receiver")
-    changed_before = math.inf
-    while True:
-        own = guessed.withColumns({"_was_granted": _is_granted(), "_debit": F.col("debit")}).drop("verdict")
-        credit_lines = own.where(F.col("_was_granted") & ~to_self).selectExpr(
-            "seq", "receiver AS sender", "-credit AS debit", "0 AS spend"
-        )
-        netted = update_where(own, to_self, {"debit": F.expr("debit - credit")})
-        walked = settle(netted.unionByName(credit_lines, allowMissingColumns=True), slice_rows)
-        guessed = materialize(walked.where("_was_granted IS NOT NULL").withColumn("debit", F.col("_debit")))
-        changed = guessed.where(_is_granted() != F.col("_was_granted")).count()
-        if not 0 < changed <= changed_before / 2:
-            return guessed.drop("_was_granted", "_debit")
-        changed_before = changed
-
-
-def _walk_each_sender(requests: DataFrame) -> DataFrame:
-    return _walk(requests.withColumn("_piece", F.col("sender")), credits=False).drop("_piece")
-
-
-def _walk_in_slices(guessed: DataFrame, order: Sequence[str], slice_rows: int, credits: bool) -> DataFrame:
-    """Correct guessed verdicts by walking consecutive slices of one long queue in parallel, until they agree.
-
-    Each pass starts a slice from what the earlier slices used by the verdicts so far. Once no slice changes what
-    it hands on, the verdicts are those of a single walk. Every pass makes at least one more slice final. Without
-    credits a few passes usually do, because only small requests can change once the room is nearly used up.
+    own = marked.where("_informed").withColumns({"_was_granted": _is_granted(), "_debit": F.col("debit")})
+    credit_lines = guessed.where(_is_granted() & ~to_self).selectExpr(
+        "seq", "receiver AS sender", "-credit AS debit", "0 AS spend"
+    )
+    lines = update_where(own, to_self, {"debit": F.expr("debit - credit")}).unionByName(
+        with_match(credit_lines, informed, "sender"), allowMissingColumns=True
+    )
+    is_news = (_is_granted() != F.col("_was_granted")) & F.col("_to_open") & ~to_self
+    walked = settle(materialize(lines), slice_rows).where("_informed")
+    walked = walked.withColumns({"debit": F.col("_debit"), "_is_news": is_news})
+    unchanged = marked.where("_informed IS NULL").withColumn("_is_news", F.lit(False))
+    return walked.select(guessed.columns).union(unchanged.select(guessed.columns))
+
+
+def _replay_by_group(guessed: DataFrame, slice_rows: int) -> DataFrame:
+    """Walk each connected group of open accounts as one queue, with the payments that it is sure to receive."""
+    own = guessed.where("_open")
+    groups = connected_components(own.selectExpr("sender AS source", "IF(_to_open, receiver, sender) AS target"))
+    sure = guessed.where(~F.col("_open") & F.col("_to_open") & _is_granted())
+    sure = update_where(sure, F.lit(True), dict.fromkeys(["funds_slack", "limit_slack"], F.lit(None)))
+    lines = own.union(sure).withColumn("_account", F.expr("IF(_open, sender, receiver)"))
+    grouped = materialize(spread_lookup(lines, groups.toDF("_account", "_group"), "_account").drop("_account"))
+    return _walk_groups(grouped, slice_rows, credits=True).where("_open").unionByName(guessed.where("NOT _open"))
+
+
+def _walk_groups(guessed: DataFrame, slice_rows: int, credits: bool) -> DataFrame:
+    """Replace the guessed verdicts of independent queues, told apart by `_group`: short ones whole, long ones sliced."""
+    long = guessed.groupBy("_group").count().where(F.col("count") > slice_rows).select("_group")
+    sliced = []
+    if not long.isEmpty():
+        long = materialize(long)
+        sliced = _walk_in_slices(materialize(lookup(guessed, long, "_group", "left_semi")), slice_rows, credits)
+        guessed = lookup(guessed, long, "_group", "left_anti")
+    return reduce(DataFrame.unionByName, sliced, _walk(guessed.withColumn("_slice", F.lit(0)), credits)).drop(*_PIECE)
+
+
+def _walk_in_slices(guessed: DataFrame, slice_rows: int, credits: bool) -> list[DataFrame]:
+    """Correct the guesses of long queues by walking consecutive slices in parallel. Each result has other slices.
+
+    A pass starts every slice from what the earlier ones used by the verdicts so far. All slices up to the first in
+    which a verdict changed are then final: they are written once, and only their sums go on. Each final slice earns
+    two more slices to walk, so the work is at most `GUESSED_WALKS + 2` times the queue, however poor the guesses are.
     """
-    last_slice = (guessed.count() - 1) // slice_rows
-    if last_slice <= 0:
-        return _walk(guessed.drop("verdict").withColumn("_piece", F.lit(0)), credits).drop("_piece")
-
-    tried = materialize(in_pieces(guessed, order, slice_rows))
-    while True:
-        assumed = tried.withColumn("_assumed", _is_granted()).drop("verdict")
-        opened = assumed.unionByName(_brought_forward(assumed, credits), allowMissingColumns=True)
-        tried = materialize(_walk(opened, credits).where("seq IS NOT NULL"))
-        if tried.where((_is_granted() != F.col("_assumed")) & (F.col("_piece") < last_slice)).isEmpty():
-            return tried.drop("_piece", "_assumed")
-
-
-def _brought_forward(requests: DataFrame, credits: bool) -> DataFrame:
-    """Opening lines for each slice: what the `_assumed` requests of earlier slices used of its senders' room.
+    numbered = running_totals(guessed, ["_group"], ["seq"], {"_place": F.lit(1)})
+    numbered = numbered.withColumn("_slice", F.expr(f"(_place - 1) DIV {slice_rows}")).drop("_place")
+    ahead = tried = supersede(guessed, clustered(numbered, "_slice", "_group", "seq"))
+    slice_count = tried_until = ahead.agg(F.max("_slice")).first()[0] + 1
+
+    def slices(rows: DataFrame, start: int, stop: int) -> DataFrame:
+        return rows.where(F.col("_slice").between(start, stop - 1)).drop("_assumed")
+
+    finals, done, allowance, used = [], 0, GUESSED_WALKS * slice_count, _uses(ahead, credits).limit(0)
+    while done < slice_count:
+        until = min(done + allowance, slice_count)
+        assumed = slices(tried, done, until).unionByName(slices(ahead, tried_until, until))
+        opening = _brought_forward(_uses(assumed, credits).unionByName(used))
+        lines = assumed.withColumn("_assumed", _is_granted()).unionByName(opening, allowMissingColumns=True)
+        stale = {ahead, tried}
+        tried, tried_until = materialize(_walk(lines, credits).where("seq IS NOT NULL")), until
+        ahead = tried if until == slice_count else ahead
+
+        changed = tried.where(_is_granted() != F.col("_assumed")).agg(F.min("_slice")).first()[0]
+        final_until = until if changed is None else changed + 1
+        finals.append(materialize(slices(tried, done, final_until)))
+        sums = _uses(finals[-1], credits).unionByName(used).groupBy("_group", "sender", "day")
+        used = supersede(used, sums.agg(F.lit(-1).alias("_slice"), *(F.sum(n).alias(n) for n in ("debit", "spend"))))
+        release(*(stale - {ahead}))
+        allowance, done = allowance - (until - done) + 2 * (final_until - done), final_until
+    release(tried, ahead, used)
+    return finals
+
+
+def _uses(requests: DataFrame, credits: bool) -> DataFrame:
+    """The `debit` and `spend` of each account that a request names, which are zero unless it is granted."""
+
+    def if_granted(amount: Column, name: str) -> Column:
+        return F.when(_is_granted(), amount).otherwise(0).alias(name)
+
+    uses = requests.select(*_PIECE, "sender", "day", *(if_granted(F.col(name), name) for name in ("debit", "spend")))
+    if not credits:
+        return uses
+    return uses.union(requests.select(*_PIECE, "receiver", "day", if_granted(-F.col("credit"), "debit"), F.lit(0)))
+
+
+def _brought_forward(uses: DataFrame) -> DataFrame:
+    """Opening lines for each slice: what the earlier slices of its group used of its accounts' room.
 
     Having no `seq` and no slack, these lines are walked first and always granted.
     """
 
-    def earlier_total(uses: DataFrame, keys: list[str], name: str) -> DataFrame:
-        earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-        per_slice = uses.groupBy(*keys, "_piece").agg(F.expr(f"sum({name}) FILTER (WHERE _assumed) AS {name}"))
+    def earlier_total(keys: list[str], name: str) -> DataFrame:
+        earlier = Window.partitionBy("_group", *keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = uses.groupBy(*_PIECE, *keys).agg(F.sum(name).alias(name))
         return per_slice.withColumn(name, F.sum(name).over(earlier)).where(F.col(name) != 0)
 
-    draws = requests.select("_piece", "_assumed", "sender", "debit")
-    if credits:
-        draws = draws.union(requests.selectExpr("_piece", "_assumed", "receiver", "-credit"))
-    lines = earlier_total(draws, ["sender"], "debit").unionByName(
-        earlier_total(requests, ["sender", "day"], "spend"), allowMissingColumns=True
+    lines = earlier_total(["sender"], "debit").unionByName(
+        earlier_total(["sender", "day"], "spend"), allowMissingColumns=True
     )
     return lines.withColumns({"debit": F.zeroifnull("debit"), "spend": F.zeroifnull("spend"), "credit": F.lit(0)})
 
 
 def _walk(requests: DataFrame, credits: bool) -> DataFrame:
-    """Decide each `_piece` on its own. Rows stream through in sorted batches; no piece is gathered."""
-    ordered = requests.repartition("_piece").sortWithinPartitions("_piece", "seq")
-    return ordered.mapInArrow(_walker(credits), requests.withColumn("verdict", F.lit(GRANTED)).schema)
+    """Decide each slice of each group on its own. Rows stream through in sorted batches; nothing is gathered."""
+    ordered = requests.drop("verdict").repartition(*_PIECE).sortWithinPartitions(*_PIECE, "seq")
+    return ordered.mapInArrow(_walker(credits), ordered.withColumn("verdict", F.lit(GRANTED)).schema)
 
 
 def _walker(credits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -172,7 +217,8 @@ def _walker(credits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, drawn, spent = None, defaultdict(int), defaultdict(int)
         for batch in batches:
-            keys = [batch[name].to_pylist() for name in ("_piece", "sender", "receiver")]
+            pieces = zip(*(batch[name].to_pylist() for name in _PIECE))
+            keys = [pieces, batch["sender"].to_pylist(), batch["receiver"].to_pylist()]
             days = batch["day"].cast(pa.int32()).to_pylist()
             amounts = [cents(batch[name]) for name in ("debit", "credit", "spend", "funds_slack", "limit_slack")]
             verdicts = []

@@ -1,7 +1,8 @@
 """Reachability over edge tables with the columns `source` and `target`.
 
 Every pass is joins and partial aggregates, so a node with millions of edges is never gathered into a list,
-and every pass is materialized, so a lost executor costs at most one pass. There is no limit on depth.
+and every pass is materialized in place of the one before, so a lost executor costs at most one pass. There is no
+limit on depth.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import spread_lookup, with_match
+from tallyhouse.operators.joins import spread_lookup, tiled_join, with_match
 from tallyhouse.sources.scratch import materialize, supersede
 
 
@@ -29,7 +30,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
+    joined = tiled_join(first.toDF("source", "via", "there"), second.toDF("via", "target", "onward"), "via")
     return joined.where("source <> target").selectExpr("source", "target", "there + onward AS depth")
 
 

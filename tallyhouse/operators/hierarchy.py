@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.sources.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def hierarchy_positions(nodes: DataFrame) -> DataFrame:
     under_top = reduce(DataFrame.union, finished, active.where("jump IS NULL"))
     topless = active.where("jump IS NOT NULL")
     cycle_sizes = topless.groupBy("cycle").count()
-    in_cycle = lookup(topless.where("landed_on"), cycle_sizes, "cycle")
+    in_cycle = spread_lookup(topless.where("landed_on"), cycle_sizes, "cycle")
     return (
         under_top.selectExpr("node", "top", "int(passed - 1) AS depth", "below - 1 AS descendants")
         .union(topless.where("NOT landed_on").selectExpr("node", "NULL", "NULL", "below - 1"))

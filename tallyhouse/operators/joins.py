@@ -7,6 +7,7 @@ None of them forces a broadcast; Spark chooses one when it has measured a side t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 2_000
 SHORT_LIST_ROWS = 1_000
+# The most partitions that Spark's serialized shuffle can address.
+_MAX_PARTITIONS = 1 << 24
 
 Keys = str | Sequence[str]
 
@@ -27,29 +30,30 @@ def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with at most one row per key. Filters on the key reach both sides."""
+    return rows.join(table, _as_list(on), how)
+
+
 def spread_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with at most one row per key.
+    """A `lookup` for hot keys next to an aggregate.
 
     If `table` was just aggregated by the key, or the next step groups by it, Spark would share one shuffle
-    between those steps and send all rows of a hot key to one task. Here the join gets shuffles of its own.
+    between those steps and send all rows of a hot key to one task. Here the join gets shuffles of its own, at the
+    price that a later filter on the key isn't pushed through it.
     """
     keys = _as_list(on)
     return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` with at most one row per key."""
-    return spread_lookup(rows, table, on, how)
-
-
 def with_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in `others`, each once."""
-    return lookup(rows, others.select(*_as_list(on)).distinct(), on, "left_semi").select(*rows.columns)
+    return spread_lookup(rows, others.select(*_as_list(on)).distinct(), on, "left_semi").select(*rows.columns)
 
 
 def without_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key doesn't occur in `others`. A null key matches nothing."""
-    return lookup(rows, others.select(*_as_list(on)).distinct(), on, "left_anti").select(*rows.columns)
+    return spread_lookup(rows, others.select(*_as_list(on)).distinct(), on, "left_anti").select(*rows.columns)
 
 
 def with_children(parents: DataFrame, children: DataFrame, on: Keys, keep_orphans: bool = False) -> DataFrame:
@@ -73,26 +77,30 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for reports whose keys repeat on both sides.
 
-    Spark judges skew by input bytes, but such a key can be small going in and huge coming out. So a key that
-    gives more than `tile_rows` squared rows is cut into bands of about `tile_rows` per side, and every pair of
-    bands is shuffled as its own key. Without such a key, this is a plain join.
+    Spark sizes tasks by input bytes, but such keys are small going in and huge coming out. So the tasks are counted
+    from the expected output, about `tile_rows` squared rows for each. A key that gives more than that is cut into
+    bands of about `tile_rows` per side, and every pair of bands is shuffled as its own key.
     """
     keys = _as_list(on)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    large_keys = (
+    extents = (
         sides.dropna()
         .groupBy(*keys)
         .agg(F.expr(f"count_if(_left) / {tile_rows} AS _down"), F.expr(f"count_if(!_left) / {tile_rows} AS _across"))
-        .where("_down * _across > 1")
-        .selectExpr(*keys, "ceil(_down) AS _left_bands", "ceil(_across) AS _right_bands")
     )
-    if large_keys.isEmpty():
-        return lookup(_forget_partitioning(left, keys), right, keys, "inner")
+    tiles, largest = extents.selectExpr("sum(_down * _across)", "max(_down * _across)").fillna(0).first()
+    partitions = _tasks_for(left, tiles)
+    if largest <= 1:
+        return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
+
+    large_keys = extents.where("_down * _across > 1").selectExpr(
+        *keys, "ceil(_down) AS _left_bands", "ceil(_across) AS _right_bands"
+    )
 
     def with_band_counts(rows: DataFrame) -> DataFrame:
-        return lookup(rows, large_keys, keys).fillna(1, ["_left_bands", "_right_bands"])
+        return spread_lookup(rows, large_keys, keys).fillna(1, ["_left_bands", "_right_bands"])
 
-    return _join_tiles(with_band_counts(left), with_band_counts(right), keys)
+    return _join_tiles(with_band_counts(left), with_band_counts(right), keys, partitions)
 
 
 def repeat_for_each(rows: DataFrame, choices: DataFrame, short_list_rows: int = SHORT_LIST_ROWS) -> DataFrame:
@@ -105,18 +113,20 @@ def repeat_for_each(rows: DataFrame, choices: DataFrame, short_list_rows: int =
     if choice_count <= short_list_rows:
         listed = choices.agg(F.collect_list(F.struct(*choices.columns))).scalar()
         return rows.withColumn("_choices", listed).select(*rows.columns, F.inline("_choices"))
-    band_counts = {
-        "_left_bands": F.lit(rows.count() // TILE_ROWS + 1),
-        "_right_bands": F.lit(choice_count // short_list_rows + 1),
-    }
-    return _join_tiles(rows.withColumns(band_counts), choices.withColumns(band_counts), [])
+    down, across = rows.count() // TILE_ROWS + 1, choice_count // short_list_rows + 1
+    band_counts = {"_left_bands": F.lit(down), "_right_bands": F.lit(across)}
+    partitions = _tasks_for(rows, down * across)
+    return _join_tiles(rows.withColumns(band_counts), choices.withColumns(band_counts), [], partitions)
+
+
+def _tasks_for(rows: DataFrame, tiles: float) -> int:
+    """A partition count to state, which keeps Spark from merging tasks again because their input is small."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(math.ceil(tiles), _MAX_PARTITIONS))
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     """Join rows that carry `_left_bands` and `_right_bands`: each lies in one band and meets all the other side's."""
     tile = [*keys, "_left_band", "_right_band"]
-    # A stated partition count keeps Spark from merging tiles again because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         values = rows.drop("_left_bands", "_right_bands").columns

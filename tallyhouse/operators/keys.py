@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import operator
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import any_of, first_label
+from tallyhouse.functions.logic import any_of, first_label, is_true
 from tallyhouse.operators.constraints import has_null
-from tallyhouse.operators.joins import lookup, with_match
-from tallyhouse.operators.running import with_serial
+from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match
+from tallyhouse.operators.running import running_totals
 from tallyhouse.schema import Table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, outcome_of, supersede
 
-# The most rows that ever claim their keys one by one, in a single task.
-CHAIN_ROWS = 100_000
+# The most rows of one chain that claim their keys one by one in a pass.
+CHAIN_ROWS = 4_000
 
 
 def key_clashes(rows: DataFrame, table: Table, stored: DataFrame | None, can_hold: Column) -> DataFrame:
@@ -34,13 +36,13 @@ def key_clashes(rows: DataFrame, table: Table, stored: DataFrame | None, can_hol
     else:
         for taken, key in keys.items():
             # The semi-join can broadcast a small batch, so a large stored table is scanned but not shuffled.
-            rows = lookup(rows, with_match(stored.select(*key, F.lit(True).alias(taken)), batch, key), key)
+            rows = spread_lookup(rows, with_match(stored.select(*key, F.lit(True).alias(taken)), batch, key), key)
         rows = materialize(rows.fillna(False, list(keys)))
 
     contenders = rows.where(F.col("_can_hold") & ~any_of(map(F.col, keys))).select("seq", *key_columns)
     holders = _key_holders(contenders, list(keys.values()))
     for taken, key in keys.items():
-        rows = lookup(rows, holders.select(*key, F.col("seq").alias("_holder")), key)
+        rows = spread_lookup(rows, holders.select(*key, F.col("seq").alias("_holder")), key)
         rows = rows.withColumn(taken, F.expr(f"{taken} OR _holder < seq")).drop("_holder")
     clash = first_label((kind, F.col(taken)) for (kind, _), taken in zip(table.keys, keys))
     return rows.select("seq", clash.alias("_clash")).where("_clash IS NOT NULL")
@@ -56,29 +58,24 @@ def _key_holders(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFr
     With several keys the first row of a key doesn't always get it: it may lose on another key, which frees this
     one for a later row. Each pass accepts the rows that are first on all their keys and drops their rivals.
     That settles any number of rows on one key at once, and leaves only chains of rows linked by different keys.
-    Of those, each pass also takes the earliest `CHAIN_ROWS` one by one.
+    When a pass no longer halves what is left, each chain's earliest `CHAIN_ROWS` claim their keys one by one.
     """
     if len(keys) == 1:
         return _first_seq(contenders, keys[0], "seq")
     contenders = contenders.where(any_of(~has_null(key) for key in keys))
-    holders = []
-    while True:
-        holders.append(materialize(_first_on_all_keys(contenders, keys)))
-        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
-        if (left := contenders.count()) <= CHAIN_ROWS:
-            break
-        earliest = with_serial(contenders, "_place", ["seq"]).where(F.col("_place") <= CHAIN_ROWS).drop("_place")
-        holders.append(materialize(_claim_one_by_one(materialize(earliest), keys)))
-        contenders = materialize(_without_rivals(contenders, holders[-1], keys))
-    if left:
-        holders.append(materialize(_claim_one_by_one(contenders, keys)))
+    holders, left, is_stalled = [], math.inf, False
+    while left:
+        holders.append(outcome_of(_along_chains if is_stalled else _first_on_all_keys, contenders, keys))
+        contenders = supersede(contenders, _without_rivals(contenders, holders[-1], keys))
+        left, left_before = contenders.count(), left
+        is_stalled = left > left_before / 2
     return reduce(DataFrame.unionByName, holders)
 
 
 def _first_on_all_keys(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     leaders = contenders
     for key in keys:
-        leaders = lookup(leaders, _first_seq(contenders, key, "_first"), key)
+        leaders = spread_lookup(leaders, _first_seq(contenders, key, "_first"), key)
         leaders = leaders.where("_first IS NULL OR _first = seq").drop("_first")
     return leaders
 
@@ -89,17 +86,19 @@ def _without_rivals(contenders: DataFrame, holders: DataFrame, keys: Sequence[Se
     return contenders
 
 
-def _claim_one_by_one(few_contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = set()
-        for batch in batches:
-            won = []
-            for row in batch.to_pylist():
-                values = [(number, *(row[name] for name in key)) for number, key in enumerate(keys)]
-                wanted = {value for value in values if None not in value}
-                won.append(held.isdisjoint(wanted))
-                if won[-1]:
-                    held |= wanted
-            yield batch.filter(pa.array(won, pa.bool_()))
-
-    return few_contenders.coalesce(1).sortWithinPartitions("seq").mapInArrow(claim, few_contenders.schema)
+def _along_chains(contenders: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The holders among the earliest rows of every chain. Chains share no key, so they are folded side by side."""
+    links = (spread_lookup(contenders, _first_seq(contenders, key, "target"), key, "inner") for key in keys)
+    edges = reduce(DataFrame.union, (link.selectExpr("seq AS source", "target") for link in links))
+    chained = materialize(contenders.join(connected_components(edges).toDF("seq", "_chain"), "seq"))
+    earliest = running_totals(chained, ["_chain"], ["seq"], {"_place": F.lit(1)}).where(F.col("_place") <= CHAIN_ROWS)
+
+    def claim(held: Column, row: Column) -> Column:
+        def is_rival(holder: Column) -> Column:
+            return is_true(any_of(reduce(operator.and_, (holder[name] == row[name] for name in key)) for key in keys))
+
+        return F.when(F.exists(held, is_rival), held).otherwise(F.array_append(held, row))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*chained.drop("_chain").columns)))
+    chains = earliest.groupBy("_chain").agg(in_order.alias("_rows"))
+    return chains.select(F.inline(F.aggregate("_rows", F.slice("_rows", 1, 0), claim)))

@@ -1,4 +1,4 @@
-"""Loading staged inserts into empty tables: one, or several that point to each other."""
+"""Loading staged inserts into tables: one, or several that point to each other."""
 
 from __future__ import annotations
 
@@ -25,20 +25,23 @@ def load_table(draft: Draft, changes: DataFrame, table: Table) -> None:
 
 
 class Load:
-    """The staged inserts of related, empty tables, judged parents first.
+    """The staged inserts of related tables, judged parents first against the rows that are `stored`, by table name.
 
-    A child needs an accepted parent, but it doesn't matter which of them was sent first. Tables that don't
-    depend on each other are judged at the same time.
+    A child needs a stored or accepted parent, but it doesn't matter which of them was sent first. Stored rows win
+    every clash of keys. Tables that don't depend on each other are judged at the same time.
     """
 
-    def __init__(self, changes: DataFrame, tables: Sequence[Table]) -> None:
+    def __init__(
+        self, changes: DataFrame, tables: Sequence[Table], stored: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        self._stored = stored or {}
         self.judged: dict[Table, DataFrame] = {}
         self.accepted: dict[Table, DataFrame] = {}
         by_name = {table.name: table for table in tables}
         order = TopologicalSorter({table: [by_name[key.parent] for key in table.foreign_keys] for table in tables})
         order.prepare()
         while ready := order.get_ready():
-            parents = {table.name: rows for table, rows in self.accepted.items()}
+            parents = {table.name: self._all_rows(table) for table in self.accepted}
             run_together(changes.sparkSession, *(partial(self._judge, changes, table, parents) for table in ready))
             order.done(*ready)
 
@@ -49,9 +52,14 @@ class Load:
         """
         return reduce(DataFrame.union, (_outcomes(table, rows) for table, rows in self.judged.items()))
 
+    def _all_rows(self, table: Table) -> DataFrame:
+        stored = self._stored.get(table.name)
+        return self.accepted[table] if stored is None else stored.unionByName(self.accepted[table])
+
     def _judge(self, changes: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> None:
-        self.judged[table] = judge_inserts(typed_changes(changes, table), table, parents=parents)
-        self.accepted[table] = accepted_rows(self.judged[table], table).drop("seq")
+        stored = self._stored.get(table.name)
+        self.judged[table] = judge_inserts(typed_changes(changes, table), table, stored, parents)
+        self.accepted[table] = accepted_rows(self.judged[table], table, stored).drop("seq")
 
 
 def _outcomes(table: Table, judged: DataFrame) -> DataFrame:

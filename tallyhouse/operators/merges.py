@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.constraints import has_null
 from tallyhouse.operators.inserts import ACCEPTED
-from tallyhouse.operators.joins import lookup, with_match
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match, without_match
+from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.staging import names_column
 from tallyhouse.schema import Table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, supersede
 
 
 def judge_changes(changes: DataFrame, table: Table, stored: DataFrame, allowed_ops: Sequence[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def judge_changes(changes: DataFrame, table: Table, stored: DataFrame, allowed_o
 
     if "delete" in allowed_ops:
         last_deletes = valid.where("op = 'delete'").groupBy(*key).agg(F.max("seq").alias("_deleted_at"))
-        valid = lookup(valid, last_deletes, key)
+        valid = spread_lookup(valid, last_deletes, key)
     else:
         valid = valid.withColumn("_deleted_at", F.lit(None).cast("long"))
     histories = (
@@ -53,7 +54,7 @@ def judge_changes(changes: DataFrame, table: Table, stored: DataFrame, allowed_o
         ("primary_key", (F.col("op") == "insert") & exists),
         ("no_such_row", (F.col("op") == "update") & ~exists),
     ]
-    judged = lookup(changes, histories, key).withColumn(
+    judged = spread_lookup(changes, histories, key).withColumn(
         "outcome", F.coalesce("_fault", first_label(conflicts, ACCEPTED))
     )
     return materialize(judged.drop("_fault", "_deleted_at", "_inserted_at", "_stored"))
@@ -89,3 +90,35 @@ def apply_changes(judged: DataFrame, table: Table, stored: DataFrame) -> DataFra
         .select(*stored.columns, F.expr("nvl2(_deleted, 'updated', 'unchanged') AS change"))
     )
     return kept.unionByName(inserted, allowMissingColumns=True)
+
+
+def row_versions(judged: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """Every `version`, from 1, that the accepted inserts and updates give a row, with the `previous` one as a struct.
+
+    A version lasts from `from_seq`, null for a stored row, to the next one's, `to_seq`. An update that changes no
+    value starts none. Values are carried forward by numbering the changes that set them, so no key is gathered.
+    """
+    key = list(table.primary_key)
+    values = [name for name in table.columns if name not in key]
+    sets = {f"_sets_{name}": (F.col("op") == "insert") | names_column(name) for name in values}
+    changes = judged.where(F.col("outcome") == ACCEPTED).withColumns(sets).select(*table.columns, "seq", *sets)
+    stored = stored.select(*table.columns)
+    events = with_match(stored, changes, key).unionByName(changes, allowMissingColumns=True)
+    events = materialize(events.fillna(True, list(sets)))
+
+    counts = {f"_setter_{name}": F.col(f"_sets_{name}").cast("int") for name in values}
+    states = steps = supersede(events, running_totals(events, key, ["seq"], {"_step": F.lit(1), **counts}))
+    for name in values:
+        setters = steps.where(f"_sets_{name}").select(*key, f"_setter_{name}", name)
+        states = lookup(states.drop(name), setters, [*key, f"_setter_{name}"])
+    states = supersede(steps, states.select(*key, "seq", "_step", F.struct(*values).alias("_row")))
+
+    before = states.selectExpr(*key, "_step + 1 AS _step", "_row AS previous")
+    starts = supersede(states, lookup(states, before, [*key, "_step"]).where("NOT _row <=> previous"))
+    versions = supersede(starts, running_totals(starts, key, ["seq"], {"version": F.lit(1)}))
+    after = versions.selectExpr(*key, "version - 1 AS version", "seq AS to_seq")
+    changed = lookup(versions, after, [*key, "version"]).selectExpr(
+        *key, "int(version) AS version", "_row.*", "previous", "seq AS from_seq", "to_seq"
+    )
+    untouched = without_match(stored, changes, key).withColumn("version", F.lit(1))
+    return changed.unionByName(untouched, allowMissingColumns=True)

@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
+
 # Sampled slices vary in size, so each partition gets several, which evens them out.
 SLICES_PER_PARTITION = 6
 SLICE_ROWS = 2_000_000
+# The most cuts that are collected. Where more are needed, those between them stay on the executors.
 MAX_CUTS = 16_384
 
 _EXACT_TIMES = {
@@ -34,7 +38,7 @@ def running_totals(
     `order` is ascending and must tell a group's rows apart, and the summed values must not be null. Null is a
     group like any other. `rows` are scanned several times, so materialize them if they are costly to compute.
     """
-    sliced = _with_slices(rows, group, order)
+    sliced, cut_count = _with_slices(rows, group, order)
     # As a struct, the group also matches where its columns are null.
     group_key = F.struct(*group, F.isnull("_slice")).alias("_group")
 
@@ -48,10 +52,10 @@ def running_totals(
 
     within = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = sliced.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
-    # `carried` has at most two rows per cut, however many rows there are.
+    # `carried` has at most two rows per cut.
     return (
         summed.withColumn("_group", group_key)
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
+        .join(F.broadcast(carried) if cut_count <= MAX_CUTS else carried, ["_group", "_slice"], "left")
         .select(*rows.columns, *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in totals))
     )
 
@@ -61,25 +65,44 @@ def with_serial(rows: DataFrame, name: str, order: Sequence[str], after: int = 0
     return running_totals(rows, [], order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
 
 
-def in_pieces(rows: DataFrame, order: Sequence[str], piece_rows: int) -> DataFrame:
-    """Add `_piece`, from 0: each piece is exactly `piece_rows` consecutive rows, but for the last."""
-    return with_serial(rows, "_piece", order).withColumn("_piece", F.expr(f"(_piece - 1) DIV {piece_rows}"))
-
-
 def highest_key(stored: DataFrame | None, name: str) -> int:
     """The last serial key given out in a table; 0 if it is empty or doesn't exist yet."""
     return 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0
 
 
-def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_is_cut`, whether a cut lies in the row's group, and if so `_slice`, the number of cuts up to the row."""
+def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add `_is_cut`, whether a cut lies in the row's group, and if so its rising `_slice`. Also counts the cuts."""
     placed = rows.withColumn("_point", F.struct(F.xxhash64(F.lit(0), *group).alias("_hash"), *order))
-    picked = _sample_cuts(placed.select("_point"))
+    row_count = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(SLICES_PER_PARTITION * partitions, row_count // SLICE_ROWS), max(row_count, 1))
+
+    picked = (
+        placed.where(_is_sampled(row_count, min(wanted, MAX_CUTS // 2)))
+        .orderBy(F.xxhash64("_point"))
+        .select(F.col("_point._hash").alias("hash"), F.to_json("_point", _EXACT_TIMES).alias("text"))
+        .take(MAX_CUTS)
+    )
     listed = F.lit(f"[{','.join(cut.text for cut in picked)}]")
     cuts = F.sort_array(F.from_json(listed, ArrayType(placed.schema["_point"].dataType), _EXACT_TIMES))
     is_cut = F.expr(f"_point._hash IN ({', '.join({f'{cut.hash}L' for cut in picked}) or 'NULL'})")
-    slice_number = _cuts_up_to(F.col("_point"), cuts, len(picked))
-    return placed.withColumns({"_is_cut": is_cut, "_slice": F.when(is_cut, slice_number)}).drop("_point")
+    slice_number, cut_count = _cuts_up_to(F.col("_point"), cuts, len(picked)), len(picked)
+
+    if wanted > MAX_CUTS // 2:
+        placed = placed.withColumn("_stretch", slice_number.cast("long"))
+        finer = placed.where(_is_sampled(row_count, wanted)).groupBy("_stretch")
+        finer = materialize(finer.agg(F.sort_array(F.collect_list("_point")).alias("_cuts")))
+        most, in_all = finer.selectExpr("max(size(_cuts))", "sum(size(_cuts))").fillna(0).first()
+        placed = lookup(placed, finer, "_stretch")
+        is_cut |= F.array_contains("_cuts._hash", F.col("_point._hash"))
+        slice_number = F.col("_stretch") * (most + 1) + _cuts_up_to(F.col("_point"), F.col("_cuts"), most)
+        cut_count += in_all
+    sliced = placed.withColumns({"_is_cut": is_cut, "_slice": F.when(is_cut, slice_number)})
+    return sliced.drop("_point", "_stretch", "_cuts"), cut_count
+
+
+def _is_sampled(row_count: int, wanted: int) -> Column:
+    return F.pmod(F.xxhash64("_point"), F.lit(max(row_count // wanted, 1))) == 0
 
 
 def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
@@ -97,16 +120,3 @@ def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
 
     # Bound as a lambda's argument, the point is built once and not at every step.
     return F.transform(F.array(point), search)[0]
-
-
-def _sample_cuts(points: DataFrame) -> list[Row]:
-    """At most `MAX_CUTS` points, picked by their hash: each as JSON `text`, and with its group's `hash`."""
-    row_count = points.count()
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(SLICES_PER_PARTITION * partitions, row_count // SLICE_ROWS), MAX_CUTS // 2)
-    return (
-        points.where(F.pmod(F.xxhash64("_point"), F.lit(max(row_count // wanted, 1))) == 0)
-        .orderBy(F.xxhash64("_point"))
-        .select(F.col("_point._hash").alias("hash"), F.to_json("_point", _EXACT_TIMES).alias("text"))
-        .take(MAX_CUTS)
-    )

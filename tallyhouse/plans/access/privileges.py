@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
-from tallyhouse.functions.logic import first_label
-from tallyhouse.operators.joins import lookup, repeat_for_each, tiled_join
+from tallyhouse.functions.logic import any_of, first_label
+from tallyhouse.operators.joins import lookup, repeat_for_each, spread_lookup, tiled_join
 from tallyhouse.plans.access.roles import inherited_roles, superusers
 from tallyhouse.plans.access.tables import ACCESS_LOG, PRIVILEGES
 from tallyhouse.sources.output import OutputFolder
@@ -41,60 +41,83 @@ def created_objects(log: DataFrame) -> DataFrame:
 
 
 def direct_grants(log: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each privilege whose last applying statement is a grant, with that statement's `granted_seq`.
+    """Each privilege whose last applying statement is a grant, with that statement's `granted_seq`."""
+    by_privilege = _grants_by_object(log, objects).unpivot(_HOLDING, list(PRIVILEGES), "privilege", "granted_seq")
+    return by_privilege.where("granted_seq IS NOT NULL")
+
+
+def _grants_by_object(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row per role and object, with a column for each privilege: the `seq` of its grant if that stands.
 
     A statement applies only to objects that exist by then. If a role's last statement about a privilege comes
     too early for an object, so do all before it. So the log is first reduced to those last statements, and only
     the schema-wide grants that are left are spelled out by object.
     """
-    named = F.upper("name")
-    last = (
+    revokes = [f"revoke_{privilege}" for privilege in PRIVILEGES]
+    grants = [f"grant_{privilege}" for privilege in PRIVILEGES]
+
+    def last_seq(action: str, privilege: str) -> Column:
+        is_named = F.arrays_overlap("named", F.lit([privilege, "ALL"]))
+        return F.max(F.when((F.col("action") == action) & is_named, F.col("seq"))).alias(f"{action}_{privilege}")
+
+    last = materialize(
         log.where("action IN ('grant', 'revoke')")
-        .withColumn("name", F.explode("privileges"))
-        .withColumn("privilege", F.explode(F.when(named == "ALL", F.lit(list(PRIVILEGES))).otherwise(F.array(named))))
-        .where(F.col("privilege").isin(*PRIVILEGES))
-        .groupBy(*_HOLDING, "privilege")
-        .agg(F.max("seq").alias("seq"), F.expr("max_by(action = 'grant', seq) AS granted"))
+        .withColumn("named", F.transform("privileges", lambda name: F.upper(name)))
+        .groupBy(*_HOLDING)
+        .agg(*(last_seq(action, privilege) for action in ("grant", "revoke") for privilege in PRIVILEGES))
     )
-    last = materialize(last)
     schema_wide = last.where("object_name = '*'").drop("object_name")
-    on_one = lookup(last.where("object_name <> '*'"), objects.drop("owner"), _OBJECT, "inner")
-    on_each = tiled_join(schema_wide.where("granted"), objects.drop("owner"), "schema_name")
-    granted = (
-        on_one.unionByName(on_each)
-        .where("created_seq < seq")
-        .groupBy(*_HOLDING, "privilege")
-        .agg(F.max("seq").alias("granted_seq"), F.max_by("granted", "seq").alias("granted"))
-        .where("granted")
-    )
-    revoked = schema_wide.where("NOT granted").drop("granted")
+    on_one = spread_lookup(last.where("object_name <> '*'"), objects.drop("owner"), _OBJECT, "inner")
+    wider = schema_wide.select("role_name", "schema_name", F.struct(*revokes).alias("wider"))
+    on_one = lookup(on_one, wider, ["role_name", "schema_name"])
+    on_one = on_one.withColumns({name: F.greatest(name, f"wider.{name}") for name in revokes}).drop("wider")
+    standing = schema_wide.where(any_of(_stands(privilege) for privilege in PRIVILEGES))
+    on_each = tiled_join(standing, objects.drop("owner"), "schema_name")
+
+    def granted_seq(privilege: str) -> Column:
+        seq = F.col(f"grant_{privilege}")
+        return F.when(_stands(privilege) & (seq > F.col("created_seq")), seq).alias(privilege)
+
     return (
-        lookup(granted, revoked, ["role_name", "schema_name", "privilege"])
-        .where("seq IS NULL OR seq < granted_seq")
-        .select(*_HOLDING, "privilege", "granted_seq")
+        on_one.unionByName(on_each)
+        .groupBy(*_HOLDING, "created_seq")
+        .agg(*(F.max(name).alias(name) for name in grants + revokes))
+        .select(*_HOLDING, *map(granted_seq, PRIVILEGES))
     )
 
 
+def _stands(privilege: str) -> Column:
+    return F.expr(f"grant_{privilege} IS NOT NULL AND (revoke_{privilege} > grant_{privilege}) IS NOT TRUE")
+
+
 def held_privileges(log: DataFrame) -> DataFrame:
-    """Each role, object and privilege held at the end of the log, with its strongest `source`."""
+    """Each role, object and privilege held at the end of the log, with its strongest `source`.
+
+    Superusers hold everything, so their rows are final as they are made and join the others only at the end.
+    """
 
     def own_holdings() -> tuple[DataFrame, DataFrame]:
         objects = materialize(created_objects(log))
         owned = objects.select(F.col("owner").alias("role_name"), *_OBJECT, F.lit(_ALL_BITS).alias("owner"))
-        granted = direct_grants(log, objects).select(*_HOLDING, _bit(F.col("privilege")).alias("direct"))
-        everything = repeat_for_each(objects.select(*_OBJECT, F.lit(_ALL_BITS).alias("superuser")), superusers(log))
-        return materialize(_combined(owned, granted)), everything
-
-    (own, by_superusers), memberships = run_together(
-        log.sparkSession, own_holdings, lambda: materialize(inherited_roles(log).drop("depth"))
+        bits = sum(F.isnotnull(name).cast("int") * (1 << position) for position, name in enumerate(PRIVILEGES))
+        granted = _grants_by_object(log, objects).select(*_HOLDING, bits.alias("direct")).where("direct > 0")
+        return objects, materialize(_combined(owned, granted))
+
+    (objects, own), memberships, mighty = run_together(
+        log.sparkSession,
+        own_holdings,
+        lambda: materialize(inherited_roles(log).drop("depth")),
+        lambda: materialize(superusers(log)),
     )
     passed_on = own.selectExpr(
         "role_name AS granted_role", *_OBJECT, "coalesce(owner, 0) | coalesce(direct, 0) AS inherited"
     )
-    inherited = tiled_join(memberships, passed_on, "granted_role").drop("granted_role")
+    own, memberships = (lookup(rows, mighty, "role_name", "left_anti") for rows in (own, memberships))
+    ordinary = _combined(own, tiled_join(memberships, passed_on, "granted_role").drop("granted_role"))
+    everything = repeat_for_each(objects.select(*_OBJECT, F.lit(_ALL_BITS).alias("superuser")), mighty)
     source = first_label((name, F.expr(f"getbit({name}, bit) = 1")) for name in SOURCES)
     return (
-        _combined(own, by_superusers, inherited)
+        ordinary.unionByName(everything, allowMissingColumns=True)
         .select("*", F.posexplode(F.lit(list(PRIVILEGES))).alias("bit", "privilege"))
         .select(*_HOLDING, "privilege", source.alias("source"))
         .where("source IS NOT NULL")
@@ -118,11 +141,6 @@ def effective_privileges(spark: SparkSession, input_dir: str, output_dir: str |
         return draft.replace(EFFECTIVE_PRIVILEGES, held_privileges(read_table(spark, input_dir, ACCESS_LOG)))
 
 
-def _bit(privilege: Column) -> Column:
-    bits = F.lit([1 << position for position in range(len(PRIVILEGES))])
-    return F.map_from_arrays(F.lit(list(PRIVILEGES)), bits)[privilege]
-
-
 def _combined(first: DataFrame, *others: DataFrame) -> DataFrame:
     """One row per role and object, with the bits of each source that the holdings have a column for."""
     for other in others:

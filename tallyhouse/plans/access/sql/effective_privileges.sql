@@ -1,25 +1,14 @@
 WITH
 everything AS (FROM {created_objects}, {privilege_names}),
-superusers AS (
-    SELECT role_name FROM access_log
-    WHERE action IN ('create_role', 'alter_role') AND is_superuser IS NOT NULL
-    GROUP BY role_name
-    HAVING arg_max(is_superuser, seq)
-),
-owners AS (
-    SELECT schema_name, object_name, arg_max(role_name, seq) AS role_name FROM access_log
-    WHERE action IN ('create_object', 'alter_owner')
-    GROUP BY ALL
-),
 own AS (
-    SELECT role_name, schema_name, object_name, privilege, 2 AS strength FROM owners NATURAL JOIN everything
+    SELECT role_name, schema_name, object_name, privilege, 2 AS strength FROM {object_owners} NATURAL JOIN everything
     UNION ALL
     SELECT role_name, schema_name, object_name, privilege, 3 FROM {grants_current}
 ),
 held AS (
     FROM own
     UNION ALL
-    SELECT role_name, schema_name, object_name, privilege, 1 FROM superusers, everything
+    SELECT role_name, schema_name, object_name, privilege, 1 FROM {superusers}, everything
     UNION ALL
     SELECT c.role_name, schema_name, object_name, privilege, 4
     FROM {role_closure} c JOIN own ON own.role_name = c.granted_role

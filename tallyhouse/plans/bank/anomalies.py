@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.running import with_serial
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.reports import SUSPICIOUS_KZT
@@ -38,31 +38,41 @@ MIN_VARIANCE = 0.1
 # Added for a customer who is blocked or frozen: about the surprise of a one-in-seven event.
 RESTRICTED_SURPRISE = 2.0
 
+_SIZES = ("size", "size_squared")
+
 
 def observations(ledger: DataFrame) -> DataFrame:
-    """The traits of each transaction with a positive amount, under its sender or, for a deposit, its receiver."""
-    return ledger.where("amount_kzt > 0 AND coalesce(from_account_id, to_account_id) IS NOT NULL").selectExpr(
+    """The traits of every transaction, under its sender or, for a deposit, its receiver.
+
+    Where no `amount_kzt` was booked, it is worked out from the amount and the rate as dealt. A transaction that
+    has no positive value even then isn't `valued`, and is judged by its other traits alone.
+    """
+    dealt = f"amount * IF(currency = '{BASE_CURRENCY}', 1, exchange_rate)"
+    valued = ledger.withColumn("amount_kzt", F.coalesce("amount_kzt", F.expr(dealt).cast(TOTAL)))
+    return valued.withColumn("size", F.expr("IF(amount_kzt > 0, ln(amount_kzt), 0)")).selectExpr(
         "transaction_id",
         "coalesce(from_account_id, to_account_id) AS account_id",
         "amount_kzt",
-        "ln(amount_kzt) AS size",
-        "pow(ln(amount_kzt), 2) AS size_squared",
+        "int((amount_kzt > 0) IS TRUE) AS valued",
+        "size",
+        "size * size AS size_squared",
         *(f"int(({condition}) IS TRUE) AS {habit}" for habit, condition in HABITS.items()),
     )
 
 
 def fit_profiles(observed: DataFrame) -> DataFrame:
     """Each account's number of transactions as `ops`, and the sum of each trait."""
-    sums = (F.sum(trait).alias(f"sum_{trait}") for trait in ("size", "size_squared", *HABITS))
-    return observed.groupBy("account_id").agg(F.count("*").alias("ops"), *sums)
+    sums = (F.sum(trait).alias(f"sum_{trait}") for trait in ("valued", *_SIZES, *HABITS))
+    return observed.where("account_id IS NOT NULL").groupBy("account_id").agg(F.count("*").alias("ops"), *sums)
 
 
 def score_observations(observed: DataFrame, profiles: DataFrame, bank: Bank) -> DataFrame:
     """Score the observations that the profiles were fitted on. A score is a sum of negative log-probabilities."""
-    traits = ("size", "size_squared", *HABITS)
-    overall = profiles.selectExpr(*(f"coalesce(sum(sum_{name}) / sum(ops), 0) AS {name}" for name in traits)).first()
+    counted_by = dict.fromkeys(_SIZES, "sum_valued") | dict.fromkeys(HABITS, "ops")
+    means = (f"coalesce(try_divide(sum(sum_{name}), sum({count})), 0) AS {name}" for name, count in counted_by.items())
+    overall = profiles.selectExpr(*means).first()
     owners = lookup(bank.accounts, bank.customers, "customer_id").select("account_id", "customer_id", "status")
-    in_context = lookup(observed, profiles.join(owners, "account_id", "left"), "account_id")
+    in_context = spread_lookup(observed, profiles.join(owners, "account_id", "left"), "account_id")
 
     usual_size, surprises = _surprises(overall)
     reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()]
@@ -94,10 +104,15 @@ def transaction_anomaly_model(spark: SparkSession, input_dir: str, output_dir: s
 
 def _surprises(overall: Row) -> tuple[Column, dict[str, Column]]:
     """The account's usual log amount, and each reason's share of the score. `overall` has the bank's means."""
-    history = F.col("ops") - 1 + PRIOR_WEIGHT
+
+    def others(trait: str) -> Column:
+        return F.zeroifnull(F.col(f"sum_{trait}") - F.col(trait))
+
+    history = others("valued") + PRIOR_WEIGHT
 
     def usual(trait: str) -> Column:
-        return (F.col(f"sum_{trait}") - F.col(trait) + PRIOR_WEIGHT * overall[trait]) / history
+        weight = history if trait in _SIZES else F.zeroifnull(F.col("ops") - 1) + PRIOR_WEIGHT
+        return (others(trait) + PRIOR_WEIGHT * overall[trait]) / weight
 
     variance = F.greatest(usual("size_squared") - usual("size") ** 2, F.lit(MIN_VARIANCE))
     excess = F.greatest(F.col("size") - usual("size"), F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions import jsontext
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, without_match
 from tallyhouse.operators.running import highest_key, running_totals
 from tallyhouse.plans.bank.books import Bank, audit_rows
 from tallyhouse.plans.bank.payroll import payroll_entries
@@ -16,15 +16,15 @@ from tallyhouse.plans.bank.tables import PAYROLL_BATCHES, TRANSFER_REQUESTS
 from tallyhouse.plans.bank.transfers import transfer_entries
 from tallyhouse.schema import MONEY
 from tallyhouse.sources.layout import clustered
-from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 QUEUE_AUDIT_LOG = "queue_audit_log"
 AUDIT_BY_PAYEE = "payroll_audit_by_payee"
 
-_CALL = ["table_name", "seq"]
-_LOGGED = [*_CALL, "position", "action", "new_values", "changed_by", "ip", "called_at"]
+_ENTRY = ["table_name", "seq", "position"]
+_LOGGED = [*_ENTRY, "action", "new_values", "changed_by", "ip", "called_at"]
 
 
 @job
@@ -32,7 +32,8 @@ def audit_trail(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Log the outcome of every queued transfer and payroll item, and return the whole audit log.
 
     Each queue is decided alone against the stored tables, and no money moves; the booking jobs keep their own
-    log. Calls that are in the log already aren't logged again.
+    log. Calls that are in the log already aren't logged again. If a late call changes what they come to, their
+    rows are corrected and keep their `log_id`.
     """
     bank = Bank(spark, input_dir)
     requests = read_table(spark, input_dir, TRANSFER_REQUESTS)
@@ -44,8 +45,7 @@ def audit_trail(spark: SparkSession, input_dir: str, output_dir: str | None = No
         lambda: highest_key(bank.ledger, "transaction_id"),
     )
     with OutputFolder(spark, output_dir).publish() as draft:
-        logged = draft.read_if_present(QUEUE_AUDIT_LOG)
-        draft.append(QUEUE_AUDIT_LOG, _unlogged_rows(transfers.union(salaries), logged, last_transaction_id))
+        _log(draft, transfers.union(salaries), last_transaction_id)
 
     body = jsontext.explode_fields(jsontext.tag(F.col("new_values")), "amount", "err")
     return (
@@ -86,19 +86,24 @@ def payee_history(folder: OutputFolder, iin: str) -> DataFrame:
     return folder.read(AUDIT_BY_PAYEE).where(F.col("iin") == iin)
 
 
-def _unlogged_rows(entries: DataFrame, logged: DataFrame | None, last_transaction_id: int) -> DataFrame:
-    """Audit rows for the entries that aren't `logged`. Those that are still count toward transaction keys."""
+def _log(draft: Draft, entries: DataFrame, last_transaction_id: int) -> None:
+    """Append the entries that aren't logged yet, or write the log anew if one that is has changed."""
+    logged = draft.read_if_present(QUEUE_AUDIT_LOG)
+    last_log_id = highest_key(logged, "log_id")
     if logged is None:
-        entries = entries.withColumn("is_new", F.lit(True))
+        entries = entries.withColumn("known_id", F.lit(None))
     else:
-        known = logged.select(*_CALL, F.lit(False).alias("is_new")).distinct()
-        entries = materialize(lookup(entries, known, _CALL).fillna({"is_new": True}))
+        entries = materialize(lookup(entries, logged.selectExpr(*_ENTRY, "log_id AS known_id"), _ENTRY))
     completed = F.col("action") == "transfer_completed"
-    counts = {"transaction_id": completed.cast("int"), "log_id": F.col("is_new").cast("int")}
-    numbered = running_totals(entries, [], [*_CALL, "position"], counts).withColumns(
+    counts = {"transaction_id": completed.cast("int"), "log_id": F.isnull("known_id").cast("int")}
+    numbered = running_totals(entries, [], _ENTRY, counts).withColumns(
         {
             "transaction_id": F.when(completed, F.col("transaction_id") + last_transaction_id),
-            "log_id": F.col("log_id") + highest_key(logged, "log_id"),
+            "log_id": F.coalesce("known_id", F.col("log_id") + last_log_id),
         }
     )
-    return audit_rows(numbered.where("is_new"))
+    rows = audit_rows(numbered)
+    if logged is None or rows.where(F.col("log_id") <= last_log_id).subtract(logged).isEmpty():
+        draft.append(QUEUE_AUDIT_LOG, rows.where(F.col("log_id") > last_log_id))
+    else:
+        draft.replace(QUEUE_AUDIT_LOG, rows.unionByName(without_match(logged, entries, _ENTRY)))

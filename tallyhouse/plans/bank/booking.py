@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.reruns import undecided
-from tallyhouse.plans.bank import reports
 from tallyhouse.plans.bank.books import Books, ledger_rows, open_books, with_movements
 from tallyhouse.plans.bank.payroll import payroll_entries
-from tallyhouse.plans.bank.tables import ACCOUNTS, PAYROLL_BATCHES, STORED_TABLES, TRANSFER_REQUESTS
+from tallyhouse.plans.bank.tables import ACCOUNTS, PAYROLL_BATCHES, TRANSFER_REQUESTS
 from tallyhouse.plans.bank.transfers import transfer_entries
-from tallyhouse.schema import Table
-from tallyhouse.sources.tables import check_stored_schema, read_table
+from tallyhouse.sources.tables import read_table
 
 TRANSFER_OUTCOMES = "transfer_outcomes"
 PAYROLL_OUTCOMES = "payroll_outcomes"
-DAILY_REPORT = "daily_transaction_report"
+# The `seq` of every batch that has been handled. One without items leaves no outcome to remember it by.
+PAYROLL_CALLS = "payroll_calls"
+
+
+def book_transfers(books: Books, requests: DataFrame | None = None) -> DataFrame:
+    """Decide and post the requests, by default the input's, that are new to the books; return all transfer entries."""
+    if requests is None:
+        requests = read_table(books.spark, books.source, TRANSFER_REQUESTS)
+    new = undecided(requests, books.draft.read_if_present(TRANSFER_OUTCOMES))
+    books.post(transfer_entries(new, books), TRANSFER_OUTCOMES)
+    return books.draft.read(TRANSFER_OUTCOMES)
 
 
-def book_transfers(books: Books) -> DataFrame:
-    """Decide and post the queued transfers that are new to the books; return all transfer entries there."""
-    return _book(books, TRANSFER_REQUESTS, transfer_entries, TRANSFER_OUTCOMES)
+def book_payroll(books: Books, batches: DataFrame | None = None) -> DataFrame:
+    """Pay the batches, by default the input's, that are new to the books; return all payroll entries."""
+    if batches is None:
+        batches = read_table(books.spark, books.source, PAYROLL_BATCHES)
+    new = undecided(batches, books.draft.read_if_present(PAYROLL_CALLS))
 
+    def remember() -> None:
+        if not new.isEmpty():
+            books.draft.append(PAYROLL_CALLS, new.select("seq").distinct())
 
-def book_payroll(books: Books) -> DataFrame:
-    """Pay the queued payroll batches that are new to the books; return all payroll entries there."""
-    return _book(books, PAYROLL_BATCHES, payroll_entries, PAYROLL_OUTCOMES)
+    run_together(books.spark, lambda: books.post(payroll_entries(new, books), PAYROLL_OUTCOMES), remember)
+    return books.draft.read(PAYROLL_OUTCOMES)
 
 
 @job
@@ -73,37 +82,3 @@ def salary_post_balances(spark: SparkSession, input_dir: str, output_dir: str |
     return moved.selectExpr(
         "account_id", "balance AS opening_balance", "debits AS paid_out", "credits AS received", "closing_balance"
     )
-
-
-@job
-def bank_close_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Close the day: pay the payroll, then book the transfers, and publish the books with their three reports.
-
-    Salaries can be spent by the transfers, and count toward the paying company's daily limit. Returns the
-    completed transactions by day and type, with how many of them were booked from the queues.
-    """
-    inputs = (*STORED_TABLES, PAYROLL_BATCHES, TRANSFER_REQUESTS)
-    run_together(spark, *(partial(check_stored_schema, spark, input_dir, table) for table in inputs))
-
-    with open_books(spark, input_dir, output_dir) as books:
-        salaries = book_payroll(books)
-        transfers = book_transfers(books)
-        books.draft.write_all(
-            replace={
-                "customer_balance_summary": reports.balances_by_customer(books),
-                DAILY_REPORT: reports.totals_by_day_and_type(books.ledger),
-                "suspicious_activity": reports.suspicious_transactions(books.ledger),
-            }
-        )
-    added = reports.completed_by_day_and_type(ledger_rows(salaries.union(transfers))).count()
-    return (
-        books.draft.read(DAILY_REPORT)
-        .join(added, ["day", "type"], "left")
-        .selectExpr("day", "type", "ops", "coalesce(count, 0) AS new_ops", "total_kzt")
-    )
-
-
-def _book(books: Books, queue: Table, decide: Callable[[DataFrame, Books], DataFrame], outcomes: str) -> DataFrame:
-    calls = undecided(read_table(books.spark, books.input_dir, queue), books.draft.read_if_present(outcomes))
-    books.post(decide(calls, books), outcomes)
-    return books.draft.read(outcomes)

@@ -10,23 +10,29 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.money import total
+from tallyhouse.operators.constraints import refuse_any
 from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.running import highest_key, running_totals
-from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER
+from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER, LEDGER_WITH_DAY
 from tallyhouse.sources import files
-from tallyhouse.sources.output import Draft, OutputFolder
+from tallyhouse.sources.layout import clustered
+from tallyhouse.sources.output import Draft, OutputFolder, Release
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import files_of, locate, read_table, table_path
 
 AUDIT_LOG = "audit_log"
 
+# What the books note beside their tables: the last keys given out, and the input files that the ledger has taken in.
+LAST_TRANSACTION_ID, LAST_LOG_ID, LEDGER_FILES = "last_transaction_id", "last_log_id", "ledger_files"
+
 ENTRY_COLUMNS = (
     # The call and what became of it. Only a `booked` entry moves money.
     "seq", "position", "called_at", "changed_by", "ip", "outcome", "booked",
@@ -40,51 +46,64 @@ ENTRY_COLUMNS = (
 
 
 class Bank:
-    """The state against which calls are decided, as stored in an input folder."""
+    """The state against which calls are decided, as stored in an input folder or in earlier books."""
 
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
         self.spark = spark
-        self.input_dir = input_dir
+        self.source = OutputFolder(spark, input_dir).current()
 
     @cached_property
     def customers(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, CUSTOMERS)
+        return read_table(self.spark, self.source, CUSTOMERS)
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, EXCHANGE_RATES)
+        return read_table(self.spark, self.source, EXCHANGE_RATES)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, ACCOUNTS)
+        return read_table(self.spark, self.source, ACCOUNTS)
 
     @property
     def ledger(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, LEDGER)
+        return self._stored_ledger().select(*LEDGER.columns)
+
+    def ledger_since(self, day: date) -> DataFrame:
+        """The transactions from a day on. Where the ledger is stored with a `day` column, no earlier day is read."""
+        stored = self._stored_ledger()
+        if "day" in stored.columns:
+            stored = stored.where(F.isnull("day") | (F.col("day") >= day))
+        return stored.where(F.to_date("created_at") >= day).select(*LEDGER.columns)
 
-    def limited_to(self, account_numbers: DataFrame) -> Bank:
+    def limited_to(self, account_keys: DataFrame) -> Bank:
         """The bank with just some accounts and their customers. If they are few, neither table is shuffled."""
         limited = copy.copy(self)
-        limited.accounts = materialize(with_match(self.accounts, account_numbers, "account_number"))
+        limited.accounts = materialize(with_match(self.accounts, account_keys, account_keys.columns))
         limited.customers = with_match(self.customers, limited.accounts, "customer_id")
         return limited
 
+    def _stored_ledger(self) -> DataFrame:
+        found = locate(self.spark, self.source, LEDGER)
+        return found.read(LEDGER.name) if isinstance(found, Release) else read_table(self.spark, found, LEDGER_WITH_DAY)
+
 
 class Books(Bank):
     """The bank with everything that has been posted to one output folder.
 
-    The first run opens the books from the input's balances and ledger; the ledger's files are listed, not
-    copied. Later runs go on from the books, and take from the input only what bookings don't change.
+    The first run opens the books from the input's balances and ledger, or goes on from the input if that is earlier
+    books; their files are listed, not copied. Later runs take from the input only what bookings don't change, and
+    ledger files that have arrived since.
     """
 
     def __init__(self, draft: Draft, input_dir: str) -> None:
         super().__init__(draft.folder.spark, input_dir)
         self.draft = draft
-        stored_ledger = table_path(input_dir, LEDGER)
-        if LEDGER.name not in draft and files.exists(self.spark, stored_ledger):
-            draft.link(LEDGER.name, stored_ledger, LEDGER.schema)
-        self._opening_ledger = draft.read_if_present(LEDGER.name)
         self._postings: list[DataFrame] = []
+        if LEDGER.name not in draft and AUDIT_LOG in self.source:
+            draft.adopt(self.source, self.source.tables)
+            draft.notes |= self.source.notes
+        draft.derive_from(input_dir)
+        self._take_in_ledger()
         if ACCOUNTS.name in draft:
             posted = draft.read(ACCOUNTS.name).selectExpr("account_id", "struct(balance) AS posted")
             self.accounts = (
@@ -92,45 +111,84 @@ class Books(Bank):
                 .withColumn("balance", F.expr("nvl2(posted, posted.balance, balance)"))
                 .drop("posted")
             )
-
-    @property
-    def ledger(self) -> DataFrame:
-        return self.draft.read(LEDGER.name)
+        self._written_accounts = self.accounts
 
     def post(self, entries: DataFrame, outcomes: str) -> None:
-        """Append the entries to the table `outcomes`, and carry them into balances, ledger and audit log."""
-        draft = self.draft
-        entries, last_transaction_id, last_log_id = run_together(
-            self.spark,
-            lambda: materialize(entries.select(*ENTRY_COLUMNS)),
-            self._last_transaction_id,
-            lambda: highest_key(draft.read_if_present(AUDIT_LOG), "log_id"),
+        """Append the entries to the table `outcomes`. They count in balances and ledger at once."""
+        draft, notes = self.draft, self.draft.notes
+        entries, last_transaction_id = run_together(
+            self.spark, lambda: materialize(entries.select(*ENTRY_COLUMNS)), self._last_transaction_id
         )
-        if outcomes in draft and entries.isEmpty():
+        logged, booked = entries.selectExpr("count(*)", "count_if(booked)").first()
+        if outcomes in draft and not logged:
             return
-        written = draft.append(outcomes, number_entries(entries, last_transaction_id, last_log_id))
-        balances = with_movements(self.accounts, written).withColumn("balance", F.col("closing_balance"))
-        draft.write_all(
-            replace={ACCOUNTS.name: balances.select(*ACCOUNTS.columns)},
-            append={LEDGER.name: ledger_rows(written).drop("seq"), AUDIT_LOG: audit_rows(written)},
+        last_log_id = notes.get(LAST_LOG_ID, 0)
+        self._postings.append(draft.append(outcomes, number_entries(entries, last_transaction_id, last_log_id)))
+        notes |= {LAST_TRANSACTION_ID: last_transaction_id + booked, LAST_LOG_ID: last_log_id + logged}
+        moved = with_movements(self._written_accounts, reduce(DataFrame.union, self._postings))
+        self.accounts = moved.withColumn("balance", F.col("closing_balance")).select(*ACCOUNTS.columns)
+
+    def write(self) -> None:
+        """Write balances, ledger and audit log, once for all that has been posted."""
+        if not self._postings:
+            return
+        entries, self._postings = reduce(DataFrame.union, self._postings), []
+        self._written_accounts, _, _ = run_together(
+            self.spark,
+            partial(self.draft.replace, ACCOUNTS.name, self.accounts),
+            partial(self.draft.append, LEDGER.name, _with_day(ledger_rows(entries)), ["day"]),
+            partial(self.draft.append, AUDIT_LOG, audit_rows(entries)),
         )
-        self.accounts = draft.read(ACCOUNTS.name)
-        self._postings.append(written)
+        self.accounts = self._written_accounts
 
-    @cached_property
-    def _opening_transaction_id(self) -> int:
-        return highest_key(self._opening_ledger, "transaction_id")
+    def store_ledger_by_day(self) -> None:
+        """Copy a ledger that still lies in input files without a folder for each day, so that days can be skipped."""
+        if not all("/day=" in path for path in self.draft.tables[LEDGER.name].linked):
+            by_day = clustered(_with_day(self.ledger), "day", "created_at", "transaction_id")
+            self.draft.replace(LEDGER.name, by_day, ["day"])
+
+    def _stored_ledger(self) -> DataFrame:
+        unwritten = (_with_day(ledger_rows(entries)) for entries in self._postings)
+        return reduce(DataFrame.unionByName, unwritten, self.draft.read(LEDGER.name))
 
     def _last_transaction_id(self) -> int:
-        """New ids have no gaps, so the long ledger is searched for its highest only once per run."""
-        return self._opening_transaction_id + sum(posting.where("booked").count() for posting in self._postings)
+        """The long ledger is searched for its highest id only when the books are opened."""
+        if LAST_TRANSACTION_ID in self.draft.notes:
+            return self.draft.notes[LAST_TRANSACTION_ID]
+        return highest_key(self.draft.read_if_present(LEDGER.name), "transaction_id")
+
+    def _take_in_ledger(self) -> None:
+        draft, found = self.draft, locate(self.spark, self.source, LEDGER)
+        if isinstance(found, Release):
+            if LEDGER.name not in draft:
+                draft.replace(LEDGER.name, _with_day(found.read(LEDGER.name)), ["day"])
+            return
+        path = table_path(found, LEDGER)
+        present = files_of(read_table(self.spark, found, LEDGER)) if files.exists(self.spark, path) else []
+        known = draft.notes.get(LEDGER_FILES, [])
+        arrived = sorted({*present} - {*known})
+        if arrived and LEDGER.name not in draft:
+            draft.link(LEDGER.name, path, arrived, LEDGER_WITH_DAY.schema, ["day"])
+        elif arrived:
+            late = self.spark.read.schema(LEDGER.schema).parquet(*arrived)
+            taken = with_match(self.ledger, late, "transaction_id").select("transaction_id")
+            refuse_any(taken, "new files of the input's ledger hold ids that the books have already")
+            draft.notes[LAST_TRANSACTION_ID] = max(self._last_transaction_id(), highest_key(late, "transaction_id"))
+            draft.append(LEDGER.name, _with_day(late))
+        draft.notes[LEDGER_FILES] = [*known, *arrived]
 
 
 @contextmanager
 def open_books(spark: SparkSession, input_dir: str, output_dir: str | None) -> Iterator[Books]:
     """Everything posted inside the block is published when it ends, or nothing if it fails."""
     with OutputFolder(spark, output_dir).publish() as draft:
-        yield Books(draft, input_dir)
+        books = Books(draft, input_dir)
+        yield books
+        books.write()
+
+
+def _with_day(ledger: DataFrame) -> DataFrame:
+    return ledger.select(*LEDGER.columns, F.to_date("created_at").alias("day"))
 
 
 def number_entries(entries: DataFrame, last_transaction_id: int, last_log_id: int) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.money import EXACT_VALUE, exact_product
+from tallyhouse.functions.money import EXACT_VALUE, exact_product, total_or_zero
 from tallyhouse.operators.intervals import lookup_as_of
 from tallyhouse.operators.joins import lookup, repeat_for_each
-from tallyhouse.plans.bank.tables import BASE_CURRENCY, EXCHANGE_RATES, LEDGER
+from tallyhouse.plans.bank.tables import ACCOUNTS, BASE_CURRENCY, EXCHANGE_RATES, LEDGER
 from tallyhouse.schema import RATE, TOTAL
 from tallyhouse.sources.tables import read_table
 
@@ -50,11 +50,32 @@ def fx_latest_rate(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def fx_convert_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every transaction's amount in KZT at the current rate, unrounded; null where there is no rate."""
-    rates = base_rates(read_table(spark, input_dir, EXCHANGE_RATES))
+def fx_convert_ledger(spark: SparkSession, input_dir: str, *, base: str = BASE_CURRENCY) -> DataFrame:
+    """Every transaction's amount in a base currency at the current rate, unrounded; null where there is no rate.
+
+    The column is named after the base currency: `value_kzt` by default.
+    """
+    rates = base_rates(read_table(spark, input_dir, EXCHANGE_RATES), base)
     return lookup(read_table(spark, input_dir, LEDGER), rates, "currency").select(
-        "transaction_id", "rate", F.expr("amount * rate").cast(EXACT_VALUE).alias("value_kzt")
+        "transaction_id", "rate", F.expr("amount * rate").cast(EXACT_VALUE).alias(f"value_{base.lower()}")
+    )
+
+
+@job
+def currency_positions(spark: SparkSession, input_dir: str, *, base: str = "USD") -> DataFrame:
+    """The bank's balances and completed turnover in each currency, and their worth in a reporting currency.
+
+    The worth is exact, and null for a currency that isn't quoted against the reporting one directly.
+    """
+    held = read_table(spark, input_dir, ACCOUNTS).select("currency", "balance")
+    moved = read_table(spark, input_dir, LEDGER).selectExpr(
+        "currency", "IF(status = 'completed', amount, NULL) AS turnover"
+    )
+    sums = ("balance", "turnover")
+    positions = held.unionByName(moved, allowMissingColumns=True).groupBy("currency")
+    positions = positions.agg(*(total_or_zero(name).alias(name) for name in sums))
+    return lookup(positions, base_rates(read_table(spark, input_dir, EXCHANGE_RATES), base), "currency").select(
+        "currency", "rate", *sums, *(exact_product(F.col(name), F.col("rate")).alias(f"{name}_base") for name in sums)
     )
 
 

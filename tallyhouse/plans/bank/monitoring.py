@@ -9,7 +9,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.money import total
 from tallyhouse.operators.arrivals import earliest_arrivals
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import spread_lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.reports import SUSPICIOUS_KZT, completed, spending_by_day, suspicious_transactions
@@ -86,7 +86,7 @@ def suspicious_account_networks(spark: SparkSession, input_dir: str, *, threshol
     links = suspicious.selectExpr("from_account_id AS source", "to_account_id AS target").dropna()
     members = connected_components(links).toDF("account_id", "network_id")
     sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
-    return lookup(members, sizes, "network_id").select("account_id", "network_id", "network_size")
+    return spread_lookup(members, sizes, "network_id").select("account_id", "network_id", "network_size")
 
 
 @job

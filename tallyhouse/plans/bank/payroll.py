@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions import jsontext
 from tallyhouse.functions.logic import first_label
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.tables import BASE_CURRENCY, PAYROLL_BATCHES
 from tallyhouse.schema import MONEY, RATE, TOTAL
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 PAID = "paid"
@@ -54,13 +55,16 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
 def payroll_entries(batches: DataFrame, bank: Bank) -> DataFrame:
     """Decide every item on its own and describe each outcome as an entry for `Books.post`.
 
-    The company must pay from a KZT account. A payee is paid to their KZT account with the lowest id.
+    The company must pay from a KZT account. A payee is paid to their KZT account with the lowest id. Only the
+    accounts and customers that the items name are looked at, so a short queue shuffles neither table.
     """
+    items = materialize(unpack_batches(batches))
     accounts = bank.accounts.where(F.col("currency") == BASE_CURRENCY)
     companies = accounts.selectExpr("account_number AS company_account", "account_id AS company_id")
-    first_accounts = accounts.groupBy("customer_id").agg(F.min("account_id").alias("payee_id"))
-    payees = bank.customers.join(first_accounts, "customer_id").select("iin", "payee_id")
-    items = lookup(lookup(unpack_batches(batches), companies, "company_account"), payees, "iin")
+    named = materialize(with_match(bank.customers.select("customer_id", "iin"), items, "iin"))
+    payees = lookup(accounts, named, "customer_id", "inner").groupBy("iin").agg(F.min("account_id").alias("payee_id"))
+    items = spread_lookup(items, with_match(companies, items, "company_account"), "company_account")
+    items = spread_lookup(items, payees, "iin")
 
     outcome = first_label(((failure, F.expr(condition)) for failure, condition in FAILURES.items()), PAID)
     paid = F.col("outcome") == PAID

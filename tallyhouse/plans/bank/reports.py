@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.money import mean, total, total_or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import spread_lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.fx import with_balance_kzt
@@ -63,7 +63,7 @@ def balances_by_customer(bank: Bank) -> DataFrame:
     # Totals are aggregated and joined back; a window would sort all of a customer's accounts in one task.
     accounts = with_balance_kzt(bank.accounts, bank.quotes)
     totals = accounts.groupBy("customer_id").agg(F.sum("balance_kzt").alias("total_kzt"))
-    return lookup(accounts, bank.customers.join(totals, "customer_id"), "customer_id", "inner").select(
+    return spread_lookup(accounts, bank.customers.join(totals, "customer_id"), "customer_id", "inner").select(
         "account_number", "full_name", "iin", "currency", "balance", "balance_kzt", "total_kzt"
     )
 

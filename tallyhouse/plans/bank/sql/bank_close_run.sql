@@ -1,24 +1,4 @@
--- Inside `transfers`, the names of the stored tables stand for their state after the payroll.
-WITH
-salaries AS MATERIALIZED (SELECT * FROM {decided_items} WHERE outcome = 'paid'),
-paid_accounts AS MATERIALIZED (
-    SELECT a.* REPLACE (closing_balance AS balance) FROM accounts a JOIN {salary_post_balances} USING (account_id)
-),
-paid_ledger AS MATERIALIZED (
-    SELECT from_account_id, created_at, amount_kzt, type, status, false AS is_new FROM bank_transactions
-    UNION ALL
-    SELECT company, submitted_at, amount, 'salary', 'completed', true FROM salaries
-),
-transfers AS (
-    WITH accounts AS (FROM paid_accounts), bank_transactions AS (FROM paid_ledger)
-    SELECT sender, requested_at, amount_kzt, 'transfer', outcome, true FROM {decided_requests}
-)
-SELECT
-    created_at::DATE AS day,
-    type,
-    count(*) AS ops,
-    count(*) FILTER (is_new) AS new_ops,
-    sum(amount_kzt) AS total_kzt
-FROM (FROM paid_ledger UNION ALL FROM transfers)
+SELECT created_at::DATE AS day, type, count(*) AS ops, count(is_new) AS new_ops, sum(amount_kzt) AS total_kzt
+FROM (FROM bank_transactions UNION ALL BY NAME SELECT *, true AS is_new FROM {closed_entries})
 WHERE status = 'completed'
 GROUP BY ALL

@@ -25,6 +25,7 @@ steps (sender, turn, seq, verdict, debited, sent) AS (
                 WHEN (q.spent + sent_today) * 1000000 + q.value > q.daily_limit * 1000000
                     THEN 'daily limit exceeded'
                 WHEN (q.balance - p.debited) * q.sender_rate < q.value THEN 'insufficient funds'
+                WHEN q.value_cents >= 1000000000000000000 THEN 'numeric field overflow'
                 ELSE 'completed'
             END AS verdict
         FROM steps p JOIN queue q ON q.sender = p.sender AND q.turn = p.turn + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -17,7 +18,7 @@ from tallyhouse.plans.bank.reports import completed
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, LEDGER, STORED_TABLES
 from tallyhouse.sources.layout import clustered
 from tallyhouse.sources.output import Draft, OutputFolder
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import read_as_stored, read_table
 
 LEDGER_BY_DAY = "ledger_by_day"
 LEDGER_BY_PAIR = "ledger_by_pair"
@@ -40,10 +41,10 @@ def snapshot_backup(spark: SparkSession, input_dir: str, output_dir: str | None
     The copy has the files' own columns, declared or not. It takes the place of the previous backup only once
     every table has been written and counted.
     """
-    sources = {table.name: table_path(input_dir, table) for table in STORED_TABLES}
+    source = OutputFolder(spark, input_dir).current()
     with OutputFolder(spark, output_dir).publish() as draft:
-        copies = run_together(spark, *(partial(_copy, draft, name, path) for name, path in sources.items()))
-    return reduce(DataFrame.union, map(_column_counts, sources, copies))
+        copies = back_up(draft, {table.name: read_as_stored(spark, source, table) for table in STORED_TABLES})
+    return reduce(DataFrame.union, map(_column_counts, copies, copies.values()))
 
 
 @job
@@ -98,6 +99,12 @@ def customer_email_lookup(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
+def back_up(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Copy tables, by name, check each copy's number of rows, and return the copies."""
+    copies = run_together(draft.folder.spark, *(partial(_copy, draft, name, rows) for name, rows in tables.items()))
+    return dict(zip(tables, copies))
+
+
 def transactions_between(folder: OutputFolder, first_day: date, last_day: date) -> DataFrame:
     """The transactions of a date range, reading only those days of what `ledger_clustered_write` stored."""
     return folder.read(LEDGER_BY_DAY).where(F.col("day").between(first_day, last_day))
@@ -118,8 +125,7 @@ def _time_span() -> list[Column]:
     return [F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")]
 
 
-def _copy(draft: Draft, name: str, path: str) -> DataFrame:
-    source = draft.folder.spark.read.parquet(path)
+def _copy(draft: Draft, name: str, source: DataFrame) -> DataFrame:
     copy = draft.replace(name, source)
     if (copied := copy.count()) != (expected := source.count()):
         raise TallyhouseError(f"the backup of {name} has {copied} rows instead of {expected}")

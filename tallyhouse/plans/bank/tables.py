@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import CharType
 
-from tallyhouse.schema import BIGINT, BOOLEAN, MONEY, RATE, TEXT, TIMESTAMP, Field, ForeignKey, Table, Unique
+from tallyhouse.schema import BIGINT, BOOLEAN, DATE, MONEY, RATE, TEXT, TIMESTAMP, Field, ForeignKey, Table, Unique
 
 BASE_CURRENCY = "KZT"
 
@@ -81,6 +81,9 @@ LEDGER = Table(
     ],
 )
 
+# The ledger as it is stored where it has a folder for each date of `created_at`.
+LEDGER_WITH_DAY = Table(LEDGER.name, [*LEDGER.fields, Field("day", DATE)])
+
 STORED_TABLES = (CUSTOMERS, ACCOUNTS, EXCHANGE_RATES, LEDGER)
 
 # In both queues `seq` is the order of the calls, and rows with one `seq` are copies of one call.
@@ -110,3 +113,7 @@ PAYROLL_BATCHES = Table(
         Field("ip", TEXT),
     ],
 )
+
+# The queues of the following day. They count on from the first day's, and may deliver some of its calls again.
+NEXT_DAY_REQUESTS = Table("next_day_requests", TRANSFER_REQUESTS.fields)
+NEXT_DAY_BATCHES = Table("next_day_batches", PAYROLL_BATCHES.fields)

@@ -13,7 +13,7 @@ from tallyhouse.functions.jsontext import json_object
 from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.money import ceiled_quotient, rounded_quotient
 from tallyhouse.operators import drawdown
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.fx import base_rates
 from tallyhouse.plans.bank.reports import spending_by_day
@@ -34,6 +34,8 @@ REFUSALS = {
     "no rate": "rate IS NULL OR sender_rate IS NULL OR receiver_rate IS NULL",
 }
 SHORTFALLS = {"daily limit exceeded": drawdown.OVER_LIMIT, "insufficient funds": drawdown.OVER_FUNDS}
+# A request that passes every check is still refused if the ledger's column can't hold its value.
+OVERFLOW = "numeric field overflow"
 
 # What a request says beyond the transfer itself; it is booked, but decides nothing.
 _NOTES = ("description", "changed_by", "ip")
@@ -45,8 +47,8 @@ def first_day(requests: DataFrame) -> date:
 
 
 def spending_since(day: date, bank: Bank) -> DataFrame:
-    """The stored spending from a day on. A queue covers the end of a long ledger, so the rest is never shuffled."""
-    return spending_by_day(bank.ledger.where(F.to_date("created_at") >= day))
+    """The stored spending from a day on. A queue covers only the end of a long ledger."""
+    return spending_by_day(bank.ledger_since(day))
 
 
 def price_requests(requests: DataFrame, bank: Bank, spending: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,15 +68,18 @@ def price_requests(requests: DataFrame, bank: Bank, spending: DataFrame, keep: S
         converted = quotient(F.col("value"), F.col(account_rate))
         return F.when(F.expr(f"rate = {account_rate}"), F.col("amount")).otherwise(converted)
 
-    amounts = {
+    overflows = F.isnotnull("value") & F.round("value", 2).try_cast(MONEY).isNull()
+    moved = {
         "spend": F.round("value", 2),
         "debit": in_own_currency("sender_rate", rounded_quotient),
         "credit": in_own_currency("receiver_rate", rounded_quotient),
+    }
+    amounts = {name: F.when(overflows, 0).otherwise(amount) for name, amount in moved.items()} | {
         "limit_slack": F.expr("daily_limit_kzt - coalesce(spent_kzt, 0) - ceil(value, 2)"),
         "funds_slack": F.col("balance") - in_own_currency("sender_rate", ceiled_quotient),
     }
     return resolved.withColumn("value", F.expr("IF(refusal IS NULL, amount * rate, NULL)")).select(
-        "seq", "sender", "day", "receiver", "refusal", *keep,
+        "seq", "sender", "day", "receiver", "refusal", *keep, overflows.alias("overflows"),
         *(amount.cast(TOTAL).alias(name) for name, amount in amounts.items()),
     )
 
@@ -90,8 +95,8 @@ def decide_in_order(priced: DataFrame, spend_credits: bool = False) -> DataFrame
     settled = settle(priced.where("refusal IS NULL"))
     return (
         settled.unionByName(priced.where("refusal IS NOT NULL"), allowMissingColumns=True)
-        .withColumn("outcome", _outcome(F.col("verdict"), COMPLETED))
-        .withColumn("amount_kzt", F.when(F.col("outcome") == COMPLETED, F.col("spend").try_cast(MONEY)))
+        .withColumn("outcome", _outcome(F.col("verdict"), F.when(F.col("overflows"), OVERFLOW).otherwise(COMPLETED)))
+        .withColumn("amount_kzt", F.when(F.col("outcome") == COMPLETED, F.col("spend").cast(MONEY)))
     )
 
 
@@ -121,7 +126,7 @@ def transfer_entries(requests: DataFrame, bank: Bank) -> DataFrame:
 def transfer_screen(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pre-check each queued transfer as if it were the only one, booking nothing; `ok` if it would pass."""
     priced = _priced_queue(Bank(spark, input_dir))
-    return priced.select("seq", _outcome(drawdown.verdict_alone(), "ok").alias("outcome"))
+    return priced.select("seq", _outcome(drawdown.verdict_alone(), F.lit("ok")).alias("outcome"))
 
 
 @job
@@ -132,17 +137,19 @@ def transfer_serial_replay(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _priced_queue(bank: Bank) -> DataFrame:
-    requests = read_table(bank.spark, bank.input_dir, TRANSFER_REQUESTS)
+    requests = read_table(bank.spark, bank.source, TRANSFER_REQUESTS)
     return price_requests(requests, bank, spending_since(first_day(requests), bank))
 
 
-def _outcome(verdict: Column, success: str) -> Column:
+def _outcome(verdict: Column, success: Column) -> Column:
     shortfalls = [(reason, verdict == code) for reason, code in SHORTFALLS.items()]
-    return F.coalesce("refusal", first_label(shortfalls, success))
+    return F.coalesce("refusal", first_label(shortfalls), success)
 
 
 def _resolve(requests: DataFrame, bank: Bank, spending: DataFrame) -> DataFrame:
     """Drop copies, and look up each request's rate, both of its accounts and the sender's stored spending."""
+    bank = bank.limited_to(requests.select(F.explode(F.array("from_account", "to_account")).alias("account_number")))
+    spending = with_match(spending, bank.accounts, "account_id")
     rates = base_rates(bank.quotes).where("rate > 0")
     accounts = lookup(bank.accounts, rates, "currency")
     senders = lookup(accounts, bank.customers, "customer_id").selectExpr(
@@ -161,4 +168,5 @@ def _resolve(requests: DataFrame, bank: Bank, spending: DataFrame) -> DataFrame:
     )
     resolved = lookup(requests.distinct().withColumn("day", F.to_date("requested_at")), rates, "currency")
     resolved = lookup(lookup(resolved, receivers, "to_account"), senders, "from_account")
-    return lookup(resolved, spending.selectExpr("account_id AS sender", "day", "spent_kzt"), ["sender", "day"])
+    spent = spending.selectExpr("account_id AS sender", "day", "spent_kzt")
+    return spread_lookup(resolved, spent, ["sender", "day"])

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
+from tallyhouse.concurrency import run_together
+from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.deletes import Deletion
-from tallyhouse.operators.inserts import refuse_rejected, rejected_rows
+from tallyhouse.operators.inserts import ACCEPTED, refuse_rejected, rejected_rows
 from tallyhouse.operators.loads import Load
+from tallyhouse.operators.reruns import undecided
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.plans.shop.tables import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
-from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.tables import read_table
 
 LOAD_OUTCOMES = "load_outcomes"
+QUARANTINE = quarantine_of("shop")
+
+_TABLE_NAMES = (*(table.name for table in SHOP_TABLES), LOAD_OUTCOMES)
+_BATCH = "shop_batch"
 
 # Orders go before products, so that a product whose last order is deleted can go too.
 DELETE_ORDER = (CUSTOMERS, ORDERS, PRODUCTS)
@@ -31,17 +39,45 @@ def shop_validated_load(
     Rejected rows go to the quarantine with their reason. With `strict`, one of them fails the job before
     anything is written.
     """
-    load = Load(read_table(spark, input_dir, STAGED_CHANGES), SHOP_TABLES)
-    if strict:
-        refuse_rejected(load.outcomes(), "the shop")
-    tables = {table.name: rows for table, rows in load.accepted.items()}
-    with OutputFolder(spark, output_dir).publish() as draft:
-        draft.write_all(replace={**tables, LOAD_OUTCOMES: load.outcomes()})
-        outcomes = draft.read(LOAD_OUTCOMES)
-        draft.replace(quarantine_of("shop"), rejected_rows(outcomes))
+    with OutputFolder(spark, output_dir).publish_change("loading the shop", input_dir) as draft:
+        for name in (*_TABLE_NAMES, QUARANTINE):
+            draft.drop(name)
+        outcomes = _load(draft, read_table(spark, input_dir, STAGED_CHANGES), 1, strict)
     return outcomes.select("seq", "target", "outcome", "row_key")
 
 
+@job
+def shop_checked_append(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    stored: str = "",
+    cut_off: datetime = datetime(2025, 3, 1),
+    strict: bool = False,
+) -> DataFrame:
+    """Append staged inserts to filled shop tables, checking them against the stored rows; return all outcomes.
+
+    `stored` is the output folder of an earlier load or append, which stays as it is. Without it, the inserts issued
+    before `cut_off` are loaded first, into the subfolder `first_load`. The new batch is every insert that hasn't been
+    accepted yet, so a row that was rejected gets a second try. With `strict`, one rejected row fails the append.
+    """
+    folder, staged = OutputFolder(spark, output_dir), read_table(spark, input_dir, STAGED_CHANGES)
+    earlier = OutputFolder(spark, stored or f"{folder.path}/first_load")
+    if not stored and LOAD_OUTCOMES not in earlier.current():
+        with earlier.publish() as draft:
+            _load(draft, staged.where(F.col("issued_at") < wall_clock(cut_off)), 1, strict=False)
+
+    with folder.publish() as draft:
+        if LOAD_OUTCOMES not in draft:
+            draft.adopt(earlier.current(), _TABLE_NAMES)
+        batch = earlier.current().notes[_BATCH] + 1
+        draft.derive_from(earlier.path)
+        settled = draft.read(LOAD_OUTCOMES).where((F.col("outcome") == ACCEPTED) | (F.col("batch") == batch))
+        _load(draft, undecided(staged, settled), batch, strict)
+    return draft.read(LOAD_OUTCOMES).select("seq", "target", "batch", "outcome", "row_key")
+
+
 @job
 def shop_referential_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the loaded shop tables after the staged deletes, and list every row that they affected.
@@ -53,8 +89,24 @@ def shop_referential_delete(spark: SparkSession, input_dir: str, output_dir: str
     deletion = Deletion(Load(staged, SHOP_TABLES).accepted)
     for table in DELETE_ORDER:
         deletion.delete_keys(table, typed_changes(staged, table, ["delete"]).where("readable"), skip_blocked=True)
-    with OutputFolder(spark, output_dir).publish() as draft:
+    with OutputFolder(spark, output_dir).publish_change("loading the shop with its deletes", input_dir) as draft:
         draft.write_all(replace={table.name: deletion.remaining(table) for table in SHOP_TABLES})
 
     effects = (deletion.marked(table).select(F.lit(table.name), *table.primary_key, "effect") for table in SHOP_TABLES)
     return reduce(DataFrame.union, effects).toDF("table_name", "row_key", "effect").where("effect IS NOT NULL")
+
+
+def _load(draft: Draft, staged: DataFrame, batch: int, strict: bool) -> DataFrame:
+    """Append one batch of inserts to whatever the draft holds of the shop's tables, and return its outcomes."""
+    stored = {table.name: draft.read(table.name) for table in SHOP_TABLES if table.name in draft}
+    load = Load(staged, SHOP_TABLES, stored)
+    if strict:
+        refuse_rejected(load.outcomes(), "the shop")
+    outcomes, _ = run_together(
+        staged.sparkSession,
+        lambda: draft.append(LOAD_OUTCOMES, load.outcomes().withColumn("batch", F.lit(batch))),
+        lambda: draft.write_all(append={table.name: rows for table, rows in load.accepted.items()}),
+    )
+    draft.append(QUARANTINE, rejected_rows(outcomes))
+    draft.notes[_BATCH] = batch
+    return outcomes

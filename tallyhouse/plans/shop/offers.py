@@ -9,16 +9,17 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.logic import labels_where
 from tallyhouse.operators.constraints import broken_checks
 from tallyhouse.operators.inserts import ACCEPTED, accepted_rows, judge_inserts, rejected_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_match
 from tallyhouse.operators.reruns import undecided
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.operators.updates import update_where
 from tallyhouse.plans.shop.tables import BOOKINGS, CATALOG
 from tallyhouse.schema import Table
-from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.tables import read_table
 
 BOOKING_STATEMENTS = "booking_statements"
+BOOKING_ROWS = "judged_booking_rows"
 
 
 @job
@@ -33,30 +34,40 @@ def booking_atomic_append(spark: SparkSession, input_dir: str, output_dir: str |
     """Append each staged booking statement with all of its rows or none, and return every statement's verdict.
 
     A statement with a bad row goes to the quarantine whole; its other rows get the reason `statement_refused`.
-    Statements that have a verdict in the output folder are left alone, so a rerun appends nothing twice.
+    Rows are remembered by `seq`, so a rerun appends nothing twice. A statement that gains a late row is judged
+    again; as that may take rows out of the table, the tables are then written anew.
     """
     staged = read_table(spark, input_dir, STAGED_CHANGES)
-    bad = F.col("outcome") != ACCEPTED
     with OutputFolder(spark, output_dir).publish() as draft:
-        new = undecided(staged, draft.read_if_present(BOOKING_STATEMENTS), "statement_id")
-        judged = judge_inserts(typed_changes(new, BOOKINGS), BOOKINGS)
-        verdicts = judged.groupBy("statement_id").agg(
-            F.count("*").alias("row_count"),
-            F.count_if(bad).alias("bad_rows"),
-            F.min(F.when(bad, F.col("seq"))).alias("first_bad_seq"),
-            F.bool_and(~bad).alias("appended"),
-        )
-        rows = lookup(judged, draft.append(BOOKING_STATEMENTS, verdicts), "statement_id")
-        rows = update_where(rows, ~bad & ~F.col("appended"), {"outcome": F.lit("statement_refused")})
-        draft.write_all(
-            append={
-                BOOKINGS.name: accepted_rows(rows, BOOKINGS).drop("seq"),
-                quarantine_of(BOOKINGS.name): rejected_rows(rows),
-            }
-        )
+        new = undecided(staged, draft.read_if_present(BOOKING_ROWS))
+        judged = draft.append(BOOKING_ROWS, judge_inserts(typed_changes(new, BOOKINGS), BOOKINGS))
+        decided = draft.read_if_present(BOOKING_STATEMENTS)
+        if decided is not None and not with_match(decided, judged, "statement_id").isEmpty():
+            judged = draft.read(BOOKING_ROWS)
+            for name in (BOOKING_STATEMENTS, BOOKINGS.name, quarantine_of(BOOKINGS.name)):
+                draft.drop(name)
+        _append_statements(draft, judged)
     return draft.read(BOOKING_STATEMENTS)
 
 
+def _append_statements(draft: Draft, judged: DataFrame) -> None:
+    bad = F.col("outcome") != ACCEPTED
+    verdicts = judged.groupBy("statement_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(bad).alias("bad_rows"),
+        F.min(F.when(bad, F.col("seq"))).alias("first_bad_seq"),
+        F.bool_and(~bad).alias("appended"),
+    )
+    rows = lookup(judged, draft.append(BOOKING_STATEMENTS, verdicts), "statement_id")
+    rows = update_where(rows, ~bad & ~F.col("appended"), {"outcome": F.lit("statement_refused")})
+    draft.write_all(
+        append={
+            BOOKINGS.name: accepted_rows(rows, BOOKINGS).drop("seq"),
+            quarantine_of(BOOKINGS.name): rejected_rows(rows),
+        }
+    )
+
+
 def _broken_rules(staged: DataFrame, table: Table) -> DataFrame:
     rules = F.when(F.col("readable"), labels_where(broken_checks(table))).otherwise(F.lit(["unreadable"]))
     return typed_changes(staged, table).select("seq", "target", F.explode(rules).alias("rule"))

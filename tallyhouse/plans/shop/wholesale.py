@@ -14,7 +14,7 @@ from tallyhouse.operators.deletes import Deletion
 from tallyhouse.operators.updates import delete_where
 from tallyhouse.plans.shop.tables import ORDER_LINES, PARTS, WHOLESALE_CUSTOMERS, WHOLESALE_ORDERS
 from tallyhouse.schema import Table
-from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.output import Draft, OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def delete_restrict_parts(
     blockers = materialize(counted.selectExpr("p_partkey", "blockers AS blocking_lines"))
     allowed = blockers.where("blocking_lines > 0").isEmpty()
     if allowed:
-        with OutputFolder(spark, output_dir).publish() as draft:
+        with OutputFolder(spark, output_dir).publish_change(f"deleting {part_type} parts", input_dir) as draft:
             draft.replace(PARTS.name, delete_where(parts, doomed))
     return blockers.withColumn("deleted", F.lit(allowed))
 
@@ -49,7 +49,8 @@ def delete_cascade_orders(
     deletion = _deletion(spark, input_dir, WHOLESALE_ORDERS, ORDER_LINES)
     old_and_finished = (F.col("o_orderstatus") == "F") & (F.col("o_orderdate") < wall_clock(before))
     deletion.delete_where(WHOLESALE_ORDERS, old_and_finished)
-    _publish(OutputFolder(spark, output_dir), deletion, WHOLESALE_ORDERS, ORDER_LINES)
+    with OutputFolder(spark, output_dir).publish_change(f"deleting orders before {before}", input_dir) as draft:
+        _write_remaining(draft, deletion, WHOLESALE_ORDERS, ORDER_LINES)
 
     lines = read_table(spark, input_dir, ORDER_LINES).groupBy(F.col("l_orderkey").alias("o_orderkey")).count()
     return (
@@ -69,7 +70,8 @@ def delete_set_null_customers(spark: SparkSession, input_dir: str, output_dir: s
     """Delete the customers with a negative balance, and return their and all other orders as they are kept."""
     deletion = _deletion(spark, input_dir, WHOLESALE_CUSTOMERS, WHOLESALE_ORDERS)
     deletion.delete_where(WHOLESALE_CUSTOMERS, F.col("c_acctbal") < 0)
-    _publish(OutputFolder(spark, output_dir), deletion, WHOLESALE_CUSTOMERS, WHOLESALE_ORDERS)
+    with OutputFolder(spark, output_dir).publish_change("deleting overdrawn customers", input_dir) as draft:
+        _write_remaining(draft, deletion, WHOLESALE_CUSTOMERS, WHOLESALE_ORDERS)
     return deletion.marked(WHOLESALE_ORDERS).selectExpr("o_orderkey", "o_custkey", "effect IS NOT NULL AS cleared")
 
 
@@ -77,6 +79,5 @@ def _deletion(spark: SparkSession, input_dir: str, *tables: Table) -> Deletion:
     return Deletion({table: read_table(spark, input_dir, table) for table in tables})
 
 
-def _publish(folder: OutputFolder, deletion: Deletion, *tables: Table) -> None:
-    with folder.publish() as draft:
-        draft.write_all(replace={table.name: deletion.remaining(table) for table in tables})
+def _write_remaining(draft: Draft, deletion: Deletion, *tables: Table) -> None:
+    draft.write_all(replace={table.name: deletion.remaining(table) for table in tables})

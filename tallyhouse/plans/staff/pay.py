@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.dates import completed_years
 from tallyhouse.functions.money import mean, rounded_mean, total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.staff.people import named_employees
 from tallyhouse.plans.staff.tables import ASSIGNMENTS, EMPLOYEES
@@ -57,7 +57,7 @@ def department_top_earners(spark: SparkSession, input_dir: str, *, benchmark: fl
     """
     employees = named_employees(spark, input_dir)
     pay = _pay_by_department(employees).withColumnRenamed("top_salary", "salary")
-    named = lookup(employees, pay, ["department", "salary"], "inner")
+    named = spread_lookup(employees, pay, ["department", "salary"], "inner")
     nameless = pay.where("department IS NULL OR salary IS NULL")
     return named.unionByName(nameless, allowMissingColumns=True).select(
         "department",

@@ -11,13 +11,14 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.text import fill_template
-from tallyhouse.operators.joins import lookup, with_match, without_match
+from tallyhouse.operators.joins import lookup, spread_lookup, with_match, without_match
+from tallyhouse.operators.materialized import differences
 from tallyhouse.operators.updates import add_column
 from tallyhouse.plans.staff.departments import with_staff
 from tallyhouse.plans.staff.people import named_employees
 from tallyhouse.plans.staff.tables import ASSIGNMENTS, DEPARTMENTS, EMPLOYEES, PROJECTS
 from tallyhouse.sources.output import OutputFolder
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import read_as_stored, read_table
 
 LABEL_TEMPLATE = "Project: %s - Budget: $%s - Status: %s"
 # The approval that a budget above each amount needs.
@@ -42,7 +43,7 @@ def project_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 def project_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each project with its department and that department's headcount, which is 0 for an unknown one."""
     departments = with_staff(read_table(spark, input_dir, DEPARTMENTS), read_table(spark, input_dir, EMPLOYEES))
-    return lookup(read_table(spark, input_dir, PROJECTS), departments, "dept_id").selectExpr(
+    return spread_lookup(read_table(spark, input_dir, PROJECTS), departments, "dept_id").selectExpr(
         "project_id", "project_name", "budget", "dept_id", "dept_name", "location",
         "coalesce(employee_count, 0) AS team_size",
     )
@@ -57,13 +58,21 @@ def high_budget_projects(
     as_of: datetime = datetime(2025, 4, 1),
     above: int = 75_000,
 ) -> DataFrame:
-    """Give the projects a `created_date`, once, and list the large ones with the approval that they need."""
-    with OutputFolder(spark, output_dir).publish() as draft:
+    """Give each project a `created_date`, once, and list the large ones with the approval that they need.
+
+    A later run takes the projects from the input again, and keeps the dates that it has given out.
+    """
+    projects = read_as_stored(spark, input_dir, PROJECTS)
+    dated = add_column(projects, "created_date", wall_clock(as_of))
+    with OutputFolder(spark, output_dir).publish_change("dating the projects", input_dir) as draft:
         written = draft.read_if_present(PROJECTS.name)
-        projects = spark.read.parquet(table_path(input_dir, PROJECTS)) if written is None else written
-        dated = add_column(projects, "created_date", wall_clock(as_of))
-        if dated is not written:
-            dated = draft.replace(PROJECTS.name, dated)
+        if written is not None and dated is not projects:
+            known = lookup(projects, written.select("project_id", "created_date"), "project_id")
+            dated = known.select(*projects.columns, F.coalesce("created_date", wall_clock(as_of)).alias("created_date"))
+        is_comparable = written is not None and written.dtypes == dated.dtypes
+        if not (is_comparable and differences(written, dated, PROJECTS.primary_key).isEmpty()):
+            draft.replace(PROJECTS.name, dated)
+    dated = draft.read(PROJECTS.name)
 
     budget = F.col("budget")
     approval = first_label(((name, budget > amount) for name, amount in APPROVALS.items()), ROUTINE_APPROVAL)

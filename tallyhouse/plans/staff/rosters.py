@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.logic import labels_where
-from tallyhouse.operators.joins import lookup, natural_join, repeat_for_each, tiled_join, with_children, without_match
+from tallyhouse.operators.joins import (
+    lookup,
+    natural_join,
+    repeat_for_each,
+    spread_lookup,
+    tiled_join,
+    with_children,
+    without_match,
+)
 from tallyhouse.plans.staff.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from tallyhouse.sources.tables import read_table
 
@@ -24,7 +32,7 @@ def multi_project_dept_staff(spark: SparkSession, input_dir: str, *, min_project
     """The employees of the known departments that own several projects."""
     owners = _projects(spark, input_dir).groupBy("dept_id").count().where(F.col("count") >= min_projects)
     departments = _departments(spark, input_dir).join(owners, "dept_id", "left_semi")
-    staff = lookup(_employees(spark, input_dir), departments, "dept_id", "inner")
+    staff = spread_lookup(_employees(spark, input_dir), departments, "dept_id", "inner")
     return staff.select("emp_id", "emp_name", "dept_name")
 
 
@@ -88,7 +96,7 @@ def employee_department_grid(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def staff_project_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each employee of a known department beside each project that the department owns."""
-    owned = lookup(_projects(spark, input_dir).drop("budget"), _departments(spark, input_dir), "dept_id", "inner")
+    owned = spread_lookup(_projects(spark, input_dir).drop("budget"), _departments(spark, input_dir), "dept_id", "inner")
     return tiled_join(_employees(spark, input_dir).drop("salary"), owned, "dept_id").select(
         "emp_id", "project_id", "dept_id", "emp_name", "dept_name", "project_name"
     )
@@ -116,7 +124,7 @@ def colleague_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The result itself grows with the square of a department's size. Tiles spread that work; they can't reduce it.
     """
-    staff = lookup(_employees(spark, input_dir), _departments(spark, input_dir), "dept_id", "inner")
+    staff = spread_lookup(_employees(spark, input_dir), _departments(spark, input_dir), "dept_id", "inner")
     first = staff.selectExpr("dept_id", "emp_id AS emp_id1", "emp_name AS employee1", "dept_name")
     second = staff.selectExpr("dept_id", "emp_id AS emp_id2", "emp_name AS employee2")
     pairs = tiled_join(first, second, "dept_id").where("emp_id1 < emp_id2")

@@ -1,19 +1,3 @@
-WITH
-changes AS MATERIALIZED (
-    FROM {staged_employees} WHERE target = 'employee_salaries' AND readable AND emp_id IS NOT NULL
-),
-born AS (
-    SELECT emp_id, emp_name, dept_id, salary, hire_date, NULL AS seq FROM employees
-    UNION ALL
-    SELECT emp_id, emp_name, dept_id, salary, NULL, seq FROM changes ANTI JOIN employees USING (emp_id)
-    WHERE op = 'insert'
-    QUALIFY seq = min(seq) OVER (PARTITION BY emp_id)
-),
-history AS (
-    SELECT *, ['emp_name', 'dept_id', 'salary'] AS named FROM born
-    UNION ALL BY NAME
-    SELECT c.* FROM changes c JOIN born b USING (emp_id) WHERE op = 'update' AND (b.seq IS NULL OR c.seq > b.seq)
-)
 SELECT
     emp_id,
     last(emp_name ORDER BY seq NULLS FIRST) FILTER ('emp_name' IN named) AS emp_name,
@@ -21,5 +5,5 @@ SELECT
     last(salary ORDER BY seq NULLS FIRST) FILTER ('salary' IN named) AS salary,
     max(hire_date) AS hire_date,
     CASE WHEN count(seq) = count(*) THEN 'inserted' WHEN count(*) > 1 THEN 'updated' ELSE 'unchanged' END AS change
-FROM history
+FROM {employee_writes}
 GROUP BY emp_id

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.materialized import MaterializedView
 from tallyhouse.operators.merges import apply_changes, judge_changes
 from tallyhouse.operators.staging import STAGED_CHANGES, typed_changes
 from tallyhouse.plans.staff.departments import with_projects, with_staff
 from tallyhouse.plans.staff.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
-from tallyhouse.plans.staff.views import merge_salary_changes
+from tallyhouse.plans.staff.upkeep import salary_raise_update
+from tallyhouse.plans.staff.views import (
+    EMPLOYEE_SALARIES,
+    IT_EMPLOYEES,
+    employee_view_merge,
+    it_view_checked_insert,
+    merge_salary_changes,
+)
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.tables import read_table
 
@@ -43,7 +50,7 @@ def department_summary(departments: DataFrame, employees: DataFrame, projects: D
 def project_stats(departments: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
     """Each project with the number of employees who share its `dept_id`, even if no such department exists."""
     units = departments.join(employees.groupBy("dept_id").count(), "dept_id", "full")
-    return lookup(projects, units, "dept_id").select(
+    return spread_lookup(projects, units, "dept_id").select(
         "project_id", "project_name", "budget", "dept_name", F.zeroifnull("count").alias("assigned_employees")
     )
 
@@ -85,6 +92,37 @@ def project_stats_deferred(spark: SparkSession, input_dir: str, output_dir: str
     return view.refresh(query)
 
 
+@job
+def staff_change_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the salary view's writes, the IT view's inserts and the raise in turn, then refresh the summary.
+
+    Each step reads the folder that the one before wrote, so all changes add up and a rerun repeats none. The first
+    two steps and their quarantines lie in the subfolders `merged` and `inserted`. Returns the final employees, each
+    with the `origin` of their row and their department's new totals.
+    """
+    folder = OutputFolder(spark, output_dir)
+    merged, inserted = f"{folder.path}/merged", f"{folder.path}/inserted"
+    view = department_summary_view(folder)
+    view.create(department_summary(*_base_tables(spark, input_dir)))
+
+    employee_view_merge(spark, input_dir, merged)
+    it_view_checked_insert(spark, merged, inserted)
+    salary_raise_update(spark, inserted, folder.path)
+    summary = view.refresh(department_summary(*_base_tables(spark, folder.path)))
+
+    employees = read_table(spark, folder.path, EMPLOYEES)
+    origins = {"stored": input_dir, EMPLOYEE_SALARIES.name: merged}
+    for origin, source in origins.items():
+        present = read_table(spark, source, EMPLOYEES).select("emp_id", F.lit(origin).alias(origin))
+        employees = lookup(employees, present, "emp_id")
+    return lookup(employees, summary, "dept_id").select(
+        *EMPLOYEE_SALARIES.columns,
+        F.coalesce(*origins, F.lit(IT_EMPLOYEES.name)).alias("origin"),
+        "total_employees",
+        "total_salaries",
+    )
+
+
 def _base_tables(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return [read_table(spark, input_dir, table) for table in (DEPARTMENTS, EMPLOYEES, PROJECTS)]
 

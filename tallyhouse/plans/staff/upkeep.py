@@ -39,7 +39,7 @@ def salary_raise_update(
         }
     )
     raised = update_where(employees, F.col("matched"), {"salary": F.round(F.col("salary") * (1 + raise_by), 2)})
-    with OutputFolder(spark, output_dir).publish() as draft:
+    with OutputFolder(spark, output_dir).publish_change(f"a raise of {raise_by} for {department}", input_dir) as draft:
         draft.replace(EMPLOYEES.name, raised.select(*EMPLOYEES.columns))
     return raised.select("emp_id", "old_salary", "salary", "matched")
 
@@ -48,7 +48,7 @@ def salary_raise_update(
 def delete_empty_assignments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the assignments without those of zero hours. Those whose hours aren't known yet stay."""
     kept = delete_where(read_table(spark, input_dir, ASSIGNMENTS), F.col("hours_worked") == 0)
-    with OutputFolder(spark, output_dir).publish() as draft:
+    with OutputFolder(spark, output_dir).publish_change("deleting empty assignments", input_dir) as draft:
         return draft.replace(ASSIGNMENTS.name, kept)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.inserts import accepted_rows, refuse_rejected, rejected_rows
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merges import apply_changes, judge_changes
+from tallyhouse.operators.joins import lookup, spread_lookup
+from tallyhouse.operators.merges import apply_changes, judge_changes, row_versions
 from tallyhouse.operators.staging import STAGED_CHANGES, quarantine_of, typed_changes
 from tallyhouse.operators.views import View, drop_view, publish_view, rename_view
 from tallyhouse.plans.staff.tables import DEPARTMENTS, EMPLOYEES
@@ -62,9 +62,8 @@ def restricted_employee_views(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def merge_salary_changes(employees: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The employees after the inserts and updates staged for the salary view, and the judged changes."""
-    target = EMPLOYEE_SALARIES.table
-    judged = judge_changes(typed_changes(staged, target, ops=None), target, employees, ["insert", "update"])
-    return apply_changes(judged, target, employees), judged
+    judged = _judge_salary_changes(employees, staged)
+    return apply_changes(judged, EMPLOYEE_SALARIES.table, employees), judged
 
 
 @job
@@ -73,10 +72,28 @@ def employee_view_merge(spark: SparkSession, input_dir: str, output_dir: str | N
     merged, judged = merge_salary_changes(
         read_table(spark, input_dir, EMPLOYEES), read_table(spark, input_dir, STAGED_CHANGES)
     )
-    _publish(OutputFolder(spark, output_dir), merged.drop("change"), EMPLOYEE_SALARIES, judged)
+    _publish(OutputFolder(spark, output_dir), input_dir, merged.drop("change"), EMPLOYEE_SALARIES, judged)
     return merged.select(*_PAY_AND_UNIT, "hire_date", "change")
 
 
+@job
+def employee_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return every version of each employee that the writes through the salary view bring about.
+
+    A version starts with the stored row, an insert, or an update that really changes name, unit or salary. It lasts
+    from that write's `seq` to the next version's; `changed_at` is when the write was issued.
+    """
+    employees, staged = read_table(spark, input_dir, EMPLOYEES), read_table(spark, input_dir, STAGED_CHANGES)
+    versions = row_versions(_judge_salary_changes(employees, staged), EMPLOYEE_SALARIES.table, employees)
+    writes = staged.where(F.col("target") == EMPLOYEE_SALARIES.name)
+    times = writes.selectExpr("seq AS from_seq", "issued_at AS changed_at").distinct()
+    history = spread_lookup(versions, times, "from_seq").selectExpr(
+        "emp_id", "version", *_PAY_AND_UNIT[1:], "previous.salary AS old_salary", "from_seq", "to_seq", "changed_at"
+    )
+    with OutputFolder(spark, output_dir).publish() as draft:
+        return draft.replace("employee_history", history)
+
+
 @job
 def it_view_checked_insert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
@@ -91,7 +108,7 @@ def it_view_checked_insert(
     if strict:
         refuse_rejected(judged, IT_EMPLOYEES.name)
     grown = employees.unionByName(accepted_rows(judged, EMPLOYEES).drop("seq"))
-    _publish(OutputFolder(spark, output_dir), grown, IT_EMPLOYEES, judged)
+    _publish(OutputFolder(spark, output_dir), input_dir, grown, IT_EMPLOYEES, judged)
     return judged.selectExpr(
         "seq", "IF(readable, emp_id, NULL) AS emp_id", "IF(readable, dept_id, NULL) AS dept_id", "outcome"
     )
@@ -107,10 +124,15 @@ def it_view_salary_floor(
     """
     employees = read_table(spark, input_dir, EMPLOYEES)
     lifted = IT_EMPLOYEES.update(employees, F.col("salary") < floor, {"salary": F.lit(floor)})
-    with OutputFolder(spark, output_dir).publish() as draft:
+    with OutputFolder(spark, output_dir).publish_change(f"a salary floor of {floor}", input_dir) as draft:
         return IT_EMPLOYEES.select(draft.replace(EMPLOYEES.name, lifted))
 
 
-def _publish(folder: OutputFolder, employees: DataFrame, view: View, judged: DataFrame) -> None:
-    with folder.publish() as draft:
+def _judge_salary_changes(employees: DataFrame, staged: DataFrame) -> DataFrame:
+    target = EMPLOYEE_SALARIES.table
+    return judge_changes(typed_changes(staged, target, ops=None), target, employees, ["insert", "update"])
+
+
+def _publish(folder: OutputFolder, input_dir: str, employees: DataFrame, view: View, judged: DataFrame) -> None:
+    with folder.publish_change(f"writes through {view.name}", input_dir) as draft:
         draft.write_all(replace={EMPLOYEES.name: employees, quarantine_of(view.name): rejected_rows(judged)})

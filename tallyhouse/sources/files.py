@@ -67,10 +67,11 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
 class TemporaryFolder:
     """A new, uniquely named folder under `parent`. It alone is removed, on request or when Spark exits."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, remove_on_exit: bool = True) -> None:
         self._system, self._location = _resolve(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if remove_on_exit:
+            self._system.deleteOnExit(self._location)
         self.path = self._system.makeQualified(self._location).toString()
 
     def remove(self) -> None:

@@ -26,9 +26,11 @@ class KeyedTable:
     key: Sequence[str]
     max_parts: int = 16
 
-    def read(self, release: Release) -> DataFrame:
-        """The table's current rows as of a release."""
+    def read(self, release: Release, among: DataFrame | None = None) -> DataFrame:
+        """The table's current rows as of a release, or just those that match `among`, which has some key columns."""
         stored = release.read(self.name)
+        if among is not None:
+            stored = stored.join(among.distinct(), among.columns, "left_semi").select(*stored.columns)
         if len(release.tables[self.name].parts) == 1:
             return stored.drop(_RELEASE, DELETED)
         key = F.struct(*self.key)

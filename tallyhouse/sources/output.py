@@ -8,6 +8,9 @@ creates one small JSON file, a *release*, that lists the subfolders of every tab
 
 Readers follow the newest release. Nothing is overwritten or deleted, so a stopped job leaves only files that
 no release lists, and an append never rewrites stored rows. One job writes to a folder at a time.
+
+An output folder can be the next job's input. A table that it lacks is then looked for in its `base`, the input of
+the job that wrote it.
 """
 
 from __future__ import annotations
@@ -15,43 +18,61 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from tallyhouse.errors import ConcurrentWriteError, LostChangeError, MissingTableError, SchemaMismatchError
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_path
 
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: `parts` are subfolders of the output folder, `linked` paths lie outside it."""
+    """Where a table's rows lie, and as `origin` the change that last replaced them, if it was a named one.
+
+    `parts` are subfolders of the output folder, and `adopted` those of an earlier one. `linked` are single files
+    below the path `linked_root`.
+    """
 
     schema: dict
     parts: Sequence[str] = ()
+    adopted: Sequence[str] = ()
     linked: Sequence[str] = ()
+    linked_root: str | None = None
     partition_by: Sequence[str] = ()
+    origin: str | None = None
 
 
 class Release:
-    """The tables of an output folder at one moment. Reads from one release always agree with each other."""
+    """The tables of an output folder at one moment. Reads from one release always agree with each other.
+
+    `notes` holds the few facts that a job keeps beside its tables, such as the last key that it gave out.
+    """
 
-    def __init__(self, folder: OutputFolder, number: int, tables: Mapping[str, StoredTable]) -> None:
+    def __init__(
+        self, folder: OutputFolder, number: int, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]
+    ) -> None:
         self.folder = folder
         self.number = number
         self.tables = dict(tables)
+        self.notes = dict(notes)
+
+    @property
+    def base(self) -> str | None:
+        return self.notes.get("base")
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
         table = self.tables.get(name)
-        if table is None or not (table.parts or table.linked):
+        if table is None or not (table.parts or table.adopted or table.linked):
             raise MissingTableError(f"{name} has not been filled in {self.folder.path}")
         return self._scan(table)
 
@@ -59,32 +80,69 @@ class Release:
         """The table, or `None` if this release doesn't have it."""
         return self.read(name) if name in self else None
 
+    def writes_of(self, name: str) -> int:
+        """How many writes make up a table, here and in the folders that it was adopted from."""
+        return len(self.tables[name].adopted) + len(self.tables[name].parts)
+
+    def read_after(self, name: str, writes: int) -> DataFrame:
+        """The rows that have been appended since a table was made up of so many writes."""
+        table = self.tables[name]
+        parts = table.parts[max(writes - len(table.adopted), 0) :]
+        later = dataclasses.replace(table, parts=parts, adopted=table.adopted[writes:], linked=())
+        return self._scan(later) if writes < self.writes_of(name) else self.read(name).limit(0)
+
     def path_of(self, name: str) -> str:
         """The subfolder that was written last under this name."""
         return f"{self.folder.path}/{self.tables[name].parts[-1]}"
 
     def _scan(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        parts = [files.as_pattern(f"{self.folder.path}/{part}") for part in table.parts]
+        own = [f"{self.folder.path}/{part}" for part in table.parts]
+        parts = list(map(files.as_pattern, [*table.adopted, *own]))
         # Spark discovers partitions under one root at a time, so only plain parts share a scan.
-        scans = [[path] for path in table.linked] + ([[part] for part in parts] if table.partition_by else [parts])
-        reader = self.folder.spark.read.schema(schema)
+        scans = [({}, paths) for paths in ([[part] for part in parts] if table.partition_by else [parts])]
+        scans.append(({"basePath": table.linked_root} if table.linked_root else {}, table.linked))
         columns = [f"`{name}`" for name in schema.names]
-        return reduce(DataFrame.union, (reader.parquet(*paths).selectExpr(*columns) for paths in scans if paths))
+        read = (self.folder.spark.read.schema(schema).options(**how).parquet(*paths) for how, paths in scans if paths)
+        return reduce(DataFrame.union, (rows.selectExpr(*columns) for rows in read))
 
 
 class Draft(Release):
     """The next release while it is being written. It sees its own writes; no one else does yet."""
 
+    _origin: str | None = None
+
+    def derive_from(self, input_dir: str, change: str | None = None) -> None:
+        """Record the input folder. If the job's `change` is named, it may replace only what that change has written.
+
+        A job that rewrites an input table starts from the input each time. That makes a rerun harmless, but would
+        silently undo what another job did to the table here; such jobs must be chained from folder to folder.
+        """
+        self.notes["base"] = files.qualified(self.folder.spark, input_dir)
+        if self.base == files.qualified(self.folder.spark, self.folder.path):
+            raise LostChangeError(f"{input_dir} is this job's input; give it another folder to write to")
+        self._origin = change and f"{change} on {self.base}"
+
+    def adopt(self, earlier: Release, names: Iterable[str]) -> None:
+        """Start from tables of another folder's release. Their files stay there, and later appends come here."""
+        root = files.qualified(self.folder.spark, earlier.folder.path)
+        for name in names:
+            if name not in earlier:
+                raise MissingTableError(f"{name} has not been filled in {earlier.folder.path}")
+            table = earlier.tables[name]
+            adopted = [*table.adopted, *(f"{root}/{part}" for part in table.parts)]
+            self.tables[name] = dataclasses.replace(table, parts=[], adopted=adopted)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
+        self._refuse_lost_change(name)
         self.tables[name] = self._write(name, rows, partition_by)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` by column name, creating the table if need be, and return just them as read back."""
         if name not in self:
-            return self.replace(name, rows)
+            return self.replace(name, rows, partition_by)
         table = self.tables[name]
         declared = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
         if dict(rows.dtypes) != declared:
@@ -107,7 +165,7 @@ class Draft(Release):
         """Rewrite as one subfolder what the last `releases`, this one included, have appended to a table."""
         table = self.tables[name]
         older = [part for part in table.parts if part < f"{name}/{self.number - releases + 1:010d}"]
-        recent = dataclasses.replace(table, parts=table.parts[len(older) :], linked=())
+        recent = dataclasses.replace(table, parts=table.parts[len(older) :], adopted=(), linked=())
         if len(recent.parts) > 1:
             merged = self._write(name, self._scan(recent).hint("rebalance"), table.partition_by)
             self.tables[name] = dataclasses.replace(table, parts=[*older, *merged.parts])
@@ -116,9 +174,11 @@ class Draft(Release):
         """Name a table without filling it. Reading it fails until it is written."""
         self.tables[name] = StoredTable(schema.jsonValue())
 
-    def link(self, name: str, path: str, schema: StructType) -> None:
-        """Start a table from Parquet files that stay where they are and must not change afterwards."""
-        self.tables[name] = StoredTable(schema.jsonValue(), linked=[files.qualified(self.folder.spark, path)])
+    def link(self, name: str, root: str, paths: Sequence[str], schema: StructType, partition_by: Sequence[str]) -> None:
+        """Start a table from just these Parquet files at or below `root`. They stay there and must not change."""
+        spark = self.folder.spark
+        root = files.qualified(spark, root) if files.is_folder(spark, root) else None
+        self.tables[name] = StoredTable(schema.jsonValue(), linked=paths, linked_root=root, partition_by=partition_by)
 
     def reserve(self, name: str) -> str:
         """A new subfolder in this release for something that saves itself, such as a fitted model."""
@@ -127,15 +187,23 @@ class Draft(Release):
 
     def drop(self, name: str) -> None:
         """Leave a table, if it exists, out of this and later releases."""
+        self._refuse_lost_change(name)
         self.tables.pop(name, None)
 
+    def _refuse_lost_change(self, name: str) -> None:
+        if name in self and (origin := self.tables[name].origin) != self._origin:
+            raise LostChangeError(
+                f"{name} in {self.folder.path} comes from {origin or 'another job'}; "
+                "to keep that change, read this folder as the input and write to a new one"
+            )
+
     def _new_part(self, name: str) -> str:
         return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
         part = self._new_part(name)
         rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by) or None)
-        return StoredTable(rows.schema.jsonValue(), [part], partition_by=partition_by)
+        return StoredTable(rows.schema.jsonValue(), [part], partition_by=partition_by, origin=self._origin)
 
 
 class OutputFolder:
@@ -149,10 +217,10 @@ class OutputFolder:
         """The newest release; an empty one, numbered 0, if nothing has been published."""
         newest = files.last_match(self.spark, f"{files.as_pattern(self.path)}/_releases/*.json")
         if newest is None:
-            return Release(self, 0, {})
+            return Release(self, 0, {}, {})
         listing = json.loads(files.read_text(self.spark, newest))
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
-        return Release(self, listing["number"], tables)
+        return Release(self, listing["number"], tables, listing.get("notes", {}))
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
@@ -161,13 +229,20 @@ class OutputFolder:
     def publish(self) -> Iterator[Draft]:
         """Draft the next release. It is published when the block ends, unless it fails or changes nothing."""
         last = self.current()
-        draft = Draft(self, last.number + 1, last.tables)
+        draft = Draft(self, last.number + 1, last.tables, last.notes)
         yield draft
         if draft.tables == last.tables:
             return
         tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
-        listing = json.dumps({"number": draft.number, "tables": tables})
+        listing = json.dumps({"number": draft.number, "tables": tables, "notes": draft.notes})
         try:
             files.create(self.spark, f"{self.path}/_releases/{draft.number:010d}.json", listing.encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"release {draft.number} of {self.path} exists already") from error
+
+    @contextmanager
+    def publish_change(self, change: str, input_dir: str) -> Iterator[Draft]:
+        """As `publish`, for a job that writes changed copies of its input's tables. See `Draft.derive_from`."""
+        with self.publish() as draft:
+            draft.derive_from(input_dir, change)
+            yield draft

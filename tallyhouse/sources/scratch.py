@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -61,7 +61,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     by which Spark decides whether it may be broadcast.
     """
     spark = spark or rows.sparkSession
-    folder = files.TemporaryFolder(spark, _scratch_root(spark))
+    return _stored(rows, spark, _scratch_root(spark))
+
+
+def outcome_of(step: Callable[..., DataFrame], rows: DataFrame, *arguments: object) -> DataFrame:
+    """Materialize `step(rows, *arguments)`, and remove the intermediate tables that the step made on its way."""
+    spark = rows.sparkSession
+    root = _scratch_root(spark)
+    with scratch_scope(spark):
+        return _stored(step(rows, *arguments), spark, root)
+
+
+def _stored(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    folder = files.TemporaryFolder(spark, root, remove_on_exit=False)
     rows.write.parquet(f"{folder.path}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder

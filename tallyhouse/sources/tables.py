@@ -1,27 +1,57 @@
-"""Input tables. A table lies in `<folder>/<name>.parquet`, which is one file or a folder of files."""
+"""Input tables.
+
+In a plain folder a table lies in `<folder>/<name>.parquet`, which is one file or a folder of files. An output folder
+can be an input too: it gives the tables of its newest release, and the others as its own input did.
+"""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import SchemaMismatchError
+from tallyhouse.errors import SchemaMismatchError, TallyhouseError
 from tallyhouse.schema import Table
 from tallyhouse.sources import files
+from tallyhouse.sources.output import OutputFolder, Release
 
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark the job of inferring one."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table)).selectExpr(*table.columns)
+def locate(spark: SparkSession, source: str | Release, table: Table) -> str | Release:
+    """The release or the plain folder that holds a table. Pass a release to read several tables as of one moment."""
+    release = source if isinstance(source, Release) else OutputFolder(spark, source).current()
+    if table.name in release:
+        return release
+    return locate(spark, release.base, table) if release.base else release.folder.path
+
+
+def read_table(spark: SparkSession, source: str | Release, table: Table) -> DataFrame:
+    """Read a table's declared columns. Published ones keep their type, which a job may have had to widen."""
+    if isinstance(found := locate(spark, source, table), Release):
+        return found.read(table.name).selectExpr(*table.columns)
+    return spark.read.schema(table.schema).parquet(table_path(found, table)).selectExpr(*table.columns)
+
+
+def read_as_stored(spark: SparkSession, source: str | Release, table: Table) -> DataFrame:
+    """Read a table with the columns of its files, declared or not."""
+    found = locate(spark, source, table)
+    return found.read(table.name) if isinstance(found, Release) else spark.read.parquet(table_path(found, table))
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a table consists of now, each as a pattern that matches just it."""
+    return sorted(files.as_pattern(unquote(address)) for address in rows.inputFiles())
 
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, oldest first."""
+    if isinstance(folder := locate(spark, folder, table), Release):
+        raise TallyhouseError(f"{table.name} is a published table; a stream needs a folder in which files arrive")
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -32,6 +62,8 @@ def stream_table(
 
 def check_stored_schema(spark: SparkSession, folder: str, table: Table) -> None:
     """Fail if a declared column is missing from the files, where it would read as null, or has another type."""
+    if isinstance(folder := locate(spark, folder, table), Release):
+        return
     stored = {field.name: field.dataType for field in spark.read.parquet(table_path(folder, table)).schema}
     problems = [
         f"{field.name} is {stored[field.name].simpleString()}, not {field.stored_type.simpleString()}"

@@ -19,8 +19,9 @@ from tallyhouse.plans.bank.tables import LEDGER, PAYROLL_BATCHES, TRANSFER_REQUE
 from tallyhouse.plans.bank.transfers import COMPLETED, decide_in_order, first_day, price_requests, spending_since
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.output import Draft, OutputFolder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import Pace, publish_batches, run_stream
+from tallyhouse.streaming.runner import Pace, publish_batches
 
 TRANSFER_DECISIONS = "transfer_decisions"
 STORED_SPENDING = "stored_spending"
@@ -52,10 +53,10 @@ def stream_process_transfers(
             draft.replace(STORED_SPENDING, spending_since(day, bank))
             summed_since = day
         requests = undecided(batch, draft.read_if_present(TRANSFER_DECISIONS))
-        named = batch.select(F.explode(F.array("from_account", "to_account")).alias("account_number"))
-        priced = price_requests(requests, bank.limited_to(named), draft.read(STORED_SPENDING))
+        priced = price_requests(requests, bank, draft.read(STORED_SPENDING))
         if SENDER_USE.name in draft:
-            priced = drawdown.after_use(priced, SENDER_USE.read(draft))
+            priced = materialize(priced)
+            priced = drawdown.after_use(priced, SENDER_USE.read(draft, among=priced.select("sender")))
         decisions = decide_in_order(priced).select("seq", "outcome", "amount_kzt", "sender", "day", "debit", "spend")
         completed = draft.append(TRANSFER_DECISIONS, decisions).where(F.col("outcome") == COMPLETED)
         SENDER_USE.upsert(draft, _added_to_stored(completed, SENDER_USE, draft, ["debit", "spend"]))
@@ -77,9 +78,10 @@ def stream_salary_balances(
         entries = payroll_entries(undecided(batches, draft.read_if_present(PAYROLL_DECISIONS)), bank).select(
             "seq", "position", "outcome", "booked", "from_account_id", "debit", "to_account_id", "credit"
         )
-        moved = movements(draft.append(PAYROLL_DECISIONS, entries)).toDF("account_id", "paid_out", "received")
+        moved = movements(draft.append(PAYROLL_DECISIONS, entries))
+        moved = materialize(moved.toDF("account_id", "paid_out", "received"))
         totals = _added_to_stored(moved, SALARY_BALANCES, draft, ["paid_out", "received"])
-        balances = totals.join(bank.accounts, "account_id").selectExpr(
+        balances = totals.join(with_match(bank.accounts, moved, "account_id"), "account_id").selectExpr(
             *totals.columns, "balance - paid_out + received AS closing_balance"
         )
         SALARY_BALANCES.upsert(draft, balances)
@@ -104,27 +106,26 @@ def stream_daily_transaction_report(
 def stream_suspicious_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Raise an alert that names the sending customer for each suspicious transaction that arrives.
-
-    Alerts are only ever added, so Spark's own file sink writes each exactly once, to `suspicious_alerts`.
-    """
+    """Raise an alert that names the sending customer for each suspicious transaction that arrives."""
     folder = OutputFolder(spark, output_dir)
     bank = Bank(spark, input_dir)
-    senders = lookup(bank.accounts, bank.customers, "customer_id").selectExpr(
-        "account_id AS from_account_id", "customer_id", "status AS customer_status"
-    )
+
+    def alert(batch: DataFrame, draft: Draft) -> None:
+        named = bank.limited_to(batch.selectExpr("from_account_id AS account_id"))
+        senders = lookup(named.accounts, named.customers, "customer_id").selectExpr(
+            "account_id AS from_account_id", "customer_id", "status AS customer_status"
+        )
+        alerts = lookup(undecided(batch, draft.read_if_present(ALERTS), "transaction_id"), senders, "from_account_id")
+        draft.append(ALERTS, alerts.select("transaction_id", "amount_kzt", "created_at", *senders.columns[1:]))
+
     suspicious = suspicious_transactions(stream_table(spark, input_dir, LEDGER, pace.files_per_batch))
-    alerts = lookup(suspicious, senders, "from_account_id").select(
-        "transaction_id", "amount_kzt", "created_at", "customer_id", "customer_status"
-    )
-    path = f"{folder.path}/{ALERTS}"
-    run_stream(alerts.writeStream.format("parquet").option("path", path), folder, ALERTS, pace)
-    return spark.read.schema(alerts.schema).parquet(path)
+    publish_batches(suspicious, folder, ALERTS, pace, alert, appends_to=[ALERTS])
+    return folder.read(ALERTS)
 
 
 def _added_to_stored(additions: DataFrame, table: KeyedTable, draft: Draft, amounts: Sequence[str]) -> DataFrame:
     """The new totals of `amounts` for just those keys of the table that have additions."""
     rows = additions.select(*table.key, *amounts)
     if table.name in draft:
-        rows = rows.union(with_match(table.read(draft), rows, table.key).select(*rows.columns))
+        rows = rows.union(table.read(draft, among=rows.select(*table.key)).select(*rows.columns))
     return rows.groupBy(*table.key).agg(*(total_or_zero(name).alias(name) for name in amounts))

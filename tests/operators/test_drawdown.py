@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators import drawdown
 from tallyhouse.operators.drawdown import GRANTED, OVER_FUNDS, OVER_LIMIT, settle, settle_with_credits
 from tallyhouse.sources.scratch import materialize
 from tests.support import by_key
@@ -69,3 +70,36 @@ def test_amounts_beyond_64_bits_stay_exact(spark):
     calls = [(0, date(2025, 3, 1), 1, amount) for amount in (10**25, 2, 1)]
     verdicts = by_key(settle(as_requests(spark, calls, [10**25 + 1], [None])), "seq", "verdict")
     assert verdicts == {0: GRANTED, 1: OVER_FUNDS, 2: GRANTED}
+
+
+def test_work_stays_linear_when_every_slice_hangs_on_the_one_before(spark, monkeypatch):
+    rng = random.Random(5)
+    # Negative amounts pay in, and keep the balance close to zero.
+    calls = [(0, date(2025, 3, 1), 1, rng.randint(1, 999) if seq % 3 else -rng.randint(1, 999)) for seq in range(720)]
+    walked, walk = [], drawdown._walk
+
+    def count_and_walk(lines, credits):
+        walked.append(lines.where("seq IS NOT NULL").count())
+        return walk(lines, credits)
+
+    monkeypatch.setattr(drawdown, "_walk", count_and_walk)
+    monkeypatch.setattr(drawdown, "GUESSED_WALKS", 1)
+    verdicts = by_key(settle(as_requests(spark, calls, [0], [None]), slice_rows=60), "seq", "verdict")
+    assert verdicts == one_by_one(calls, [0], [None], credits=False)
+    assert len(walked) > 8
+    assert sum(walked) <= 3 * len(calls)
+
+
+def test_unconnected_chains_are_walked_apart(spark, monkeypatch):
+    calls = [(account, date(2025, 3, 1), account + 5, 10) for account in range(200)]
+    groups, walk = [], drawdown._walk
+
+    def note_groups_and_walk(lines, credits):
+        groups.append(by_key(lines.groupBy("_group").count(), "_group", "count"))
+        return walk(lines, credits)
+
+    monkeypatch.setattr(drawdown, "_walk", note_groups_and_walk)
+    monkeypatch.setattr(drawdown, "STALLED_PASSES", 0)
+    requests = as_requests(spark, calls, [10] * 5 + [0] * 200, [None] * 205)
+    assert set(by_key(settle_with_credits(requests), "seq", "verdict").values()) == {GRANTED}
+    assert groups[-1] == dict.fromkeys(range(5, 10), 40)

@@ -10,7 +10,7 @@ from tallyhouse.operators import arrivals
 from tallyhouse.operators.graphs import connected_components, shortest_paths
 from tallyhouse.operators.hierarchy import hierarchy_positions
 from tallyhouse.sources.scratch import materialize
-from tests.support import bag, by_key
+from tests.support import bag, by_key, live_scratch_tables
 
 
 def depths_from(start, edges):
@@ -50,11 +50,8 @@ def test_connected_components(spark):
     assert by_key(components, "node", "component") == expected
 
 
-@pytest.mark.parametrize(
-    ("chain", "single_hops", "slice_rows"), [(0, 8, 50), (20, 8, 50), (20, 0, 50), (5_000, 2, 2_000)]
-)
-def test_earliest_arrivals(spark, monkeypatch, chain, single_hops, slice_rows):
-    monkeypatch.setattr(arrivals, "SINGLE_HOPS", single_hops)
+@pytest.mark.parametrize("chain", [0, 20, 5_000])
+def test_earliest_arrivals(spark, chain):
     rng = random.Random(7)
     starts = [(0, 10), (0, 3), (1, 20), (100, 0)]
     edges = [(rng.choice([None, *range(60)]), rng.randrange(60), rng.randrange(40)) for _ in range(260)]
@@ -63,12 +60,12 @@ def test_earliest_arrivals(spark, monkeypatch, chain, single_hops, slice_rows):
     for source, target, at in sorted(edges, key=lambda edge: edge[2]):
         if expected.get(source, at) < at:
             expected[target] = min(expected.get(target, at), at)
-    reached = arrivals.earliest_arrivals(
-        spark.createDataFrame(starts, "node long, at int"),
-        materialize(spark.createDataFrame(edges, "source long, target long, at int")),
-        slice_rows,
-    )
+    edges = materialize(spark.createDataFrame(edges, "source long, target long, at int"))
+    with live_scratch_tables() as counts:
+        reached = arrivals.earliest_arrivals(spark.createDataFrame(starts, "node long, at int"), edges)
     assert by_key(reached, "node", "at") == expected
+    assert len(counts) < 20
+    assert max(counts) == 2
 
 
 def random_parents():

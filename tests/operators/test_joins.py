@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import (
-    lookup,
     natural_join,
     repeat_for_each,
+    spread_lookup,
     tiled_join,
     with_children,
     with_match,
     without_match,
 )
-from tests.support import bag, plan_of, session_settings
+from tests.support import bag, by_key, plan_of, session_settings
 
 # Spark's own thresholds, scaled down so that a small table counts as large and its hot key as skewed.
 AS_IF_LARGE = {
@@ -39,7 +39,8 @@ def test_a_hot_key_is_split_between_two_aggregations(spark):
         "IF(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS v"
     )
     with session_settings(spark, AS_IF_LARGE):
-        joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("v"), F.max("count"))
+        joined = spread_lookup(rows, rows.groupBy("key").count(), "key")
+        joined = joined.groupBy("key").agg(F.max("v"), F.max("count"))
         assert len(joined.collect()) == 500
     assert "skew=true" in plan_of(joined)
 
@@ -70,6 +71,14 @@ def test_tiles_give_the_plain_join_and_spread_a_hot_key(spark):
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def test_many_keys_just_below_a_tile_are_spread_too(spark):
+    side = spark.range(20 * 99, numPartitions=1).selectExpr("id % 20 AS key", "id")
+    joined = tiled_join(side, side.withColumnRenamed("id", "other"), "key", tile_rows=100)
+    per_task = by_key(joined.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert sum(per_task.values()) == 20 * 99 * 99
+    assert max(per_task.values()) <= 4 * 99 * 99
+
+
 @pytest.mark.parametrize("short_list_rows", [10, 1])
 @pytest.mark.parametrize("choices", [[], ["x", None, "y"]])
 def test_repeat_for_each(spark, choices, short_list_rows):

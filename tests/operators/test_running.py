@@ -26,7 +26,7 @@ def test_running_totals_equal_a_window(rows, group):
 
 
 def test_a_hot_group_is_cut_into_small_slices(rows):
-    sizes = bag(running._with_slices(rows, ["owner"], ["at", "id"]), "owner", "_slice")
+    sizes = bag(running._with_slices(rows, ["owner"], ["at", "id"])[0], "owner", "_slice")
     assert max(sizes.values()) < 0.1 * sizes.total()
 
 
@@ -53,5 +53,15 @@ def test_the_most_cuts_still_plan_and_run(spark, monkeypatch):
     assert bag(numbered.selectExpr("serial - id")) == {(1,): 4 * running.MAX_CUTS}
 
 
+@pytest.mark.parametrize("group", [["owner"], []])
+def test_slices_stay_small_when_more_cuts_are_needed_than_may_be_collected(rows, monkeypatch, group):
+    monkeypatch.setattr(running, "MAX_CUTS", 8)
+    monkeypatch.setattr(running, "SLICE_ROWS", 20)
+    assert max(bag(running._with_slices(rows, group, ["at", "id"])[0], *group, "_slice").values()) < 10 * 20
+    window = Window.partitionBy(F.lit(0) * F.col("id"), *group).orderBy("at", "id")
+    numbered = running_totals(rows, group, ["at", "id"], {"n": F.lit(1)})
+    assert bag(numbered) == bag(rows.select("*", F.row_number().over(window)))
+
+
 def test_highest_key(spark):
     assert [highest_key(rows, "id") for rows in (None, spark.range(0), spark.range(5))] == [0, 0, 4]

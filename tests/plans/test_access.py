@@ -1,8 +1,9 @@
 import pytest
 
 from tallyhouse.plans.access.privileges import effective_privileges, grants_current
+from tallyhouse.plans.access.retirement import role_retirement
 from tallyhouse.plans.access.tables import ACCESS_LOG, PRIVILEGES
-from tests.support import bag
+from tests.support import bag, by_key, tuples
 
 
 def on(action, role, name, *privileges):
@@ -64,3 +65,23 @@ def test_ownership_is_inherited_and_superuser_status_isnt(spark, log, output):
     effective_privileges(spark, folder, output.path)
     written = output.read("effective_privileges")
     assert bag(written, "role_name", "privilege", "source") == bag((*key, source) for key, source in expected.items())
+
+
+def test_leavers_are_chosen_once_and_leave_nothing_behind(spark, inputs, output):
+    joined = [(name, "team") for name in ("gone", "root", "postgres", "stays")] + [("intern", "gone"), ("gone", "gone")]
+    moves = [("grant_role", *pair) for pair in joined] + [("revoke_role", *pair) for pair in joined[:3]]
+    inputs.add_values(ACCESS_LOG, "seq action role_name granted_role", *((seq, *row) for seq, row in enumerate(moves)))
+    inputs.add_values(ACCESS_LOG, "seq action role_name is_superuser", (20, "alter_role", "root", True))
+    inputs.add_values(
+        ACCESS_LOG,
+        "seq action role_name schema_name object_name privileges",
+        (21, "create_object", "gone", "s", "t", None),
+        (22, "grant", "gone", "s", "*", ["SELECT", "insert"]),
+        (23, "grant", "stays", "s", "t", ["SELECT"]),
+    )
+    assert tuples(role_retirement(spark, inputs.path, output.path)) == [("gone", 1, 2, 1)]
+    assert tuples(output.read("objects")) == [("s", "t", "postgres")]
+    assert tuples(output.read("grants")) == [("stays", "s", "t", "SELECT", 23)]
+    assert tuples(output.read("memberships")) == [("stays", "team")]
+    roles = by_key(output.read("roles"), "role_name", "is_superuser")
+    assert roles == {"root": True, **dict.fromkeys(["postgres", "stays", "intern", "team"], False)}

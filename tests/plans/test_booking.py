@@ -9,7 +9,8 @@ import pytest
 from tallyhouse.catalog import plain_sql
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.plans.bank.audit import audit_payee_search, audit_trail, payee_history
-from tallyhouse.plans.bank.booking import bank_close_run, process_salary_batches, process_transfers
+from tallyhouse.plans.bank.booking import process_salary_batches, process_transfers
+from tallyhouse.plans.bank.closing import bank_close_run
 from tallyhouse.plans.bank.tables import (
     ACCOUNTS,
     CUSTOMERS,

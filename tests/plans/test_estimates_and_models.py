@@ -176,8 +176,24 @@ def test_planted_anomalies_rank_above_larger_but_usual_transactions(spark, input
     inputs.add_values(LEDGER, "transaction_id from_account_id to_account_id amount_kzt currency created_at", *rows)
 
     ranked = sorted(transaction_anomaly_model(spark, inputs.path, output.path).collect())
-    assert [row.review_rank for row in ranked] == list(range(1, len(rows)))
+    assert [row.review_rank for row in ranked] == list(range(1, len(rows) + 1))
     assert {0, 1, 2, 3} <= {row.transaction_id for row in ranked[:6]}
     assert not any(row.above_threshold for row in ranked[:6])
     assert next(row.main_reason for row in ranked if row.transaction_id == 0) == "large_amount"
     assert output.read(ACCOUNT_PROFILES).count() == 42
+
+
+def test_a_large_transaction_without_a_booked_value_ranks_first(spark, inputs):
+    inputs.add(CUSTOMERS)
+    inputs.add(ACCOUNTS)
+    usual = [(number, 1, 1_000 + number, "KZT", None, 1_000 + number) for number in range(4, 60)]
+    unvalued = [(0, 1, 6_000_000, "KZT", None, None), (1, 1, 400, "USD", 500, None), (2, 1, 9, "XTS", None, None)]
+    columns = "transaction_id from_account_id amount currency exchange_rate amount_kzt"
+    inputs.add_values(LEDGER, columns, *usual, *unvalued, (3, None, -1, "KZT", None, -1))
+    ranked = sorted(transaction_anomaly_model(spark, inputs.path).collect())
+    assert [(row.transaction_id, row.amount_kzt, row.above_threshold) for row in ranked[:2]] == [
+        (0, 6_000_000, True),
+        (1, 200_000, False),
+    ]
+    assert len(ranked) == 60
+    assert all(row.score is not None for row in ranked)

@@ -11,6 +11,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.staging import STAGED_CHANGES
 from tallyhouse.schema import Table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.output import Draft
 
 
@@ -130,3 +132,32 @@ def stopped_after_writing(table: str) -> Iterator[None]:
 
     with mock.patch.object(Draft, "_write", write_then_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def live_scratch_tables() -> Iterator[list[int]]:
+    """For each scratch table that the block writes, how many of the block's tables are on disk right afterwards."""
+    store, folders, counts = scratch._stored, [], []
+
+    def store_and_count(*arguments):
+        table = store(*arguments)
+        folders.append(Path(urlparse(scratch._table_folders[table].path).path))
+        counts.append(sum(folder.exists() for folder in folders))
+        return table
+
+    with mock.patch.object(scratch, "_stored", store_and_count):
+        yield counts
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its tasks have `read` from files and `shuffled`."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    first, totals = context.dagScheduler().nextStageId(), Counter()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    nothing = jvm.java.util.ArrayList()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    newest_first = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
