@@ -55,7 +55,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
             packed = Texts.of(chunk["ids"])
             ids = packed.data.view(TOKEN)
             counts = lengths.take(ids)
-            decoded = Texts(letters[ranges(places.take(ids), counts)], bounds_of(counts)[packed.bounds // TOKEN.itemsize])
+            bounds = bounds_of(counts)[packed.bounds // TOKEN.itemsize]
+            decoded = Texts(letters[ranges(places.take(ids), counts)], bounds)
             yield chunk.append_column("decoded", decoded.to_arrow())
 
     given = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))

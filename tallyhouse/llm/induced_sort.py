@@ -84,7 +84,9 @@ def _reduce(text: np.ndarray, alphabet: int, valleys: np.ndarray, space: Workspa
     return reduced, names
 
 
-def _in_full_text(ordered: Iterable[np.ndarray], text: np.ndarray, valleys: np.ndarray, cap: int) -> Iterator[np.ndarray]:
+def _in_full_text(
+    ordered: Iterable[np.ndarray], text: np.ndarray, valleys: np.ndarray, cap: int
+) -> Iterator[np.ndarray]:
     """Turn sorted suffixes of the reduced text into valleys, and their common prefixes from stretches into symbols."""
     last = len(text)
     for numbers, stretches in ordered:
@@ -95,7 +97,9 @@ def _in_full_text(ordered: Iterable[np.ndarray], text: np.ndarray, valleys: np.n
         last = positions[-1]
 
 
-def _induce(text: np.ndarray, alphabet: int, seeds: Iterable[np.ndarray], cap: int, space: Workspace) -> Iterator[np.ndarray]:
+def _induce(
+    text: np.ndarray, alphabet: int, seeds: Iterable[np.ndarray], cap: int, space: Workspace
+) -> Iterator[np.ndarray]:
     """Both sweeps. With a `cap` of zero, blocks have no row of common prefixes."""
     larger = Tape(space)
     for block in _sweep(text, alphabet, seeds, cap, space, upward=True):
@@ -159,7 +163,7 @@ def _fill_seams(text: np.ndarray, block: np.ndarray, latest: int, cap: int) -> N
 
 
 def _inherited_prefixes(shared: np.ndarray, sources: np.ndarray, new_keys: np.ndarray, cap: int) -> np.ndarray:
-    """Two suffixes induced under one key share one symbol more than the least of all neighbours between their sources."""
+    """Suffixes induced under one key share one symbol more than the least that neighbours between their sources do."""
     inherited = np.full(len(sources), _UNKNOWN)
     if len(sources) > 1:
         between = np.minimum.reduceat(np.append(shared, 0).astype(np.min_scalar_type(cap)), sources + 1)[:-1]
@@ -216,7 +220,7 @@ def _common_prefixes(
             done += is_equal
         else:
             ahead = done[:, None] + np.arange(width)
-            differs = text.take(left[going, None] + ahead, mode="clip") != text.take(right[going, None] + ahead, mode="clip")
+            differs = np.not_equal(*(text.take(side[going, None] + ahead, mode="clip") for side in (left, right)))
             is_equal = ~differs.any(axis=1)
             done += np.where(is_equal, width, differs.argmax(axis=1))
         shared[going] = done

@@ -60,7 +60,8 @@ def train(
     by_pass = [settle(counter.run_pass(texts, number)) for number in range(passes)]
     words = reduce(DataFrame.union, by_pass, map_batches(texts, counter.send_words, BLOCKS))
     schema = ", ".join(f"`{name}` long" for name in ("order", *_TOTALS))
-    census = Exchange(layout.shards).gather(words, {_WORDS: _WORD, _CENSUS: _CENSUS_RECORD}, counter.store_words, schema)
+    types = {_WORDS: _WORD, _CENSUS: _CENSUS_RECORD}
+    census = Exchange(layout.shards).gather(words, types, counter.store_words, schema)
     totals = np.zeros((order, len(_TOTALS)), np.int64)
     for row in census.groupBy("order").agg(*map(F.sum, _TOTALS)).collect():
         totals[row[0] - 1] = row[1:]

@@ -102,7 +102,10 @@ def _in_sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     """
     in_text = Window.partitionBy("doc_id").orderBy("at")
     placed = lines.withColumns(
-        {"sequence": F.col("at") - F.row_number().over(in_text), "offset": F.sum("chars").over(in_text) - F.col("chars")}
+        {
+            "sequence": F.col("at") - F.row_number().over(in_text),
+            "offset": F.sum("chars").over(in_text) - F.col("chars"),
+        }
     )
     sequence = Window.partitionBy("doc_id", "sequence")
     length = F.max("at").over(sequence) + 1 - F.col("at")

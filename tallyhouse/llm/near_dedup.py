@@ -163,7 +163,8 @@ def _pairs_between_groups(
         .where("stray_bands > 0")
     )
     rarer = Window.partitionBy("doc_id").orderBy("holders", "value").rowsBetween(Window.unboundedPreceding, -1)
-    band = "IF(group = main_group, stray_bands + pmod(xxhash64(doc_id), main_bands), pmod(xxhash64(doc_id), stray_bands))"
+    spread = "pmod(xxhash64(doc_id), IF(group = main_group, main_bands, stray_bands))"
+    band = f"IF(group = main_group, stray_bands, 0) + {spread}"
     partners = "sequence(0L, stray_bands + IF(group = main_group, 0, main_bands) - 1)"
     tiled = (
         spread_lookup(grouped, mixed, "value", "inner")

@@ -63,7 +63,7 @@ def _doubled(level: DataFrame, depth: int) -> DataFrame | None:
     if level.where(is_open).isEmpty():
         return None
     second_half = F.when(is_open, -F.lead("rank", depth).over(sequence.orderBy("at")))
-    paired = level.withColumns({"second": second_half, "is_needed": F.bool_or(is_open).over(sequence)}).where("is_needed")
+    paired = level.withColumns({"second": second_half, "needed": F.bool_or(is_open).over(sequence)}).where("needed")
 
     # Suffixes that have ended keep the start of their range of ranks, so the others are counted from its end.
     pairs = settle(paired.where(is_open).groupBy("rank", "second").count())
@@ -88,5 +88,6 @@ def _with_common_prefixes(entries: DataFrame, levels: dict[int, DataFrame]) -> D
         for doc_id, at, name in (("doc_id", "at", "own_name"), ("other_id", "other_at", "other_name")):
             probing = unsure.withColumn("probe", F.col(at) + F.col("lcp"))
             unsure = probing.join(names.toDF(doc_id, "probe", name), [doc_id, "probe"], "left")
-        unsure = unsure.withColumn("lcp", F.expr(f"lcp + IF(own_name = other_name, {step}, 0)")).select(neighbours.columns)
-    return settle(neighbours.where("lcp < 2").unionByName(unsure).select("rank", "copies", "doc_id", "at", "length", "lcp"))
+        longer = F.expr(f"lcp + IF(own_name = other_name, {step}, 0)")
+        unsure = unsure.withColumn("lcp", longer).select(neighbours.columns)
+    return settle(neighbours.where("lcp < 2").unionByName(unsure).drop("depth", "other_id", "other_at"))

@@ -85,7 +85,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_documents(spark, sf_dir)
     pieces = packing.cut_into_pieces(docs, vocabulary_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

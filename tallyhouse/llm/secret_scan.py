@@ -110,7 +110,7 @@ class Scanner:
                 matches = pattern.finditer(texts[row].as_py())
                 if kind == RANDOM:
                     known = {end for _, _, end in spans[row]}
-                    matches = [match for match in matches if match.end() not in known and self.is_random(match["value"])]
+                    matches = [m for m in matches if m.end() not in known and self.is_random(m["value"])]
                 spans[row] += [(kind, *match.span()) for match in matches if len(match["value"]) >= MIN_VALUE_CHARS]
                 spans[row].sort(key=lambda span: span[1])
         return spans

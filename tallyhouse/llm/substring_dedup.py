@@ -81,7 +81,8 @@ def remove_repeats(
 
 
 def _places_by_document(rows: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "place").repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    by_document = rows.select("doc_id", "place").repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.collect_list("place").alias("places"))
 
 
 def _unpacked_places(chunk: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,7 +191,8 @@ class _Sharder:
             first_copy, owners = _distinct(segments)
             is_later = segments["doc_id"] > owners[first_copy]
             later = segments.compress(is_later)
-            cuts = records_of(_CUT, _anywhere(later, self.exchange.shards), doc_id=later["doc_id"], place=later["place"])
+            shards = _anywhere(later, self.exchange.shards)
+            cuts = records_of(_CUT, shards, doc_id=later["doc_id"], place=later["place"])
             yield self.exchange.scatter(segments.compress(~is_later), _SEGMENTS)
             yield self.exchange.scatter(cuts, _CUTS)
 

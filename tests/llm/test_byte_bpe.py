@@ -46,7 +46,8 @@ def test_slices_are_the_matches_of_the_split_pattern(given_texts):
 @given(st.lists(st.text() | TRICKY_TEXT | st.text("ab=0", max_size=200), min_size=1, max_size=5))
 def test_ids_equal_those_of_tiktoken(encoder, library, given_texts):
     ids, _, bounds = encoder.encode(Texts.of(pa.array(given_texts)))
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(library.encode_ordinary, given_texts))
+    expected = list(map(library.encode_ordinary, given_texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
 def test_a_tiny_cache_gives_the_same_tokens():

@@ -10,7 +10,7 @@ from tallyhouse.llm.vocabularies import TOKEN
 from tests.llm.corpora import CLASHING_COLUMNS, prose
 
 SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("n_chars", pa.int64())] + [(name, pa.string()) for name in CLASHING_COLUMNS]
+    {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), **dict.fromkeys(CLASHING_COLUMNS, pa.string())}
 )
 
 

@@ -123,9 +123,10 @@ def test_a_hash_array_finds_its_keys_and_no_others(size):
 
 def test_report_learns_only_from_the_training_folds(spark, sample_folder, sample_texts):
     held_out = {doc_id for doc_id in sample_texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
-    seen = Counter(token for doc_id, text in sample_texts.items() if doc_id not in held_out for token in tokens_of(text))
+    seen = Counter(token for doc_id in sample_texts.keys() - held_out for token in tokens_of(sample_texts[doc_id]))
     rows, total = by_id(language_model_scores(spark, sample_folder)), seen.total()
     for doc_id, text in sample_texts.items():
         counts = [seen[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 0.5) / (total + 0.5 * (len(seen) + 1))) for count in counts)
-        assert rows[doc_id][1:6] == (doc_id in held_out, len(counts), sum(map(bool, counts)), total, pytest.approx(base))
+        assert rows[doc_id][1:5] == (doc_id in held_out, len(counts), sum(map(bool, counts)), total)
+        assert rows[doc_id].base_score == pytest.approx(base)

@@ -32,9 +32,11 @@ def deduplicated_by_hand(texts: dict[int, str | None], min_lines: int, min_chars
 def test_suffix_array_equals_plain_sorting(spark):
     rng = random.Random(8)
     stem = "".join(rng.choices("ab", k=15))
-    texts = [stem, stem, stem[:7] + "c", stem[:13] + "c", "a" * 12, "c", *("".join(rng.choices("ab", k=9)) for _ in range(9))]
+    texts = [stem, stem, stem[:7] + "c", stem[:13] + "c", "a" * 12, "c"]
+    texts += ["".join(rng.choices("ab", k=9)) for _ in range(9)]
     rows = [(doc_id, at, len(text) - at, text[at]) for doc_id, text in enumerate(texts) for at in range(len(text))]
-    ranks, entries = suffix_array(spark.createDataFrame(rows, "doc_id long, at int, length int, symbol string"), ["symbol"])
+    symbols = spark.createDataFrame(rows, "doc_id long, at int, length int, symbol string")
+    ranks, entries = suffix_array(symbols, ["symbol"])
 
     suffixes = sorted(texts[doc_id][at:] for doc_id, at, _, _ in rows)
     assert bag(ranks) == bag((doc_id, at, suffixes.index(texts[doc_id][at:])) for doc_id, at, _, _ in rows)

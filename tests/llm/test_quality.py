@@ -53,7 +53,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_limits_are_included_and_rules_can_be_replaced(spark):
     docs = documents(spark, {1: "a b", 2: "a b c", 3: "a b c d", 4: "a"})
-    assert sorted(tuples(keep_passing(docs, [Rule("size", "n_words", at_least=2, at_most=3)]), "doc_id")) == [(1,), (2,)]
+    size = Rule("size", "n_words", at_least=2, at_most=3)
+    assert sorted(tuples(keep_passing(docs, [size]), "doc_id")) == [(1,), (2,)]
     assert keep_passing(docs, []).count() == 4
 
 

@@ -49,7 +49,8 @@ def test_pattern_spans_equal_plain_matching(spark, randomness):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")] + [string.ascii_lowercase + string.digits],
+    [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
+    + [string.ascii_lowercase + string.digits],
 )
 def test_nearly_all_random_keys_are_exposed(scanner, alphabet):
     rng = random.Random(4)
