@@ -123,7 +123,7 @@ def _replay_by_group(guessed: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def _walk_groups(guessed: DataFrame, slice_rows: int, credits: bool) -> DataFrame:
-    """Replace the guessed verdicts of independent queues, told apart by `_group`: short ones whole, long ones sliced."""
+    """Decide independent queues, told apart by `_group`: short ones whole, and long ones in slices from a guess."""
     long = guessed.groupBy("_group").count().where(F.col("count") > slice_rows).select("_group")
     sliced = []
     if not long.isEmpty():

@@ -96,7 +96,8 @@ def employee_department_grid(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def staff_project_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each employee of a known department beside each project that the department owns."""
-    owned = spread_lookup(_projects(spark, input_dir).drop("budget"), _departments(spark, input_dir), "dept_id", "inner")
+    projects = _projects(spark, input_dir).drop("budget")
+    owned = spread_lookup(projects, _departments(spark, input_dir), "dept_id", "inner")
     return tiled_join(_employees(spark, input_dir).drop("salary"), owned, "dept_id").select(
         "emp_id", "project_id", "dept_id", "emp_name", "dept_name", "project_name"
     )

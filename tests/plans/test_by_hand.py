@@ -62,7 +62,8 @@ def add_bank(inputs: InputFolder) -> None:
         (6, 7, 5, 1, "KZT", 5_000_000, "transfer", "completed", "2025-03-04 00:00"),
     )
     inputs.add(TRANSFER_REQUESTS, [request(1, "ARU", "ARU-USD", 602), request(2, "ARU", "BEK", 602)])
-    inputs.add(PAYROLL_BATCHES, [batch(1, "ARU", '[{"iin": "000000000002", "amount": "1.005"}, 7]'), batch(2, "ARU", "{}")])
+    items = '[{"iin": "000000000002", "amount": "1.005"}, 7]'
+    inputs.add(PAYROLL_BATCHES, [batch(1, "ARU", items), batch(2, "ARU", "{}")])
 
 
 def add_others(inputs: InputFolder) -> None:
@@ -79,7 +80,8 @@ EXPECTED = {
     "employee_directory": (
         "emp_id name_upper last_name_length email_display email_first3",
         [(1, "ÁNA SUN😀", 4, "an@x.example", "an@"), (2, "BO SMITH", 5, "", "")]
-        + [(*row, "No email provided", "") for row in [(3, None, 2), (4, None, None), (5, "ED ", 0), (6, "FAY LEE", 3)]],
+        + [(3, None, 2, "No email provided", ""), (4, None, None, "No email provided", "")]
+        + [(5, "ED ", 0, "No email provided", ""), (6, "FAY LEE", 3, "No email provided", "")],
     ),
     "employee_selections": (
         "selection emp_id",
@@ -115,7 +117,10 @@ EXPECTED = {
             ("Medium", "Project: Lost - Budget: $100000.00 - Status: Active"),
         ],
     ),
-    "project_overview": ("project_id dept_name team_size", [(10, "IT", 2), (11, "IT", 2), (12, "IT", 0), (13, None, 0)]),
+    "project_overview": (
+        "project_id dept_name team_size",
+        [(10, "IT", 2), (11, "IT", 2), (12, "IT", 0), (13, None, 0)],
+    ),
     "project_stats_deferred": ("project_id assigned_employees", [(10, 2), (11, 2), (12, 0), (13, 1)]),
     "project_hours": ("project_id total_hours", [(10, Decimal("150.1")), (11, 150), (12, 0), (13, 0)]),
     "busy_projects": ("project_id num_employees_assigned", [(10, 1)]),
@@ -141,7 +146,7 @@ EXPECTED = {
         [(variant, emp_id, "IT") for variant in ("on", "where") for emp_id in (1, 2)]
         + [("on", emp_id, None) for emp_id in (3, 4, 5, 6)],
     ),
-    "employee_department_grid": ("emp_id dept_name", [(emp_id, name) for emp_id in range(1, 7) for name in ("IT", "HR")]),
+    "employee_department_grid": ("emp_id dept_name", [(key, name) for key in range(1, 7) for name in ("IT", "HR")]),
     "staff_project_matches": ("emp_id project_id", [(1, 10), (1, 11), (2, 10), (2, 11)]),
     "department_staff_projects": (
         "emp_id project_id",
@@ -194,7 +199,10 @@ EXPECTED = {
         [(Decimal("1.01"), 0, Decimal("998.99")), (0, Decimal("1.01"), Decimal("901.01"))]
         + [(0, 0, balance) for balance in (50, 500, 0, 70, None, 0)],
     ),
-    "order_line_key_check": ("l_orderkey l_linenumber kind row_count", [(1, 2, "duplicate", 2), (2, None, "null_key", 1)]),
+    "order_line_key_check": (
+        "l_orderkey l_linenumber kind row_count",
+        [(1, 2, "duplicate", 2), (2, None, "null_key", 1)],
+    ),
     "enrollment_unique_check": ("seq first_seq", [(4, 1)]),
     "role_closure": (
         "role_name granted_role depth",

@@ -38,7 +38,8 @@ def generated(spark, table: Table, count: int, **values: str) -> DataFrame:
 def add_people(spark, inputs, count: int) -> None:
     customers = generated(spark, CUSTOMERS, count, customer_id="id", iin="id", daily_limit_kzt="1000")
     accounts = generated(
-        spark, ACCOUNTS, count, account_id="id", customer_id="id", account_number="id", currency="'KZT'", is_active="true"
+        spark, ACCOUNTS, count,
+        account_id="id", customer_id="id", account_number="id", currency="'KZT'", is_active="true",
     )
     customers.write.parquet(table_path(inputs.path, CUSTOMERS))
     accounts.write.parquet(table_path(inputs.path, ACCOUNTS))
@@ -49,7 +50,8 @@ def add_people(spark, inputs, count: int) -> None:
 def month_of_transactions(spark) -> DataFrame:
     """One sender's transactions, the same number on each day from 1 to 30 March, and 200 KZT a day."""
     day = f"DATE '2025-03-01' + int(id DIV {LEDGER_ROWS // 30})"
-    return generated(spark, LEDGER, LEDGER_ROWS, transaction_id="id", from_account_id="1", amount_kzt="0.01", created_at=day)
+    values = {"transaction_id": "id", "from_account_id": "1", "amount_kzt": "0.01", "created_at": day}
+    return generated(spark, LEDGER, LEDGER_ROWS, **values)
 
 
 def test_pricing_reads_only_the_queues_days_of_a_ledger_by_day(spark, inputs):
@@ -102,7 +104,8 @@ def test_a_filter_on_the_details_view_reaches_both_scans(spark, data_dir):
 
 
 def test_the_rows_of_superusers_are_never_shuffled(spark, inputs):
-    inputs.add_values(ACCESS_LOG, "seq action role_name is_superuser", *((n, "create_role", f"r{n}", True) for n in range(100)))
+    roles = ((n, "create_role", f"r{n}", True) for n in range(100))
+    inputs.add_values(ACCESS_LOG, "seq action role_name is_superuser", *roles)
     created = ((100 + n, "create_object", "r0", "s", f"o{n}") for n in range(300))
     inputs.add_values(ACCESS_LOG, "seq action role_name schema_name object_name", *created)
     with rows_moved(spark) as rows:

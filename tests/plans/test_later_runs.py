@@ -58,7 +58,8 @@ def test_a_late_bad_row_takes_its_statement_out_again(spark, inputs, output):
     inputs.stage("bookings", {"booking_id": 2})
     booking_atomic_append(spark, inputs.path, output.path)
     inputs.add(STAGED_CHANGES, [first | {"seq": 3, "payload": '{"num_guests": "11"}'}])
-    assert bag(booking_atomic_append(spark, inputs.path, output.path)) == bag([(1, 2, 1, 3, False), (2, 1, 0, None, True)])
+    verdicts = booking_atomic_append(spark, inputs.path, output.path)
+    assert bag(verdicts) == bag([(1, 2, 1, 3, False), (2, 1, 0, None, True)])
     assert tuples(output.read("bookings"), "booking_id") == [(2,)]
     assert by_key(output.read("bookings_quarantine"), "seq", "reason") == {1: "statement_refused", 3: "check"}
 
@@ -91,7 +92,8 @@ def test_late_ledger_files_never_change_a_release_and_may_not_clash(spark, bank,
 def test_a_value_that_the_ledger_cant_hold_moves_no_money(spark, bank, output):
     largest = Decimal("24999999999999.99")
     calls = [("OPEN-USD", "ARU-2", largest + Decimal("0.01"), "USD"), ("OPEN-USD", "ARU-2", largest, "USD")]
-    bank.add(TRANSFER_REQUESTS, [request(seq, *call) for seq, call in enumerate([*calls, ("ARU", "BEK", 10**15, "USD")])])
+    calls.append(("ARU", "BEK", 10**15, "USD"))
+    bank.add(TRANSFER_REQUESTS, [request(seq, *call) for seq, call in enumerate(calls)])
     outcomes = in_seq_order(process_transfers(spark, bank.path, output.path))
     assert outcomes == ["numeric field overflow", "completed", "daily limit exceeded"]
     assert by_key(output.read("accounts"), "account_id", "balance")[8] == largest * 400
@@ -109,7 +111,8 @@ def test_a_second_close_counts_only_its_own_rows_and_reports_see_them(spark, ban
         assert bag(output.read(report.__name__)) == bag(report(spark, output.path))
 
     assert bag(bank_books_review(spark, output.path, later.path)) == bag(
-        [(1, 21_000, 0, 0, 0, 0), (2, 6_000_900, 0, 0, 0, 0), (3, 7_000_500, 0, 0, 0, 0), (4, None, 2, 13_000_000, 2, 1)]
+        [(1, 21_000, 0, 0, 0, 0), (2, 6_000_900, 0, 0, 0, 0), (3, 7_000_500, 0, 0, 0, 0)]
+        + [(4, None, 2, 13_000_000, 2, 1)]
     )
     assert output.current().number == 2
     assert bag(read_table(spark, later.path, LEDGER)) == bag(read_table(spark, output.path, LEDGER))
