@@ -24,10 +24,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, bounds_of, chain, changes, hash_slices, mix, octets, ranges, runs
+from tallyhouse.llm.arrays import GOLDEN, bounds_of, changes, hash_slices, mix, octets, ranges
 from tallyhouse.llm.documents import ids_and_texts, one_per_id, settle, text_bytes
 from tallyhouse.llm.exchange import BLOCKS, Bundles, Exchange, bundled, record_type, records_of, shard_count
 from tallyhouse.llm.induced_sort import sorted_suffixes
+from tallyhouse.llm.shared_keys import SharedKeys, any_shard
 from tallyhouse.llm.spill import Tape, Workspace
 from tallyhouse.llm.tasks import Batches, Texts, lists, map_batches, text_chunks
 from tallyhouse.sources.scratch import release
@@ -41,7 +42,6 @@ _MAX_WINDOWS = (1 << _COUNT_BITS) - 1
 _HASH_STEP = 1 << 15
 _NO_OWNER = np.iinfo(np.int64).max
 
-_SIGHTING = record_type(anchor="<u4", doc_id="<i8", place="<i8", weight="<u4", is_shared="?")
 _CUT = record_type(doc_id="<i8", place="<i8")
 _SEGMENTS, _CUTS = range(2)
 
@@ -61,15 +61,13 @@ def remove_repeats(
     spark, docs = docs.sparkSession, one_per_id(ids_and_texts(docs))
     total_bytes = text_bytes(docs)
 
-    # Tasks combine what they send, so their rows must come in the same order when they are run again.
-    by_anchor = Exchange(shard_count(spark, total_bytes, 128 * shard_segments))
-    sightings = map_batches(docs.sortWithinPartitions("doc_id"), partial(_send_sightings, min_bytes, by_anchor), BLOCKS)
-    pick = partial(_shared_segments, max(shard_segments, total_bytes // MAX_HOT_ANCHORS + 1))
-    marks = settle(by_anchor.gather(sightings, {0: _SIGHTING}, pick, "doc_id long, place long, hot_anchor long"))
-    hot = marks.where("hot_anchor IS NOT NULL").select("hot_anchor").toArrow()["hot_anchor"].to_numpy()
+    hot_weight = max(shard_segments, total_bytes // MAX_HOT_ANCHORS + 1)
+    search = SharedKeys(shard_count(spark, total_bytes, 128 * shard_segments), hot_weight)
+    marks = settle(search.find(docs, "text", partial(_anchored_segments, min_bytes)).withColumnRenamed("note", "place"))
+    hot = marks.select("hot_address").dropna().toArrow()["hot_address"].to_numpy()
 
     by_shard = Exchange(shard_count(spark, marks.count(), shard_segments))
-    sharder = _Sharder(min_bytes, by_anchor.shards, spark.sparkContext.broadcast(hot), by_shard, space)
+    sharder = _Sharder(min_bytes, search, spark.sparkContext.broadcast(hot), by_shard, space)
     marked = docs.join(_places_by_document(marks), "doc_id").sortWithinPartitions("doc_id")
     segments = map_batches(marked, sharder.send_segments, BLOCKS)
     types = {_SEGMENTS: sharder.segment_type, _CUTS: _CUT}
@@ -109,62 +107,20 @@ def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return anchors
 
 
-def _addresses(anchors: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An anchor's shard, and the 32 bits by which it is known there. Two that get confused only cost work."""
-    mixed = mix(anchors)
-    return (mixed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF)
-
-
-def _anywhere(records: np.ndarray, shards: int) -> np.ndarray:
-    return chain(records["doc_id"].astype(np.uint64), records["place"].astype(np.uint64)) % np.uint64(shards)
-
-
-def _send_sightings(min_bytes: int, exchange: Exchange, batches: Batches) -> Batches:
-    def sightings_of(chunk: pa.RecordBatch) -> np.ndarray:
-        data, bounds = Texts.of(chunk["text"])
-        anchors = _anchors(data, min_bytes)
-        last_starts = bounds[1:] - min_bytes
-        opens = np.append(changes(anchors), True)
-        opens[np.clip(np.append(bounds, last_starts + 1), 0, len(anchors))] = True
-        edges = np.flatnonzero(opens)
-        pieces = -(-np.diff(edges) // _MAX_WINDOWS)
-        starts = np.repeat(edges[:-1], pieces) + ranges(0, pieces) * _MAX_WINDOWS
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        places = (starts - bounds[rows]) << _COUNT_BITS | np.diff(starts, append=len(anchors))
-        shards, names = _addresses(anchors[starts], exchange.shards)
-        sightings = records_of(_SIGHTING, shards, anchor=names, doc_id=chunk["doc_id"].to_numpy()[rows], place=places)
-        return sightings.compress(starts <= last_starts[rows])
-
-    # If the task itself sees an anchor in two documents, one sighting tells the anchor's shard so, and the others
-    # can go anywhere. So no shard gets all the sightings of a frequent anchor.
-    for sightings in bundled(map(sightings_of, text_chunks(batches)), 1 << 20):
-        addresses = sightings["shard"].astype(np.uint64) << np.uint64(32) | sightings["anchor"]
-        order = np.argsort(addresses)
-        sightings, (starts, counts) = sightings.take(order), runs(addresses[order])
-        sightings["weight"][starts] = counts
-        sightings["is_shared"] = np.repeat(_in_two_documents(sightings, starts), counts)
-        spare = np.flatnonzero(sightings["is_shared"] & (sightings["weight"] == 0))
-        sightings["shard"][spare] = _anywhere(sightings.take(spare), exchange.shards)
-        yield exchange.scatter(sightings)
-
-
-def _in_two_documents(sightings: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    is_further = changes(sightings["doc_id"])
-    is_further[starts] = False
-    return np.logical_or.reduceat(is_further | sightings["is_shared"], starts)
-
-
-def _shared_segments(hot_weight: int, shard: int, bundles: Bundles) -> Batches:
-    """The segments whose anchor two documents hold. One segment of each hot anchor also names the anchor."""
-    sightings = np.concatenate([records for _, records in bundles])
-    sightings = sightings.take(np.argsort(sightings["anchor"]))
-    starts, counts = runs(sightings["anchor"])
-    is_plain = np.ones(len(sightings), bool)
-    is_plain[starts] = np.add.reduceat(sightings["weight"], starts, dtype=np.int64) < hot_weight
-    chosen = np.repeat(_in_two_documents(sightings, starts), counts)
-    shared = sightings.compress(chosen)
-    hot_anchors = pa.array(shared["anchor"].astype(np.int64) | shard << 32, mask=is_plain[chosen])
-    yield pa.record_batch([shared["doc_id"], shared["place"], hot_anchors], ["doc_id", "place", "hot_anchor"])
+def _anchored_segments(min_bytes: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, anchor and place of every segment of a chunk's texts."""
+    data, bounds = Texts.of(chunk["text"])
+    anchors = _anchors(data, min_bytes)
+    last_starts = bounds[1:] - min_bytes
+    opens = np.append(changes(anchors), True)
+    opens[np.clip(np.append(bounds, last_starts + 1), 0, len(anchors))] = True
+    edges = np.flatnonzero(opens)
+    pieces = -(-np.diff(edges) // _MAX_WINDOWS)
+    starts = np.repeat(edges[:-1], pieces) + ranges(0, pieces) * _MAX_WINDOWS
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    places = (starts - bounds[rows]) << _COUNT_BITS | np.diff(starts, append=len(anchors))
+    within_text = starts <= last_starts[rows]
+    return rows[within_text], anchors[starts[within_text]], places[within_text]
 
 
 @dataclass(frozen=True)
@@ -172,7 +128,7 @@ class _Sharder:
     """Sends the marked segments to their shards, and finds the repeats there."""
 
     min_bytes: int
-    anchor_shards: int
+    search: SharedKeys
     hot_anchors: Broadcast
     exchange: Exchange
     space: Workspace
@@ -191,7 +147,7 @@ class _Sharder:
             first_copy, owners = _distinct(segments)
             is_later = segments["doc_id"] > owners[first_copy]
             later = segments.compress(is_later)
-            shards = _anywhere(later, self.exchange.shards)
+            shards = any_shard(later["doc_id"], later["place"], self.exchange.shards)
             cuts = records_of(_CUT, shards, doc_id=later["doc_id"], place=later["place"])
             yield self.exchange.scatter(segments.compress(~is_later), _SEGMENTS)
             yield self.exchange.scatter(cuts, _CUTS)
@@ -201,8 +157,7 @@ class _Sharder:
         texts = Texts.of(chunk["text"])
         rows, starts, windows = _unpacked_places(chunk, texts)
         routes = _anchors(texts.data, self.min_bytes)[starts]
-        home, names = _addresses(routes, self.anchor_shards)
-        is_hot = np.isin((home << np.uint64(32) | names).view(np.int64), self.hot_anchors.value)
+        is_hot = np.isin(self.search.addresses(routes), self.hot_anchors.value)
 
         pieces = np.where(is_hot, windows, 1)
         rows, windows, routes, is_hot = (np.repeat(values, pieces) for values in (rows, windows, routes, is_hot))
@@ -212,7 +167,7 @@ class _Sharder:
         content = sliding_window_view(np.pad(texts.data, (0, self.width)), self.width)[starts]
         return records_of(
             self.segment_type,
-            _addresses(routes, self.exchange.shards)[0],
+            mix(routes) % np.uint64(self.exchange.shards),
             doc_id=chunk["doc_id"].to_numpy()[rows],
             place=(starts - texts.bounds[rows]) << _COUNT_BITS | windows,
             content=content * self._filled(windows),
