@@ -6,6 +6,8 @@ return the columns that they were given. What each does with null and repeated r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.llm import line_dedup, near_dedup, packing, quality, secret_scan
 from tallyhouse.llm.documents import read_documents, settle
 from tallyhouse.llm.queries import BYTE_RANKS, END_OF_DOCUMENT, WORD_TOKENIZER
 from tallyhouse.llm.vocabularies import vocabulary_file
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import release
 
 
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, settle(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to padded training sequences.")
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills a sequence up (default: 0)")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.input)
+    packing.assemble_sequences(pieces, pad_id=arguments.pad_id).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
