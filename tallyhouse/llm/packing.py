@@ -41,8 +41,8 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text gives one piece of the end id alone. Rows without
     an id are left out, and of rows that share one the greatest text is used.
 
-    `tokenizer_path` is a file of the `tokenizers` library. It must drop white space, since words are tokenized
-    one by one and remembered.
+    `tokenizer_path` is a file of the `tokenizers` library. It must drop white space and part letters from
+    punctuation, since words are tokenized one by one and remembered. Invalid UTF-8 is read as replacement characters.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_wordwise(Tokenizer.from_str(definition))
@@ -52,20 +52,29 @@ def cut_into_pieces(
         cache = kept_in_worker(run, lambda: _word_cache(Tokenizer.from_str(shared.value)))
         for chunk in text_chunks(batches):
             texts = Texts.of(chunk["text"])
-            starts, ends, text_bounds = texts.words()
+            starts, ends = _words_and_stops(texts)
             ids, word_bounds = cache.tokenize(texts.data, starts, ends)
-            bounds = word_bounds[text_bounds]
+            bounds = word_bounds[np.searchsorted(starts, texts.bounds)]
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, sequence_length)
 
-    return map_batches(one_per_id(ids_and_texts(docs)).withColumn("text", F.make_valid_utf8("text")), cut, _PIECES)
+    return map_batches(one_per_id(ids_and_texts(docs)), cut, _PIECES)
+
+
+def _words_and_stops(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words, with a comma or full stop after a last letter apart: one spelling, not three."""
+    starts, ends, _ = texts.words()
+    last, before = texts.data.take(ends - 1), texts.data.take(ends - 2)
+    is_stop = (last == ord(",")) | (last == ord("."))
+    parted = np.flatnonzero(is_stop & (before - np.uint8(ord("a")) < 26) & (ends - starts > 1))
+    return np.insert(starts, parted + 1, ends[parted] - 1), np.insert(ends, parted, ends[parted] - 1)
 
 
 def _require_wordwise(tokenizer: Tokenizer) -> None:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if ids("one  two,\nthree") != ids("one") + ids("two,") + ids("three"):
-        raise ValueError("packing needs a tokenizer that drops white space and keeps its tokens within words")
+    if ids("one  two,\nthree.") != [token for part in ("one", "two", ",", "three", ".") for token in ids(part)]:
+        raise ValueError("packing needs a tokenizer that drops white space and parts letters from punctuation")
 
 
 def _word_cache(tokenizer: Tokenizer) -> TokenCache:
@@ -73,7 +82,7 @@ def _word_cache(tokenizer: Tokenizer) -> TokenCache:
     tokenizer.no_padding()
 
     def tokenize(slices: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = slices.to_arrow().cast(pa.string()).to_pylist()
+        words = [word.decode(errors="replace") for word in slices.to_arrow().to_pylist()]
         ids, counts = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]

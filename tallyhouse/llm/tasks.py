@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -22,6 +24,9 @@ from tallyhouse.sources.scratch import shared_folder
 
 CHUNK_BYTES = 1 << 19
 
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of mallopt(3).
+_MALLOC_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
+
 Batches = Iterable[pa.RecordBatch]
 Built = TypeVar("Built")
 
@@ -81,7 +86,24 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function of this package, which need not be installed on the executors."""
     supply_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def in_worker(batches: Batches) -> Batches:
+        reuse_freed_memory()
+        return function(batches)
+
+    in_worker.__name__ = getattr(function, "func", function).__name__
+    return rows.mapInArrow(in_worker, schema)
+
+
+def reuse_freed_memory() -> None:
+    """Have the C library keep freed arrays for the next ones, where it can be told to.
+
+    By default every large temporary array is fresh memory from the kernel, whose page faults can cost as much as
+    the arithmetic, above all in a virtual machine.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, value in _MALLOC_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
 
 
 def supply_package(spark: SparkSession) -> None:
