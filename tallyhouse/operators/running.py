@@ -40,22 +40,22 @@ def running_totals(
     """
     sliced, cut_count = _with_slices(rows, group, order)
     # As a struct, the group also matches where its columns are null.
-    group_key = F.struct(*group, F.isnull("_slice")).alias("_group")
+    group_key = F.struct(*group, F.isnull("_slice")).alias("_owner")
 
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("_owner").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where("_is_cut")
         .groupBy(group_key, "_slice")
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select("_group", "_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in totals))
+        .select("_owner", "_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in totals))
     )
 
     within = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = sliced.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
     # `carried` has at most two rows per cut.
     return (
-        summed.withColumn("_group", group_key)
-        .join(F.broadcast(carried) if cut_count <= MAX_CUTS else carried, ["_group", "_slice"], "left")
+        summed.withColumn("_owner", group_key)
+        .join(F.broadcast(carried) if cut_count <= MAX_CUTS else carried, ["_owner", "_slice"], "left")
         .select(*rows.columns, *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in totals))
     )
 

@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
+from tallyhouse.functions.logic import labels_where
 from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.running import with_serial
 from tallyhouse.plans.bank.books import Bank
 from tallyhouse.plans.bank.reports import SUSPICIOUS_KZT
-from tallyhouse.plans.bank.tables import BASE_CURRENCY
+from tallyhouse.plans.bank.tables import BASE_CURRENCY, TRANSACTION_REVIEWS
 from tallyhouse.schema import TOTAL
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import read_table
 
 ACCOUNT_PROFILES = "account_profiles"
 
@@ -37,6 +39,8 @@ PRIOR_WEIGHT = 5.0
 MIN_VARIANCE = 0.1
 # Added for a customer who is blocked or frozen: about the surprise of a one-in-seven event.
 RESTRICTED_SURPRISE = 2.0
+# The shares of the ledger, from the top of the ranking, whose yield is measured.
+REVIEWED_PERCENTS = (1, 5, 20)
 
 _SIZES = ("size", "size_squared")
 
@@ -102,6 +106,32 @@ def transaction_anomaly_model(spark: SparkSession, input_dir: str, output_dir: s
     return ranked.select("review_rank", *scored.columns)
 
 
+@job
+def anomaly_review_yield(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure the anomaly ranking against the analysts' verdicts, beside the fixed threshold.
+
+    Each `selection` of transactions has its size, how many of them were decided by a review, and how many of those
+    were confirmed: as a count, as a share of the decided ones, and as a share of all confirmed transactions. A
+    transaction's last review that confirms or clears it counts, in any case. The model never sees a verdict.
+    """
+    reviews = read_table(spark, input_dir, TRANSACTION_REVIEWS).where("lower(verdict) IN ('confirmed', 'cleared')")
+    verdicts = reviews.groupBy("transaction_id").agg(F.expr("max_by(lower(verdict) = 'confirmed', review_id) AS hit"))
+    transactions = Bank(spark, input_dir).ledger.count()
+    selections = {"all": F.lit(True), "above_threshold": F.col("above_threshold")} | {
+        f"top_{percent}_percent": F.col("review_rank") * 100 <= percent * transactions for percent in REVIEWED_PERCENTS
+    }
+    counted = materialize(
+        lookup(transaction_anomaly_model(spark, input_dir), verdicts, "transaction_id")
+        .select("hit", F.explode(labels_where(selections.items())).alias("selection"))
+        .groupBy("selection")
+        .agg(F.count("*").alias("selected"), F.count("hit").alias("decided"), F.count_if("hit").alias("confirmed"))
+    )
+    all_confirmed = counted.agg(F.max("confirmed")).scalar()
+    return counted.withColumns(
+        {"precision": F.try_divide("confirmed", "decided"), "recall": F.try_divide("confirmed", all_confirmed)}
+    )
+
+
 def _surprises(overall: Row) -> tuple[Column, dict[str, Column]]:
     """The account's usual log amount, and each reason's share of the score. `overall` has the bank's means."""
 

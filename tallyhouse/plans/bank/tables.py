@@ -117,3 +117,16 @@ PAYROLL_BATCHES = Table(
 # The queues of the following day. They count on from the first day's, and may deliver some of its calls again.
 NEXT_DAY_REQUESTS = Table("next_day_requests", TRANSFER_REQUESTS.fields)
 NEXT_DAY_BATCHES = Table("next_day_batches", PAYROLL_BATCHES.fields)
+
+# An analyst's opinion of a stored transaction: `confirmed` as suspicious, `cleared`, or still `open`.
+TRANSACTION_REVIEWS = Table(
+    "transaction_reviews",
+    [
+        Field("review_id", BIGINT),
+        Field("transaction_id", BIGINT, required=True),
+        Field("reviewed_at", TIMESTAMP),
+        Field("analyst", TEXT),
+        Field("verdict", TEXT),
+    ],
+    primary_key=["review_id"],
+)

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from tallyhouse.plans.bank import estimates
-from tallyhouse.plans.bank.anomalies import ACCOUNT_PROFILES, transaction_anomaly_model
+from tallyhouse.plans.bank.anomalies import ACCOUNT_PROFILES, anomaly_review_yield, transaction_anomaly_model
 from tallyhouse.plans.bank.failure_model import transaction_failure_model
 from tallyhouse.plans.bank.segments import ACTIVITY, account_segments
-from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, LEDGER
+from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, LEDGER, TRANSACTION_REVIEWS
 from tests.support import bag, by_key, run_sql, tuples
 
 
@@ -197,3 +197,16 @@ def test_a_large_transaction_without_a_booked_value_ranks_first(spark, inputs):
     ]
     assert len(ranked) == 60
     assert all(row.score is not None for row in ranked)
+
+
+def test_the_last_decided_review_of_a_transaction_measures_the_ranking(spark, inputs):
+    inputs.add(CUSTOMERS)
+    inputs.add(ACCOUNTS)
+    ledger = [(0, 1, 900_000), *((number, 1, 1_000 + number) for number in range(1, 100))]
+    inputs.add_values(LEDGER, "transaction_id from_account_id amount_kzt", *ledger)
+    reviews = [(0, "cleared"), (0, "Confirmed"), (0, "open"), (1, "confirmed"), (2, "cleared"), (500, "confirmed")]
+    numbered = ((review_id, *review) for review_id, review in enumerate(reviews))
+    inputs.add_values(TRANSACTION_REVIEWS, "review_id transaction_id verdict", *numbered)
+    measured = {row.selection: row[1:] for row in anomaly_review_yield(spark, inputs.path).collect()}
+    assert measured["all"] == (100, 3, 2, 2 / 3, 1.0)
+    assert measured["top_1_percent"] == (1, 1, 1, 1.0, 0.5)
