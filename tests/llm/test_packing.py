@@ -73,8 +73,9 @@ def test_nearly_the_fewest_sequences_whatever_the_partitioning_and_with_one_hot_
     packed = pack_pieces(pieces).collect()
     fills = sequence_fills(packed)
     assert max(fills) <= 2048
-    # No sequence can hold pieces with more than two whole thirds of its length between them.
-    assert len(fills) <= 1.005 * sum(3 * piece.length // 2049 for piece in packed) / 2
+    # No sequence can hold pieces with more than two whole thirds of its length between them, as they are planned.
+    planned = (-(-piece.length // 8) * 8 for piece in packed)
+    assert len(fills) <= 1.002 * sum(3 * length // 2049 for length in planned) / 2
     assert bag(pack_pieces(pieces.repartition(5))) == bag(packed)
 
 
