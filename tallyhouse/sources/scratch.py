@@ -80,6 +80,12 @@ def _stored(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def read_together(*tables: DataFrame) -> DataFrame:
+    """The union of tables that `materialize` returned with one schema, as a single scan."""
+    paths = (f"{_table_folders[table].path}/rows" for table in tables)
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
