@@ -62,12 +62,12 @@ def octets(data: np.ndarray) -> np.ndarray:
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each `data[start:end]`."""
     loaded, lengths = octets(data), ends - starts
-    hashes = chain(mix(loaded[starts] & _LOW_BYTES[np.minimum(lengths, 8)]), lengths.astype(np.uint64))
+    hashes = mix(loaded[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64) * GOLDEN
 
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) >> 3
     offsets = ranges(1, counts) << 3
     places = np.repeat(starts[longer], counts) + offsets
-    parts = loaded[places] & _LOW_BYTES[np.minimum(np.repeat(ends[longer], counts) - places, 8)]
+    parts = loaded[places] & _LOW_BYTES.take(np.repeat(ends[longer], counts) - places, mode="clip")
     hashes[longer] += np.add.reduceat(chain(mix(parts), ~offsets.astype(np.uint64)), bounds_of(counts)[:-1])
     return hashes

@@ -6,7 +6,7 @@ get them and hands Spark one row for each shard; Spark's own shuffle moves those
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -39,6 +39,14 @@ def records_of(kind: np.dtype, shard: np.ndarray, **fields: np.ndarray | int) ->
     return records
 
 
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The arrays as one, in row order. Records are copied as plain bytes, which is much faster than field by field."""
+    whole = np.empty((sum(map(len, parts)), *parts[0].shape[1:]), parts[0].dtype)
+    plain = np.dtype((np.void, whole.itemsize)) if whole.dtype.names else whole.dtype
+    np.concatenate([part.view(plain) for part in parts], out=whole.view(plain))
+    return whole
+
+
 def bundled(parts: Iterable[np.ndarray], size: int = BUNDLE_RECORDS) -> Iterator[np.ndarray]:
     """Join consecutive arrays, each whole, until they have `size` rows."""
     waiting, rows = [], 0
@@ -46,10 +54,15 @@ def bundled(parts: Iterable[np.ndarray], size: int = BUNDLE_RECORDS) -> Iterator
         waiting.append(part)
         rows += len(part)
         if rows >= size:
-            bundle, waiting, rows = np.concatenate(waiting), [], 0
+            bundle, waiting, rows = joined(waiting), [], 0
             yield bundle
     if rows:
-        yield np.concatenate(waiting)
+        yield joined(waiting)
+
+
+def by_kind(bundles: Bundles) -> Iterator[tuple[int, Iterable[np.ndarray]]]:
+    for kind, own in groupby(bundles, lambda bundle: bundle[0]):
+        yield kind, (records for _, records in own)
 
 
 def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:
@@ -100,7 +113,7 @@ class Exchange:
         starts, counts = runs(groups[order])
         # The n-th bytes of all records, side by side, compress far better than whole records.
         planes = [
-            pa.compress(matrix.take(order[start : start + count], axis=0).T.tobytes(), "zstd", asbytes=True)
+            pa.compress(matrix.take(order[start : start + count], axis=0).T.ravel(), "zstd", asbytes=True)
             for start, count in zip(starts.tolist(), counts.tolist(), strict=True)
         ]
         addresses = groups[order[starts]] * span + sender % span
@@ -132,5 +145,5 @@ def _matrices(rows: Iterable[tuple]) -> Bundles:
             np.frombuffer(pa.decompress(planes.as_buffer(), count * width, "zstd"), np.uint8).reshape(width, count)
             for _, _, count, width, planes in own
         )
-        for bundle in bundled(np.ascontiguousarray(part.T) for part in parts):
+        for bundle in bundled(part.T for part in parts):
             yield kind, bundle

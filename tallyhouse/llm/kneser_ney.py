@@ -7,10 +7,9 @@ and carries sums that the senders have already formed, so no frequent word or ph
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ngrams
-from tallyhouse.llm.arrays import changes
+from tallyhouse.llm.arrays import bounds_of, changes
 from tallyhouse.llm.documents import ids_and_texts, settle, text_bytes
-from tallyhouse.llm.exchange import BLOCKS, Bundles, Exchange, bundled, record_type, records_of, shard_count
+from tallyhouse.llm.exchange import (
+    BLOCKS,
+    Bundles,
+    Exchange,
+    bundled,
+    by_kind,
+    joined,
+    record_type,
+    records_of,
+    shard_count,
+)
 from tallyhouse.llm.hash_arrays import TableFolder
 from tallyhouse.llm.ngrams import END, START, Layout, Model, gram_keys, gram_type, history_keys
 from tallyhouse.llm.tasks import Batches, Texts, map_batches, text_chunks
@@ -106,10 +115,10 @@ class _Counter:
             yield self._word_blocks(*np.unique(stream, return_counts=True), ngrams.OCCURRENCES)
 
     def store_words(self, shard: int, bundles: Bundles) -> Batches:
-        for kind, parts in _by_kind(bundles):
+        for kind, parts in by_kind(bundles):
             if kind == _WORDS:
-                words = _summed_up(parts, history_keys, 2)
-                size = self.folder.write(shard, words["word"], words["counts"])
+                words, keys = _summed_up(parts, history_keys, 2)
+                size = self.folder.write(shard, keys, words["counts"])
                 tokens = words["counts"][:, ngrams.OCCURRENCES].sum()
                 parts = [_census(shard, 1, size, words["counts"][:, ngrams.PREDECESSORS], tokens)]
             for census in parts:
@@ -130,47 +139,48 @@ class _Counter:
             return grams
 
         for grams in bundled(map(grams_of, text_chunks(batches))):
-            yield self._blocks(grams, gram_keys, order, _GRAMS)
+            yield self._gram_blocks(grams, order)
 
     def _store_order(self, number: int, order: int, shard: int, bundles: Bundles) -> Batches:
         """Store a shard of the n-grams of one order, and of the histories of the order above."""
         offset = number * self.layout.pass_shards + shard
-        for kind, parts in _by_kind(bundles):
+        for kind, parts in by_kind(bundles):
             if kind == _GRAMS:
-                grams = _summed_up(parts, gram_keys, order)
+                grams, keys = _summed_up(parts, gram_keys, order)
                 if order > 2:
-                    yield self._blocks(_suffixes(grams, order), gram_keys, order - 1, _GRAMS)
-                    grams = grams.compress(~_overhangs(grams, order))
-                size = self._write(self.layout.first_gram_table(order) + offset, gram_keys(grams, order), grams)
+                    yield self._gram_blocks(_suffixes(grams, order), order - 1)
+                    whole = np.flatnonzero(~_overhangs(grams, order))
+                    grams, keys = grams.take(whole), keys[whole]
+                size = self._write(self.layout.first_gram_table(order) + offset, keys, grams)
                 parts = [_census(shard, order, size, grams["counts"][:, 0])]
                 yield self._history_blocks(grams, order)
             elif kind == _HISTORIES:
-                histories = _summed_up(parts, history_keys, order + 1)
-                table = self.layout.first_history_table(order + 1) + offset
-                parts = [_census(shard, order, self._write(table, history_keys(histories, order + 1), histories))]
+                histories, keys = _summed_up(parts, history_keys, order + 1)
+                size = self._write(self.layout.first_history_table(order + 1) + offset, keys, histories)
+                parts = [_census(shard, order, size)]
                 if order == 2:
                     yield self._word_blocks(*np.unique(histories["word"], return_counts=True), ngrams.PREDECESSORS)
             for census in parts:
                 yield self._exchange(order - 1).scatter(census, _CENSUS)
 
     def _write(self, table: int, keys: np.ndarray, records: np.ndarray) -> int:
-        counted = records["counts"][:, 0] > 0
-        return self.folder.write(table, keys[counted], records["counts"][counted])
+        counted = np.flatnonzero(records["counts"][:, 0])
+        return self.folder.write(table, keys[counted], records["counts"].take(counted, axis=0))
 
-    def _blocks(self, records: np.ndarray, keys_of: _Keys, order: int, kind: int) -> pa.RecordBatch:
-        summed = _summed(records, keys_of(records, order))
-        summed["shard"] = self.layout.shard_in_pass(keys_of(summed, order))
-        return self._exchange(order).scatter(summed, kind)
+    def _gram_blocks(self, grams: np.ndarray, order: int) -> pa.RecordBatch:
+        summed, keys = _summed(grams, gram_keys(grams, order))
+        summed["shard"] = self.layout.shard_in_pass(keys)
+        return self._exchange(order).scatter(summed, _GRAMS)
 
     def _history_blocks(self, grams: np.ndarray, order: int) -> pa.RecordBatch:
-        counts = grams["counts"][:, 0]
-        shares = np.column_stack([counts, counts == 1, counts == 2, counts > 2])
-        kind = gram_type(order, ngrams.HISTORY_WIDTH)
-        histories = records_of(kind, grams["shard"], word=grams["word"], older=grams["older"], counts=shares)
-        if order > 2:
-            return self._blocks(histories, history_keys, order, _HISTORIES)
-        words = _summed(histories, histories["word"])
-        return self._word_blocks(words["word"], words["counts"], ngrams.AS_HISTORY)
+        ordered, starts, keys = _grouped(grams, history_keys(grams, order))
+        counts, firsts = grams["counts"][:, 0].take(ordered), grams.take(ordered[starts])
+        sums = np.column_stack([_sums(share, starts) for share in (counts, counts == 1, counts == 2, counts > 2)])
+        if order == 2:
+            return self._word_blocks(keys, sums, ngrams.AS_HISTORY)
+        kind, shards = gram_type(order, ngrams.HISTORY_WIDTH), self.layout.shard_in_pass(keys)
+        histories = records_of(kind, shards, word=firsts["word"], older=firsts["older"], counts=sums)
+        return self._exchange(order).scatter(histories, _HISTORIES)
 
     def _word_blocks(self, words: np.ndarray, counts: np.ndarray, columns: int | slice) -> pa.RecordBatch:
         records = records_of(_WORD, self.layout.shard_of(words, words), word=words)
@@ -190,29 +200,38 @@ def _suffixes(grams: np.ndarray, order: int) -> np.ndarray:
     return records_of(gram_type(order - 1), grams["shard"], **words, counts=counts)
 
 
-def _summed(records: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """One record for each key, with the sum of its counts. Records of one word end up close, which compresses."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(changes(keys[order]))
-    sums = np.add.reduceat(records["counts"][order], starts)
-    by_word = np.argsort((records["word"][order[starts]] >> np.uint64(16)).astype(np.uint16), kind="stable")
-    summed = records.take(order[starts[by_word]])
-    summed["counts"] = sums[by_word]
-    return summed
+def _grouped(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that has equal keys side by side, where each key starts in it, and the keys.
 
+    It also brings the records of one word close to each other, which makes them compress.
+    """
+    order = np.argsort(records["word"] << np.uint64(48) | keys >> np.uint64(16))
+    keys = keys.take(order)
+    starts = np.flatnonzero(changes(keys))
+    return order, starts, keys.take(starts)
 
-def _summed_up(parts: Iterable[np.ndarray], keys_of: _Keys, order: int) -> np.ndarray:
-    """Sum records as they arrive, so that memory follows the number of different keys."""
-    held: list[np.ndarray] = []
-    for part in bundled(parts, 1 << 20):
-        records = np.concatenate([*held, part]) if held else part
-        held = [_summed(records, keys_of(records, order))]
-    return held[0]
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    running = bounds_of(values)
+    return np.diff(running.take(starts), append=running[-1])
 
 
-def _by_kind(bundles: Bundles) -> Iterator[tuple[int, Iterable[np.ndarray]]]:
-    for kind, own in groupby(bundles, lambda bundle: bundle[0]):
-        yield kind, (records for _, records in own)
+def _summed(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each key, with the sum of its counts, and those keys."""
+    order, starts, keys = _grouped(records, keys)
+    summed = records.take(order.take(starts))
+    for column, counts in enumerate(records["counts"].T):
+        summed["counts"][:, column] = _sums(counts.take(order), starts)
+    return summed, keys
+
+
+def _summed_up(parts: Iterable[np.ndarray], keys_of: _Keys, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum records as they arrive, so that memory follows the number of different keys."""
+    held = None
+    for part in bundled(parts, 1 << 21):
+        records = part if held is None else joined([held[0], part])
+        held = _summed(records, keys_of(records, order))
+    return held
 
 
 def _census(shard: int, order: int, size: int, counts: np.ndarray | None = None, tokens: int = 0) -> np.ndarray:

@@ -63,10 +63,10 @@ def _lookups(stream: np.ndarray, layout: Layout) -> Iterator[_Lookup]:
     def lookup(first_table: int, words: np.ndarray, keys: np.ndarray, width: int) -> _Lookup:
         shards, bits = layout.shard_of(words, keys), np.uint64(layout.shards.bit_length())
         order = np.argsort(shards.view(np.uint64) << (np.uint64(64) - bits) | keys >> bits)
-        is_new = changes(keys[order])
-        needed = np.empty(len(keys), np.int64)
+        is_new = changes(keys.take(order))
+        needed, firsts = np.empty(len(keys), np.int64), order.compress(is_new)
         needed[order] = np.cumsum(is_new) - 1
-        return _Lookup(first_table + shards[order[is_new]], keys[order[is_new]], needed, width)
+        return _Lookup(first_table + shards.take(firsts), keys.take(firsts), needed, width)
 
     yield lookup(0, stream, stream, ngrams.WORD_WIDTH)
     grams = ngrams.grams_at(stream, np.flatnonzero(stream[1:] != START), layout.order)
@@ -93,18 +93,18 @@ def _scores(
     def interpolated(order: int, counts: np.ndarray, history: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         discounts = np.array([0, *model.discounts[order - 1]])
         total = history[..., 0]
-        mass = counts - discounts[np.minimum(counts, 3)] + np.einsum("...i,i", history, discounts) * lower
+        mass = counts - discounts.take(counts, mode="clip") + np.einsum("...i,i", history, discounts) * lower
         return np.where(total > 0, mass / np.maximum(total, 1), lower)
 
     answers = _answers(_lookups(stream, model.layout), open_table)
     places = np.flatnonzero(stream != START)
     words = next(answers)
-    chances = interpolated(1, words[places, ngrams.PREDECESSORS], np.array(model.root), 1 / (model.vocabulary + 1))
+    seen, predecessors = (words[:, column].take(places) for column in (ngrams.OCCURRENCES, ngrams.PREDECESSORS))
+    chances = interpolated(1, predecessors, np.array(model.root), 1 / (model.vocabulary + 1))
     for order in range(2, model.layout.order + 1):
-        history = next(answers) if order > 2 else words[places - 1, ngrams.AS_HISTORY]
+        history = next(answers) if order > 2 else words.take(places - 1, axis=0)[:, ngrams.AS_HISTORY]
         chances = interpolated(order, next(answers)[:, 0], history, chances)
 
-    seen = words[places, ngrams.OCCURRENCES]
     plain_chances = (seen + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
     lengths = np.diff(np.flatnonzero(stream[places] == END), prepend=-1)
     by_token = ((seen > 0).astype(np.int64), np.log10(plain_chances), np.log10(chances))
