@@ -5,7 +5,8 @@
    rarer ones, so a document stays out of the lists of its commonest values, which is where boilerplate ends up.
 3. Every member of a list is tried against the list's most central member. That joins a large group of copies with a
    number of comparisons in proportion to its size.
-4. In lists whose members still lie in several groups, all pairs from different groups are tried, tile by tile.
+4. A document can be linked to a further group only by the shingles that other groups hold too. Those that have enough
+   of them are tried against the members of other groups around the same centre, tile by tile.
 
 To try a pair is to estimate its similarity from the union of its sketches and, if that leaves a chance, to compute
 it on the whole sets. No list is cut short, and no false link is ever made.
@@ -14,25 +15,28 @@ it on the whole sets. No list is cut short, and no false link is ever made.
 from __future__ import annotations
 
 import hashlib
-from functools import partial
+from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.documents import ids_and_texts, one_per_id, settle
-from tallyhouse.llm.sketches import Likeness, padded, share_a_value
-from tallyhouse.llm.tasks import Batches, Texts, lists, map_batches, text_chunks
+from tallyhouse.llm.exchange import BUNDLE_RECORDS, shard_count
+from tallyhouse.llm.shared_keys import SharedKeys
+from tallyhouse.llm.sketches import Likeness, padded, share_a_value, unpacked
+from tallyhouse.llm.tasks import Batches, Texts, map_batches, text_chunks
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import spread_lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.sources.scratch import release
 
 TILE_ROWS = 512
 
 _PAIRS = "source long, target long"
 _PAIRS_AT_ONCE = 4096
+_SHINGLES_PER_ROW = 2_000
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -53,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _components(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
-    schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, sketch binary"
     sketched = settle(map_batches(docs, partial(_sketch, likeness), schema))
     firsts = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = spread_lookup(sketched.drop("sketch"), firsts, "digest")
@@ -61,17 +65,16 @@ def _components(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFram
     distinct = settle(sketched.drop("digest").join(members.where("doc_id = node"), "doc_id", "left_semi"))
     release(sketched)
 
-    postings = settle(_postings(distinct, likeness))
-    heads = settle(_list_heads(postings))
-    listed = spread_lookup(postings, heads, "value", "inner")
-    to_centres = settle(listed.selectExpr("doc_id AS source", "centre AS target").distinct())
-    involved = distinct.join(to_centres.selectExpr("source AS doc_id"), "doc_id", "left_semi")
-    involved = settle(involved.join(docs, "doc_id"))
+    postings = _postings(distinct, likeness)
+    circles = settle(_circles(postings))
+    involved = settle(distinct.join(circles, "doc_id", "left_semi").join(docs, "doc_id"))
+    release(distinct, postings)
 
-    links = _links(to_centres, involved, likeness)
-    outside = settle(_pairs_between_groups(listed, connected_components(links), involved, likeness, tile_rows))
-    groups = connected_components(links.union(_links(outside, involved, likeness)))
-    release(distinct, postings, heads, to_centres, involved, outside)
+    links = _links_to_centres(circles, involved, likeness)
+    open_docs = _open_documents(involved, connected_components(links), likeness)
+    further_links = _links_between_groups(settle(circles.join(open_docs, "doc_id")), involved, likeness, tile_rows)
+    groups = connected_components(links.union(further_links))
+    release(circles, involved)
 
     component = F.coalesce("component", "node")
     return spread_lookup(members, groups, "node").select(
@@ -84,8 +87,7 @@ def _sketch(likeness: Likeness, batches: Batches) -> Batches:
         sets = likeness.shingle_sets(Texts.of(chunk["text"]))
         sizes = np.array(list(map(len, sets)))
         digests = pa.array([hashlib.blake2b(values, digest_size=16).digest() for values in sets])
-        smallest = np.concatenate([values[: likeness.sketch_size] for values in sets])
-        sketches = lists(smallest, bounds_of(np.minimum(sizes, likeness.sketch_size)))
+        sketches = pa.array([values[: likeness.sketch_size].tobytes() for values in sets], pa.binary())
         yield pa.record_batch([chunk["doc_id"], sizes, digests, sketches], ["doc_id", "n_shingles", "digest", "sketch"])
 
 
@@ -95,31 +97,38 @@ def _postings(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     All sketches are ordered alike, by a value's `holders`. The rarest value that two near duplicates share is
     followed, in both sketches, by all the others that they share. `common` is the share of the sketch from it on.
     """
-    entries = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+
+    def values_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values, sizes = unpacked(chunk["sketch"])
+        return np.repeat(np.arange(len(chunk)), sizes), values.view(np.uint64), values
+
+    search = SharedKeys(shard_count(sketches.sparkSession, sketches.count() * likeness.sketch_size, BUNDLE_RECORDS))
+    entries = settle(search.find(sketches, "sketch", values_of).selectExpr("doc_id", "note AS value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("value"))
-    return (
+    postings = settle(
         spread_lookup(entries, shared, "value", "inner")
         .withColumn("place", F.row_number().over(commonest_first))
+        .join(sketches.drop("sketch"), "doc_id")
         .where(F.col("place") >= likeness.least_overlap(F.col("n_shingles")))
-        .selectExpr("value", "holders", "doc_id", f"place / least(n_shingles, {likeness.sketch_size}) AS common")
+        .selectExpr("value", "doc_id", f"place / least(n_shingles, {likeness.sketch_size}) AS common")
     )
+    release(entries)
+    return postings
 
 
-def _list_heads(postings: DataFrame) -> DataFrame:
-    """The `value` and `centre` of each list of two or more. Of lists with the same members, the rarest is enough."""
-    heads = postings.groupBy("value", "holders").agg(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("signature"),
-        F.min(F.struct(-F.col("common"), "doc_id"))["doc_id"].alias("centre"),
-        F.min("doc_id").alias("first"),
-    )
-    rarest = F.min(F.struct("holders", "value", "centre")).alias("head")
-    return heads.where("members > 1").groupBy("first", "signature").agg(rarest).select("head.value", "head.centre")
+def _circles(postings: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `centre` of every list that it shares: the member with the fewest rarer values.
+
+    Lists with one centre become one circle, so a group of copies isn't handled again for each value that it shares.
+    """
+    centre = F.min(F.struct(-F.col("common"), "doc_id"))["doc_id"].alias("centre")
+    centres = postings.groupBy("value").agg(F.count("*").alias("members"), centre).where("members > 1")
+    return spread_lookup(postings, centres, "value", "inner").select("doc_id", "centre").distinct()
 
 
-def _links(pairs: DataFrame, involved: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those of the pairs that pass first the estimate and then the exact test."""
+def _links_to_centres(circles: DataFrame, involved: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of a member and its centre that pass first the estimate and then the exact test."""
 
     def beside(rows: DataFrame, *columns: str) -> DataFrame:
         for end in ("source", "target"):
@@ -138,62 +147,95 @@ def _links(pairs: DataFrame, involved: DataFrame, likeness: Likeness) -> DataFra
             sets = (likeness.shingle_sets(Texts.of(chunk[column])) for column in ("source_text", "target_text"))
             yield chunk.select(["source", "target"]).filter(list(map(likeness.are_alike, *sets)))
 
-    likely = map_batches(beside(pairs.where("source <> target"), "n_shingles", "sketch"), estimate, _PAIRS)
+    pairs = circles.toDF("source", "target").where("source <> target")
+    likely = map_batches(beside(pairs, "n_shingles", "sketch"), estimate, _PAIRS)
     return settle(map_batches(beside(likely, "text"), verify, _PAIRS))
 
 
-def _pairs_between_groups(
-    listed: DataFrame, groups: DataFrame, involved: DataFrame, likeness: Likeness, tile_rows: int
-) -> DataFrame:
-    """The pairs that share a list, aren't connected yet and pass the estimate.
+def _open_documents(involved: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
+    """The documents, with their `group`, whose `n_foreign` shingles that other groups hold too could make a link.
+
+    This rules out a shared passage with some text of its own exactly, where sketches would leave many close calls.
+    """
+
+    def shingles_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sets = likeness.shingle_sets(Texts.of(chunk["text"]))
+        rows = np.repeat(np.arange(len(chunk)), list(map(len, sets)))
+        return rows, np.concatenate(sets).view(np.uint64), chunk["member"].to_numpy()[rows]
+
+    grouped = lookup(involved, groups.toDF("doc_id", "group"), "doc_id")
+    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+    shingles = involved.agg(F.sum("n_shingles")).first()[0] or 0
+    search = SharedKeys(shard_count(involved.sparkSession, shingles, BUNDLE_RECORDS))
+    found = search.find(grouped.selectExpr("group AS doc_id", "doc_id AS member", "text"), "text", shingles_of)
+    foreign = found.groupBy(F.col("note").alias("doc_id")).agg(F.count("*").alias("n_foreign"))
+    counted = grouped.select("doc_id", "group", "n_shingles").join(foreign, "doc_id")
+    return counted.where(likeness.is_enough(F.col("n_foreign"), F.col("n_shingles"), F.col("n_foreign")))
+
+
+def _links_between_groups(members: DataFrame, involved: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
+    """Links that join all groups which have near duplicates among the `members` of one circle.
 
-    A list's members are cut into bands: first the strays, which aren't connected to its centre, and then the rest.
-    A tile is a band of strays with itself or a later band, so the rest, however many, never meet each other.
+    A circle is cut into bands: first the strays, and then its largest group. A tile is a band of strays with itself
+    or a later band, so the members of that group, however many, never meet each other. Long texts take up more room.
     """
-    grouped = spread_lookup(listed, groups.toDF("doc_id", "group"), "doc_id")
-    grouped = settle(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("size"), F.expr("any(doc_id = centre) AS is_main"))
+    sizes = members.groupBy("centre", "group").agg(F.expr(f"sum(1 + n_shingles DIV {_SHINGLES_PER_ROW}) AS size"))
     mixed = (
-        sizes.groupBy("value")
+        sizes.groupBy("centre")
         .agg(
-            F.expr("max(IF(is_main, group, NULL)) AS main_group"),
-            F.expr(f"ceil(sum(IF(is_main, size, 0)) / {tile_rows}) AS main_bands"),
-            F.expr(f"ceil(sum(IF(is_main, 0, size)) / {tile_rows}) AS stray_bands"),
+            F.expr("max(struct(size, group)).group AS main_group"),
+            F.expr(f"ceil(max(size) / {tile_rows}) AS main_bands"),
+            F.expr(f"ceil((sum(size) - max(size)) / {tile_rows}) AS stray_bands"),
         )
         .where("stray_bands > 0")
     )
-    rarer = Window.partitionBy("doc_id").orderBy("holders", "value").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_id").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
     spread = "pmod(xxhash64(doc_id), IF(group = main_group, main_bands, stray_bands))"
     band = f"IF(group = main_group, stray_bands, 0) + {spread}"
     partners = "sequence(0L, stray_bands + IF(group = main_group, 0, main_bands) - 1)"
     tiled = (
-        spread_lookup(grouped, mixed, "value", "inner")
-        .withColumn("rarer", F.collect_list("value").over(rarer))
-        .join(involved.drop("text"), "doc_id")
+        spread_lookup(members, mixed, "centre", "inner")
+        .withColumn("earlier", F.collect_list("centre").over(earlier))
+        .join(involved.drop("n_shingles"), "doc_id")
         .selectExpr("*", f"{band} AS band", f"explode({partners}) AS partner")
         .selectExpr(
-            *("value", "least(band, partner) AS low_band", "greatest(band, partner) AS high_band", "band"),
-            *("doc_id", "group", "n_shingles", "sketch", "rarer"),
+            *("centre", "least(band, partner) AS low_band", "greatest(band, partner) AS high_band", "band"),
+            *("doc_id", "group", "n_shingles", "n_foreign", "earlier", "sketch", "text"),
         )
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _likely_pairs(tile.combine_chunks().to_batches()[0], likeness)
+    def link(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile.combine_chunks().to_batches()[0], likeness)
+
+    return tiled.groupBy("centre", "low_band", "high_band").applyInArrow(link, _PAIRS)
+
+
+def _tile_links(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
+    """Just enough confirmed links to join all groups that have near duplicates in a tile."""
+
+    @cache
+    def shingles(row: int) -> np.ndarray:
+        return likeness.shingle_sets(Texts.of(tile["text"].slice(row, 1)))[0]
 
-    return tiled.groupBy("value", "low_band", "high_band").applyInArrow(compare, _PAIRS)
+    groups, links = tile["group"].to_numpy().copy(), []
+    for left, right in _likely_pairs(tile, likeness):
+        if groups[left] != groups[right] and likeness.are_alike(shingles(left), shingles(right)):
+            groups[groups == groups[right]] = groups[left]
+            links.append((left, right))
+    return pa.table([tile["doc_id"].take(rows) for rows in np.array(links, int).reshape(-1, 2).T], ["source", "target"])
 
 
-def _likely_pairs(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
-    """The pairs of one tile. A pair that shares several lists comes only from the rarest of them."""
-    ids, groups, sizes, bands = (tile[name].to_numpy() for name in ("doc_id", "group", "n_shingles", "band"))
+def _likely_pairs(tile: pa.RecordBatch, likeness: Likeness) -> Iterator[list[int]]:
+    """The pairs of a tile's rows that pass the estimate. A pair in several circles comes only from the first."""
+    names = ("doc_id", "group", "n_shingles", "n_foreign", "band")
+    ids, groups, sizes, foreign, bands = (tile[name].to_numpy() for name in names)
     down, across = (np.flatnonzero(bands == tile[name][0].as_py()) for name in ("low_band", "high_band"))
-    is_open = (groups[down, None] != groups[across]) & likeness.sizes_fit(sizes[down, None], sizes[across])
+    is_open = likeness.is_enough(np.minimum(foreign[down, None], foreign[across]), sizes[down, None], sizes[across])
+    is_open &= groups[down, None] != groups[across]
     rows, columns = np.nonzero(is_open & ((bands[down, None] < bands[across]) | (ids[down, None] < ids[across])))
 
-    sketches, rarer = padded(tile["sketch"]), padded(tile["rarer"])
-    found = [np.zeros((2, 0), np.int64)]
+    sketches, earlier = padded(tile["sketch"]), padded(tile["earlier"])
     for first in range(0, len(rows), _PAIRS_AT_ONCE):
         pairs = np.stack([down[rows[first : first + _PAIRS_AT_ONCE]], across[columns[first : first + _PAIRS_AT_ONCE]]])
-        pairs = pairs[:, ~share_a_value(*rarer[pairs])]
-        found.append(ids[pairs[:, likeness.may_be_alike(*sketches[pairs], *sizes[pairs])]])
-    return pa.table(list(np.hstack(found)), ["source", "target"])
+        pairs = pairs[:, ~share_a_value(*earlier[pairs])]
+        yield from pairs[:, likeness.may_be_alike(*sketches[pairs], *sizes[pairs])].T.tolist()

@@ -22,6 +22,8 @@ from tallyhouse.llm.tasks import Texts
 
 _PADDING = np.iinfo(np.int64).max
 
+Amount = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -70,16 +72,17 @@ class Likeness:
         in_sketch = np.cumsum(is_first, axis=1, dtype=np.int32) <= self.sketch_size
         unshared = np.count_nonzero(in_sketch & is_first, axis=1) - np.count_nonzero(in_sketch & is_twin, axis=1)
         allowed = np.minimum((sizes + others) * (below - above) // (below + above), self.unlucky_mismatches)
-        return (unshared <= allowed) & self.sizes_fit(sizes, others)
+        return (unshared <= allowed) & self.is_enough(np.minimum(sizes, others), sizes, others)
 
-    def sizes_fit(self, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def is_enough(self, shared: Amount, size: Amount, other_size: Amount) -> Amount:
+        """Whether sets of these sizes reach the threshold if they have so many shingles in common."""
         above, below = self.threshold.as_integer_ratio()
-        return np.minimum(sizes, others) * below >= np.maximum(sizes, others) * above
+        return shared * below >= (size + other_size - shared) * above
 
     def are_alike(self, left: np.ndarray, right: np.ndarray) -> bool:
         """The exact test, on two whole sets."""
         shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared > 0 and Fraction(shared, len(left) + len(right) - shared) >= self.threshold
+        return shared > 0 and self.is_enough(shared, len(left), len(right))
 
     def shingle_sets(self, texts: Texts) -> list[np.ndarray]:
         """The sorted hashes of each text's distinct shingles. Too few words make one shingle, and no words none."""
@@ -94,14 +97,23 @@ class Likeness:
         return [values[changes(values)] for values in ordered]
 
 
-def padded(column: pa.ListArray) -> np.ndarray:
-    """Lists of hash values as the rows of one matrix."""
-    lengths = column.value_lengths().to_numpy()
+def padded(column: pa.Array) -> np.ndarray:
+    """Lists of hash values, or binaries of them, as the rows of one matrix."""
+    if pa.types.is_list(column.type):
+        values, lengths = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+    else:
+        values, lengths = unpacked(column)
     matrix = np.full((len(column), lengths.max(initial=0)), _PADDING)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 
 
+def unpacked(sketches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of sketches that are stored as binaries, which Spark moves far faster than arrays, and their sizes."""
+    packed = Texts.of(sketches)
+    return packed.data.view(np.int64), np.diff(packed.bounds) // 8
+
+
 def share_a_value(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _merged(left, right)[1].any(axis=1)
 
