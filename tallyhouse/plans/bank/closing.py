@@ -18,7 +18,7 @@ from tallyhouse.functions.money import total, total_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank import reports
 from tallyhouse.plans.bank.booking import PAYROLL_OUTCOMES, TRANSFER_OUTCOMES, book_payroll, book_transfers
-from tallyhouse.plans.bank.books import LAST_LOG_ID, Bank, Books, ledger_rows, open_books
+from tallyhouse.plans.bank.books import LAST_LOG_ID, LAST_TRANSACTION_ID, Bank, Books, ledger_rows, open_books
 from tallyhouse.plans.bank.fx import with_balance_kzt
 from tallyhouse.plans.bank.storage import back_up
 from tallyhouse.plans.bank.tables import (
@@ -100,7 +100,7 @@ def bank_books_review(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Back up the books of a close, report on them afresh, and show what each customer holds and has sent.
 
     The input is the close's output folder, which stays as it is. If it is the bank's own folder instead, the day is
-    closed first, into the subfolder `books`. The backup refers to no other folder, and can be any job's input.
+    closed first, into the subfolder `books`. The backup needs no other folder, and a later close can go on from it.
     """
     folder = OutputFolder(spark, output_dir)
     if _CLOSED_AFTER not in OutputFolder(spark, input_dir).current().notes:
@@ -114,10 +114,12 @@ def bank_books_review(spark: SparkSession, input_dir: str, output_dir: str | Non
         DAILY_REPORT: reports.totals_by_day_and_type(bank.ledger),
         SUSPICIOUS_REPORT: reports.suspicious_transactions(bank.ledger),
     }
-    tables = {name: books.read(name) for name in books.tables if name not in fresh}
-    tables |= {table.name: read_table(spark, books, table) for table in STORED_TABLES}
+    tables = {table.name: read_table(spark, books, table) for table in STORED_TABLES}
+    tables |= {name: books.read(name) for name in books.tables if name not in fresh}
     with folder.publish() as draft:
         copies, _ = run_together(spark, partial(back_up, draft, tables), partial(draft.write_all, replace=fresh))
+        draft.notes = {name: books.notes[name] for name in (LAST_TRANSACTION_ID, LAST_LOG_ID, _CLOSED_AFTER)}
+        draft.notes[_REPORTED_WRITES] = draft.writes_of(LEDGER.name)
     booked = ledger_rows(_entries_after(draft, books.notes[_CLOSED_AFTER]))
     return _by_customer(bank, copies[LEDGER.name], booked)
 

@@ -118,9 +118,12 @@ class Draft(Release):
         A job that rewrites an input table starts from the input each time. That makes a rerun harmless, but would
         silently undo what another job did to the table here; such jobs must be chained from folder to folder.
         """
-        self.notes["base"] = files.qualified(self.folder.spark, input_dir)
-        if self.base == files.qualified(self.folder.spark, self.folder.path):
-            raise LostChangeError(f"{input_dir} is this job's input; give it another folder to write to")
+        spark = self.folder.spark
+        source = self.notes["base"] = files.qualified(spark, input_dir)
+        while source:
+            if source == files.qualified(spark, self.folder.path):
+                raise LostChangeError(f"{self.folder.path} is part of this job's input; write to another folder")
+            source = OutputFolder(spark, source).current().base
         self._origin = change and f"{change} on {self.base}"
 
     def adopt(self, earlier: Release, names: Iterable[str]) -> None:

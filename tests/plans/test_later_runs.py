@@ -118,6 +118,13 @@ def test_a_second_close_counts_only_its_own_rows_and_reports_see_them(spark, ban
     assert bag(read_table(spark, later.path, LEDGER)) == bag(read_table(spark, output.path, LEDGER))
     assert all("later" in file for name in later.current().tables for file in later.read(name).inputFiles())
 
+    bank.add(NEXT_DAY_BATCHES)
+    bank.add(NEXT_DAY_REQUESTS, [request(2, "OPEN-USD", "DAN", 1), request(3, "OPEN-USD", "DAN", 2_000_000)])
+    restored = OutputFolder(spark)
+    bank_close_next_day(spark, bank.path, restored.path, books=later.path)
+    assert by_key(restored.read("audit_log"), "log_id", "record_id") == {1: 71, 2: 72, 3: 73}
+    assert tuples(restored.read("daily_transaction_report")) == [(day, "transfer", 3, 15_000_000, 5_000_000)]
+
 
 def test_the_next_day_goes_on_from_earlier_books(spark, bank, output, later):
     salary = '[{"iin": "000000000002", "amount": 5}]'
@@ -159,6 +166,8 @@ def test_writers_add_up_when_chained_and_refuse_to_undo_each_other(spark, firm,
             views.it_view_salary_floor(spark, source, output.path)
     views.it_view_salary_floor(spark, output.path, later.path, floor=Decimal(150))
     assert by_key(later.read("employees"), "emp_id", "salary") == {1: 200, 2: 100, 3: 150}
+    with pytest.raises(LostChangeError, match="part of this job's input"):
+        high_budget_projects(spark, later.path, output.path)
 
 
 def test_a_change_run_keeps_every_change_across_a_stop(spark, firm, output):
