@@ -47,7 +47,10 @@ def drop_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_char
 
 
 def _deleted_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """For each document that loses lines, its `runs`, and whether it `is_emptied`."""
+    """For each document that loses lines, its `runs`, and whether it `is_emptied`.
+
+    They grow with the corpus, so they meet the texts by a shuffle at any size; hashing them spares sorting the texts.
+    """
     lines = settle(_lines(docs))
     repeated = lines.groupBy(*_LINE_ID).count().where("count > 1").drop("count")
     symbols = settle(_in_sequences(spread_lookup(lines, repeated, _LINE_ID, "left_semi"), min_lines, min_chars))
@@ -71,7 +74,7 @@ def _deleted_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             F.expr("any(lines = doc_lines) AS is_emptied"),
         )
     )
-    return settle(runs)
+    return settle(runs).hint("shuffle_hash")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
