@@ -12,7 +12,12 @@ from tallyhouse.sources.scratch import materialize
 # Space, tab, line feed, vertical tab, form feed and carriage return, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# An intermediate table needs its shuffle files no longer once it is written. And Spark keeps a description of every
+# plan that it has run, which adds up over the many steps of a loop.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +64,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, freeing at once the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)

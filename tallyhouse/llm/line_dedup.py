@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import ids_and_texts, let, one_per_id, settle, with_text
-from tallyhouse.llm.prefix_doubling import suffix_array
+from tallyhouse.llm.prefix_doubling import suffix_array, with_running_sum
 from tallyhouse.operators.joins import spread_lookup
-from tallyhouse.operators.running import running_totals
 from tallyhouse.sources.scratch import release
 
 MIN_LINES = 1
@@ -56,9 +55,9 @@ def _deleted_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     symbols = settle(_in_sequences(spread_lookup(lines, repeated, _LINE_ID, "left_semi"), min_lines, min_chars))
     release(lines)
 
-    ranks, entries = suffix_array(symbols, _LINE_ID)
-    firsts = _earlier_matches(entries.join(symbols.select("doc_id", "at", "shortest", "longest"), ["doc_id", "at"]))
-    suffixes = spread_lookup(symbols.join(ranks, ["doc_id", "at"]), firsts, "rank")
+    ranks, entries, band_width = suffix_array(symbols, _LINE_ID)
+    entries = entries.join(symbols.select("doc_id", "at", "shortest", "longest"), ["doc_id", "at"])
+    suffixes = spread_lookup(symbols.join(ranks, ["doc_id", "at"]), _earlier_matches(entries, band_width), "rank")
     # Every copy of a suffix but the first repeats all of it.
     matched = F.expr("IF(doc_id = first_id AND at = first_at, first_match, IF(shortest IS NULL, NULL, length))")
 
@@ -120,17 +119,18 @@ def _in_sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     return measured.drop("sequence", "offset", "chars")
 
 
-def _earlier_matches(entries: DataFrame) -> DataFrame:
+def _earlier_matches(entries: DataFrame, band_width: int) -> DataFrame:
     """For the first copy of each suffix, by `rank`: how many of its lines form a run that also starts earlier.
 
     The suffixes that start with one run of n lines are an interval of the suffix array in which all neighbours
     share n lines or more. Its least common prefix is that run at its maximal length, and its first place stays.
     """
     by_length = entries.select("*", F.explode(F.sequence("shortest", "longest")).alias("lines"))
-    by_length = settle(by_length.withColumn("opens", F.col("lcp") < F.col("lines")))
-    members = running_totals(by_length, ["lines"], ["rank"], {"interval": F.col("opens").cast("long")})
+    by_length = by_length.withColumn("opens", F.expr("int(lcp < lines)"))
+    members = with_running_sum(by_length, "opens", ["lines"], F.expr(f"rank DIV {band_width}"), ["rank"])
+    members = settle(members.withColumnRenamed("running_sum", "interval"))
     intervals = members.groupBy("lines", "interval").agg(
-        F.expr("min(IF(opens, length, lcp)) AS shared"), F.min(F.struct("doc_id", "at")).alias("origin")
+        F.expr("min(IF(opens = 1, length, lcp)) AS shared"), F.min(F.struct("doc_id", "at")).alias("origin")
     )
     return (
         spread_lookup(members, intervals, ["lines", "interval"], "inner")

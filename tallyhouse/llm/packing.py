@@ -45,7 +45,6 @@ def cut_into_pieces(
     punctuation, since words are tokenized one by one and remembered. Invalid UTF-8 is read as replacement characters.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_wordwise(Tokenizer.from_str(definition))
     shared, run = docs.sparkSession.sparkContext.broadcast(definition), uuid.uuid4().hex
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -80,6 +79,7 @@ def _require_wordwise(tokenizer: Tokenizer) -> None:
 def _word_cache(tokenizer: Tokenizer) -> TokenCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    _require_wordwise(tokenizer)
 
     def tokenize(slices: Texts) -> tuple[np.ndarray, np.ndarray]:
         words = [word.decode(errors="replace") for word in slices.to_arrow().to_pylist()]

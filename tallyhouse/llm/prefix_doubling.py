@@ -9,16 +9,18 @@ ever holds all suffixes with one prefix.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import settle
 from tallyhouse.operators.joins import spread_lookup
-from tallyhouse.operators.running import running_totals
-from tallyhouse.sources.scratch import release
+from tallyhouse.sources.scratch import read_together, release
+
+# The most ranks that one task ever numbers together.
+BAND_RANKS = 1 << 21
+_DIGIT_BITS = 3
 
 
 class SuffixArray(NamedTuple):
@@ -26,37 +28,61 @@ class SuffixArray(NamedTuple):
 
     `entries` has a row for each `rank`: its number of `copies`, the first of them by `doc_id` and `at`, its
     `length`, and the `lcp`, the number of leading symbols that it shares with the entry before.
+    `band_width` cuts the ranks into bands of a size that suits one task.
     """
 
     ranks: DataFrame
     entries: DataFrame
+    band_width: int
 
 
 def suffix_array(symbols: DataFrame, key: Sequence[str]) -> SuffixArray:
     """Sort the suffixes of sequences that are given as one row for each symbol.
 
     A row has its `doc_id`, its position `at`, the `length` from there to the end of its sequence, and the symbol in
-    the columns `key`. A document may hold several sequences.
+    the columns `key`. A document may hold several sequences. Symbols are put in an arbitrary but fixed order.
     """
-    alphabet = settle(symbols.groupBy(*key).agg(F.count("*").alias("ties")))
-    named = spread_lookup(symbols, running_totals(alphabet, [], key, {"through": F.col("ties")}), key, "inner")
-    levels = {1: settle(named.selectExpr("doc_id", "at", "length", "through - ties AS rank", "ties"))}
-    release(alphabet)
-    while doubled := _doubled(levels[max(levels)], max(levels)):
+    suffixes = symbols.count()
+    bands = max(suffixes // BAND_RANKS + 1, int(symbols.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    band_width = suffixes // bands + 1
+
+    alphabet = symbols.groupBy(*key).agg(F.count("*").alias("ties"))
+    alphabet = with_running_sum(alphabet, "ties", [], F.pmod(F.xxhash64(*key), F.lit(bands)), key)
+    named = spread_lookup(symbols, alphabet, key, "inner")
+    levels = {1: settle(named.selectExpr("doc_id", "at", "length", "running_sum - ties AS rank", "ties", "1 AS depth"))}
+    while doubled := _doubled(levels[max(levels)], max(levels), band_width):
         levels[2 * max(levels)] = doubled
 
-    # Ranks only grow, and the depth at which a suffix took its last one is where it parted from the entry before.
-    history = reduce(DataFrame.union, (level.withColumn("depth", F.lit(depth)) for depth, level in levels.items()))
-    last = F.max(F.struct("rank", -F.col("depth"), "depth")).alias("last")
-    ranks = settle(history.groupBy("doc_id", "at", "length").agg(last).select("*", "last.rank", "last.depth"))
-    first = F.min(F.struct("doc_id", "at", "length", "depth")).alias("first")
-    entries = settle(ranks.groupBy("rank").agg(F.count("*").alias("copies"), first).select("rank", "copies", "first.*"))
-    with_lcp = _with_common_prefixes(entries, levels)
-    release(entries, *levels.values())
-    return SuffixArray(ranks.select("doc_id", "at", "rank"), with_lcp)
+    # Ranks only grow, and the depth at which one is first given out is where its entry parted from the one before.
+    history = read_together(*levels.values())
+    ranks = settle(history.groupBy("doc_id", "at", "length").agg(F.max("rank").alias("rank")))
+    first = F.min(F.struct("doc_id", "at", "length")).alias("first")
+    entries = ranks.groupBy("rank").agg(F.count("*").alias("copies"), first).select("rank", "copies", "first.*")
+    before = entries.selectExpr("rank + copies AS rank", "doc_id AS other_id", "at AS other_at")
+    parted = history.groupBy("rank").agg(F.expr("min(depth) DIV 2 AS half"))
+    neighbours = settle(entries.join(parted, "rank").join(before, "rank", "left"))
+    entries = _with_common_prefixes(neighbours, levels)
+    release(neighbours, *levels.values())
+    return SuffixArray(ranks.drop("length"), entries, band_width)
+
 
+def with_running_sum(
+    rows: DataFrame, value: str, group: Sequence[str], band: Column, order: Sequence[str]
+) -> DataFrame:
+    """Add the `running_sum` of a column within each group, by `band` and then `order`.
+
+    A window sees only one band of a group, opened by a row with what the earlier bands add up to. That row sorts
+    first by being null in `order`, which no other may be.
+    """
+    banded, cell = rows.withColumn("band", band), [*group, "band"]
+    earlier = Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    openers = banded.groupBy(*cell).agg(F.sum(value).alias(value)).withColumn(value, F.sum(value).over(earlier))
+    within = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = banded.unionByName(openers, allowMissingColumns=True).withColumn("running_sum", F.sum(value).over(within))
+    return summed.where(F.isnotnull(order[0])).drop("band")
 
-def _doubled(level: DataFrame, depth: int) -> DataFrame | None:
+
+def _doubled(level: DataFrame, depth: int, band_width: int) -> DataFrame | None:
     """From ranks by `depth` symbols, those by twice as many for the sequences that still have a tie to break."""
     sequence = Window.partitionBy("doc_id", F.col("at") + F.col("length"))
     is_open = (F.col("ties") > 1) & (F.col("length") > depth)
@@ -66,28 +92,37 @@ def _doubled(level: DataFrame, depth: int) -> DataFrame | None:
     paired = level.withColumns({"second": second_half, "needed": F.bool_or(is_open).over(sequence)}).where("needed")
 
     # Suffixes that have ended keep the start of their range of ranks, so the others are counted from its end.
-    pairs = settle(paired.where(is_open).groupBy("rank", "second").count())
-    counted = running_totals(pairs, ["rank"], ["second"], {"from_end": F.col("count")})
+    pairs = paired.where(is_open).groupBy("rank", "second").count()
+    counted = with_running_sum(pairs, "count", ["rank"], F.expr(f"second DIV {band_width}"), ["second"])
     refined = spread_lookup(paired, counted, ["rank", "second"]).selectExpr(
-        "doc_id", "at", "length", "coalesce(rank + ties - from_end, rank) AS rank", "coalesce(count, ties) AS ties"
+        "doc_id", "at", "length", "coalesce(rank + ties - running_sum, rank) AS rank", "coalesce(count, ties) AS ties"
     )
-    refined = settle(refined)
-    release(pairs)
-    return refined
-
+    return settle(refined.withColumn("depth", F.lit(2 * depth)))
 
-def _with_common_prefixes(entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Neighbours that parted at some depth share half of it. The lower levels add the rest, one binary digit each."""
-    before = entries.selectExpr("rank + copies AS rank", "doc_id AS other_id", "at AS other_at")
-    neighbours = settle(entries.join(before, "rank", "left").withColumn("lcp", F.expr("depth DIV 2")))
 
+def _with_common_prefixes(neighbours: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+    """Neighbours share `half` of the depth at which they parted. The rest is found an octal digit at a time: by how
+    many blocks of a lower level's depth, up to seven, have equal ranks there in both suffixes.
+    """
+    blocks = (1 << _DIGIT_BITS) - 1
+    neighbours = neighbours.withColumn("lcp", F.col("half"))
     unsure = neighbours.limit(0)
-    for step in sorted(levels, reverse=True)[2:]:
-        unsure = unsure.unionByName(neighbours.where(F.col("lcp") == 2 * step))
-        names = levels[step].where(f"length >= {step} AND ties > 1").select("doc_id", "at", "rank")
-        for doc_id, at, name in (("doc_id", "at", "own_name"), ("other_id", "other_at", "other_name")):
-            probing = unsure.withColumn("probe", F.col(at) + F.col("lcp"))
-            unsure = probing.join(names.toDF(doc_id, "probe", name), [doc_id, "probe"], "left")
-        longer = F.expr(f"lcp + IF(own_name = other_name, {step}, 0)")
-        unsure = unsure.withColumn("lcp", longer).select(neighbours.columns)
-    return settle(neighbours.where("lcp < 2").unionByName(unsure).drop("depth", "other_id", "other_at"))
+    for step in reversed(sorted(levels)[:-2:_DIGIT_BITS]):
+        unsure = unsure.unionByName(neighbours.where(F.col("half").between(step + 1, step << _DIGIT_BITS)))
+        probes = unsure.selectExpr(
+            "*",
+            f"explode(sequence(0, least({blocks}, half DIV {step} - 1) - 1)) AS block",
+            "stack(2, true, doc_id, at, false, other_id, other_at) AS (is_own, probe_id, start)",
+        ).withColumn("probe_at", F.expr(f"start + lcp + block * {step}"))
+        names = levels[step].where(f"length >= {step} AND ties > 1")
+        names = names.selectExpr("doc_id AS probe_id", "at AS probe_at", "rank AS name")
+        equal = "max(IF(block = {0} AND is_own, name, NULL)) = max(IF(block = {0} AND NOT is_own, name, NULL))"
+        digit = " ".join(f"WHEN ({equal.format(block)}) IS NOT TRUE THEN {block}" for block in range(blocks))
+        unsure = (
+            probes.join(names, ["probe_id", "probe_at"], "left")
+            .groupBy(neighbours.columns)
+            .agg(F.expr(f"CASE {digit} ELSE {blocks} END AS digit"))
+            .withColumn("lcp", F.col("lcp") + F.col("digit") * step)
+            .drop("digit")
+        )
+    return settle(neighbours.where("half < 2").unionByName(unsure).drop("half", "other_id", "other_at"))

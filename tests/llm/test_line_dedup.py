@@ -31,13 +31,16 @@ def deduplicated_by_hand(texts: dict[int, str | None], min_lines: int, min_chars
 
 def test_suffix_array_equals_plain_sorting(spark):
     rng = random.Random(8)
-    stem = "".join(rng.choices("ab", k=15))
-    texts = [stem, stem, stem[:7] + "c", stem[:13] + "c", "a" * 12, "c"]
+    stem = "".join(rng.choices("ab", k=45))
+    texts = [stem, stem, stem[:7] + "c", stem[:43] + "c", "a" * 40, "c"]
     texts += ["".join(rng.choices("ab", k=9)) for _ in range(9)]
     rows = [(doc_id, at, len(text) - at, text[at]) for doc_id, text in enumerate(texts) for at in range(len(text))]
     symbols = spark.createDataFrame(rows, "doc_id long, at int, length int, symbol string")
-    ranks, entries = suffix_array(symbols, ["symbol"])
+    ranks, entries, _ = suffix_array(symbols, ["symbol"])
 
+    # Any order of the symbols will do, so they are renamed by the one that was chosen.
+    alphabet = dict.fromkeys(texts[row.doc_id][row.at] for row in ranks.orderBy("rank").collect())
+    texts = [text.translate(str.maketrans("".join(alphabet), "abc")) for text in texts]
     suffixes = sorted(texts[doc_id][at:] for doc_id, at, _, _ in rows)
     assert bag(ranks) == bag((doc_id, at, suffixes.index(texts[doc_id][at:])) for doc_id, at, _, _ in rows)
     assert bag(entries, "rank", "copies", "lcp") == bag(

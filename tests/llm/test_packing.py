@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.cutting_stock import plan_bins, solve_relaxation
@@ -84,8 +85,8 @@ def test_empty_table(spark, tokenizer_path):
 
 
 def test_unusable_inputs_are_refused(spark):
-    with pytest.raises(ValueError, match="drops white space"):
-        cut_into_pieces(documents(spark, {}), vocabulary_file("byte_bpe_50k.json"), end_id=1)
+    with pytest.raises(PythonException, match="drops white space"):
+        cut_into_pieces(documents(spark, {1: ""}), vocabulary_file("byte_bpe_50k.json"), end_id=1).collect()
     with pytest.raises(ValueError, match="from 1 to 2048"):
         pack_pieces(spark.sql("SELECT 1L AS doc_id, 0L AS start, 2049L AS length"))
 
