@@ -130,7 +130,7 @@ class Exchange:
             for address, own in groupby(rows, lambda row: row[0]):
                 yield from work(address, _matrices(own))
 
-        tasks = shard_count(blocks.sparkSession, self.shards, self.shards_per_task)
+        tasks = min(shard_count(blocks.sparkSession, self.shards, self.shards_per_task), self.shards)
         dealt = blocks.repartitionById(tasks, F.col("address")).sortWithinPartitions("address", "kind")
         return map_batches(dealt, each_address, schema)
 

@@ -57,10 +57,11 @@ class HashArray:
         ceilings = hashes | mask
         places = self._directory.take((hashes >> np.uint64(64 - self._bits)).view(np.int64)).astype(np.int64)
         for power in reversed(range((self._widest_slot - 1).bit_length())):
-            places += (self._entries.take(places + (1 << power), mode="clip") <= ceilings) * (1 << power)
+            is_reached = self._entries[1 << power :].take(places, mode="clip") <= ceilings
+            places += is_reached.astype(np.int64) << power
         nearest = self._entries.take(places, mode="clip")
-        held = np.flatnonzero(nearest | mask == ceilings)
-        return held, self._rows.take((nearest[held] & mask).view(np.int64), axis=0)
+        (held,) = (nearest | mask == ceilings).nonzero()
+        return held, self._rows.take((nearest.take(held) & mask).view(np.int64), axis=0)
 
 
 @dataclass(frozen=True)

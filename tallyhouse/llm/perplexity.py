@@ -21,7 +21,7 @@ from tallyhouse.llm.tasks import Batches, Texts, map_batches, text_chunks
 
 MAX_MAPPED_BYTES = 32 << 30
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 3 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 _REQUESTS, _REPLIES, _TOKENS = range(3)
@@ -79,12 +79,15 @@ def _lookups(stream: np.ndarray, layout: Layout) -> Iterator[_Lookup]:
 
 def _answers(lookups: Iterable[_Lookup], open_table: Callable[[int], HashArray | None]) -> Iterator[np.ndarray]:
     for lookup in lookups:
-        counts = np.zeros((len(lookup.keys), lookup.width), np.int64)
-        for start, length in zip(*runs(lookup.tables), strict=True):
+        # The first row stands for every key that isn't found.
+        counts, rows, found_so_far = [np.zeros((1, lookup.width), np.int64)], np.zeros(len(lookup.keys), np.int64), 1
+        for start, length in zip(*(values.tolist() for values in runs(lookup.tables)), strict=True):
             if table := open_table(int(lookup.tables[start])):
                 held, found = table.find(lookup.keys[start : start + length])
-                counts[start + held] = found[:, : lookup.width]
-        yield counts.take(lookup.needed, axis=0)
+                rows[start + held] = np.arange(found_so_far, found_so_far + len(held))
+                found_so_far += len(held)
+                counts.append(found[:, : lookup.width])
+        yield np.concatenate(counts).take(rows.take(lookup.needed), axis=0)
 
 
 def _scores(

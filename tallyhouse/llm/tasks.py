@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from importlib import import_module
 from pathlib import Path
 from typing import NamedTuple, TypeVar
 from weakref import WeakSet
@@ -88,19 +91,23 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     supply_package(rows.sparkSession)
 
     def in_worker(batches: Batches) -> Batches:
-        reuse_freed_memory()
+        tune_worker()
         return function(batches)
 
     in_worker.__name__ = getattr(function, "func", function).__name__
     return rows.mapInArrow(in_worker, schema)
 
 
-def reuse_freed_memory() -> None:
-    """Have the C library keep freed arrays for the next ones, where it can be told to.
+@cache
+def tune_worker() -> None:
+    """Spare a Python worker two costs that can be as large as its arithmetic.
 
-    By default every large temporary array is fresh memory from the kernel, whose page faults can cost as much as
-    the arithmetic, above all in a virtual machine.
+    Spark collects garbage after every task, which needn't look through the imported libraries each time. And the
+    C library should keep freed arrays for the next ones, rather than fault in fresh memory for each.
     """
+    # Arrow would load pandas only on first use.
+    import_module("pandas")
+    gc.freeze()
     if platform.libc_ver()[0] == "glibc":
         for option, value in _MALLOC_OPTIONS.items():
             ctypes.CDLL(None).mallopt(option, value)
