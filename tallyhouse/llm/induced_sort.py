@@ -21,6 +21,7 @@ from tallyhouse.llm.arrays import changes
 from tallyhouse.llm.spill import PriorityQueue, Tape, Workspace, stable_order
 
 _UNKNOWN = -1
+_FEW_PAIRS = 200
 
 
 def sorted_suffixes(text: np.ndarray, alphabet: int, cap: int, space: Workspace) -> Iterator[np.ndarray]:
@@ -47,7 +48,7 @@ def _valleys(text: np.ndarray, space: Workspace) -> np.ndarray:
     for part in space.steps(len(text) - 1):
         steps = np.append(last_step, np.flatnonzero(text[part] != text[1:][part]) + part.start)
         falls = text[steps] > text[steps + 1]
-        floors = steps[:-1][falls[:-1] & ~falls[1:]] + 1
+        floors = steps[:-1].compress(falls[:-1] & ~falls[1:]) + 1
         found[count : count + len(floors)] = floors
         count, last_step = count + len(floors), steps[-1:]
     found[count] = len(text)
@@ -70,8 +71,8 @@ def _reduce(text: np.ndarray, alphabet: int, valleys: np.ndarray, space: Workspa
 
     names, last = 0, len(reduced) - 1
     for (positions,) in _induce(text, alphabet, seeds(), 0, space):
-        own = numbers[positions >> 1]
-        own = own[valleys[own] == positions]
+        own = numbers.take(positions >> 1)
+        own = own.compress(valleys.take(own) == positions)
         if not len(own):
             continue
         chained = np.append(last, own)
@@ -144,9 +145,9 @@ def _sweep(
             block, induces = block[:, :safe], induces[:safe]
 
         sources = np.flatnonzero(induces)
-        sources = sources[stable_order(new_keys[sources])]
+        sources = sources.take(stable_order(new_keys.take(sources)))
         induced = np.empty((len(block), len(sources)), index)
-        induced[0], induced[1] = new_keys[sources], block[1][sources] - 1
+        induced[0], induced[1] = new_keys.take(sources), block[1].take(sources) - 1
         if cap:
             _fill_seams(text, block, latest, cap)
             induced[2] = _inherited_prefixes(block[2], sources, induced[0], cap)
@@ -189,16 +190,16 @@ def _turned(tape: Tape) -> Iterator[np.ndarray]:
 def _sorted_in_memory(text: np.ndarray, cap: int, space: Workspace) -> Iterator[np.ndarray]:
     """The end of the recursion: prefix doubling, in which only suffixes that are still tied are sorted again."""
     size = len(text)
-    order, ranks = np.arange(size), np.zeros(size + 1, np.int64)
-    tied, keys, depth = np.arange(size), text, 1
+    order, ranks = np.arange(size), np.append(text.astype(np.int64) + 1, 0)
+    tied, suffixes, depth = np.arange(size), np.arange(size), 1
     while len(tied):
+        keys = ranks.take(suffixes) * (size + 1) + ranks.take(suffixes + depth, mode="clip")
         by_key = np.argsort(keys)
-        order[tied] = suffixes = order[tied[by_key]]
-        is_first = changes(keys[by_key])
+        order[tied] = suffixes = suffixes.take(by_key)
+        is_first = changes(keys.take(by_key))
         ranks[suffixes] = np.maximum.accumulate(tied * is_first) + 1
-        tied = tied[~(is_first & np.append(is_first[1:], True))]
-        keys = ranks[order[tied]] * (size + 1) + ranks.take(order[tied] + depth, mode="clip")
-        depth *= 2
+        still_tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        tied, suffixes, depth = tied.take(still_tied), suffixes.take(still_tied), 2 * depth
     for part in space.steps(size):
         before = np.append(order[part.start - 1] if part.start else size, order[part][:-1])
         yield np.stack([order[part], _common_prefixes(text, before, order[part], 0, cap)])
@@ -211,18 +212,19 @@ def _common_prefixes(
     limits = np.minimum(len(text) - np.maximum(left, right), cap)
     shared = np.minimum(known, limits).astype(np.int64)
     going = np.flatnonzero(shared < limits)
-    while len(going):
-        done = shared[going]
-        # With few pairs left, one wide step costs less than many narrow ones.
-        width = min(4096 // len(going), 64)
-        if width < 4:
-            is_equal = text[left[going] + done] == text[right[going] + done]
-            done += is_equal
-        else:
-            ahead = done[:, None] + np.arange(width)
-            differs = np.not_equal(*(text.take(side[going, None] + ahead, mode="clip") for side in (left, right)))
-            is_equal = ~differs.any(axis=1)
-            done += np.where(is_equal, width, differs.argmax(axis=1))
-        shared[going] = done
-        going = going[is_equal & (done < limits[going])]
+    here, gaps = (left + shared).take(going), (right - left).take(going)
+    ends = (left + limits).take(going)
+    # Many pairs advance a symbol at a time, and those that have stopped are dropped every few steps.
+    while len(going) > _FEW_PAIRS:
+        for _ in range(4):
+            is_equal = text.take(here, mode="clip") == text.take(here + gaps, mode="clip")
+            here += is_equal
+        shared[going] = here - left.take(going)
+        unfinished = np.flatnonzero(is_equal & (here < ends))
+        going, here, gaps, ends = (values.take(unfinished) for values in (going, here, gaps, ends))
+
+    ahead = here[:, None] + np.arange((ends - here).max(initial=0) + 1)
+    differs = text.take(ahead, mode="clip") != text.take(ahead + gaps[:, None], mode="clip")
+    differs[:, -1] = True
+    shared[going] += differs.argmax(axis=1)
     return np.minimum(shared, limits)

@@ -1,7 +1,8 @@
 """Which of very many hashed keys occur in two or more documents.
 
 Nearly all keys occur once, so they travel in compact blocks, and only the occurrences of the others become Spark
-rows. A key is known by its shard and 32 more bits; two keys that get confused only add rows.
+rows. No shared key is missed, but a few others are reported too: those that one document repeats very often, and
+those confused with another, since a key is known only by its shard and 32 more bits.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import chain, changes, mix, runs
-from tallyhouse.llm.exchange import BLOCKS, Bundles, Exchange, bundled, record_type, records_of
+from tallyhouse.llm.exchange import BLOCKS, Bundles, Exchange, bundled, joined, record_type, records_of
 from tallyhouse.llm.tasks import Batches, map_batches, text_chunks
 
 # From a chunk of documents to their keys: for each its row in the chunk, the key, and a number to pass along.
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From the ids and notes of the occurrences of shared keys, and the addresses of the hot keys, to rows.
+Emit = Callable[[np.ndarray, np.ndarray, np.ndarray], Batches]
 
 _SIGHTING = record_type(name="<u4", doc_id="<i8", note="<i8", weight="<u4", is_shared="?")
+_MANY = 32
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
@@ -33,11 +37,19 @@ class SharedKeys:
     hot_weight: float = np.inf
 
     def find(self, docs: DataFrame, column: str, keys_of: KeysOf) -> DataFrame:
-        """`doc_id` and `note` of every occurrence of a shared key. One row of each hot key has its `hot_address`."""
+        """`doc_id` and `note` of every occurrence of a shared key. `column` holds what the keys are made from."""
+
+        def as_rows(doc_ids: np.ndarray, notes: np.ndarray, _: np.ndarray) -> Batches:
+            yield pa.record_batch([doc_ids, notes], ["doc_id", "note"])
+
+        return self.report(docs, column, keys_of, as_rows, "doc_id long, note long")
+
+    def report(self, docs: DataFrame, column: str, keys_of: KeysOf, emit: Emit, schema: str) -> DataFrame:
+        """As `find`, with whatever rows `emit` makes of each shard's findings."""
         # Tasks combine what they send, so their rows must come in the same order when they are run again.
-        blocks = map_batches(docs.sortWithinPartitions("doc_id"), partial(self._send, column, keys_of), BLOCKS)
-        schema = "doc_id long, note long, hot_address long"
-        return Exchange(self.shards).gather(blocks, {0: _SIGHTING}, self._pick, schema)
+        ordered = docs.sortWithinPartitions(docs.drop(column).columns)
+        blocks = map_batches(ordered, partial(self._send, column, keys_of), BLOCKS)
+        return Exchange(self.shards).gather(blocks, {0: _SIGHTING}, partial(self._pick, emit), schema)
 
     def addresses(self, keys: np.ndarray) -> np.ndarray:
         """Each key's shard in the high half of a number, and in the low half the name by which it is known there."""
@@ -59,21 +71,18 @@ class SharedKeys:
             order = np.argsort(addresses)
             sightings, (starts, counts) = sightings.take(order), runs(addresses[order])
             sightings["weight"][starts] = counts
-            sightings["is_shared"] = np.repeat(_in_two_documents(sightings, starts), counts)
+            sightings["is_shared"] = np.repeat(_in_two_documents(sightings, starts) | (counts > _MANY), counts)
             spare = np.flatnonzero(sightings["is_shared"] & (sightings["weight"] == 0))
             sightings["shard"][spare] = any_shard(sightings["doc_id"][spare], sightings["note"][spare], self.shards)
             yield Exchange(self.shards).scatter(sightings)
 
-    def _pick(self, shard: int, bundles: Bundles) -> Batches:
-        sightings = np.concatenate([records for _, records in bundles])
+    def _pick(self, emit: Emit, shard: int, bundles: Bundles) -> Batches:
+        sightings = joined([records for _, records in bundles])
         sightings = sightings.take(np.argsort(sightings["name"]))
         starts, counts = runs(sightings["name"])
-        is_plain = np.ones(len(sightings), bool)
-        is_plain[starts] = np.add.reduceat(sightings["weight"], starts, dtype=np.int64) < self.hot_weight
-        chosen = np.repeat(_in_two_documents(sightings, starts), counts)
-        shared = sightings.compress(chosen)
-        hot = pa.array(shared["name"].astype(np.int64) | shard << 32, mask=is_plain[chosen])
-        yield pa.record_batch([shared["doc_id"], shared["note"], hot], ["doc_id", "note", "hot_address"])
+        hot = starts[np.add.reduceat(sightings["weight"], starts, dtype=np.int64) >= self.hot_weight]
+        shared = sightings.compress(np.repeat(_in_two_documents(sightings, starts), counts))
+        return emit(shared["doc_id"], shared["note"], sightings["name"][hot].astype(np.int64) | shard << 32)
 
 
 def any_shard(doc_ids: np.ndarray, notes: np.ndarray, shards: int) -> np.ndarray:

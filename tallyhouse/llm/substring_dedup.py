@@ -24,9 +24,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, bounds_of, changes, hash_slices, mix, octets, ranges
+from tallyhouse.llm.arrays import GOLDEN, bounds_of, changes, hash_slices, mix, octets, ranges, runs
 from tallyhouse.llm.documents import ids_and_texts, one_per_id, settle, text_bytes
-from tallyhouse.llm.exchange import BLOCKS, Bundles, Exchange, bundled, record_type, records_of, shard_count
+from tallyhouse.llm.exchange import (
+    BLOCKS,
+    Bundles,
+    Exchange,
+    bundled,
+    by_kind,
+    joined,
+    record_type,
+    records_of,
+    shard_count,
+)
 from tallyhouse.llm.induced_sort import sorted_suffixes
 from tallyhouse.llm.shared_keys import SharedKeys, any_shard
 from tallyhouse.llm.spill import Tape, Workspace
@@ -42,8 +52,8 @@ _MAX_WINDOWS = (1 << _COUNT_BITS) - 1
 _HASH_STEP = 1 << 15
 _NO_OWNER = np.iinfo(np.int64).max
 
-_CUT = record_type(doc_id="<i8", place="<i8")
-_SEGMENTS, _CUTS = range(2)
+_PLACE = record_type(doc_id="<i8", place="<i8")
+_SEGMENTS, _PLACES, _HOT_ANCHORS = range(3)
 
 
 def remove_repeats(
@@ -63,30 +73,56 @@ def remove_repeats(
 
     hot_weight = max(shard_segments, total_bytes // MAX_HOT_ANCHORS + 1)
     search = SharedKeys(shard_count(spark, total_bytes, 128 * shard_segments), hot_weight)
-    marks = settle(search.find(docs, "text", partial(_anchored_segments, min_bytes)).withColumnRenamed("note", "place"))
-    hot = marks.select("hot_address").dropna().toArrow()["hot_address"].to_numpy()
-
-    by_shard = Exchange(shard_count(spark, marks.count(), shard_segments))
-    sharder = _Sharder(min_bytes, search, spark.sparkContext.broadcast(hot), by_shard, space)
-    marked = docs.join(_places_by_document(marks), "doc_id").sortWithinPartitions("doc_id")
-    segments = map_batches(marked, sharder.send_segments, BLOCKS)
-    types = {_SEGMENTS: sharder.segment_type, _CUTS: _CUT}
-    cuts = settle(by_shard.gather(segments, types, sharder.find_cuts, "doc_id long, place long"))
+    places = _Places(Exchange(search.shards))
+    anchored = search.report(docs, "text", partial(_anchored_segments, min_bytes), places.send_marks, BLOCKS)
+    marks = settle(places.by_document(anchored))
+    hot = Texts.of(marks.where("doc_id IS NULL").toArrow()["places"].combine_chunks()).data.view(np.int64)
+
+    by_shard = Exchange(shard_count(spark, marks.agg(F.sum("count")).first()[0] or 0, shard_segments))
+    sharder = _Sharder(min_bytes, search, spark.sparkContext.broadcast(hot), by_shard, places, space)
+    segments = map_batches(docs.join(marks, "doc_id").sortWithinPartitions("doc_id"), sharder.send_segments, BLOCKS)
+    types = {_SEGMENTS: sharder.segment_type, _PLACES: _PLACE}
+    cuts = settle(places.by_document(by_shard.gather(segments, types, sharder.find_cuts, BLOCKS)))
     release(marks)
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_batches(docs.join(_places_by_document(cuts), "doc_id", "left"), partial(_apply_cuts, min_bytes), schema)
+    return map_batches(docs.join(cuts.hint("shuffle_hash"), "doc_id", "left"), partial(_apply_cuts, min_bytes), schema)
 
 
-def _places_by_document(rows: DataFrame) -> DataFrame:
-    by_document = rows.select("doc_id", "place").repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.collect_list("place").alias("places"))
+@dataclass(frozen=True)
+class _Places:
+    """Brings the places that the shards have picked back together by document."""
+
+    exchange: Exchange
+
+    def send(self, doc_ids: np.ndarray, places: np.ndarray, kind: int = _PLACES) -> pa.RecordBatch:
+        shards = mix(doc_ids.astype(np.uint64)) % np.uint64(self.exchange.shards)
+        return self.exchange.scatter(records_of(_PLACE, shards, doc_id=doc_ids, place=places), kind)
+
+    def send_marks(self, doc_ids: np.ndarray, places: np.ndarray, hot_anchors: np.ndarray) -> Batches:
+        return [self.send(doc_ids, places), self.send(hot_anchors, hot_anchors, _HOT_ANCHORS)]
+
+    def by_document(self, blocks: DataFrame) -> DataFrame:
+        """Each `doc_id` with the `count` of its `places`, and those as a binary. Hot anchors come without an id."""
+
+        def rows(_: int, bundles: Bundles) -> Batches:
+            for kind, parts in by_kind(bundles):
+                records = joined(list(parts))
+                order = np.argsort(records["doc_id"])
+                starts, counts = runs(records["doc_id"][order])
+                doc_ids = pa.array(records["doc_id"][order[starts]], mask=np.full(len(starts), kind == _HOT_ANCHORS))
+                packed = Texts(records["place"][order].view(np.uint8), 8 * bounds_of(counts))
+                yield pa.record_batch([doc_ids, counts, packed.to_arrow()], ["doc_id", "count", "places"])
+
+        types = dict.fromkeys([_PLACES, _HOT_ANCHORS], _PLACE)
+        return self.exchange.gather(blocks, types, rows, "doc_id long, count long, places binary")
 
 
 def _unpacked_places(chunk: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all `places` of a chunk in the order of its bytes: the row, the start in `texts`, and the windows."""
-    rows = chunk["places"].value_parent_indices().to_numpy()
-    places = np.sort(chunk["places"].flatten().to_numpy() + (texts.bounds[rows] << _COUNT_BITS))
+    packed = Texts.of(chunk["places"].fill_null(b""))
+    rows = np.repeat(np.arange(len(chunk)), np.diff(packed.bounds) // 8)
+    places = np.sort(packed.data.view(np.int64) + (texts.bounds[rows] << _COUNT_BITS))
     return rows, places >> _COUNT_BITS, places & _MAX_WINDOWS
 
 
@@ -131,6 +167,7 @@ class _Sharder:
     search: SharedKeys
     hot_anchors: Broadcast
     exchange: Exchange
+    places: _Places
     space: Workspace
 
     @property
@@ -148,9 +185,9 @@ class _Sharder:
             is_later = segments["doc_id"] > owners[first_copy]
             later = segments.compress(is_later)
             shards = any_shard(later["doc_id"], later["place"], self.exchange.shards)
-            cuts = records_of(_CUT, shards, doc_id=later["doc_id"], place=later["place"])
+            cuts = records_of(_PLACE, shards, doc_id=later["doc_id"], place=later["place"])
             yield self.exchange.scatter(segments.compress(~is_later), _SEGMENTS)
-            yield self.exchange.scatter(cuts, _CUTS)
+            yield self.exchange.scatter(cuts, _PLACES)
 
     def _segments_of(self, chunk: pa.RecordBatch) -> np.ndarray:
         """An anchor that would fill a shard alone is hot: its windows travel one by one, each by its own hash."""
@@ -181,8 +218,8 @@ class _Sharder:
         """The places, as runs of windows, whose windows a document with a smaller id holds too."""
         pieces, holders, copies = Tape(self.space), Tape(self.space), Tape(self.space)
         for kind, records in bundles:
-            if kind == _CUTS:
-                yield pa.record_batch([records["doc_id"], records["place"]], ["doc_id", "place"])
+            if kind == _PLACES:
+                yield self.places.send(records["doc_id"], records["place"])
                 continue
             # Equal segments are laid down once, in the name of their earliest document.
             first_copy, owners = _distinct(records)
@@ -201,7 +238,7 @@ class _Sharder:
         suffixes = sorted_suffixes(_laid_out(pieces, self.space), 256, self.min_bytes, self.space)
         _spread_earliest(owners, suffixes, self.min_bytes, self.space)
         for offsets, doc_ids, places in copies.drain():
-            yield _cuts_among(owners, offsets, doc_ids, places)
+            yield self.places.send(*_cuts_among(owners, offsets, doc_ids, places))
 
 
 def _distinct(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +286,9 @@ def _least_in_groups(values: np.ndarray, continues: np.ndarray, carried: int) ->
     return np.minimum.reduceat(np.append(carried, values), np.flatnonzero(opens))[np.cumsum(opens)[1:] - 1]
 
 
-def _cuts_among(owners: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _cuts_among(
+    owners: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     windows = places & _MAX_WINDOWS
     bounds = bounds_of(windows)
     is_cut = owners[ranges(offsets, windows)] < np.repeat(doc_ids, windows)
@@ -259,7 +298,7 @@ def _cuts_among(owners: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, pl
     starts, counts = starts[is_cut[starts]], np.diff(starts, append=len(is_cut))[is_cut[starts]]
     copies = np.searchsorted(bounds, starts, "right") - 1
     firsts = (places[copies] >> _COUNT_BITS) + starts - bounds[copies]
-    return pa.record_batch([doc_ids[copies], firsts << _COUNT_BITS | counts], ["doc_id", "place"])
+    return doc_ids[copies], firsts << _COUNT_BITS | counts
 
 
 def _apply_cuts(min_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
