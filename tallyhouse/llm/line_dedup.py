@@ -1,8 +1,8 @@
 """Deleting the later copies of repeated runs of lines, found through a suffix array over line ids.
 
-Lines are compared without the white space around them, and blank lines are skipped. A run counts if it has at least
-`min_lines` lines and `min_chars` characters, so one long line is enough, and so is a menu of short ones. A line is
-deleted if it lies in such a run that also starts earlier: in a document with a smaller id, or further up in its own.
+Lines are compared without the white space around them, and blank lines are skipped. A line is deleted if it lies in a
+run that also starts earlier: in a document with a smaller id, or further up in its own. Every run counts, however
+short or rare, unless the caller asks for at least `min_lines` lines or `min_chars` characters.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import spread_lookup
 from tallyhouse.sources.scratch import release
 
 MIN_LINES = 1
-MIN_CHARS = 20
+MIN_CHARS = 0
 
 # Two hashes of different make, 96 bits together, stand for a line.
 _LINE_ID = ["hash", "checksum"]

@@ -49,7 +49,7 @@ def test_suffix_array_equals_plain_sorting(spark):
     )
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 20), (3, 0)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 0), (1, 20), (3, 0)])
 def test_texts_equal_a_search_of_all_runs(spark, min_lines, min_chars):
     rng = random.Random(9)
     stock = ["ok", "menu", " menu\r", "about us", "", " ", "a line that counts by itself", "élan vital"]
@@ -73,5 +73,15 @@ def test_runs_are_maximal_and_emptied_documents_go(spark):
     assert by_key(kept, "doc_id", "text") == {1: first, 2: second, 3: "top\nend", 5: None}
 
 
+def test_short_repeats_go_whether_common_or_rare(spark):
+    footer = "All rights reserved"
+    own = {doc_id: f"the text of document {doc_id} alone" for doc_id in range(90)}
+    endings = {**dict.fromkeys(range(0, 90, 3), footer), 1: "Ok.", 2: "Ok."}
+    texts = own | {doc_id: f"{own[doc_id]}\n{ending}" for doc_id, ending in endings.items()}
+    expected = own | {0: texts[0], 1: texts[1]}
+    for operator in (dedup_lines, drop_repeated_lines):
+        assert by_key(operator(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, {})).collect() == []
