@@ -38,6 +38,7 @@ _HARMLESS = re.compile(
 )
 # One part of a name or a path: a word, an acronym or camel case, perhaps numbered.
 _NAME_PART = re.compile(r"[0-9]*+(?:[A-Z]++|[A-Z]?[a-z]*+(?:[0-9]{0,4}+[A-Z]{1,5}+[a-z]{2,}+|[A-Z][a-z])*+)[0-9]*+")
+_ONE_CASE_RUN = re.compile("[a-z]+|[A-Z]+")
 
 _FINDINGS = "spans array<struct<kind: string, start: long, end: long>>, redacted string"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -51,11 +52,15 @@ class RandomnessTest:
 
     Under a vocabulary learnt from prose, words and names take three to five characters a token, and random
     letters and digits about one and a half.
+
+    Letters of one case, whole or in groups, have the form of a name, and short groups make short tokens whatever
+    they spell. They are random if a token ends between at least `min_split_share` of the neighbouring letters.
     """
 
     ranks_path: str
     min_chars: int = 20
     max_chars_per_token: float = 2.0
+    min_split_share: float = 0.45
 
 
 def find_secrets(docs: DataFrame, test: RandomnessTest) -> DataFrame:
@@ -96,7 +101,7 @@ class Scanner:
     """Scans columns of texts. Arrow's matcher first picks the few rows that hold a candidate of a kind at all."""
 
     def __init__(self, ranks: dict[bytes, int], test: RandomnessTest) -> None:
-        self._max_chars_per_token = test.max_chars_per_token
+        self._test = test
         self._encoding = tiktoken.Encoding(
             "candidates", pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={}
         )
@@ -116,9 +121,36 @@ class Scanner:
         return spans
 
     def is_random(self, candidate: str) -> bool:
-        if _HARMLESS.fullmatch(candidate) or all(map(_is_name_or_digest, candidate.split("/"))):
+        if _HARMLESS.fullmatch(candidate):
             return False
-        return len(candidate) <= self._max_chars_per_token * len(self._encoding.encode_ordinary(candidate))
+        steps = candidate.split("/")
+        if all(map(_is_name_or_digest, steps)):
+            return self._holds_one_case_key("/".join(step for step in steps if not _HARMLESS.fullmatch(step)))
+        return len(candidate) <= self._test.max_chars_per_token * self._token_count(candidate)
+
+    def _holds_one_case_key(self, name: str) -> bool:
+        """Steps and runs are also tried alone, so that the words of a path or a prefix don't hide a key."""
+        runs = _ONE_CASE_RUN.findall(name)
+        stretches = {name, *name.split("/"), *runs}
+        # Groups of one length may be a single key that was cut up for reading.
+        if len(set(map(len, runs))) == 1:
+            stretches.add("".join(runs))
+        return any(
+            self._splits_often(stretch)
+            for stretch in stretches
+            if len(stretch) >= self._test.min_chars and (stretch.islower() or stretch.isupper())
+        )
+
+    def _splits_often(self, stretch: str) -> bool:
+        # The vocabulary knows few words in capitals, and would split those as often as a key.
+        groups = _ONE_CASE_RUN.findall(stretch.lower())
+        neighbours = sum(len(group) - 1 for group in groups)
+        splits = sum(self._token_count(group) - 1 for group in groups)
+        is_mostly_letters = 2 * neighbours >= len(stretch)
+        return is_mostly_letters and splits >= self._test.min_split_share * neighbours
+
+    def _token_count(self, text: str) -> int:
+        return len(self._encoding.encode_ordinary(text))
 
 
 def _is_name_or_digest(step: str) -> bool:

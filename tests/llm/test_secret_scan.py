@@ -57,11 +57,30 @@ def test_nearly_all_random_keys_are_exposed(scanner, alphabet):
     assert sum(scanner.is_random("".join(rng.choices(alphabet, k=32))) for _ in range(1000)) >= 970
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize(
+    "form", ["#" * 32, "12" + "#" * 28 + "34", "-".join(["#" * 5] * 6), "_".join(["#" * 8] * 4), "service_" + "#" * 32]
+)
+def test_keys_of_one_case_are_exposed(scanner, alphabet, form):
+    rng = random.Random(5)
+    assert sum(scanner.is_random(re.sub("#", lambda _: rng.choice(alphabet), form)) for _ in range(1000)) >= 950
+
+
+def test_a_key_of_one_case_is_masked(spark, randomness):
+    # The key is made up for the test.
+    docs = documents(spark, {1: "use qxvzkjwpmfhgtrbdnlcyqzxk for internationalization_settings"})
+    assert bag(redact_secrets(docs, randomness, "[X]"), "text") == bag([("use [X] for internationalization_settings",)])
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
         "Donaudampfschifffahrtsgesellschaft",
         "AbstractSingletonProxyFactoryBean",
+        "donaudampfschifffahrtsgesellschaft",
+        "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+        "DEFAULT_CONNECTION_TIMEOUT_SECONDS",
+        "how-to-bake-sourdough-bread-at-home",
         "parseHTTPResponse2Json_v2_x86_64",
         "usr/lib/x86_64-linux-gnu/libssl3",
         "0CC175B9C0F1B6A831C399E269772661",
