@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import without_match
+from tallyhouse.operators.joins import lookup, without_match
+from tallyhouse.sources.scratch import materialize
 
 
 def undecided(calls: DataFrame, outcomes: DataFrame | None, key: str = "seq") -> DataFrame:
@@ -13,8 +14,18 @@ def undecided(calls: DataFrame, outcomes: DataFrame | None, key: str = "seq") ->
 
     The outcomes are also a stream's memory for copies, which may come at any time and would make a state store
     grow without end. Keys rise over time, so files that lie wholly before the calls are skipped by their statistics.
+    The keys are compared on their own first, so the calls aren't shuffled unless many of them have an outcome.
     """
     if outcomes is None:
         return calls
     lowest = calls.agg(F.min(key)).first()[0]
-    return without_match(calls, outcomes.where(F.col(key) >= F.lit(lowest)), key)
+    recent = outcomes.where(F.col(key) >= F.lit(lowest))
+    decided = lookup(calls.select(key).distinct(), recent.select(key).distinct(), key, "left_semi")
+    return without_match(calls, materialize(decided), key)
+
+
+def without_copies(calls: DataFrame, key: str = "seq") -> DataFrame:
+    """The distinct calls. While few keys repeat, only the calls with those keys are shuffled to be compared."""
+    repeated = materialize(calls.groupBy(F.col(key).alias("_repeated")).count().where("count > 1").drop("count"))
+    repeats = F.col(key).eqNullSafe(F.col("_repeated"))
+    return calls.join(repeated, repeats, "left_anti").union(calls.join(repeated, repeats, "left_semi").distinct())

@@ -8,9 +8,9 @@ from tallyhouse.catalog import job
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.reruns import undecided
 from tallyhouse.plans.bank.books import Books, ledger_rows, open_books, with_movements
-from tallyhouse.plans.bank.payroll import payroll_entries
+from tallyhouse.plans.bank.payroll import decide_payroll, describe_payroll
 from tallyhouse.plans.bank.tables import ACCOUNTS, PAYROLL_BATCHES, TRANSFER_REQUESTS
-from tallyhouse.plans.bank.transfers import transfer_entries
+from tallyhouse.plans.bank.transfers import decide_transfers, describe_transfers
 from tallyhouse.sources.tables import read_table
 
 TRANSFER_OUTCOMES = "transfer_outcomes"
@@ -24,7 +24,7 @@ def book_transfers(books: Books, requests: DataFrame | None = None) -> DataFrame
     if requests is None:
         requests = read_table(books.spark, books.source, TRANSFER_REQUESTS)
     new = undecided(requests, books.draft.read_if_present(TRANSFER_OUTCOMES))
-    books.post(transfer_entries(new, books), TRANSFER_OUTCOMES)
+    books.post(decide_transfers(new, books), describe_transfers, TRANSFER_OUTCOMES)
     return books.draft.read(TRANSFER_OUTCOMES)
 
 
@@ -34,11 +34,14 @@ def book_payroll(books: Books, batches: DataFrame | None = None) -> DataFrame:
         batches = read_table(books.spark, books.source, PAYROLL_BATCHES)
     new = undecided(batches, books.draft.read_if_present(PAYROLL_CALLS))
 
+    def pay() -> None:
+        books.post(decide_payroll(new, books).drop("iin"), describe_payroll, PAYROLL_OUTCOMES)
+
     def remember() -> None:
         if not new.isEmpty():
             books.draft.append(PAYROLL_CALLS, new.select("seq").distinct())
 
-    run_together(books.spark, lambda: books.post(payroll_entries(new, books), PAYROLL_OUTCOMES), remember)
+    run_together(books.spark, pay, remember)
     return books.draft.read(PAYROLL_OUTCOMES)
 
 

@@ -8,7 +8,7 @@ are run again. All four appear in one release of the output folder.
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property, partial, reduce
@@ -23,12 +23,14 @@ from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.running import highest_key, running_totals
 from tallyhouse.plans.bank.tables import ACCOUNTS, CUSTOMERS, EXCHANGE_RATES, LEDGER, LEDGER_WITH_DAY
 from tallyhouse.sources import files
-from tallyhouse.sources.layout import clustered
+from tallyhouse.sources.layout import in_folders
 from tallyhouse.sources.output import Draft, OutputFolder, Release
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import files_of, locate, read_table, table_path
 
 AUDIT_LOG = "audit_log"
+# Every call is written several times on its way into the books, which are never cut, so a dense codec pays.
+COMPRESSION = "zstd"
 
 # What the books note beside their tables: the last keys given out, and the input files that the ledger has taken in.
 LAST_TRANSACTION_ID, LAST_LOG_ID, LEDGER_FILES = "last_transaction_id", "last_log_id", "ledger_files"
@@ -76,9 +78,13 @@ class Bank:
         return stored.where(F.to_date("created_at") >= day).select(*LEDGER.columns)
 
     def limited_to(self, account_keys: DataFrame) -> Bank:
-        """The bank with just some accounts and their customers. If they are few, neither table is shuffled."""
+        """The bank with just some accounts and their customers. If they are few, neither table is shuffled.
+
+        The accounts come without their opening and closing times, by which no call is decided.
+        """
         limited = copy.copy(self)
-        limited.accounts = materialize(with_match(self.accounts, account_keys, account_keys.columns))
+        named = with_match(self.accounts, account_keys, account_keys.columns).drop("opened_at", "closed_at")
+        limited.accounts = materialize(named, compression=COMPRESSION)
         limited.customers = with_match(self.customers, limited.accounts, "customer_id")
         return limited
 
@@ -99,12 +105,15 @@ class Books(Bank):
         super().__init__(draft.folder.spark, input_dir)
         self.draft = draft
         self._postings: list[DataFrame] = []
-        if LEDGER.name not in draft and AUDIT_LOG in self.source:
+        draft.compression = COMPRESSION
+        adopts = LEDGER.name not in draft and AUDIT_LOG in self.source
+        if adopts:
             draft.adopt(self.source, self.source.tables)
             draft.notes |= self.source.notes
         draft.derive_from(input_dir)
         self._take_in_ledger()
-        if ACCOUNTS.name in draft:
+        # Accounts that have just been adopted are the input's own, and hold the posted balances already.
+        if ACCOUNTS.name in draft and not (adopts and ACCOUNTS.name in self.source):
             posted = draft.read(ACCOUNTS.name).selectExpr("account_id", "struct(balance) AS posted")
             self.accounts = (
                 self.accounts.join(posted, "account_id", "left")
@@ -113,17 +122,22 @@ class Books(Bank):
             )
         self._written_accounts = self.accounts
 
-    def post(self, entries: DataFrame, outcomes: str) -> None:
-        """Append the entries to the table `outcomes`. They count in balances and ledger at once."""
+    def post(self, decisions: DataFrame, describe: Callable[[DataFrame], DataFrame], outcomes: str) -> None:
+        """Append an entry for each decision to the table `outcomes`. They count in balances and ledger at once.
+
+        Decisions are numbered by `seq`, `position` and `booked`. Only then does `describe` derive the rest of the
+        `ENTRY_COLUMNS`, which are thus neither kept nor shuffled on the way.
+        """
         draft, notes = self.draft, self.draft.notes
-        entries, last_transaction_id = run_together(
-            self.spark, lambda: materialize(entries.select(*ENTRY_COLUMNS)), self._last_transaction_id
+        decisions, last_transaction_id = run_together(
+            self.spark, partial(materialize, decisions, compression=COMPRESSION), self._last_transaction_id
         )
-        logged, booked = entries.selectExpr("count(*)", "count_if(booked)").first()
+        logged, booked = decisions.selectExpr("count(*)", "count_if(booked)").first()
         if outcomes in draft and not logged:
             return
         last_log_id = notes.get(LAST_LOG_ID, 0)
-        self._postings.append(draft.append(outcomes, number_entries(entries, last_transaction_id, last_log_id)))
+        entries = describe(number_entries(decisions, last_transaction_id, last_log_id))
+        self._postings.append(draft.append(outcomes, entries.select(*ENTRY_COLUMNS, "transaction_id", "log_id")))
         notes |= {LAST_TRANSACTION_ID: last_transaction_id + booked, LAST_LOG_ID: last_log_id + logged}
         moved = with_movements(self._written_accounts, reduce(DataFrame.union, self._postings))
         self.accounts = moved.withColumn("balance", F.col("closing_balance")).select(*ACCOUNTS.columns)
@@ -144,7 +158,7 @@ class Books(Bank):
     def store_ledger_by_day(self) -> None:
         """Copy a ledger that still lies in input files without a folder for each day, so that days can be skipped."""
         if not all("/day=" in path for path in self.draft.tables[LEDGER.name].linked):
-            by_day = clustered(_with_day(self.ledger), "day", "created_at", "transaction_id")
+            by_day = in_folders(_with_day(self.ledger), "day", "created_at", "transaction_id")
             self.draft.replace(LEDGER.name, by_day, ["day"])
 
     def _stored_ledger(self) -> DataFrame:

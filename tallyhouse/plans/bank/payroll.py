@@ -9,13 +9,15 @@ from tallyhouse.catalog import job
 from tallyhouse.functions import jsontext
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.joins import lookup, spread_lookup, with_match
-from tallyhouse.plans.bank.books import Bank
+from tallyhouse.plans.bank.books import COMPRESSION, Bank
 from tallyhouse.plans.bank.tables import BASE_CURRENCY, PAYROLL_BATCHES
 from tallyhouse.schema import MONEY, RATE, TOTAL
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 PAID = "paid"
+# The items of a longer batch aren't left to one task.
+LONG_BATCH_BYTES = 100_000
 
 # Why an item isn't paid; the first that is true counts. Funds, limits, status and sign aren't checked.
 FAILURES = {
@@ -35,11 +37,14 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
     elements = F.coalesce(jsontext.array_elements(F.col("items")), F.array(F.lit("")))
     is_item = ~F.col("element").eqNullSafe("")
     call = [name for name in batches.columns if name != "items"]
+    is_long = F.zeroifnull(F.octet_length("items")) > LONG_BATCH_BYTES
+    short, long = (
+        batches.where(size).distinct().select(*call, F.posexplode(elements).alias("index", "element"))
+        for size in (~is_long, is_long)
+    )
     return (
-        batches.distinct()
-        .select(*call, F.posexplode(elements).alias("index", "element"))
-        # One batch may hold a large share of all items, so they are spread out before they are read.
-        .repartition("seq", "index")
+        # One batch may hold a large share of all items, so those are spread out before they are read.
+        short.union(long.repartition("seq", "index"))
         .withColumn("fields", jsontext.explode_fields(F.col("element"), "iin", "amount", "description"))
         .select(
             *call,
@@ -53,26 +58,36 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
 
 
 def payroll_entries(batches: DataFrame, bank: Bank) -> DataFrame:
-    """Decide every item on its own and describe each outcome as an entry for `Books.post`.
+    """Decide the items and describe each outcome as an entry of the books."""
+    return describe_payroll(decide_payroll(batches, bank))
+
+
+def decide_payroll(batches: DataFrame, bank: Bank) -> DataFrame:
+    """Decide every item on its own, for `Books.post`.
 
     The company must pay from a KZT account. A payee is paid to their KZT account with the lowest id. Only the
     accounts and customers that the items name are looked at, so a short queue shuffles neither table.
     """
-    items = materialize(unpack_batches(batches))
     accounts = bank.accounts.where(F.col("currency") == BASE_CURRENCY)
     companies = accounts.selectExpr("account_number AS company_account", "account_id AS company_id")
+    companies = materialize(with_match(companies, batches, "company_account"))
+    batches = lookup(batches, companies, "company_account")
+    items = materialize(unpack_batches(batches).drop("company_account"), compression=COMPRESSION)
     named = materialize(with_match(bank.customers.select("customer_id", "iin"), items, "iin"))
     payees = lookup(accounts, named, "customer_id", "inner").groupBy("iin").agg(F.min("account_id").alias("payee_id"))
-    items = spread_lookup(items, with_match(companies, items, "company_account"), "company_account")
     items = spread_lookup(items, payees, "iin")
 
     outcome = first_label(((failure, F.expr(condition)) for failure, condition in FAILURES.items()), PAID)
-    paid = F.col("outcome") == PAID
+    return items.withColumn("outcome", outcome).withColumn("booked", F.col("outcome") == PAID)
+
+
+def describe_payroll(decisions: DataFrame) -> DataFrame:
+    """Add the other columns of an entry to the rows of `decide_payroll`, whose `iin` isn't needed for that."""
+    paid = F.col("booked")
     amount = F.when(paid, F.col("amount"))
-    return items.withColumn("outcome", outcome).withColumns(
+    return decisions.withColumns(
         {
             "called_at": F.col("submitted_at"),
-            "booked": paid,
             "from_account_id": F.when(paid, F.col("company_id")),
             "to_account_id": F.when(paid, F.col("payee_id")),
             "amount": amount,

@@ -13,8 +13,9 @@ from tallyhouse.functions.jsontext import json_object
 from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.money import ceiled_quotient, rounded_quotient
 from tallyhouse.operators import drawdown
-from tallyhouse.operators.joins import lookup, spread_lookup, with_match
-from tallyhouse.plans.bank.books import Bank
+from tallyhouse.operators.joins import lookup, with_match
+from tallyhouse.operators.reruns import without_copies
+from tallyhouse.plans.bank.books import COMPRESSION, Bank
 from tallyhouse.plans.bank.fx import base_rates
 from tallyhouse.plans.bank.reports import spending_by_day
 from tallyhouse.plans.bank.tables import TRANSFER_REQUESTS
@@ -90,7 +91,7 @@ def decide_in_order(priced: DataFrame, spend_credits: bool = False) -> DataFrame
     Completed requests use up their sender's funds and daily limit; refused ones change nothing. Money received
     in the same run can be sent on only with `spend_credits`.
     """
-    priced = materialize(priced)
+    priced = materialize(priced, compression=COMPRESSION)
     settle = drawdown.settle_with_credits if spend_credits else drawdown.settle
     settled = settle(priced.where("refusal IS NULL"))
     return (
@@ -101,16 +102,27 @@ def decide_in_order(priced: DataFrame, spend_credits: bool = False) -> DataFrame
 
 
 def transfer_entries(requests: DataFrame, bank: Bank) -> DataFrame:
-    """Decide the requests and describe each outcome as an entry for `Books.post`."""
-    completed = F.col("outcome") == COMPLETED
+    """Decide the requests and describe each outcome as an entry of the books."""
+    return describe_transfers(decide_transfers(requests, bank))
+
+
+def decide_transfers(requests: DataFrame, bank: Bank) -> DataFrame:
+    """Each request's decision for `Books.post`, with just the columns that its entry follows from."""
+    kept = ["requested_at", "amount", "currency", "rate", *_NOTES]
+    priced = price_requests(requests, bank, spending_since(first_day(requests), bank), keep=kept)
+    return decide_in_order(priced).select(
+        "seq", F.lit(0).alias("position"), (F.col("outcome") == COMPLETED).alias("booked"),
+        "outcome", "sender", "receiver", "debit", "credit", "amount_kzt", *kept,
+    )
+
+
+def describe_transfers(decisions: DataFrame) -> DataFrame:
+    """Add the other columns of an entry to the rows of `decide_transfers`."""
+    completed = F.col("booked")
     logged = F.when(completed, json_object(amount=F.col("amount"))).otherwise(json_object(err=F.col("outcome")))
-    spending = spending_since(first_day(requests), bank)
-    priced = price_requests(requests, bank, spending, keep=["requested_at", "amount", "currency", "rate", *_NOTES])
-    return decide_in_order(priced).withColumns(
+    return decisions.withColumns(
         {
-            "position": F.lit(0),
             "called_at": F.col("requested_at"),
-            "booked": completed,
             "from_account_id": F.col("sender"),
             "to_account_id": F.col("receiver"),
             "exchange_rate": F.col("rate"),
@@ -149,16 +161,19 @@ def _outcome(verdict: Column, success: Column) -> Column:
 def _resolve(requests: DataFrame, bank: Bank, spending: DataFrame) -> DataFrame:
     """Drop copies, and look up each request's rate, both of its accounts and the sender's stored spending."""
     bank = bank.limited_to(requests.select(F.explode(F.array("from_account", "to_account")).alias("account_number")))
-    spending = with_match(spending, bank.accounts, "account_id")
+    # A sender's spending comes along with the account, as one sum for each day, which spares the requests a shuffle.
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "spent_kzt"))).alias("spent_by_day")
+    spent = with_match(spending, bank.accounts, "account_id").groupBy("account_id").agg(by_day)
     rates = base_rates(bank.quotes).where("rate > 0")
     accounts = lookup(bank.accounts, rates, "currency")
-    senders = lookup(accounts, bank.customers, "customer_id").selectExpr(
+    senders = lookup(lookup(accounts, bank.customers, "customer_id"), spent, "account_id").selectExpr(
         "account_number AS from_account",
         "account_id AS sender",
         "rate AS sender_rate",
         "status AS customer_status",
         "balance",
         "daily_limit_kzt",
+        "spent_by_day",
     )
     receivers = accounts.selectExpr(
         "account_number AS to_account",
@@ -166,7 +181,6 @@ def _resolve(requests: DataFrame, bank: Bank, spending: DataFrame) -> DataFrame:
         "rate AS receiver_rate",
         "is_active AS receiver_active",
     )
-    resolved = lookup(requests.distinct().withColumn("day", F.to_date("requested_at")), rates, "currency")
-    resolved = lookup(lookup(resolved, receivers, "to_account"), senders, "from_account")
-    spent = spending.selectExpr("account_id AS sender", "day", "spent_kzt")
-    return spread_lookup(resolved, spent, ["sender", "day"])
+    resolved = lookup(lookup(without_copies(requests), receivers, "to_account"), senders, "from_account")
+    resolved = lookup(resolved, rates, "currency").withColumn("day", F.to_date("requested_at"))
+    return resolved.withColumn("spent_kzt", F.try_element_at("spent_by_day", "day")).drop("spent_by_day")

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows stay in their tasks if that gives at most this many times the files that rows in perfect order would.
+MAX_SCATTER = 4
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
@@ -12,3 +16,16 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     tasks and files as it needs.
     """
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def in_folders(rows: DataFrame, folder: str, *order: str) -> DataFrame:
+    """Arrange rows for writing with a folder for each value of the column `folder`, and each file sorted by `order`.
+
+    Rows that lie roughly by folder already, as a log's days do, are sorted where they are, so the files of a folder
+    may overlap. Scattered rows would give every task a file in every folder; they are `clustered` instead.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), F.struct(folder).alias("folder")).distinct()
+    files, if_ordered = pieces.selectExpr("count(*)", "count(DISTINCT task) + count(DISTINCT folder)").first()
+    if files > MAX_SCATTER * if_ordered:
+        return clustered(rows, folder, *order)
+    return rows.sortWithinPartitions(folder, *order)

@@ -1,6 +1,7 @@
 """What jobs read and shuffle, by the counts of their tasks."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graphs import _followed_by
 from tallyhouse.plans.access.privileges import effective_privileges
 from tallyhouse.plans.access.tables import ACCESS_LOG
+from tallyhouse.plans.bank.booking import process_salary_batches, process_transfers
 from tallyhouse.plans.bank.closing import bank_close_run
 from tallyhouse.plans.bank.tables import (
     ACCOUNTS,
@@ -28,6 +30,9 @@ from tests.support import by_key, plan_of, rows_moved, session_settings
 
 PEOPLE = 40_000
 LEDGER_ROWS = 600_000
+CALLS = 10_000
+# A note made up for the tests. It doesn't compress and outweighs all else in a call, so it counts the call's shuffles.
+NOTE, NOTE_BYTES = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 512)), '')", 2_048
 
 
 def generated(spark, table: Table, count: int, **values: str) -> DataFrame:
@@ -76,6 +81,45 @@ def test_a_second_close_reads_no_old_day(spark, inputs, output):
     assert output.read(LEDGER.name).count() == LEDGER_ROWS + 2
 
 
+def test_a_ledger_in_time_order_is_stored_by_day_without_a_shuffle(spark, inputs, output):
+    add_people(spark, inputs, 3)
+    month_of_transactions(spark).write.parquet(table_path(inputs.path, LEDGER))
+    inputs.add(TRANSFER_REQUESTS, [request(1, "1", "2", 5)])
+    with rows_moved(spark) as rows:
+        bank_close_run(spark, inputs.path, output.path)
+    assert rows["shuffled"] < 1_000
+    assert output.read(LEDGER.name).count() == LEDGER_ROWS + 1
+    assert len(list(Path(output.current().path_of(LEDGER.name)).glob("day=*"))) == 30
+
+
+def test_a_request_is_shuffled_only_for_its_two_accounts_its_turn_and_its_number(spark, inputs, output):
+    add_people(spark, inputs, CALLS)
+    day = "DATE '2025-03-30'"
+    sent = {"transaction_id": "id", "from_account_id": "id", "amount_kzt": "999 + id % 2", "created_at": day}
+    generated(spark, LEDGER, CALLS, **sent).write.parquet(table_path(inputs.path, LEDGER))
+    requests = generated(
+        spark, TRANSFER_REQUESTS, CALLS,
+        seq="id", requested_at=day, from_account="id", to_account="id", amount="1", currency="'KZT'", description=NOTE,
+    )
+    requests.write.parquet(table_path(inputs.path, TRANSFER_REQUESTS), "append")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), rows_moved(spark) as rows:
+        outcomes = process_transfers(spark, inputs.path, output.path)
+    assert by_key(outcomes, "seq", "outcome") == dict(enumerate(["completed", "daily limit exceeded"] * (CALLS // 2)))
+    assert rows["shuffled_bytes"] < 4.6 * CALLS * NOTE_BYTES
+
+
+def test_the_items_of_short_batches_are_shuffled_three_times(spark, inputs, output):
+    add_people(spark, inputs, CALLS)
+    inputs.add(LEDGER)
+    items = f"to_json(array(named_struct('iin', string(id), 'amount', 1, 'note', {NOTE})))"
+    values = {"seq": "id", "submitted_at": "DATE '2025-03-30'", "company_account": "id % 10", "items": items}
+    generated(spark, PAYROLL_BATCHES, CALLS, **values).write.parquet(table_path(inputs.path, PAYROLL_BATCHES), "append")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), rows_moved(spark) as rows:
+        outcomes = process_salary_batches(spark, inputs.path, output.path)
+    assert by_key(outcomes, "to_account_id", "from_account_id") == {payee: payee % 10 for payee in range(CALLS)}
+    assert rows["shuffled_bytes"] < 3.6 * CALLS * NOTE_BYTES
+
+
 @pytest.mark.parametrize(
     "stream", [streams.stream_process_transfers, streams.stream_salary_balances, streams.stream_suspicious_activity]
 )

@@ -151,7 +151,7 @@ def live_scratch_tables() -> Iterator[list[int]]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its tasks have `read` from files and `shuffled`."""
+    """After the block, the rows that its tasks have `read` from files and `shuffled`, and the `shuffled_bytes`."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     first, totals = context.dagScheduler().nextStageId(), Counter()
     yield totals
@@ -161,3 +161,4 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     newest_first = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).iterator()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        totals.update(shuffled_bytes=stage.shuffleWriteBytes())
